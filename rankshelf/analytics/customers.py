@@ -67,7 +67,8 @@ def approx_heavy_reviewers(reviews: DataFrame, one_in: int = 5000) -> DataFrame:
     shards = signed.groupBy(F.expr(f"spark_partition_id() % {SKETCH_SHARDS} AS shard")).agg(
         *named(sketch=f"approx_top_k_accumulate(customer_id, {tracked})")
     )
-    merged = shards.agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})"))
+    # Combining no sketches at all fails, so a constant key keeps empty tasks from trying.
+    merged = shards.groupBy(F.lit(True)).agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})"))
     leaders = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * int(one_in)})) AS (customer_id, approx_reviews)")
     return leaders.where(F.col("approx_reviews") * one_in >= signed.selectExpr("count(*)").scalar())
 

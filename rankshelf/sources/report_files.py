@@ -1,4 +1,7 @@
-"""Reports as CSV, JSON or Parquet files from which every value can be read back unchanged."""
+"""Reports as CSV, JSON or Parquet files from which every value can be read back unchanged.
+
+The one exception is a null in a CSV report of a single column: that is an empty line, which readers skip.
+"""
 
 import uuid
 
@@ -17,6 +20,7 @@ _TIMES = {
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

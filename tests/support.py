@@ -1,80 +1,119 @@
 """Helpers that the tests share."""
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from rankshelf.schemas import SCHEMAS
 
-DUCKDB_TYPES = {
-    "string": "VARCHAR",
-    "bigint": "BIGINT",
-    "double": "DOUBLE",
-    "boolean": "BOOLEAN",
-    "date": "DATE",
-    "timestamp_ntz": "TIMESTAMP",
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
 }
 
+Rows = Iterable[Sequence | dict]
 
-def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
+
+def arrow_table(schema: str, rows: Rows) -> pa.Table:
     """``rows`` under a table name or a schema. A row is a tuple of leading values or a dict; the rest is null."""
-    columns = to_arrow_schema(DataType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns)
+    fields = (column.split() for column in SCHEMAS.get(schema, schema).split(","))
+    columns = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
+    records = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
+def frame(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
     """``arrow_table`` as a DataFrame."""
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
+def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
+    """A data folder with all tables; those that are not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    """Floats are the last sort keys, so that their final digits hardly ever decide the order."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``df``, or of some of its columns, as sorted tuples."""
-    table = (df.select(*columns) if columns else df).toArrow()
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    table = _sorted((df.select(*columns) if columns else df).toArrow())
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    """Sorted with nulls first, and so that the last digits of a float do not matter."""
+def assert_same_tables(found: pa.Table, expected: pa.Table) -> None:
+    """Equal column names, types and rows, in any row order."""
+    assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema], found.schema
+    assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
+    found, expected = _sorted(found), _sorted(expected)
+    for name, left, right in zip(found.column_names, found.columns, expected.columns):
+        if pa.types.is_floating(left.type):
+            assert left.is_null().equals(right.is_null()), f"{name} is null in other rows than expected"
+            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-11, atol=1e-12, err_msg=name)
+        elif not left.equals(right):
+            row = next(index for index, (x, y) in enumerate(zip(left, right)) if x != y)
+            raise AssertionError(f"found {found.take([row]).to_pylist()}, expected {expected.take([row]).to_pylist()}")
 
-    def place(value):
-        if isinstance(value, float):
-            return (2, 0) if math.isnan(value) else (1, float(f"{value:.8g}"))
-        return (0, 0) if value is None else (1, value)
 
-    return sorted(map(tuple, rows), key=lambda row: [place(value) for value in row])
+def assert_rows(df: DataFrame, expected: Rows) -> None:
+    """``df`` has exactly the ``expected`` rows, in any order."""
+    assert_same_tables(df.toArrow(), arrow_table(", ".join(map(" ".join, df.dtypes)), expected))
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
-    return left == right
+def assert_same(df: DataFrame, other: DataFrame) -> None:
+    """Two DataFrames have the same columns and rows."""
+    assert_same_tables(df.toArrow(), other.toArrow())
 
 
-def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
-    """``df`` has exactly the ``expected`` rows, in any order."""
-    found, wanted = rows_of(df), in_order(expected)
-    for row, other in zip(found, wanted):
-        assert len(row) == len(other) and all(map(_same, row, other)), f"found {row}, expected {other}"
-    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
+def sql_table(folder: str, sql: str, **extra: pa.Table) -> pa.Table:
+    """What ``sql`` gives in an in-process DuckDB that sees the tables of ``folder`` and ``extra``."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for name, table in extra.items():
+            connection.register(name, table)
+        return pa.table(connection.sql(sql))
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB in which the tables of ``folder`` are views."""
-    connection = duckdb.connect(config={"threads": 2})
-    for table in SCHEMAS:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-    return connection
+def sql_rows(folder: str, sql: str, **extra: pa.Table) -> list[tuple]:
+    """``sql_table`` as tuples."""
+    return [tuple(row.values()) for row in sql_table(folder, sql, **extra).to_pylist()]
 
 
 def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     """``df`` has the columns, types and rows that ``sql`` gives over the tables of ``folder``."""
-    with duckdb_over(folder) as connection:
-        expected = connection.sql(sql)
-        found = [(name, DUCKDB_TYPES[kind]) for name, kind in df.dtypes]
-        assert found == list(zip(expected.columns, map(str, expected.types))), f"found the columns {found}"
-        assert_rows(df, expected.fetchall())
+    assert_same_tables(df.toArrow(), sql_table(folder, sql))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Session settings that hold inside a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; the final one if ``df`` has been collected."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
