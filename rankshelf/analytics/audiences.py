@@ -19,7 +19,8 @@ def shared_review_editions(reviews: DataFrame, min_reviews: int = 3) -> DataFram
     """Products that carry exactly the same reviews (customer, day and rating), and so are editions of one work."""
     complete = reviews.where(f"customer_id IS NOT NULL AND {IS_DATED_RATING}")
     triples = complete.select("asin", "customer_id", "review_date", "rating").distinct()
-    works = sets.equal_sets(triples.selectExpr("asin AS owner", "struct(customer_id, review_date, rating) AS member"), min_reviews)
+    members = triples.selectExpr("asin AS owner", "struct(customer_id, review_date, rating) AS member")
+    works = sets.equal_sets(members, min_reviews)
     return works.where("n_owners > 1").selectExpr(
         "owner AS asin", "first_owner AS work_asin", "n_owners AS n_editions", "size AS n_shared"
     )
@@ -39,14 +40,18 @@ def same_audience_pairs(reviews: DataFrame, threshold: float = 0.5, min_audience
     return sets.similar_sets(audiences(reviews), threshold, min_audience).toDF("asin", "other_asin", "jaccard")
 
 
-def similar_link_evidence(edges: DataFrame, products: DataFrame, reviews: DataFrame, categories: DataFrame) -> DataFrame:
+def similar_link_evidence(
+    edges: DataFrame, products: DataFrame, reviews: DataFrame, categories: DataFrame
+) -> DataFrame:
     """Each link between two products with the customers and categories that its ends share.
 
     Two products that list each other are compared once.
     """
     pairs = neighbour_pairs(edges, products).withColumnsRenamed({"low": "owner", "high": "other"})
     by_audience = _with_overlap(pairs, audiences(reviews)).selectExpr(
-        *pairs.columns, "n_shared AS n_shared_customers", "try_divide(n_shared, size + other_size - n_shared) AS audience_jaccard"
+        *pairs.columns,
+        "n_shared AS n_shared_customers",
+        "try_divide(n_shared, size + other_size - n_shared) AS audience_jaccard",
     )
     by_both = _with_overlap(by_audience, memberships(categories).toDF("owner", "member"))
     directed = by_both.selectExpr(

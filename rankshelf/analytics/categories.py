@@ -29,9 +29,11 @@ def category_tree(categories: DataFrame) -> DataFrame:
         .groupBy("parent_id", "category_id")
         .agg(*named(min_depth="min(depth)", n_products="count(DISTINCT asin)"))
     )
-    spellings = nodes.where("category_name IS NOT NULL").groupBy("category_id", "category_name").agg(*named(n="count(*)"))
+    spelled = nodes.where("category_name IS NOT NULL")
+    spellings = spelled.groupBy("category_id", "category_name").agg(*named(n="count(*)"))
     names = first_per_key(spellings, ["category_id"], ["n DESC", "category_name"])
-    return skew_join(links, names, "category_id", "left").select("parent_id", "category_id", "category_name", "min_depth", "n_products")
+    tree = skew_join(links, names, "category_id", "left")
+    return tree.select("parent_id", "category_id", "category_name", "min_depth", "n_products")
 
 
 def category_rollup(categories: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:

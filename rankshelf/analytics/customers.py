@@ -29,7 +29,8 @@ def top_reviewers_by_group(products: DataFrame, reviews: DataFrame, k: int = 10)
 def reviewer_profiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """One row per account: activity, mean rating, the share of votes that found it helpful, and its favourite group."""
     judged = f"FILTER (WHERE votes > 0 AND {HAS_VALID_VOTES})"
-    grouped = skew_join(reviews.where("customer_id IS NOT NULL"), products.select("asin", "product_group"), "asin", "left")
+    signed = reviews.where("customer_id IS NOT NULL")
+    grouped = skew_join(signed, products.select("asin", "product_group"), "asin", "left")
     per_group = grouped.groupBy("customer_id", "product_group").agg(
         *named(
             n="count(*)",
@@ -69,7 +70,8 @@ def approx_heavy_reviewers(reviews: DataFrame, one_in: int = 5000) -> DataFrame:
     )
     # Combining no sketches at all fails, so a constant key keeps empty tasks from trying.
     merged = shards.groupBy(F.lit(True)).agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})"))
-    leaders = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * int(one_in)})) AS (customer_id, approx_reviews)")
+    estimates = f"approx_top_k_estimate(sketch, {2 * int(one_in)})"
+    leaders = merged.selectExpr(f"inline({estimates}) AS (customer_id, approx_reviews)")
     return leaders.where(F.col("approx_reviews") * one_in >= signed.selectExpr("count(*)").scalar())
 
 
@@ -86,7 +88,9 @@ def suspicious_reviewers(reviews: DataFrame, burst_reviews: int = 3, prior_revie
     """
     valid = reviews.where(HAS_VALID_RATING)
     own = valid.where(IS_PERSON)
-    opinions = own.groupBy("customer_id", "asin").agg(*named(n="count(*)", total="sum(rating)", n_extreme="count_if(rating IN (1, 5))"))
+    opinions = own.groupBy("customer_id", "asin").agg(
+        *named(n="count(*)", total="sum(rating)", n_extreme="count_if(rating IN (1, 5))")
+    )
     consensus = valid.groupBy("asin").agg(*named(all_n="count(*)", all_total="sum(rating)"))
     compared = skew_join(opinions, consensus, "asin").withColumn(
         "distance", F.expr("abs(total / n - try_divide(all_total - total, all_n - n)) / 4")
@@ -101,7 +105,8 @@ def suspicious_reviewers(reviews: DataFrame, burst_reviews: int = 3, prior_revie
     )
     days = own.where("review_date IS NOT NULL").groupBy("customer_id", "review_date").agg(*named(n="count(*)"))
     bursts = days.where(f"n >= {int(burst_reviews)}").groupBy("customer_id").agg(*named(n_burst="sum(n)"))
-    signals = habits.join(bursts, "customer_id", "left").withColumn("burst_share", F.expr("coalesce(n_burst, 0) / n_reviews"))
+    burst_share = "coalesce(n_burst, 0) / n_reviews AS burst_share"
+    signals = habits.join(bursts, "customer_id", "left").selectExpr("*", burst_share)
     weighted = " + ".join(f"{weight}D * {signal}" for signal, weight in SUSPICION_WEIGHTS.items())
     suspicion = f"({weighted}) * n_reviews / (n_reviews + {int(prior_reviews)}) AS suspicion"
     return signals.selectExpr("customer_id", "n_reviews", *SUSPICION_WEIGHTS, suspicion)

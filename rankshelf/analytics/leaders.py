@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankshelf.analytics.ratings import rating_totals
 from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import CATALOG_ORDER, HAS_DECLARED_RATING, HAS_VALID_RATING, MAIN_GROUPS
-from rankshelf.operators.filters import GroupMatch, explode_contained, filter_group, filter_ranked, group_name
+from rankshelf.operators.filters import GroupMatch, filter_group, filter_ranked, group_name, match_contained
 from rankshelf.operators.ranking import top_k, top_k_asc, top_k_desc
 
 
@@ -67,7 +67,7 @@ def top_rated_by_group(
 
 def top_rated_group_contains(products: DataFrame, search_texts: Iterable[str] = MAIN_GROUPS, k: int = 10) -> DataFrame:
     """For each search text, the top rated products whose group name contains it. A product can match several."""
-    matches = products.where(HAS_DECLARED_RATING).withColumn("search_text", explode_contained("product_group", search_texts))
+    matches = match_contained(products.where(HAS_DECLARED_RATING), "product_group", search_texts, "search_text")
     ranked = top_k(matches, ["search_text"], ["avg_rating DESC", *CATALOG_ORDER], k)
     return ranked.select("search_text", "rank", "asin", "product_group", "avg_rating")
 

@@ -21,7 +21,7 @@ def product_scorecard(products: DataFrame, reviews: DataFrame, edges: DataFrame)
     """Each product's review figures, its sales position in its group, and how many similar products outsell it."""
     ranked = filter_ranked(products)
     positions = value_positions(ranked, ["product_group"], "salesrank")
-    placed = skew_join(products.select("asin", "product_group", "salesrank"), positions, ["product_group", "salesrank"], "left")
+    placed = skew_join(products, positions, ["product_group", "salesrank"], "left")
     return (
         placed.join(_review_figures(reviews), "asin", "left")
         .join(_list_figures(edges, ranked), "asin", "left")
@@ -53,4 +53,5 @@ def _list_figures(edges: DataFrame, ranked: DataFrame) -> DataFrame:
     entries = edges.select("asin", "similar_asin").distinct()
     entries = skew_join(entries, ranked.selectExpr("asin AS similar_asin", "salesrank"), "similar_asin", "left")
     entries = skew_join(entries, ranked.selectExpr("asin", "salesrank AS source_salesrank"), "asin", "left")
-    return entries.groupBy("asin").agg(*named(n_similar="count(*)", n_better_selling="count_if(salesrank < source_salesrank)"))
+    counts = named(n_similar="count(*)", n_better_selling="count_if(salesrank < source_salesrank)")
+    return entries.groupBy("asin").agg(*counts)

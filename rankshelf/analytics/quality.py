@@ -39,7 +39,9 @@ def catalog_integrity(products: DataFrame, reviews: DataFrame, edges: DataFrame,
     edge_counts = _count_breaches(
         _copies(edges.drop("similar_pos")), products, self_link="IF(similar_asin = asin, n, 0)", repeated="n - 1"
     )
-    category_counts = _count_breaches(categories.selectExpr("*", "1L AS n"), products, missing_id="IF(category_id IS NULL, n, 0)")
+    category_counts = _count_breaches(
+        categories.selectExpr("*", "1L AS n"), products, missing_id="IF(category_id IS NULL, n, 0)"
+    )
     return (
         _as_rules("products", product_counts)
         .unionByName(_as_rules("reviews", review_counts))
@@ -63,4 +65,5 @@ def _count_breaches(rows: DataFrame, products: DataFrame, **rules: str) -> DataF
 
 
 def _as_rules(table: str, counts: DataFrame) -> DataFrame:
-    return counts.unpivot("n_rows", None, "rule", "n_bad").selectExpr(f"'{table}' AS table_name", "rule", "n_rows", "n_bad")
+    rules = counts.unpivot("n_rows", None, "rule", "n_bad")
+    return rules.selectExpr(f"'{table}' AS table_name", "rule", "n_rows", "n_bad")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import IS_DATED_RATING, IS_PERSON
 from rankshelf.operators.filters import Asins, filter_products
-from rankshelf.operators.joins import skew_join
+from rankshelf.operators.joins import skew_join, spread
 
 _TO_DATE = "OVER (PARTITION BY asin ORDER BY review_date ROWS UNBOUNDED PRECEDING)"
+_CELL = ("product_group", "review_year")
 
 
 def dated_ratings(reviews: DataFrame) -> DataFrame:
@@ -67,11 +68,12 @@ def yearly_rating(reviews: DataFrame, asins: Asins = None) -> DataFrame:
 
 
 def _days(reviews: DataFrame, asins: Asins = None) -> DataFrame:
-    return filter_products(rating_totals(reviews.where(IS_DATED_RATING), ["asin", "review_date"]), asins)
+    return rating_totals(filter_products(reviews.where(IS_DATED_RATING), asins), ["asin", "review_date"])
 
 
 def _days_back(first: int, last: int) -> str:
-    return f"OVER (PARTITION BY asin ORDER BY review_date RANGE BETWEEN {int(first)} PRECEDING AND {int(last)} PRECEDING)"
+    frame = f"RANGE BETWEEN {int(first)} PRECEDING AND {int(last)} PRECEDING"
+    return f"OVER (PARTITION BY asin ORDER BY review_date {frame})"
 
 
 def daily_rating(reviews: DataFrame, asins: Asins = None) -> DataFrame:
@@ -114,7 +116,7 @@ def rating_evolution(products: DataFrame, reviews: DataFrame, asins: Asins = Non
     period = reviews.selectExpr("struct(min(review_date) AS first_day, max(review_date) AS last_day)").scalar()
     chosen = filter_products(products, asins).select("asin")
     opening = chosen.select("asin", period["first_day"].alias("review_date"), *named(n_ratings="0L"))
-    changes = _days(reviews, chosen).unionByName(opening, allowMissingColumns=True)
+    changes = spread(_days(reviews, chosen).unionByName(opening, allowMissingColumns=True), "asin")
     in_order = "OVER (PARTITION BY asin ORDER BY review_date, n_ratings)"
     steps = changes.withColumn("last_day", period["last_day"]).selectExpr(
         "asin",
@@ -151,28 +153,46 @@ def rating_without_repeats(reviews: DataFrame) -> DataFrame:
 def group_year_rating_rollup(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review volume, audience and mean rating per product group and year, with subtotals and a grand total.
 
-    Distinct counts do not add up, so they are taken at every level. Reviews are first reduced to one row per product
-    and one per customer in each group and year, and only these are copied to the four levels.
+    Distinct counts do not add up. So each product and customer is counted in every cell (group and year) that it occurs
+    in, and besides in the first of its cells per group, per year and overall. These marks do add up.
     """
     groups = products.where("product_group IS NOT NULL").select("asin", "product_group")
-    grouped = skew_join(dated_ratings(reviews), groups, "asin")
-    cell = ("product_group", "review_year")
-    by_product = grouped.groupBy(*cell, "asin").agg(*named(n="count(*)", total="sum(rating)", fives="count_if(rating = 5)"))
-    by_customer = grouped.where("customer_id IS NOT NULL").select(*cell, "customer_id").distinct()
-    levels = by_product.unionByName(by_customer, allowMissingColumns=True).selectExpr(
-        """stack(4, 'group_year', product_group, review_year,
-                    'group', product_group, NULL,
-                    'year', NULL, review_year,
-                    'total', NULL, NULL) AS (level, product_group, review_year)""",
-        *("asin", "customer_id", "n", "total", "fives"),
+    dated = dated_ratings(reviews)
+    volume = named(n="count(*)", total="sum(rating)", fives="count_if(rating = 5)")
+    by_product = dated.groupBy("asin", "review_year").agg(*volume).join(groups, "asin")
+    by_customer = skew_join(dated.where("customer_id IS NOT NULL"), groups, "asin").select(*_CELL, "customer_id")
+    cells = _count_cells(by_product, "asin", "n", "total", "fives").unionByName(
+        _count_cells(by_customer.distinct(), "customer_id"), allowMissingColumns=True
     )
-    parties = levels.groupBy("level", *cell, "asin", "customer_id").agg(*named(n="sum(n)", total="sum(total)", fives="sum(fives)"))
-    return parties.groupBy("level", *cell).agg(
+    levels = cells.selectExpr(
+        """stack(4, 'group_year', product_group, review_year, asin.in_cell, customer_id.in_cell,
+                    'group', product_group, NULL, asin.in_group, customer_id.in_group,
+                    'year', NULL, review_year, asin.in_year, customer_id.in_year,
+                    'total', NULL, NULL, asin.overall, customer_id.overall
+           ) AS (level, product_group, review_year, n_products, n_customers)""",
+        "n",
+        "total",
+        "fives",
+    )
+    return levels.groupBy("level", *_CELL).agg(
         *named(
             n_reviews="sum(n)",
-            n_products="count(asin)",
-            n_customers="count(customer_id)",
+            n_products="sum(n_products)",
+            n_customers="coalesce(sum(n_customers), 0)",
             mean_rating="sum(total) / sum(n)",
             five_star_share="sum(fives) / sum(n)",
         )
     )
+
+
+def _count_cells(rows: DataFrame, party: str, *sums: str) -> DataFrame:
+    """From one row per ``party`` and cell, each cell's ``sums`` and, in a struct named ``party``, its four counts."""
+    previous_group = f"lag(product_group) OVER (PARTITION BY {party} ORDER BY product_group) AS previous_group"
+    previous_year = f"lag(review_year) OVER (PARTITION BY {party} ORDER BY review_year) AS previous_year"
+    counts = """struct(
+        count(*) AS in_cell,
+        count_if(previous_group IS DISTINCT FROM product_group) AS in_group,
+        count_if(previous_year IS DISTINCT FROM review_year) AS in_year,
+        count_if(previous_group IS NULL) AS overall)"""
+    figures = {party: counts} | {name: f"sum({name})" for name in sums}
+    return rows.selectExpr("*", previous_group, previous_year).groupBy(*_CELL).agg(*named(**figures))

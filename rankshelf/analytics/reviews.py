@@ -66,17 +66,16 @@ def review_extremes(reviews: DataFrame, asins: Asins = None, k: int = 5) -> Data
     """The most helpful among the highest rated reviews (``side`` high) and among the lowest rated (low)."""
     usable = filter_products(reviews, asins).where("rating IS NOT NULL AND helpful IS NOT NULL")
     high, low = (
-        top_k(usable, ["asin"], [stars, "helpful DESC", "review_seq"], k).selectExpr("asin", f"'{side}' AS side", *_LISTED)
+        top_k(usable, ["asin"], [stars, "helpful DESC", "review_seq"], k).withColumn("side", F.lit(side))
         for side, stars in (("high", "rating DESC"), ("low", "rating"))
     )
-    return high.unionByName(low)
+    return high.unionByName(low).select("asin", "side", *_LISTED)
 
 
 def join_product_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each review within its product's declared total, with the product's group and sales rank."""
     fields = products.select("asin", "product_group", "salesrank", "reviews_total")
-    return (
-        skew_join(reviews, fields, "asin")
-        .where("review_seq <= reviews_total")
-        .select("asin", "review_seq", "product_group", "salesrank", "review_date", "customer_id", "rating", "votes", "helpful")
+    declared = skew_join(reviews, fields, "asin").where("review_seq <= reviews_total")
+    return declared.select(
+        "asin", "review_seq", "product_group", "salesrank", "review_date", "customer_id", "rating", "votes", "helpful"
     )

@@ -17,7 +17,9 @@ from rankshelf.sources.scratch import materialize
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 
-def salesrank_quantiles(products: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000) -> DataFrame:
+def salesrank_quantiles(
+    products: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000
+) -> DataFrame:
     """The sales rank at each percentile of each group, from a mergeable summary that errs by 1 / ``accuracy``."""
     wanted = [int(percentile) for percentile in percentiles]
     ranks = F.percentile_approx("salesrank", [percentile / 100 for percentile in wanted], accuracy)
@@ -54,10 +56,11 @@ def _correlation(x: str, y: str) -> str:
 
 
 def salesrank_movers(old_products: DataFrame, new_products: DataFrame, k: int = 10) -> DataFrame:
-    """The products of each (new) group whose sales rank improved (``up``) or worsened (``down``) by the largest factor."""
+    """The products of each new group whose rank improved (``up``) or worsened (``down``) by the largest factor."""
     old = old_products.where("salesrank >= 1").selectExpr("asin", "salesrank AS old_salesrank")
-    new = new_products.where("salesrank >= 1 AND product_group IS NOT NULL").withColumnRenamed("salesrank", "new_salesrank")
-    moves = new.join(old, "asin").where("old_salesrank <> new_salesrank").selectExpr(
+    grouped = new_products.where("salesrank >= 1 AND product_group IS NOT NULL")
+    both = grouped.withColumnRenamed("salesrank", "new_salesrank").join(old, "asin")
+    moves = both.where("old_salesrank <> new_salesrank").selectExpr(
         "*",
         "IF(new_salesrank < old_salesrank, 'up', 'down') AS direction",
         "greatest(old_salesrank, new_salesrank) / least(old_salesrank, new_salesrank) AS factor",
@@ -69,18 +72,20 @@ def salesrank_movers(old_products: DataFrame, new_products: DataFrame, k: int =
 def fetched_ranks(record_feed: DataFrame) -> DataFrame:
     """``(asin, fetched_at, fetch_id, salesrank)``; of a product's fetches at one instant, the greatest id counts."""
     fetches = parse_record_texts(record_feed, ["salesrank"]).where("asin IS NOT NULL")
-    return fetches.groupBy("asin", "fetched_at").agg(*named(fetch_id="max(fetch_id)", salesrank="max_by(salesrank, fetch_id)"))
+    last = named(fetch_id="max(fetch_id)", salesrank="max_by(salesrank, fetch_id)")
+    return fetches.groupBy("asin", "fetched_at").agg(*last)
 
 
 def salesrank_history(record_feed: DataFrame) -> DataFrame:
     """The periods in which each product kept one sales rank. No rank (null) and unranked (-1) are periods too."""
-    return value_runs(fetched_ranks(record_feed), "asin", "fetched_at", "salesrank").withColumnRenamed("n_rows", "n_fetches")
+    periods = value_runs(fetched_ranks(record_feed), "asin", "fetched_at", "salesrank")
+    return periods.withColumnRenamed("n_rows", "n_fetches")
 
 
 def reviews_with_rank_asof(review_feed: DataFrame, record_feed: DataFrame, products: DataFrame) -> DataFrame:
     """Each new review with its product's sales rank at the time of posting.
 
-    ``rank_source`` is ``fetch`` if the product had been fetched by then, else ``catalog`` if it is stored, else ``none``.
+    ``rank_source`` is fetch if the product had been fetched by then, else catalog if it is stored, else none.
     """
     events = review_feed.select("event_id", "asin", "posted_at").where("asin IS NOT NULL AND posted_at IS NOT NULL")
     matched = asof_join(events.distinct(), fetched_ranks(record_feed), "asin", "posted_at", "fetched_at")

@@ -96,8 +96,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    reports, loader, stage, validate, merger, stream = map(command, (_reports, _load, _stage, _validate, _merge, _stream))
-    for job in (reports, loader, stage, validate, merger, stream):
+    jobs = [command(run) for run in (_load, _validate, _reports, _stage, _merge, _stream)]
+    *_, reports, stage, merger, stream = jobs
+    for job in jobs:
         job.add_argument("--input", required=True, help="the feed folder" if job is stream else "a dump file or folder")
         job.add_argument("--output", required=True, help="the folder to write under")
     reports.add_argument("--asin", nargs="+", help="the products to report on; all by default")
@@ -111,8 +112,8 @@ def _parser() -> argparse.ArgumentParser:
     query, sql = command(_query), command(_sql)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see the list command")
     sql.add_argument("statement")
-    sql.add_argument("--tables", nargs="+", choices=list(SCHEMAS), default=list(CATALOG_KEYS), help="the views to create")
-    sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"), help="a value for :NAME")
+    sql.add_argument("--tables", nargs="+", choices=list(SCHEMAS), default=list(CATALOG_KEYS), help="views to create")
+    sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"), help="value of :NAME")
     for question in (query, sql):
         question.add_argument("--data", required=True, help="the folder that holds the tables")
         question.add_argument("--output", help="write the whole result here instead of showing its first rows")

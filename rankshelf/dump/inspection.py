@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from rankshelf.dump.records import split_records
 from rankshelf.functions import text
+from rankshelf.functions.expressions import once
 from rankshelf.functions.record_format import (
     ALL_KINDS,
+    HEADER_KINDS,
     ID,
     OTHER,
     TAGS,
     WITHDRAWAL_NOTICE,
     header_fields,
+    line_kind,
     review_fields,
 )
-from rankshelf.operators.filters import explode_contained
+from rankshelf.operators.filters import match_contained
 
 # The texts that a tag search looks for unless it is given others. Their spaces are part of them.
 SEARCH_TAGS = ("ASIN: ", " group: ", "salesrank: ", "similar: ", "reviews: ", "rating: ")
@@ -26,7 +29,7 @@ SEARCH_TAGS = ("ASIN: ", " group: ", "salesrank: ", "similar: ", "reviews: ", "r
 
 def filter_lines_by_tag(lines: DataFrame, tags: Iterable[str] = SEARCH_TAGS) -> DataFrame:
     """One row per line and tag that occurs anywhere in it, also inside a title, with what follows the tag."""
-    hits = lines.withColumn("tag", explode_contained("line_text", tags))
+    hits = match_contained(lines, "line_text", tags, "tag")
     after = hits.withColumn("text_after", text.text_after_tag("line_text", F.col("tag")))
     return after.withColumn("tokens", text.tokens("text_after")).selectExpr(
         "file_id",
@@ -42,30 +45,40 @@ def _any_null(fields: Iterable[Column]) -> Column:
     return reduce(operator.or_, map(F.isnull, fields))
 
 
-def _has_bad_number() -> Column:
-    kind = F.col("kind")
-    review = review_fields("line_text")
-    found = F.when(kind == "review", _any_null(review[name] for name in ("rating", "votes", "helpful")))
+def _line_checks() -> dict[str, Column]:
+    """The problems that a line shows by itself."""
+    line, kind = F.col("line_text"), F.col("kind")
+    review = review_fields(line)
+    bad_number = F.when(kind == "review", _any_null(review[name] for name in ("rating", "votes", "helpful")))
     for numeric in (ID, "salesrank", "reviews"):
-        found = found.when(kind == numeric, _any_null(header_fields(numeric, "line_text").values()))
-    return found
+        bad_number = bad_number.when(kind == numeric, _any_null(header_fields(numeric, line).values()))
+    return {
+        "bad_number": bad_number,
+        "bad_date": (kind == "review") & F.isnull(review["review_date"]),
+        "unknown_line": (kind == OTHER) & line.rlike(text.NON_BLANK) & ~line.rlike(WITHDRAWAL_NOTICE),
+    }
 
 
 def format_problems(lines: DataFrame) -> DataFrame:
-    """One row per line of a record and ``problem`` that it has, with the record's asin. Banners are not checked."""
+    """One row per line of a record and ``problem`` that it has, with the record's asin. Banners are not checked.
+
+    Most of a dump is sound review and path lines. They are dropped where they are read, before any shuffle.
+    """
+    line_checks = _line_checks()
     counted_line_no = " ".join(f"WHEN '{tag}' THEN {tag}_line_no" for tag in TAGS)
-    line = F.col("line_text")
     checks = {
         "no_asin": F.expr(f"kind = '{ID}' AND rejection = 'no_asin'"),
         "repeated_asin": F.expr(f"kind = '{ID}' AND rejection = 'repeated_asin'"),
         "repeated_tag": F.expr(f"line_no > CASE kind {counted_line_no} END"),
-        "bad_number": _has_bad_number(),
-        "bad_date": F.expr("kind = 'review'") & F.isnull(review_fields(line)["review_date"]),
-        "unknown_line": F.expr(f"kind = '{OTHER}'") & line.rlike(text.NON_BLANK) & ~line.rlike(WITHDRAWAL_NOTICE),
+        **line_checks,
     }
-    problems = F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in checks.items())))
-    checked = split_records(lines, [*ALL_KINDS, OTHER]).with_rejections().lines()
-    return checked.select("file_id", "line_no", F.explode(problems).alias("problem"), "asin", "line_text")
+    classified = lines.withColumn("kind", once(line_kind(F.col("line_text"), [*ALL_KINDS, OTHER])))
+    suspects = classified.where(reduce(operator.or_, line_checks.values(), F.col("kind").isin(*HEADER_KINDS)))
+    kinds = [*HEADER_KINDS, "review", OTHER]
+    records = split_records(suspects, kinds).with_rejections()
+    problems = F.array(*(F.when(applies, problem) for problem, applies in checks.items()))
+    checked = records.with_headers(records.placed_lines(kinds)).withColumn("problem", F.explode(problems))
+    return checked.where("problem IS NOT NULL").select("file_id", "line_no", "problem", "asin", "line_text")
 
 
 def count_mismatches(lines: DataFrame) -> DataFrame:

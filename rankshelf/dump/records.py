@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankshelf.functions.expressions import named
+from rankshelf.functions.expressions import named, once
 from rankshelf.functions.record_format import (
     ALL_KINDS,
     HEADER_KINDS,
@@ -58,7 +58,7 @@ class Records:
         return replace(self, pieces=self.with_asin().pieces.withColumn("place", place).where("place = 1").drop("place"))
 
     def with_rejections(self) -> "Records":
-        """All records, with the ``rejection`` for which ``first_per_asin`` drops them: no_asin, repeated_asin or null."""
+        """All records, with why ``first_per_asin`` would drop them in ``rejection``: no_asin, repeated_asin or null."""
         place = f"struct({', '.join(DUMP_ORDER)})"
         asins = self.headers().groupBy("asin").agg(*named(n_records="count(*)", earliest=f"min({place})"))
         rejection = f"CASE WHEN asin IS NULL THEN 'no_asin' WHEN {place} > earliest THEN 'repeated_asin' END"
@@ -77,15 +77,17 @@ class Records:
         """One row per record."""
         return self.pieces.where("piece = first_line_no")
 
-    def lines(self) -> DataFrame:
-        """The records' lines with their ``kind``, ``line_no`` and ``line_text``, each beside its record's header."""
-        placed = self._placed or _place_lines(self._source, ALL_KINDS, self._block_lines)
-        return placed.join(self.pieces, ["file_id", "piece"])
+    def placed_lines(self, kinds: Collection[str]) -> DataFrame:
+        """The dump's lines with their ``kind``, ``block`` and ``piece``; at least those of ``kinds``."""
+        return self._placed or _place_lines(self._source, kinds, self._block_lines)
+
+    def with_headers(self, rows: DataFrame) -> DataFrame:
+        """Of placed lines, or of rows made from them per piece, those in these records, each beside its header."""
+        return rows.join(self.pieces, ["file_id", "piece"])
 
     def list_lines(self, kind: str) -> DataFrame:
-        """Like ``lines``, for review or path lines only, with their ``position`` in the record from 1."""
-        placed = self._placed or _place_lines(self._source, [kind], self._block_lines)
-        lines = placed.where(F.col("kind") == kind).join(self.pieces, ["file_id", "piece"])
+        """The records' review or path lines, each with its header and its ``position`` in the record from 1."""
+        lines = self.with_headers(self.placed_lines([kind]).where(f"kind = '{kind}'"))
         return lines.withColumn("position", F.expr(f"{kind}_in_block + {kind}_shift"))
 
 
@@ -117,27 +119,35 @@ def _type_headers(rows: DataFrame, header_kinds: Collection[str]) -> DataFrame:
 
 def _place_lines(lines: DataFrame, kinds: Collection[str], block_lines: int) -> DataFrame:
     """Give each line its block and piece, both named by the line number they start at, and count the list lines."""
-    kept = lines.withColumn("kind", line_kind(F.col("line_text"), kinds)).where("kind IS NOT NULL")
+    # Spark infers these null checks for some readers of the shuffle below, which could then no longer share it.
+    present = lines.where("file_id IS NOT NULL AND line_no IS NOT NULL AND line_text IS NOT NULL")
+    kept = present.withColumn("kind", once(line_kind(F.col("line_text"), kinds))).where("kind IS NOT NULL")
     blocks = kept.selectExpr(
         "file_id", "line_no", "line_text", "kind", f"line_no - pmod(line_no, {int(block_lines)}) AS block"
     )
-    so_far = "OVER (PARTITION BY file_id, block ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
-    return blocks.selectExpr(
+    in_block = "PARTITION BY file_id, block ORDER BY line_no"
+    so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
+    return blocks.repartition("file_id", "block").selectExpr(
         "*",
+        f"lead(kind = '{ID}', 1, true) OVER ({in_block}) AS ends_piece",
         f"coalesce(max(IF(kind = '{ID}', line_no, NULL)) {so_far}, block) AS piece",
         *(f"count_if(kind = '{kind}') {so_far} AS {kind}_in_block" for kind in LIST_KINDS if kind in kinds),
     )
 
 
 def _summarize_pieces(placed: DataFrame, header_kinds: Collection[str], list_kinds: Collection[str]) -> DataFrame:
-    """One row per piece: its first line of each header kind, and its list lines counted."""
+    """One row per piece: its first line of each header kind, and its list lines counted.
+
+    The running counts at a piece's Id line and at its last line give those counts, so other list lines are skipped.
+    """
     summary = {}
     for kind in header_kinds:
         summary[f"{kind}_line"] = f"min_by(line_text, line_no) FILTER (WHERE kind = '{kind}')"
         summary[f"{kind}_line_no"] = f"min(line_no) FILTER (WHERE kind = '{kind}')"
     for kind in list_kinds:
-        summary[f"{kind}_count"] = f"count_if(kind = '{kind}')"
-        summary[f"{kind}_in_block"] = f"max({kind}_in_block)"
+        at_end = summary[f"{kind}_in_block"] = f"max({kind}_in_block)"
+        summary[f"{kind}_count"] = f"{at_end} - coalesce({at_end} FILTER (WHERE kind = '{ID}'), 0)"
+        placed = placed.where(f"kind <> '{kind}' OR ends_piece")
     return placed.groupBy("file_id", "block", "piece").agg(*named(**summary))
 
 

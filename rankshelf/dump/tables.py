@@ -89,15 +89,22 @@ def record_texts(records: Records) -> DataFrame:
 
     Lines are joined within their piece first, so a long record comes together from a few large parts.
     """
-    trimmed = records.lines().withColumn("text", F.rtrim("line_text", F.lit(BLANKS))).where("text <> ''")
-    pieces = trimmed.groupBy("file_id", "piece", "first_line_no", "asin").agg(
-        *named(n_lines="count(*)", text=r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n')")
+    trimmed = records.placed_lines([record_format.OTHER]).withColumn("text", F.rtrim("line_text", F.lit(BLANKS)))
+    kept = "FILTER (WHERE text <> '')"
+    pieces = trimmed.groupBy("file_id", "block", "piece").agg(
+        *named(n_lines=f"count(*) {kept}", text=_joined(f"collect_list(struct(line_no, text)) {kept}"))
     )
-    return pieces.groupBy("file_id", "first_line_no", "asin").agg(
-        *named(n_lines="sum(n_lines)", record_text=r"array_join(sort_array(collect_list(struct(piece, text))).text, '\n')")
+    return (
+        records.with_headers(pieces.where("n_lines > 0"))
+        .groupBy("file_id", "first_line_no", "asin")
+        .agg(*named(n_lines="sum(n_lines)", record_text=_joined("collect_list(struct(piece, text))")))
     )
 
 
+def _joined(numbered_texts: str) -> str:
+    return rf"array_join(sort_array({numbered_texts}).text, '\n')"
+
+
 def assemble_records(lines: DataFrame) -> DataFrame:
     """The ``record_texts`` of every record of a dump that has an asin."""
     return record_texts(split_records(lines, [record_format.OTHER]).with_asin())

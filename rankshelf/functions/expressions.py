@@ -1,4 +1,4 @@
-"""A short way to write several named SQL expressions."""
+"""General helpers for building Column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,3 +10,11 @@ def named(**expressions: str) -> list[Column]:
     For expressions written in the code only. Values that come from users or data go through ``F.lit``.
     """
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def once(costly: Column) -> Column:
+    """``costly`` for ``withColumn``, evaluated once per row.
+
+    Spark copies a plain expression into every later filter on its column. It does not look through a generator.
+    """
+    return F.explode(F.array(costly))

@@ -54,13 +54,15 @@ def component_labels(arcs: DataFrame) -> DataFrame:
     even a sorted chain shrinks by about that factor per level. xxhash64 maps distinct bigints to distinct bigints.
     """
     graph = save(arcs, "arcs")
-    seeds = materialize(graph.rows.select("node").distinct().selectExpr("node", "monotonically_increasing_id() AS label"), "nodes")
+    nodes = graph.rows.select("node").distinct()
+    seeds = materialize(nodes.withColumn("label", F.monotonically_increasing_id()), "nodes")
     levels = []
     while True:
         reach = graph.rows.unionByName(seeds.selectExpr("node", "node AS other"))
         labels = seeds.selectExpr("node", "xxhash64(label) AS label")
         for _ in range(COMPONENT_STEPS):
-            labels = skew_join(reach, labels.toDF("other", "label"), "other").groupBy("node").agg(*named(label="min(label)"))
+            heard = skew_join(reach, labels.toDF("other", "label"), "other")
+            labels = heard.groupBy("node").agg(*named(label="min(label)"))
         levels.append(materialize(labels, "labels"))
         crossing = _between_labels(graph.rows, levels[-1]).where("node <> other").distinct()
         previous, graph = graph, save(crossing, "arcs", n="count(*)")
@@ -88,7 +90,8 @@ def _votes(arcs: DataFrame, total_weight: int) -> DataFrame:
     """Arcs weighted by how far they exceed chance. A node votes for itself at least as much as its best neighbour."""
     degrees = arcs.groupBy("node").agg(*named(degree="double(sum(weight))"))
     both = skew_join(skew_join(arcs, degrees, "node"), degrees.toDF("other", "other_degree"), "other")
-    gains = both.selectExpr("node", "other", f"floor((weight - degree * other_degree / {total_weight}) * {GAIN_UNITS}) AS vote")
+    gain = f"weight - degree * other_degree / {total_weight}"
+    gains = both.selectExpr("node", "other", f"floor(({gain}) * {GAIN_UNITS}) AS vote")
     own = gains.groupBy("node").agg(*named(vote=f"greatest(max(IF(node = other, floor(vote * {INERTIA}D), vote)), 1)"))
     return gains.where("node <> other AND vote > 0").unionByName(own.withColumn("other", F.col("node")))
 
@@ -110,8 +113,12 @@ def _between_labels(arcs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _final_labels(levels: Sequence[DataFrame]) -> DataFrame:
-    """Follow each node's label up through the levels, starting from the small end."""
-    final = levels[-1]
-    for lower in reversed(levels[:-1]):
-        final = skew_join(lower, final.toDF("label", "final"), "label", "left").selectExpr("node", "coalesce(final, label) AS label")
+    """Follow each node's label up to the last level that has it. That level is part of the final label."""
+    final = None
+    for level, labels in reversed(list(enumerate(levels))):
+        tagged = f"struct({level} AS level, label)"
+        if final is not None:
+            labels = skew_join(labels, final.toDF("label", "above"), "label", "left")
+            tagged = f"coalesce(above, {tagged})"
+        final = labels.selectExpr("node", f"{tagged} AS label")
     return final

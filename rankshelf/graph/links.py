@@ -63,7 +63,8 @@ def two_hop_better_sellers(edges: DataFrame, products: DataFrame, k: int = 5) ->
     direct = top_k(offers, ["source"], ["salesrank", "target"], k).drop("rank")
     onward = skew_join(links.toDF("source", "middle"), direct.withColumnRenamed("source", "middle"), "middle")
     reached = direct.selectExpr("*", "1L AS hops").unionByName(onward.drop("middle").selectExpr("*", "2L AS hops"))
-    better = skew_join(reached, ranks.selectExpr("asin AS source", "salesrank AS own_rank"), "source").where("salesrank < own_rank")
+    own_ranks = ranks.selectExpr("asin AS source", "salesrank AS own_rank")
+    better = skew_join(reached, own_ranks, "source").where("salesrank < own_rank")
     nearest = better.groupBy("source", "target", "salesrank").agg(*named(hops="min(hops)"))
     ranked = top_k(nearest, ["source"], ["salesrank", "target"], k)
     return ranked.selectExpr("source AS asin", "rank", "target AS other_asin", "salesrank", "hops")
@@ -79,10 +80,14 @@ def similar_triangles(edges: DataFrame, products: DataFrame) -> DataFrame:
     degrees = pairs.selectExpr("explode(array(low, high)) AS asin").groupBy("asin").agg(*named(n_neighbours="count(*)"))
     for end in ("low", "high"):
         pairs = skew_join(pairs, degrees.toDF(end, f"{end}_degree"), end)
-    arrows = pairs.selectExpr("IF(low_degree <= high_degree, low, high) AS tail", "IF(low_degree <= high_degree, high, low) AS head")
+    arrows = pairs.selectExpr(
+        "IF(low_degree <= high_degree, low, high) AS tail", "IF(low_degree <= high_degree, high, low) AS head"
+    )
     ahead = arrows.groupBy("tail").agg(*named(heads="collect_list(head)"))
     closing = skew_join(ahead.selectExpr("*", "explode(heads) AS head"), ahead.toDF("head", "next_heads"), "head")
     triangles = closing.selectExpr("tail", "head", "explode(array_intersect(heads, next_heads)) AS apex")
-    corners = triangles.selectExpr("explode(array(tail, head, apex)) AS asin").groupBy("asin").agg(*named(n_triangles="count(*)"))
-    counted = products.select("asin").join(degrees, "asin", "left").join(corners, "asin", "left").fillna(0)
-    return counted.selectExpr("*", "try_divide(2 * n_triangles, double(n_neighbours) * (n_neighbours - 1)) AS clustering")
+    corners = triangles.selectExpr("explode(array(tail, head, apex)) AS asin")
+    closed = corners.groupBy("asin").agg(*named(n_triangles="count(*)"))
+    counted = products.select("asin").join(degrees, "asin", "left").join(closed, "asin", "left").fillna(0)
+    clustering = "try_divide(2 * n_triangles, double(n_neighbours) * (n_neighbours - 1)) AS clustering"
+    return counted.selectExpr("*", clustering)

@@ -11,7 +11,9 @@ from rankshelf.sources.scratch import save
 STEPS_PER_PASS = 10
 
 
-def similar_pagerank(edges: DataFrame, products: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def similar_pagerank(
+    edges: DataFrame, products: DataFrame, damping: float = 0.85, tolerance: float = 0.01
+) -> DataFrame:
     """``(asin, score)``. The scores sum to 1, and each is within the share ``tolerance`` of its exact value.
 
     Products without links out hand their score to everyone equally, which only scales the solution of
@@ -22,17 +24,19 @@ def similar_pagerank(edges: DataFrame, products: DataFrame, damping: float = 0.8
         raise ValueError("damping must lie in [0, 1), and tolerance must be positive")
     links = catalog_links(edges, products)
     shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    flows = save(skew_join(links, shares, "source").withColumnRenamed("source", "asin"), "flows")
-    scores, state = products.selectExpr("asin", "1D AS score", "1D AS growth"), None
-    base = products.selectExpr("asin", "1D AS score", "0D AS growth")
+    # A loop that carries nothing keeps each product in every step, and brings its previous score along.
+    loops = products.selectExpr("asin", "asin AS target", "0D AS share")
+    flows = save(loops.union(skew_join(links, shares, "source")), "flows")
+    step = named(score="1 + sum(score * share)", previous="max(score) FILTER (WHERE asin = target)")
+    scores, state = products.selectExpr("asin", "1D AS score"), None
     while True:
         for _ in range(STEPS_PER_PASS):
-            inflow = skew_join(flows.rows, scores, "asin").selectExpr("target", "score * share", "growth * share")
-            scores = base.union(inflow).groupBy("asin").agg(*named(score="sum(score)", growth="sum(growth)"))
-        previous, state = state, save(scores, "pagerank", total="sum(score)", growth="coalesce(max(growth), 0)")
+            inflows = skew_join(flows.rows, scores, "asin")
+            scores = inflows.groupBy("target").agg(*step).withColumnRenamed("target", "asin")
+        earlier, state = state, save(scores, "scores", total="sum(score)", growth="coalesce(max(score - previous), 0)")
         scores = state.rows
-        if previous:
-            previous.release()
+        if earlier:
+            earlier.release()
         if state.totals["growth"] <= tolerance / (1 + tolerance):
             flows.release()
             return scores.select("asin", (F.col("score") / state.totals["total"]).alias("score"))

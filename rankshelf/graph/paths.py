@@ -87,8 +87,10 @@ def _spread(best: DataFrame, arcs: DataFrame) -> DataFrame:
     incoming = arcs.withColumnRenamed("target", "node")
     wave = labels.where("is_fresh").drop("is_fresh")
     for step in range(1, STEPS_PER_PASS + 1):
-        passed_on = f"IF(label.step = {step - 1}, source, NULL), struct(label.hops + length AS hops, label.goal, {step} AS step)"
-        offers = skew_join(wave, incoming, "node", "left").selectExpr(f"stack(2, node, label, {passed_on}) AS (node, label)")
+        receiver = f"IF(label.step = {step - 1}, source, NULL)"
+        passed_on = f"struct(label.hops + length AS hops, label.goal, {step} AS step)"
+        reached = skew_join(wave, incoming, "node", "left")
+        offers = reached.selectExpr(f"stack(2, node, label, {receiver}, {passed_on}) AS (node, label)")
         wave = offers.where("node IS NOT NULL").groupBy("node").agg(*nearest)
     merged = labels.drop("is_fresh").unionByName(wave).groupBy("node").agg(*nearest)
     return merged.selectExpr("node", "label.hops", "label.goal", f"label.step = {STEPS_PER_PASS} AS is_fresh")
@@ -97,5 +99,6 @@ def _spread(best: DataFrame, arcs: DataFrame) -> DataFrame:
 def _shortcuts(arcs: DataFrame, length: int) -> DataFrame:
     """Paths of twice ``length``, a few per node: enough to run along a chain in both directions."""
     halves = top_k(arcs.where(F.col("length") == length), ["source"], ["target"], SHORTCUTS_PER_NODE)
-    paths = skew_join(halves.selectExpr("source", "target AS middle"), halves.selectExpr("source AS middle", "target"), "middle")
+    first, second = halves.selectExpr("source", "target AS middle"), halves.selectExpr("source AS middle", "target")
+    paths = skew_join(first, second, "middle")
     return paths.where("source <> target").selectExpr("source", "target", f"{2 * length}L AS length").distinct()

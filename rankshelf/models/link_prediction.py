@@ -3,16 +3,15 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rankshelf.analytics.categories import memberships
 from rankshelf.functions.expressions import named
-from rankshelf.functions.rules import IS_PERSON
 from rankshelf.graph.links import catalog_links
 from rankshelf.models.holdout import IS_HELD_OUT
+from rankshelf.models.recommendations import SCORE_UNITS, review_histories
 from rankshelf.operators.joins import skew_join
 from rankshelf.operators.ranking import top_k
-from rankshelf.operators.sequences import nearby_pairs
+from rankshelf.operators.sequences import deal_into_strands, nearby_pairs
 from rankshelf.sources.scratch import materialize
 
 # What the evidence for proposing B to A is worth: B lists A; a third product lists both; customers reviewed both.
@@ -42,21 +41,25 @@ def predict_similar_links(
 
     sources = [
         links.selectExpr("target AS item", "source AS other", f"{LISTED_BY_WEIGHT}D AS weight"),
-        nearby_pairs(links, "source", "target", [], LIST_SPAN).selectExpr("item", "other", f"{LISTED_TOGETHER_WEIGHT}D * n AS weight"),
+        _listed_together(links),
         _reviewed_together(reviews, products),
         _category_favourites(categories, standing, k),
         _catalog_favourites(standing, k),
     ]
-    evidence = skew_join(reduce(DataFrame.unionByName, sources).where("item <> other"), wanting.withColumnRenamed("asin", "item"), "item")
-    scored = evidence.groupBy("item", "held_out", "other").agg(*named(score="sum(ceil(weight * 1000000))"))
-    ranked = top_k(scored, ["item"], ["score DESC", "other"], k)
-    return ranked.selectExpr("item AS asin", "rank", "held_out", "other AS similar_asin")
+    evidence = reduce(DataFrame.unionByName, sources).where("item <> other").withColumnRenamed("item", "asin")
+    score = named(score=f"sum(ceil(weight * {SCORE_UNITS}))")
+    scored = skew_join(evidence, wanting, "asin").groupBy("asin", "held_out", "other").agg(*score)
+    ranked = top_k(scored, ["asin"], ["score DESC", "other"], k)
+    return ranked.selectExpr("asin", "rank", "held_out", "other AS similar_asin")
+
+
+def _listed_together(links: DataFrame) -> DataFrame:
+    pairs = nearby_pairs(deal_into_strands(links, "source", "target"), "source", "target", [], LIST_SPAN)
+    return pairs.selectExpr("item", "other", f"{LISTED_TOGETHER_WEIGHT}D * n AS weight")
 
 
 def _reviewed_together(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    firsts = reviews.where(IS_PERSON).groupBy("asin", "customer_id").agg(*named(review_date="min(review_date)"))
-    history = materialize(skew_join(firsts, products, "asin", "left_semi"), "history")
-    pairs = nearby_pairs(history, "customer_id", "asin", ["review_date"], HISTORY_SPAN)
+    pairs = nearby_pairs(review_histories(reviews, products), "customer_id", "asin", ["review_date"], HISTORY_SPAN)
     return pairs.selectExpr("item", "other", f"{REVIEWED_TOGETHER_WEIGHT}D * n / (n + 1) AS weight")
 
 
@@ -65,7 +68,8 @@ def _category_favourites(categories: DataFrame, standing: DataFrame, k: int) ->
     members = materialize(skew_join(memberships(categories), standing, "asin"), "members")
     sizes = members.groupBy("category_id").agg(*named(size="count(*)"))
     favourites = top_k(members, ["category_id"], ["n_listings DESC", "asin"], k + 1).join(sizes, "category_id")
-    offers = favourites.selectExpr("category_id", "asin AS other", f"least((n_listings + 1) / (size + {PRIOR_CATEGORY_SIZE}), 1) AS weight")
+    weight = f"least((n_listings + 1) / (size + {PRIOR_CATEGORY_SIZE}), 1) AS weight"
+    offers = favourites.selectExpr("category_id", "asin AS other", weight)
     return skew_join(members, offers, "category_id").selectExpr("asin AS item", "other", "weight")
 
 

@@ -21,11 +21,8 @@ def debiased_product_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance
     ratings = reviews.where(f"{HAS_VALID_RATING} AND {IS_PERSON}").select("asin", "customer_id", "rating")
     customers = ratings.groupBy("customer_id").agg(*named(own_sum="sum(rating)", own_weight=f"count(*) + {ridge}"))
     pairs = ratings.groupBy("asin", "customer_id").agg(*named(n="count(*)", total="sum(rating)"))
-    cells = save(
-        skew_join(pairs, customers, "customer_id").selectExpr("asin", "customer_id", "n", "total", "own_sum", "n / own_weight AS share"),
-        "rating-cells",
-        mean="coalesce(sum(total) / sum(n), 0)",
-    )
+    shares = skew_join(pairs, customers, "customer_id").selectExpr("*", "n / own_weight AS share").drop("own_weight")
+    cells = save(shares, "rating-cells", mean="coalesce(sum(total) / sum(n), 0)")
     mean = f"{cells.totals['mean']!r}D"
     equations = cells.rows.groupBy("asin").agg(
         *named(
@@ -56,7 +53,10 @@ def _solve(equations: DataFrame, cells: DataFrame, tolerance: float) -> DataFram
         previous.release()
         step = progress["norm"] / saved.totals["curvature"]
         moved = saved.rows.withColumns(
-            {"effect": F.col("effect") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("image")}
+            {
+                "effect": F.col("effect") + step * F.col("direction"),
+                "residual": F.col("residual") - step * F.col("image"),
+            }
         )
         old_norm, progress = progress["norm"], moved.agg(*named(**measures)).first()
         direction = F.expr("residual / diagonal") + progress["norm"] / old_norm * F.col("direction")

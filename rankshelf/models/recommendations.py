@@ -10,7 +10,7 @@ from rankshelf.functions.rules import IS_PERSON
 from rankshelf.models.holdout import CUTOFF
 from rankshelf.operators.joins import skew_join, spread
 from rankshelf.operators.ranking import top_k, value_positions
-from rankshelf.operators.sequences import nearby_pairs
+from rankshelf.operators.sequences import deal_into_strands, nearby_pairs, strand_of
 from rankshelf.sources.scratch import materialize
 
 # Two products are related when they stand within HISTORY_SPAN places in a customer's history. The model is each
@@ -19,50 +19,65 @@ HISTORY_SPAN = 3
 RELATIONS_PER_PRODUCT = 8
 PRIOR_CUSTOMERS = 10
 
+# Scores are counted in millionths, so that their sums do not depend on the order of rows.
+SCORE_UNITS = 1_000_000
+
 PLACES_PER_ROW = 1024
 
 
-def recommend_products(reviews: DataFrame, products: DataFrame, k: int = 10, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def review_histories(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Each person's catalog products with the date of their first review, dealt into strands per customer."""
+    known = skew_join(reviews.where(IS_PERSON), products, "asin", "left_semi")
+    firsts = known.groupBy("customer_id", "asin").agg(*named(review_date="min(review_date)"))
+    return deal_into_strands(materialize(firsts, "first-reviews"), "customer_id", "asin")
+
+
+def recommend_products(
+    reviews: DataFrame, products: DataFrame, k: int = 10, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
     """For each customer, the ``k`` best products that others had reviewed before ``cutoff`` and they had not.
 
     Products are scored by their relations to the customer's history. All others score 0 and follow by popularity, so
     every list is full as long as there are products left.
     """
-    earlier = reviews.where(IS_PERSON).where(F.col("review_date") < cutoff)
-    firsts = earlier.groupBy("asin", "customer_id").agg(*named(review_date="min(review_date)"))
-    history = materialize(skew_join(firsts, products, "asin", "left_semi"), "history")
+    history = materialize(review_histories(reviews.where(F.col("review_date") < cutoff), products), "histories")
     # The fraction breaks ties between equally popular products, the same way in every run.
     sizes = named(n_customers="count(*)", popularity="count(*) + pmod(xxhash64(asin), 1000000007) / 1000000007")
     popular = materialize(history.groupBy("asin").agg(*sizes), "popularity")
 
-    related = skew_join(spread(history, "customer_id", "asin"), _relations(history, popular), "asin")
-    offers = related.selectExpr("customer_id", "other AS asin", "score", "popularity").unionByName(_most_popular(history, popular, k))
-    own = history.selectExpr("customer_id", "asin", "true AS is_own")
-    scored = offers.unionByName(own, allowMissingColumns=True).groupBy("customer_id", "asin").agg(
-        *named(score="sum(score)", popularity="max(popularity)", n_own="count(is_own)")
+    customer = ("customer_id", "list_length")
+    related = skew_join(history, _relations(history, popular), "asin")
+    offers = (
+        related.selectExpr(*customer, "other AS asin", "score", "popularity")
+        .unionByName(_most_popular(history.select(*customer).distinct(), popular, k))
+        .unionByName(history.selectExpr(*customer, "asin", "true AS is_own"), allowMissingColumns=True)
     )
-    ranked = top_k(scored.where("n_own = 0"), ["customer_id"], ["score DESC", "popularity DESC", "asin"], k)
+    # With a strand's offers in one task, all but its best k are dropped before the last shuffle.
+    by_strand = spread(offers.selectExpr("*", f"{strand_of('asin')} AS strand"), "customer_id", "strand")
+    totals = named(score="sum(score)", popularity="max(popularity)", n_own="count(is_own)")
+    scored = by_strand.groupBy("customer_id", "strand", "asin").agg(*totals).where("n_own = 0")
+    ranked = top_k(scored, ["customer_id"], ["score DESC", "popularity DESC", "asin"], k)
     return ranked.select("customer_id", "rank", "asin")
 
 
 def _relations(history: DataFrame, popular: DataFrame) -> DataFrame:
-    """``(asin, other, score, popularity of other)``. Scores are whole millionths, so that their sums are exact."""
-    pairs = nearby_pairs(history, "customer_id", "asin", ["review_date"], HISTORY_SPAN).withColumnRenamed("item", "asin")
+    """``(asin, other, score, popularity of other)``."""
+    pairs = nearby_pairs(history, "customer_id", "asin", ["review_date"], HISTORY_SPAN).toDF("asin", "other", "n")
     pairs = skew_join(pairs, popular.selectExpr("asin AS other", "popularity"), "other")
     strongest = top_k(pairs, ["asin"], ["n DESC", "popularity DESC", "other"], RELATIONS_PER_PRODUCT)
     return strongest.join(popular.select("asin", "n_customers"), "asin").selectExpr(
-        "asin", "other", f"n * 1000000 DIV (n_customers + {PRIOR_CUSTOMERS}) AS score", "popularity"
+        "asin", "other", f"n * {SCORE_UNITS} DIV (n_customers + {PRIOR_CUSTOMERS}) AS score", "popularity"
     )
 
 
-def _most_popular(history: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+def _most_popular(customers: DataFrame, popular: DataFrame, k: int) -> DataFrame:
     """For a customer with n products, the n + ``k`` most popular ones, of which at least ``k`` must be new to them."""
-    needs = history.groupBy("customer_id").agg(*named(depth=f"count(*) + {int(k)}"))
-    order = popular.withColumn("obscurity", F.expr("-popularity"))
-    chart = order.join(value_positions(order, [], "obscurity"), "obscurity").selectExpr("n_smaller AS place", "asin", "popularity")
+    needs = customers.selectExpr("*", f"list_length + {int(k)} AS depth")
     ranges = needs.selectExpr("*", f"explode(sequence(0L, depth - 1, {PLACES_PER_ROW})) AS start")
     places = spread(ranges, "customer_id", "start").selectExpr(
-        "customer_id", f"explode(sequence(start, least(start + {PLACES_PER_ROW}, depth) - 1)) AS place"
+        *customers.columns, f"explode(sequence(start, least(start + {PLACES_PER_ROW}, depth) - 1)) AS place"
     )
+    order = popular.selectExpr("*", "-popularity AS obscurity")
+    chart = order.join(value_positions(order, [], "obscurity"), "obscurity").withColumnRenamed("n_smaller", "place")
     needed = chart.where(F.col("place") < needs.selectExpr("max(depth)").scalar())
-    return skew_join(places, needed, "place").selectExpr("customer_id", "asin", "0L AS score", "popularity")
+    return skew_join(places, needed, "place").selectExpr(*customers.columns, "asin", "0L AS score", "popularity")

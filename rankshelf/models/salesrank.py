@@ -27,7 +27,8 @@ def predict_salesrank(products: DataFrame, reviews: DataFrame, edges: DataFrame)
     Predictions stay between rank 1 and the worst rank that was learned from.
     """
     review_counts = reviews.groupBy("asin").agg(*named(n_reviews="count(*)"))
-    listings = edges.where("asin <> similar_asin").groupBy(*named(asin="similar_asin")).agg(*named(n_listings="count(*)"))
+    listed = edges.where("asin <> similar_asin").selectExpr("similar_asin AS asin")
+    listings = listed.groupBy("asin").agg(*named(n_listings="count(*)"))
     described = (
         products.where("has_details")
         .selectExpr("asin", "product_group", "salesrank", f"{IS_HELD_OUT} AS held_out")

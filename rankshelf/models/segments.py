@@ -30,9 +30,14 @@ def reviewer_segments(reviews: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("customer_id")
         .agg(*named(n_reviews="count(*)", mean_rating="avg(rating)", mean_helpful="avg(helpful)"))
     )
-    saved = save(customers, "customers", **{name: f"struct(avg({x}), stddev_pop({x}))" for name, x in COORDINATES.items()})
-    points = saved.rows.select("*", *named(**{name: _scaled(x, *saved.totals[name]) for name, x in COORDINATES.items()}))
-    grid = [F.expr(f"least(greatest(floor({name} * {CELLS_PER_DEVIATION}), -{OUTERMOST_CELL}), {OUTERMOST_CELL})") for name in COORDINATES]
+    moments = {name: f"struct(avg({x}), stddev_pop({x}))" for name, x in COORDINATES.items()}
+    saved = save(customers, "customers", **moments)
+    scaled = {name: _scaled(x, *saved.totals[name]) for name, x in COORDINATES.items()}
+    points = saved.rows.select("*", *named(**scaled))
+    grid = [
+        F.expr(f"least(greatest(floor({name} * {CELLS_PER_DEVIATION}), -{OUTERMOST_CELL}), {OUTERMOST_CELL})")
+        for name in COORDINATES
+    ]
     cells = points.groupBy(*grid).agg(*named(n="count(*)", **{name: f"avg({name})" for name in COORDINATES}))
     summary = np.array(sorted(cells.collect()), dtype=float).reshape(-1, len(cells.columns))
     centres = weighted_kmeans(summary[:, len(grid) + 1 :], summary[:, len(grid)], k)
@@ -44,9 +49,11 @@ def _scaled(coordinate: str, mean: float | None, deviation: float | None) -> str
 
 
 def _nearest(centres: np.ndarray) -> str:
-    distances = (" + ".join(f"pow({name} - {x!r}D, 2)" for name, x in zip(COORDINATES, centre)) for centre in centres.tolist())
-    choices = ", ".join(f"struct({distance} AS distance, {number}L AS number)" for number, distance in enumerate(distances))
-    return f"array_min(array({choices})).number" if choices else "0L"
+    choices = []
+    for number, centre in enumerate(centres.tolist()):
+        distance = " + ".join(f"pow({name} - {x!r}D, 2)" for name, x in zip(COORDINATES, centre))
+        choices.append(f"struct({distance} AS distance, {number}L AS number)")
+    return f"array_min(array({', '.join(choices)})).number" if choices else "0L"
 
 
 def weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

@@ -20,8 +20,9 @@ def predict_group_from_title(products: DataFrame, smoothing: float = 2.0) -> Dat
     for the pairs of word and group that were seen. A title without known words gets the largest group.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    titled = products.where("title IS NOT NULL").select("asin", *named(held_out=IS_HELD_OUT), "product_group", words.alias("words"))
-    examples = titled.where("NOT held_out AND product_group IS NOT NULL").withColumnRenamed("product_group", "predicted_group")
+    titled = products.where("title IS NOT NULL").withColumns({"held_out": F.expr(IS_HELD_OUT), "words": words})
+    known = titled.where("NOT held_out AND product_group IS NOT NULL")
+    examples = known.withColumnRenamed("product_group", "predicted_group")
     groups = save(
         examples.groupBy("predicted_group").agg(*named(n_titles="count(*)", n_words="sum(size(words))")),
         "title-groups",
@@ -29,7 +30,8 @@ def predict_group_from_title(products: DataFrame, smoothing: float = 2.0) -> Dat
         largest="min_by(predicted_group, struct(-n_titles, predicted_group))",
         most_titles="coalesce(max(n_titles), 1)",
     )
-    counts = examples.selectExpr("predicted_group", "explode_outer(words) AS word").dropna().groupBy("predicted_group", "word").count()
+    seen = examples.selectExpr("predicted_group", "explode_outer(words) AS word").dropna()
+    counts = seen.groupBy("predicted_group", "word").count()
     model = skew_join(counts, groups.rows, "predicted_group").selectExpr(
         "word",
         "predicted_group",

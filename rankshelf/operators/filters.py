@@ -68,7 +68,7 @@ def project_columns(rows: DataFrame, columns: Iterable[str] | Mapping[str, str])
     return kept.toDF(*columns.values()) if isinstance(columns, Mapping) else kept
 
 
-def explode_contained(haystack: str, needles: Iterable[str]) -> Column:
-    """One row for each of the literal ``needles`` that the column ``haystack`` contains."""
-    found = (F.when(F.contains(haystack, F.lit(needle)), needle) for needle in dict.fromkeys(needles))
-    return F.explode(F.array_compact(F.array(*found).cast("array<string>")))
+def match_contained(rows: DataFrame, column: str, needles: Iterable[str], name: str) -> DataFrame:
+    """Each row once for every literal needle that its ``column`` contains, with the needle in the column ``name``."""
+    tried = rows.withColumn(name, F.explode(F.lit(list(dict.fromkeys(needles))).cast("array<string>")))
+    return tried.where(F.contains(column, name))

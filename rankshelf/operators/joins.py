@@ -28,3 +28,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by their input, and would leave such a step to too few tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def tiled_join(rows: DataFrame, others: DataFrame, on: str, size: str, tile: int) -> DataFrame:
+    """Inner many-to-many join, salted so that a row of ``others`` meets about ``tile`` of ``rows`` per task.
+
+    Adaptive execution looks at a key's input and misses one whose output alone is huge. Both sides carry the column
+    ``size``, the number of ``rows`` with that key or an upper bound of it.
+    """
+    n_tiles = f"(({size} - 1) DIV {int(tile)} + 1)"
+    left = rows.withColumn("_tile", F.expr(f"pmod(xxhash64(*), {n_tiles})")).drop(size)
+    right = others.withColumn("_tile", F.expr(f"explode(sequence(0L, {n_tiles} - 1))")).drop(size)
+    return spread(left, on, "_tile").join(spread(right, on, "_tile"), [on, "_tile"]).drop("_tile")

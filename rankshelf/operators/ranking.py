@@ -61,7 +61,8 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     which there are ``BANDS_PER_DOUBLING`` per doubling of the value, however many rows the group has.
     """
     counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(*named(n_equal="count(*)"))
-    banded = counts.selectExpr("*", f"floor(sign({value}) * log2(1 + abs(double({value}))) * {BANDS_PER_DOUBLING}) AS _band")
+    magnitude = f"sign({value}) * log2(1 + abs(double({value})))"
+    banded = counts.selectExpr("*", f"floor({magnitude} * {BANDS_PER_DOUBLING}) AS _band")
     band = [*keys, "_band"]
     totals = banded.groupBy(*band).agg(*named(n_rows="sum(n_equal)"))
     offsets = totals.selectExpr(*band, f"sum(n_rows) {_over(keys, ['_band'])} - n_rows AS _offset")

@@ -1,4 +1,7 @@
-"""Co-occurrence within ordered lists, at a cost that is linear in their length."""
+"""Co-occurrence within ordered lists, at a cost that is linear in their length.
+
+A *list* is the rows of one key, whose items must be distinct.
+"""
 
 from collections.abc import Sequence
 
@@ -10,17 +13,26 @@ from rankshelf.operators.joins import skew_join, spread
 STRAND_ROWS = 1024
 
 
-def nearby_pairs(rows: DataFrame, key: str, item: str, order: Sequence[str], span: int) -> DataFrame:
-    """``(item, other, n)`` in both directions: in how many lists two items stand at most ``span`` places apart.
+def strand_of(item: str) -> str:
+    """SQL for the strand that ``item`` belongs to in a list of ``list_length`` rows."""
+    return f"pmod(xxhash64({item}), (list_length - 1) DIV {STRAND_ROWS} + 1)"
+
+
+def deal_into_strands(rows: DataFrame, key: str, item: str) -> DataFrame:
+    """Add ``list_length`` and ``strand``, and partition by key and strand.
 
-    A list is the rows of one ``key``, whose items must be distinct. A list longer than ``STRAND_ROWS`` is dealt into
-    strands of about that length, each in list order, so that every row takes part and no task holds the whole list.
+    A list is one strand unless it is longer than ``STRAND_ROWS``. Then it is dealt into strands of about that length,
+    so that every row takes part and no task holds the whole list.
     """
     sized = skew_join(rows, rows.groupBy(key).agg(*named(list_length="count(*)")), key)
-    strands = sized.selectExpr("*", f"pmod(xxhash64({item}), (list_length - 1) DIV {STRAND_ROWS} + 1) AS strand")
+    return spread(sized.selectExpr("*", f"{strand_of(item)} AS strand"), key, "strand")
+
+
+def nearby_pairs(strands: DataFrame, key: str, item: str, order: Sequence[str], span: int) -> DataFrame:
+    """``(item, other, n)`` in both directions: in how many strands two items stand at most ``span`` places apart."""
     in_order = f"OVER (PARTITION BY {key}, strand ORDER BY {', '.join([*order, item])})"
     following = ", ".join(f"lead({item}, {places}) {in_order}" for places in range(1, span + 1))
-    ahead = spread(strands, key, "strand").selectExpr(f"{item} AS item", f"array({following}) AS others")
+    ahead = strands.selectExpr(f"{item} AS item", f"array({following}) AS others")
     pairs = ahead.selectExpr("item", "explode(others) AS other").where("other IS NOT NULL")
     counts = pairs.groupBy(*named(low="least(item, other)", high="greatest(item, other)")).agg(*named(n="count(*)"))
     return counts.selectExpr("stack(2, low, high, high, low) AS (item, other)", "n")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.functions.expressions import named
-from rankshelf.operators.joins import skew_join, spread
+from rankshelf.operators.joins import skew_join, spread, tiled_join
 from rankshelf.operators.ranking import top_k
 from rankshelf.sources.scratch import materialize, save
 
@@ -19,7 +19,7 @@ COMMON_MEMBER_SETS = 1024
 
 
 def fingerprints(members: DataFrame) -> DataFrame:
-    """``(owner, size, fingerprint)``. Equal sets have equal fingerprints: their size and 128 bits, added up map-side."""
+    """``(owner, size, fingerprint)``. A fingerprint is the size and 128 bits of hash, combined map-side."""
     sums = named(size="count(*)", high="bit_xor(xxhash64('high', member))", low="bit_xor(xxhash64('low', member))")
     return members.groupBy("owner").agg(*sums).selectExpr("owner", "size", "struct(size, high, low) AS fingerprint")
 
@@ -44,10 +44,13 @@ def count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
     The members of the smaller set are looked up in the larger, so a pair costs its smaller size.
     """
     oriented = pairs.selectExpr(
-        "struct(*) AS pair", "IF(size <= other_size, owner, other) AS small", "IF(size <= other_size, other, owner) AS large"
+        "struct(*) AS pair",
+        "IF(size <= other_size, owner, other) AS small",
+        "IF(size <= other_size, other, owner) AS large",
     )
     probes = skew_join(oriented, members.selectExpr("owner AS small", "member"), "small", "left")
-    found = probes.join(members.selectExpr("owner AS large", "member", "true AS found"), ["large", "member"], "left")
+    present = members.selectExpr("owner AS large", "member", "true AS found")
+    found = skew_join(probes, present, ["large", "member"], "left")
     return found.groupBy("pair").agg(*named(n_shared="count(found)")).select("pair.*", "n_shared")
 
 
@@ -108,28 +111,19 @@ def _add_class_overlap(pairs: DataFrame, classes: DataFrame, class_members: Data
 def _best_by_class(classes: DataFrame, class_members: DataFrame, k: int, min_shared: int, tile: int) -> DataFrame:
     """Each owner's best partners by common members alone.
 
-    All owners of a class tie, so only its first ``k`` can be anyone's partners; one more stands in for the owner itself.
+    All owners of a class tie, so only its first ``k`` can be anyone's partners, and one more if they are among those.
     """
     able = class_members.where(F.col("size") >= min_shared)
     sized = skew_join(able, able.groupBy("member").agg(*named(n_sets="count(*)")), "member")
-    meetings = _tiled_join(
-        sized.selectExpr("member", "n_sets", "owner"), sized.selectExpr("member", "n_sets", "owner AS other"), tile
-    )
-    overlap = meetings.groupBy("owner", "other").agg(*named(n_shared="count(*)")).where(F.col("n_shared") >= min_shared)
+    sides = (sized.selectExpr("member", "n_sets", f"owner AS {side}") for side in ("owner", "other"))
+    overlap = tiled_join(*sides, "member", "n_sets", tile).groupBy("owner", "other").agg(*named(n_shared="count(*)"))
     leaders = top_k(classes, ["first_owner"], ["owner"], k + 1).selectExpr("first_owner AS other", "owner AS partner")
-    best = top_k(skew_join(overlap, leaders, "other"), ["owner"], ["n_shared DESC", "partner"], k + 1)
+    partners = skew_join(overlap.where(F.col("n_shared") >= min_shared), leaders, "other")
+    best = top_k(partners, ["owner"], ["n_shared DESC", "partner"], k + 1)
     offers = best.selectExpr("owner AS first_owner", "partner AS other", "n_shared")
     return skew_join(classes, offers, "first_owner").where("owner <> other").select("owner", "other", "n_shared")
 
 
-def _tiled_join(owners: DataFrame, others: DataFrame, tile: int) -> DataFrame:
-    """Join on ``member``, salted by its ``n_sets`` so that a row of ``others`` meets about ``tile`` rows per task."""
-    n_tiles = f"((n_sets - 1) DIV {int(tile)} + 1)"
-    left = owners.withColumn("tile", F.expr(f"pmod(xxhash64(owner), {n_tiles})")).drop("n_sets")
-    right = others.withColumn("tile", F.expr(f"explode(sequence(0L, {n_tiles} - 1))")).drop("n_sets")
-    return spread(left, "member", "tile").join(right, ["member", "tile"])
-
-
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """``(owner < other, jaccard)``: every pair of sets whose Jaccard similarity is at least ``threshold``.
 
@@ -147,8 +141,11 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     copies = classes.where("owner = first_owner AND n_owners > 1").selectExpr(
         "owner AS class", "owner AS other_class", "1.0D AS jaccard"
     )
-    halves = skew_join(classes.selectExpr("first_owner AS class", "owner"), alike.unionByName(copies), "class")
-    pairs = skew_join(halves, classes.selectExpr("first_owner AS other_class", "owner AS other"), "other_class")
+    other_owners = classes.selectExpr("first_owner AS other_class", "owner AS other", "n_owners")
+    other_sizes = other_owners.where("other = other_class").drop("other")
+    class_pairs = skew_join(alike.unionByName(copies), other_sizes, "other_class")
+    halves = skew_join(classes.selectExpr("first_owner AS class", "owner"), class_pairs, "class")
+    pairs = tiled_join(other_owners, halves, "other_class", "n_owners", COMMON_MEMBER_SETS)
     return pairs.where("class <> other_class OR owner < other").selectExpr(
         "least(owner, other) AS owner", "greatest(owner, other) AS other", "jaccard"
     )
@@ -180,9 +177,11 @@ def _candidates(members: DataFrame, share: Fraction) -> DataFrame:
         )
     )
     rarest = materialize(skew_join(rated, cuts, "owner").where("n_sets BETWEEN 2 AND other_cut"), "rarest-members")
-    meetings = _tiled_join(
+    meetings = tiled_join(
         rarest.where("n_sets <= cut").select("member", "n_sets", "owner", "size", "cut", "rest"),
         rarest.selectExpr("member", "n_sets", "owner AS other", "size AS other_size", "other_cut", "other_rest"),
+        "member",
+        "n_sets",
         COMMON_MEMBER_SETS,
     ).where(f"(size < other_size OR size = other_size AND owner < other) AND {_reaches('size', share)}")
     # Shared members up to the lower cut have all been counted. Beyond it lies only the rest of the set that it cuts.

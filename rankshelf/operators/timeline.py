@@ -45,8 +45,9 @@ def value_runs(observations: DataFrame, key: str, time: str, value: str) -> Data
     ``valid_to`` is the start of the key's next run, or null. A key has at most one observation per instant.
     """
     in_slot = f"PARTITION BY {key}, slot ORDER BY valid_from"
-    points = observations.select(key, value, time_slot(time, SLOT_SECONDS).alias("slot"), *named(valid_from=time, n_rows="1L"))
-    local = _join_equal_neighbours(points.withColumn("valid_to", F.expr(f"lead(valid_from) OVER ({in_slot})")), key, value)
+    slotted = observations.withColumn("slot", time_slot(time, SLOT_SECONDS)).withColumnRenamed(time, "valid_from")
+    points = slotted.select("*", *named(valid_to=f"lead(valid_from) OVER ({in_slot})", n_rows="1L"))
+    local = _join_equal_neighbours(points, key, value)
 
     # Only a slot's first and last run can go on in another slot. They move to the key's shared slot, null.
     inner = f"lag(valid_from) OVER ({in_slot}) IS NOT NULL AND valid_to IS NOT NULL"
@@ -59,7 +60,8 @@ def _join_equal_neighbours(periods: DataFrame, key: str, value: str) -> DataFram
     """Within each key and slot, merge the periods that touch and have the same value."""
     in_slot = f"PARTITION BY {key}, slot ORDER BY valid_from"
     goes_on = f"lag(valid_to) OVER ({in_slot}) <=> valid_from AND lag({value}) OVER ({in_slot}) <=> {value}"
-    runs = periods.withColumn("goes_on", F.expr(goes_on)).withColumn("run", F.expr(f"count_if(NOT goes_on) OVER ({in_slot})"))
+    marked = periods.withColumn("goes_on", F.expr(goes_on))
+    runs = marked.withColumn("run", F.expr(f"count_if(NOT goes_on) OVER ({in_slot})"))
     bounds = named(valid_from="min(valid_from)", valid_to="max_by(valid_to, valid_from)", n_rows="sum(n_rows)")
     return runs.groupBy(key, "slot", "run", value).agg(*bounds).drop("run")
 

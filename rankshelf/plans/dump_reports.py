@@ -6,14 +6,19 @@ four per-product reports. Neighbours and the two per-group rankings always come
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankshelf.analytics import leaders, ratings, reviews, similar
+from rankshelf.analytics.leaders import best_sellers_by_group, top_rated_by_group
+from rankshelf.analytics.ratings import yearly_rating
+from rankshelf.analytics.reviews import helpful_reviews, top_reviews
+from rankshelf.analytics.similar import outselling
 from rankshelf.dump.records import DUMP_ORDER, Records, split_records
 from rankshelf.dump.tables import reviews_of, similar_edges_of
 from rankshelf.functions.expressions import named
@@ -21,44 +26,53 @@ from rankshelf.functions.rules import MAIN_GROUPS, product_label
 from rankshelf.operators.filters import Asins
 from rankshelf.sources.concurrent import run_together
 from rankshelf.sources.dump_files import dump_signature, scan_lines
-from rankshelf.sources.versioned import VersionedTable
+from rankshelf.sources.scratch import materialize
+from rankshelf.sources.versioned import VersionedTable, tables_under
 
 
-def _from_reviews(report: Callable[[DataFrame], DataFrame], records: Records, asins: Asins) -> DataFrame:
-    return report(reviews_of(records.of_products(asins), within_total=True))
+@dataclass
+class _Inputs:
+    """What the reports read. With ``is_shared``, the parsed reviews are saved, since several reports need them."""
 
+    records: Records
+    asins: Asins
+    is_shared: bool = False
 
-def _from_groups(report: Callable[..., DataFrame], records: Records, _asins: Asins) -> DataFrame:
-    return report(records.headers(), MAIN_GROUPS, ties=DUMP_ORDER)
+    @cached_property
+    def reviews(self) -> DataFrame:
+        parsed = reviews_of(self.records.of_products(self.asins), within_total=True)
+        return materialize(parsed.drop("votes"), "dump-reviews") if self.is_shared else parsed
 
+    def per_group(self, ranking: Callable[..., DataFrame]) -> DataFrame:
+        return ranking(self.records.headers(), MAIN_GROUPS, ties=DUMP_ORDER)
 
-def _better_selling_similar(records: Records, asins: Asins) -> DataFrame:
-    owners = records.of_products(asins).headers().withColumnRenamed("salesrank", "source_salesrank")
-    better = similar.outselling(similar_edges_of(owners, keep=["source_salesrank"]), records.headers())
-    return better.withColumn("label", product_label("similar_asin", "salesrank"))
+    def better_selling_similar(self) -> DataFrame:
+        owners = self.records.of_products(self.asins).headers().withColumnRenamed("salesrank", "source_salesrank")
+        better = outselling(similar_edges_of(owners, keep=["source_salesrank"]), self.records.headers())
+        return better.withColumn("label", product_label("similar_asin", "salesrank"))
 
 
 class Report(NamedTuple):
-    """The kinds of line that a report reads, and how it is made from the records."""
+    """The kinds of line that a report reads, and how it is made."""
 
     kinds: tuple[str, ...]
-    build: Callable[[Records, Asins], DataFrame]
+    build: Callable[[_Inputs], DataFrame]
 
 
 REPORTS = {
-    "dump_helpful_reviews": Report(("reviews", "review"), partial(_from_reviews, reviews.helpful_reviews)),
-    "dump_top_reviews": Report(("reviews", "review"), partial(_from_reviews, reviews.top_reviews)),
-    "dump_better_selling_similar": Report(("salesrank", "similar"), _better_selling_similar),
-    "dump_yearly_rating": Report(("reviews", "review"), partial(_from_reviews, ratings.yearly_rating)),
-    "dump_best_sellers": Report(("group", "salesrank"), partial(_from_groups, leaders.best_sellers_by_group)),
-    "dump_top_rated": Report(("group", "reviews"), partial(_from_groups, leaders.top_rated_by_group)),
+    "dump_helpful_reviews": Report(("reviews", "review"), lambda dump: helpful_reviews(dump.reviews)),
+    "dump_top_reviews": Report(("reviews", "review"), lambda dump: top_reviews(dump.reviews)),
+    "dump_better_selling_similar": Report(("salesrank", "similar"), _Inputs.better_selling_similar),
+    "dump_yearly_rating": Report(("reviews", "review"), lambda dump: yearly_rating(dump.reviews)),
+    "dump_best_sellers": Report(("group", "salesrank"), lambda dump: dump.per_group(best_sellers_by_group)),
+    "dump_top_rated": Report(("group", "reviews"), lambda dump: dump.per_group(top_rated_by_group)),
 }
 
 
 def build_report(name: str, lines: DataFrame, asins: Asins = None) -> DataFrame:
     """The report called ``name`` from a line table, such as ``scan_lines`` makes of text files."""
     report = REPORTS[name]
-    return report.build(split_records(lines, report.kinds).first_per_asin(), asins)
+    return report.build(_Inputs(split_records(lines, report.kinds).first_per_asin(), asins))
 
 
 def publish_report(name: str, lines: DataFrame, folder: str, asins: Asins = None) -> DataFrame:
@@ -69,7 +83,11 @@ def publish_report(name: str, lines: DataFrame, folder: str, asins: Asins = None
 
 
 def run_reports(
-    spark: SparkSession, dump_path: str, output: str, asins: Iterable[str] | None = None, names: Sequence[str] = tuple(REPORTS)
+    spark: SparkSession,
+    dump_path: str,
+    output: str,
+    asins: Iterable[str] | None = None,
+    names: Sequence[str] = tuple(REPORTS),
 ) -> DataFrame:
     """Write each report to ``<output>/<name>`` from one reading of the dump, and return what each now holds.
 
@@ -78,12 +96,13 @@ def run_reports(
     """
     chosen = None if asins is None else sorted({asins} if isinstance(asins, str) else set(asins))
     request = hashlib.sha256(json.dumps([dump_signature(spark, dump_path), chosen]).encode()).hexdigest()
-    tables = {name: VersionedTable(spark, f"{output}/{name}") for name in names}
+    tables = dict(zip(names, tables_under(spark, output, *names)))
     pending = [name for name, table in tables.items() if not table.is_from(request)]
     if pending:
-        kinds = {kind for name in pending for kind in REPORTS[name].kinds}
+        kinds = Counter(kind for name in pending for kind in REPORTS[name].kinds)
         records = split_records(scan_lines(spark, dump_path), kinds).first_per_asin().saved()
-        run_together(spark, [partial(tables[name].replace, REPORTS[name].build(records, chosen), request) for name in pending])
+        inputs = _Inputs(records, chosen, is_shared=kinds["review"] > 1)
+        run_together(spark, [partial(tables[name].replace, REPORTS[name].build(inputs), request) for name in pending])
     counts = named(n_rows="count(*)", n_products="count(DISTINCT asin)")
     summaries = (table.read().agg(F.lit(name).alias("report"), *counts) for name, table in tables.items())
     return reduce(DataFrame.unionByName, summaries)

@@ -11,8 +11,10 @@ from rankshelf.sources.report_files import FORMATS, read_report, write_report
 
 
 def export_report(report: DataFrame, output: str, formats: Sequence[str] = FORMATS) -> DataFrame:
-    """Write ``report`` to ``<output>/<format>`` for each format, and return what the folders hold, by ``file_format``."""
+    """Write ``report`` to ``<output>/<format>`` for each format; return what the folders hold, by ``file_format``."""
     spark = report.sparkSession
     run_together(spark, [partial(write_report, report, f"{output}/{name}", name) for name in formats])
-    copies = (read_report(spark, f"{output}/{name}", name).select(F.lit(name).alias("file_format"), "*") for name in formats)
+    copies = (
+        read_report(spark, f"{output}/{name}", name).select(F.lit(name).alias("file_format"), "*") for name in formats
+    )
     return reduce(DataFrame.unionByName, copies)

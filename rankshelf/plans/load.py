@@ -6,14 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.dump.inspection import format_problems
-from rankshelf.dump.records import split_records
+from rankshelf.dump.records import DUMP_ORDER, split_records
 from rankshelf.dump.tables import catalog_tables
 from rankshelf.functions.expressions import named
 from rankshelf.schemas import CATALOG_KEYS
 from rankshelf.sources.catalog import Catalog
 from rankshelf.sources.concurrent import run_together
 from rankshelf.sources.dump_files import scan_lines
-from rankshelf.sources.versioned import VersionedTable
+from rankshelf.sources.versioned import tables_under
 
 
 def load_catalog(spark: SparkSession, dump_path: str, output: str) -> Catalog:
@@ -25,8 +25,9 @@ def load_catalog(spark: SparkSession, dump_path: str, output: str) -> Catalog:
     records = split_records(scan_lines(spark, dump_path)).with_rejections().saved()
     tables = catalog_tables(records.where("rejection IS NULL"))
     rejected = records.where("rejection IS NOT NULL").headers()
-    tables["quarantine"] = rejected.selectExpr("file_id", "first_line_no", "product_id", "asin", "title", "rejection AS reason")
-    drafts = run_together(spark, [partial(VersionedTable(spark, f"{output}/{name}").draft, rows) for name, rows in tables.items()])
+    tables["quarantine"] = rejected.selectExpr(*DUMP_ORDER, "product_id", "asin", "title", "rejection AS reason")
+    targets = tables_under(spark, output, *tables)
+    drafts = run_together(spark, [partial(target.draft, rows) for target, rows in zip(targets, tables.values())])
     check_unique_keys({name: draft.rows for name, draft in zip(tables, drafts) if name in CATALOG_KEYS})
     for draft in drafts:
         draft.publish()
@@ -36,7 +37,8 @@ def load_catalog(spark: SparkSession, dump_path: str, output: str) -> Catalog:
 def check_unique_keys(tables: Mapping[str, DataFrame]) -> None:
     """Raise ``ValueError`` if any of the catalog tables has a key twice."""
     repeats = (
-        rows.groupBy(*CATALOG_KEYS[name]).count().where("count > 1").selectExpr(f"'{name}' AS name") for name, rows in tables.items()
+        rows.groupBy(*CATALOG_KEYS[name]).count().where("count > 1").selectExpr(f"'{name}' AS name")
+        for name, rows in tables.items()
     )
     broken = reduce(DataFrame.unionByName, repeats).groupBy("name").count().collect()
     if broken:
@@ -58,10 +60,8 @@ def load_summary(catalog: Catalog) -> DataFrame:
 
 
 def validate_dump(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Write the lines that break the format to ``<output>/quarantine`` and their number per problem to
-    ``<output>/problem_counts``, and return both.
-    """
-    quarantine, counts = (VersionedTable(lines.sparkSession, f"{output}/{name}") for name in ("quarantine", "problem_counts"))
+    """Write and return ``quarantine``, the lines that break the format, and ``problem_counts``, under ``output``."""
+    quarantine, counts = tables_under(lines.sparkSession, output, "quarantine", "problem_counts")
     quarantine.replace(format_problems(lines))
     counts.replace(quarantine.read().groupBy("problem").agg(*named(n_lines="count(*)")))
     return quarantine.read(), counts.read()

@@ -53,15 +53,19 @@ class Staging:
     def _load_batch(self, files: list[DumpFile]) -> None:
         lines = scan_files(self._spark, files)
         records = split_records(lines, [*kinds_carrying(PRODUCT_COLUMNS), "review"]).saved()
-        contents = records.headers().groupBy("file_id").agg(
-            *named(n_records="count(*)", n_products="count(asin)", n_reviews="sum(n_review_lines) FILTER (WHERE asin IS NOT NULL)")
+        keyed = "FILTER (WHERE asin IS NOT NULL)"
+        counts = named(n_records="count(*)", n_products=f"count(*) {keyed}", n_reviews=f"sum(n_review_lines) {keyed}")
+        ledger = (
+            file_table(self._spark, files)
+            .join(lines.groupBy("file_id").agg(*named(n_lines="count(*)")), "file_id", "left")
+            .join(records.headers().groupBy("file_id").agg(*counts), "file_id", "left")
         )
-        lengths = lines.groupBy("file_id").agg(*named(n_lines="count(*)"))
         tables = {
             "products": records.with_asin().headers().select(*PRODUCT_COLUMNS, "file_id"),
             "reviews": reviews_of(records.with_asin(), keep=["file_id"]),
-            "ledger": file_table(self._spark, files).join(lengths, "file_id", "left").join(contents, "file_id", "left").fillna(0),
+            "ledger": ledger.fillna(0),
         }
         folder = self._log.new_folder()
-        run_together(self._spark, [partial(rows.write.parquet, self._log.path(f"{folder}/{name}")) for name, rows in tables.items()])
+        writes = [partial(rows.write.parquet, self._log.path(f"{folder}/{name}")) for name, rows in tables.items()]
+        run_together(self._spark, writes)
         self._log.commit([*self._log.head.folders, folder])

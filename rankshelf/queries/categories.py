@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rankshelf.analytics import categories
 from rankshelf.sources.catalog import Catalog
 
-_MEMBERS = "(SELECT DISTINCT asin, category_id FROM categories WHERE category_id IS NOT NULL) JOIN products USING (asin)"
+_MEMBERS = """
+(SELECT DISTINCT asin, category_id FROM categories WHERE category_id IS NOT NULL) JOIN products USING (asin)
+"""
 
 
 def category_tree(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,7 +114,8 @@ def similar_link_evidence(spark: SparkSession, folder: str) -> DataFrame:
 
 SIMILAR_LINK_EVIDENCE_SQL = f"""{LINKS}, {AUDIENCES},
 filed AS (SELECT asin, list(DISTINCT category_id) AS ids FROM categories WHERE category_id IS NOT NULL GROUP BY asin)
-SELECT l.asin, l.similar_asin, EXISTS (FROM links r WHERE r.asin = l.similar_asin AND r.similar_asin = l.asin) AS mutual,
+SELECT l.asin, l.similar_asin,
+       EXISTS (FROM links r WHERE r.asin = l.similar_asin AND r.similar_asin = l.asin) AS mutual,
        coalesce(n_shared, 0) AS n_shared_customers,
        n_shared_customers / nullif(coalesce(a.size, 0) + coalesce(b.size, 0) - n_shared_customers, 0)
            AS audience_jaccard,

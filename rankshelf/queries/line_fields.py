@@ -16,7 +16,8 @@ def _per_line(spark: SparkSession, folder: str, **fields: Column) -> DataFrame:
 
 def token_at(spark: SparkSession, folder: str) -> DataFrame:
     """The first two tokens of every dump line: on a tag line, the tag and its value."""
-    return _per_line(spark, folder, first_token=text.token_at("line_text", 0), second_token=text.token_at("line_text", 1))
+    first, second = text.token_at("line_text", 0), text.token_at("line_text", 1)
+    return _per_line(spark, folder, first_token=first, second_token=second)
 
 
 TOKEN_AT_SQL = f"SELECT file_id, line_no, token[1] AS first_token, token[2] AS second_token FROM {_TOKENIZED}"
@@ -45,7 +46,8 @@ FROM {_TOKENIZED}
 def cast_number(spark: SparkSession, folder: str) -> DataFrame:
     """The last token of every dump line as an integer and as a decimal, where it is one."""
     last = F.try_element_at(text.tokens("line_text"), F.lit(-1))
-    return _per_line(spark, folder, as_integer=text.cast_number(last, "bigint"), as_decimal=text.cast_number(last, "double"))
+    integer, decimal = text.cast_number(last, "bigint"), text.cast_number(last, "double")
+    return _per_line(spark, folder, as_integer=integer, as_decimal=decimal)
 
 
 CAST_NUMBER_SQL = f"""

@@ -96,6 +96,19 @@ FROM stored FULL JOIN incoming USING (asin, similar_asin)
 """
 
 
+def merge_dump_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories table with the paths of re-crawled products replaced by those in the dump."""
+    categories, lines = Catalog(spark, folder).tables("categories", "dump_lines")
+    records = split_records(lines, ["path"]).first_per_asin().saved()
+    return merge.merge_categories(categories, records, scratch_folder(spark, "categories"))
+
+
+MERGE_DUMP_CATEGORIES_SQL = f"""{DUMP}
+SELECT * EXCLUDE (is_first) FROM dump_categories WHERE is_first
+UNION ALL SELECT * FROM categories ANTI JOIN dump_products USING (asin)
+"""
+
+
 def review_header_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's declared review count and average against the reviews that are stored."""
     return quality.review_header_audit(*Catalog(spark, folder).tables("products", "reviews"))
@@ -111,7 +124,8 @@ FROM products LEFT JOIN reviews USING (asin) GROUP BY asin, reviews_total, revie
 
 def catalog_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of the stored catalog break each of its referential and value rules."""
-    return quality.catalog_integrity(*Catalog(spark, folder).tables("products", "reviews", "similar_edges", "categories"))
+    tables = Catalog(spark, folder).tables("products", "reviews", "similar_edges", "categories")
+    return quality.catalog_integrity(*tables)
 
 
 CATALOG_INTEGRITY_SQL = " UNION ALL ".join(

@@ -80,7 +80,8 @@ PROJECT_COLUMNS_SQL = "SELECT asin AS product_key, product_group AS group_name,
 
 def product_label(spark: SparkSession, folder: str) -> DataFrame:
     """The display label of every product."""
-    return Catalog(spark, folder).table("products").select("asin", rules.product_label("asin", "salesrank").alias("label"))
+    label = rules.product_label("asin", "salesrank").alias("label")
+    return Catalog(spark, folder).table("products").select("asin", label)
 
 
 PRODUCT_LABEL_SQL = "SELECT asin, 'ASIN: ' || asin || '  salesrank: ' || salesrank AS label FROM products"
@@ -111,7 +112,9 @@ def join_similar_rank(spark: SparkSession, folder: str) -> DataFrame:
     return similar.join_similar_rank(similar.join_source_rank(edges, stored), stored)
 
 
-JOIN_SIMILAR_RANK_SQL = f"SELECT e.*, salesrank FROM ({JOIN_SOURCE_RANK_SQL}) e JOIN products t ON t.asin = similar_asin"
+JOIN_SIMILAR_RANK_SQL = f"""
+SELECT e.*, salesrank FROM ({JOIN_SOURCE_RANK_SQL}) e JOIN products t ON t.asin = similar_asin
+"""
 
 
 def better_selling_similar(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,7 +89,9 @@ def parse_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return tables.parse_reviews(_lines(spark, folder))
 
 
-PARSE_REVIEWS_SQL = f"{DUMP} SELECT asin, review_seq, review_date, customer_id, rating, votes, helpful FROM dump_reviews"
+PARSE_REVIEWS_SQL = f"""{DUMP}
+SELECT asin, review_seq, review_date, customer_id, rating, votes, helpful FROM dump_reviews
+"""
 
 
 def parse_similar_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,13 +107,7 @@ def parse_categories(spark: SparkSession, folder: str) -> DataFrame:
     return tables.parse_categories(_lines(spark, folder))
 
 
-PARSE_CATEGORIES_SQL = rf"""{DUMP},
-nodes AS (SELECT asin, path_pos, generate_subscripts(nodes, 1) AS depth, unnest(nodes) AS node FROM dump_paths),
-suffixed AS (SELECT *, regexp_extract(node, '\[-?[0-9]{{1,18}}\]$') AS suffix FROM nodes)
-SELECT asin, path_pos, depth, nullif(trim(left(node, length(node) - length(suffix)), {BLANKS}), '') AS category_name,
-       TRY_CAST(trim(suffix, '[]') AS BIGINT) AS category_id
-FROM suffixed
-"""
+PARSE_CATEGORIES_SQL = f"{DUMP} SELECT * EXCLUDE (is_first) FROM dump_categories"
 
 
 def filter_lines_by_tag(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankshelf.models import link_prediction, rating_bias, recommendations, review_outcomes, salesrank, segments, title_groups
+from rankshelf.models import (
+    link_prediction,
+    rating_bias,
+    recommendations,
+    review_outcomes,
+    salesrank,
+    segments,
+    title_groups,
+)
 from rankshelf.sources.catalog import Catalog
 
 

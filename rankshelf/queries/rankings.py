@@ -23,7 +23,9 @@ def helpful_five_star_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.helpful_five_star_reviews(Catalog(spark, folder).table("reviews"))
 
 
-HELPFUL_FIVE_STAR_REVIEWS_SQL = _REVIEW_LIST.format(side="", order="helpful DESC", condition="rating = 5 AND helpful IS NOT NULL")
+HELPFUL_FIVE_STAR_REVIEWS_SQL = _REVIEW_LIST.format(
+    side="", order="helpful DESC", condition="rating = 5 AND helpful IS NOT NULL"
+)
 
 
 def helpful_below_five_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +33,9 @@ def helpful_below_five_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.helpful_below_five_reviews(Catalog(spark, folder).table("reviews"))
 
 
-HELPFUL_BELOW_FIVE_REVIEWS_SQL = _REVIEW_LIST.format(side="", order="helpful DESC", condition="rating < 5 AND helpful IS NOT NULL")
+HELPFUL_BELOW_FIVE_REVIEWS_SQL = _REVIEW_LIST.format(
+    side="", order="helpful DESC", condition="rating < 5 AND helpful IS NOT NULL"
+)
 
 
 def highest_rated_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,12 @@
-"""The standard reports: from the dump, in SQL over the stored catalog, and as files."""
+"""The standard reports: from the dump, in SQL over the stored catalog, and as files.
+
+The dump reports are written to ``output`` if it is given, and the per-product ones can be limited to some ``asins``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.analytics import ratings
-from rankshelf.operators.filters import filter_ranked
+from rankshelf.operators.filters import Asins, filter_ranked
 from rankshelf.plans import dump_reports, export, sql_reports
 from rankshelf.queries.shared_sql import DUMP, TOKEN
 from rankshelf.schemas import CATALOG_KEYS
@@ -17,13 +20,14 @@ _MAIN_GROUPS = f"""(
 )"""
 
 
-def _from_dump(spark: SparkSession, folder: str, report: str) -> DataFrame:
-    return dump_reports.publish_report(report, Catalog(spark, folder).table("dump_lines"), scratch_folder(spark, report))
+def _from_dump(report: str, spark: SparkSession, folder: str, output: str | None, asins: Asins = None) -> DataFrame:
+    lines = Catalog(spark, folder).table("dump_lines")
+    return dump_reports.publish_report(report, lines, output or scratch_folder(spark, report), asins)
 
 
-def dump_helpful_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def dump_helpful_reviews(spark: SparkSession, folder: str, output: str | None = None, asins: Asins = None) -> DataFrame:
     """From the dump: each product's five most helpful five-star reviews, and its five most helpful below five."""
-    return _from_dump(spark, folder, "dump_helpful_reviews")
+    return _from_dump("dump_helpful_reviews", spark, folder, output, asins)
 
 
 DUMP_HELPFUL_REVIEWS_SQL = f"""{DUMP}
@@ -34,9 +38,9 @@ FROM dump_reviews WHERE is_counted AND rating <= 5 AND helpful IS NOT NULL QUALI
 """
 
 
-def dump_top_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def dump_top_reviews(spark: SparkSession, folder: str, output: str | None = None, asins: Asins = None) -> DataFrame:
     """From the dump: each product's five highest rated reviews and its five most helpful ones."""
-    return _from_dump(spark, folder, "dump_top_reviews")
+    return _from_dump("dump_top_reviews", spark, folder, output, asins)
 
 
 DUMP_TOP_REVIEWS_SQL = f"""{DUMP}
@@ -50,9 +54,11 @@ FROM dump_reviews WHERE is_counted AND helpful IS NOT NULL QUALIFY rank <= 5
 """
 
 
-def dump_better_selling_similar(spark: SparkSession, folder: str) -> DataFrame:
+def dump_better_selling_similar(
+    spark: SparkSession, folder: str, output: str | None = None, asins: Asins = None
+) -> DataFrame:
     """From the dump: the similar products that outsell each product."""
-    return _from_dump(spark, folder, "dump_better_selling_similar")
+    return _from_dump("dump_better_selling_similar", spark, folder, output, asins)
 
 
 DUMP_BETTER_SELLING_SIMILAR_SQL = f"""{DUMP}
@@ -63,9 +69,9 @@ WHERE e.is_first AND t.salesrank < s.salesrank
 """
 
 
-def dump_yearly_rating(spark: SparkSession, folder: str) -> DataFrame:
+def dump_yearly_rating(spark: SparkSession, folder: str, output: str | None = None, asins: Asins = None) -> DataFrame:
     """From the dump: each product's mean rating per calendar year."""
-    return _from_dump(spark, folder, "dump_yearly_rating")
+    return _from_dump("dump_yearly_rating", spark, folder, output, asins)
 
 
 DUMP_YEARLY_RATING_SQL = f"""{DUMP}
@@ -75,9 +81,9 @@ FROM dump_reviews WHERE is_counted AND review_date IS NOT NULL AND rating IS NOT
 """
 
 
-def dump_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
+def dump_best_sellers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """From the dump: the ten best sellers among books, music, DVDs and videos."""
-    return _from_dump(spark, folder, "dump_best_sellers")
+    return _from_dump("dump_best_sellers", spark, folder, output)
 
 
 DUMP_BEST_SELLERS_SQL = f"""{DUMP}
@@ -87,9 +93,9 @@ FROM {_MAIN_GROUPS.format("dump_products")} WHERE salesrank <> -1 QUALIFY rank <
 """
 
 
-def dump_top_rated(spark: SparkSession, folder: str) -> DataFrame:
+def dump_top_rated(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """From the dump: the ten highest declared average ratings among books, music, DVDs and videos."""
-    return _from_dump(spark, folder, "dump_top_rated")
+    return _from_dump("dump_top_rated", spark, folder, output)
 
 
 DUMP_TOP_RATED_SQL = f"""{DUMP}

@@ -18,7 +18,9 @@ def rank_review_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return salesrank.rank_review_correlation(*Catalog(spark, folder).tables("products", "reviews"))
 
 
-_POSITION = "2 * rank() OVER (PARTITION BY product_group ORDER BY {0}) + count(*) OVER (PARTITION BY product_group, {0})"
+_POSITION = """
+2 * rank() OVER (PARTITION BY product_group ORDER BY {0}) + count(*) OVER (PARTITION BY product_group, {0})
+"""
 RANK_REVIEW_CORRELATION_SQL = f"""
 WITH points AS (
     SELECT asin, product_group, salesrank, avg_rating, count(review_seq) AS n_reviews
@@ -39,7 +41,8 @@ FROM positions GROUP BY ALL
 def salesrank_movers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products per group that climbed and fell most between the stored catalog and the newer dump."""
     products, lines = Catalog(spark, folder).tables("products", "dump_lines")
-    return salesrank.salesrank_movers(products, parse_products(lines, ["asin", "product_group", "salesrank"], first_only=True))
+    crawled = parse_products(lines, ["asin", "product_group", "salesrank"], first_only=True)
+    return salesrank.salesrank_movers(products, crawled)
 
 
 SALESRANK_MOVERS_SQL = f"""{DUMP},

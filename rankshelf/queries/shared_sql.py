@@ -6,7 +6,9 @@ BLANKS = "(' ' || chr(9) || chr(13) || chr(10))"
 # Templates that take an SQL expression of type text.
 INTEGER = "CASE WHEN regexp_full_match({0}, '-?[0-9]{{1,18}}') THEN CAST({0} AS BIGINT) END"
 DECIMAL = r"CASE WHEN regexp_full_match({0}, '-?[0-9]{{1,18}}(\.[0-9]+)?') THEN CAST({0} AS DOUBLE) END"
-DATE = "CASE WHEN regexp_full_match({0}, '[0-9]{{4}}(-[0-9][0-9]?){{2}}') AND {0} >= '0001' THEN TRY_CAST({0} AS DATE) END"
+DATE = """
+CASE WHEN regexp_full_match({0}, '[0-9]{{4}}(-[0-9][0-9]?){{2}}') AND {0} >= '0001' THEN TRY_CAST({0} AS DATE) END
+"""
 
 _CLASSIFIED = f"""
     regexp_extract_all(line_text, {TOKEN}) AS token,
@@ -31,7 +33,7 @@ _HEADER = f"""
     max({INTEGER.format("token[2]")}) FILTER (kind = 'similar:') AS similar_declared,
     max(token[3:]) FILTER (kind = 'similar:') AS similar_asins"""
 
-DUMP = f"""
+DUMP = rf"""
 WITH classified AS (SELECT *, {_CLASSIFIED} FROM dump_lines),
 owned AS (
     SELECT *, max(line_no) FILTER (kind = 'Id:') OVER (PARTITION BY file_id ORDER BY line_no) AS first_line_no
@@ -60,6 +62,13 @@ owned AS (
     SELECT asin, nth AS path_pos, is_first,
            [trim(piece, {BLANKS}) FOR piece IN string_split(line_text, '|') IF trim(piece, {BLANKS}) <> ''] AS nodes
     FROM record_lines JOIN records USING (file_id, first_line_no) WHERE kind = 'path'
+), dump_nodes AS (
+    SELECT *, regexp_extract(node, '\[-?[0-9]{{1,18}}\]$') AS suffix
+    FROM (SELECT *, generate_subscripts(nodes, 1) AS depth, unnest(nodes) AS node FROM dump_paths)
+), dump_categories AS (
+    SELECT asin, path_pos, depth, nullif(trim(left(node, len(node) - len(suffix)), {BLANKS}), '') AS category_name,
+           TRY_CAST(trim(suffix, '[]') AS BIGINT) AS category_id, is_first
+    FROM dump_nodes
 )"""
 
 FETCHES = f"""

@@ -104,12 +104,14 @@ FROM placed JOIN products USING (asin) WHERE product_group IS NOT NULL GROUP BY
 
 def stream_reviewer_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's new reviews, grouped into sittings without a pause of more than 30 minutes."""
-    return _backfill(spark, folder, reviews.maintain_sessions, "review_feed")("sessions").drop("n_ratings", "rating_sum")
+    table = _backfill(spark, folder, reviews.maintain_sessions, "review_feed")
+    return table("sessions").drop("n_ratings", "rating_sum")
 
 
 STREAM_REVIEWER_SESSIONS_SQL = f"""{EVENTS},
 marked AS (
-    SELECT *, posted_at > lag(posted_at) OVER (PARTITION BY customer_id ORDER BY posted_at) + INTERVAL 30 MINUTES AS opens
+    SELECT *, lag(posted_at) OVER (PARTITION BY customer_id ORDER BY posted_at) AS previous,
+           posted_at > previous + INTERVAL 30 MINUTES AS opens
     FROM feed_events WHERE posted_at IS NOT NULL AND customer_id <> 'A0GUEST000000'
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY posted_at) AS sitting FROM marked
@@ -148,7 +150,8 @@ FROM grouped WHERE product_group IS NOT NULL AND salesrank <> -1 QUALIFY rank <=
 def stream_better_selling_similar(spark: SparkSession, folder: str) -> DataFrame:
     """For every fetched record, the similar products in the stored catalog that now outsell it."""
     found = _backfill(spark, folder, records.emit_better_selling, "record_feed", "products")("better_selling")
-    return found.select("fetch_id", "similar_pos", "asin", "fetched_at", "similar_asin", "source_salesrank", "salesrank")
+    columns = ("fetch_id", "similar_pos", "asin", "fetched_at", "similar_asin", "source_salesrank", "salesrank")
+    return found.select(*columns)
 
 
 STREAM_BETTER_SELLING_SIMILAR_SQL = f"""{FETCHES},

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.schemas import SCHEMAS, columns_of
+from rankshelf.sources.dump_files import scan_lines
+from rankshelf.sources.filesystem import Storage
 from rankshelf.sources.versioned import VersionedTable
 
 
@@ -12,7 +14,7 @@ class Catalog:
     """Reads tables by name, with the schemas in ``rankshelf.schemas``.
 
     A table is the versioned table ``<folder>/<name>`` that a load or merge has written, or else the plain Parquet
-    file or folder ``<folder>/<name>.parquet``.
+    file or folder ``<folder>/<name>.parquet``. Text files in ``<folder>/dump`` take the place of ``dump_lines``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -23,6 +25,8 @@ class Catalog:
         """The table called ``name``."""
         if name not in SCHEMAS:
             raise ValueError(f"Unknown table {name!r}; the tables are {sorted(SCHEMAS)}")
+        if name == "dump_lines" and Storage(self.spark, self.folder).exists(f"{self.folder}/dump"):
+            return scan_lines(self.spark, f"{self.folder}/dump")
         versioned = VersionedTable(self.spark, f"{self.folder}/{name}")
         if versioned.exists():
             return versioned.read().select(*columns_of(name))

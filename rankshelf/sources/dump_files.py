@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from rankshelf.functions.expressions import named
 from rankshelf.schemas import SCHEMAS
 from rankshelf.sources.filesystem import Entry, Storage
-from rankshelf.sources.scratch import materialize, scratch_folder
+from rankshelf.sources.scratch import materialize, save, scratch_folder
 
 LINES_PER_PART = 4_000_000
 
+# A split takes four numbers. This many cover 128 TB at Spark's default split size; more are joined by a shuffle.
+MAX_BROADCAST_SPLITS = 2**20
+
 _NUMBERED_NAME = re.compile(r"file_id=(-?[0-9]+)")
 
 
@@ -55,8 +58,9 @@ def number_files(entries: Sequence[Entry], after: int = 0) -> list[DumpFile]:
 
 def file_table(spark: SparkSession, files: Sequence[DumpFile]) -> DataFrame:
     """``(file_id, file_name)`` for each file."""
-    ids, names = [file.file_id for file in files], [file.name for file in files]
-    return spark.createDataFrame(pa.table({"file_id": pa.array(ids, pa.int64()), "file_name": pa.array(names, pa.string())}))
+    ids = pa.array([file.file_id for file in files], pa.int64())
+    names = pa.array([file.name for file in files], pa.string())
+    return spark.createDataFrame(pa.table({"file_id": ids, "file_name": names}))
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -74,17 +78,19 @@ def scan_files(spark: SparkSession, files: Sequence[DumpFile]) -> DataFrame:
     if not files:
         return spark.createDataFrame([], SCHEMAS["dump_lines"])
     text = spark.read.text([_literal_path(file.path) for file in files], lineSep="\n", recursiveFileLookup=True)
-    order = named(part="_metadata.file_path", split="_metadata.file_block_start", seen="monotonically_increasing_id()")
-    lines = materialize(text.select("value", *order), "dump-text")
-    splits = lines.groupBy("part", "split").agg(*named(first_seen="min(seen)", n_lines="count(*)"))
-    shifts = _with_file_ids(splits, files).selectExpr(
-        "part",
-        "split",
-        "file_id",
-        "sum(n_lines) OVER (PARTITION BY file_id ORDER BY part, split) - n_lines - first_seen + 1 AS shift",
+    origin = named(
+        part="_metadata.file_path",
+        start="_metadata.file_block_start",
+        task="spark_partition_id()",
+        split="xxhash64(_metadata.file_path, _metadata.file_block_start)",
+        seen="monotonically_increasing_id()",
     )
-    numbered = lines.join(materialize(shifts, "dump-splits"), ["part", "split"])
-    return numbered.selectExpr("file_id", "seen + shift AS line_no", "value AS line_text")
+    lines = materialize(text.select("value", *origin), "dump-text")
+    splits = lines.groupBy("task", "split", "part", "start").agg(*named(first_seen="min(seen)", n_lines="count(*)"))
+    shift = "sum(n_lines) OVER (PARTITION BY file_id ORDER BY part, start) - n_lines - first_seen + 1 AS shift"
+    shifts = save(_with_file_ids(splits, files).selectExpr("task", "split", "file_id", shift), "splits", n="count(*)")
+    lookup = F.broadcast(shifts.rows) if shifts.totals["n"] <= MAX_BROADCAST_SPLITS else shifts.rows
+    return lines.join(lookup, ["task", "split"]).selectExpr("file_id", "seen + shift AS line_no", "value AS line_text")
 
 
 def _literal_path(path: str) -> str:

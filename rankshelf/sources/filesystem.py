@@ -62,8 +62,8 @@ class Storage:
 
     @staticmethod
     def _entry(status) -> Entry:
-        path = status.getPath()
-        return Entry(path.getName(), path.toString(), status.getLen(), status.getModificationTime(), status.isDirectory())
+        path, modified = status.getPath(), status.getModificationTime()
+        return Entry(path.getName(), path.toString(), status.getLen(), modified, status.isDirectory())
 
 
 class TemporaryArea(Storage):

@@ -178,6 +178,11 @@ class VersionedTable:
         return rows.drop("_layer", "_place")
 
 
+def tables_under(spark: SparkSession, folder: str, *names: str) -> list[VersionedTable]:
+    """The tables ``<folder>/<name>``, in the order of ``names``."""
+    return [VersionedTable(spark, f"{folder}/{name}") for name in names]
+
+
 @dataclass(frozen=True)
 class Draft:
     """Written rows that replace the table once they are published."""

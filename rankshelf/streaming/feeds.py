@@ -43,7 +43,9 @@ def start_batches(
     return start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), output, interval)
 
 
-def replay(archive: DataFrame, feed: str, inbox: str, job: Callable[[DataFrame], StreamingQuery], runs: int = 2) -> None:
+def replay(
+    archive: DataFrame, feed: str, inbox: str, job: Callable[[DataFrame], StreamingQuery], runs: int = 2
+) -> None:
     """Backfill from an archived feed: deliver it to ``inbox`` in order of arrival, in ``runs`` equal stretches of time.
 
     ``job`` is started anew after each delivery, as a scheduler would do, and must stop when it has caught up.

@@ -11,11 +11,12 @@ from rankshelf.analytics.leaders import best_sellers_by_group
 from rankshelf.analytics.similar import outselling
 from rankshelf.dump.records import parse_record_texts
 from rankshelf.dump.tables import PRODUCT_COLUMNS, kinds_carrying, similar_edges_of
+from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import IS_RANKED
 from rankshelf.operators.filters import filter_ranked, group_name
 from rankshelf.operators.joins import skew_join
 from rankshelf.operators.ranking import first_per_key
-from rankshelf.sources.versioned import VersionedTable
+from rankshelf.sources.versioned import VersionedTable, tables_under
 from rankshelf.streaming.feeds import start_batches
 
 
@@ -26,14 +27,18 @@ def _upsert_latest(table: VersionedTable, fetches: DataFrame, source: str) -> No
     table.upsert(first_per_key(fetches, ["asin"], ["fetched_at DESC", "fetch_id DESC"]), ["asin"], source)
 
 
-def upsert_products(fetches: DataFrame, products: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``products``, at first a copy of the stored table, at the latest fetches; ``quarantine`` those without an asin."""
-    table, quarantine = (VersionedTable(fetches.sparkSession, f"{output}/{name}") for name in ("products", "quarantine"))
+def upsert_products(
+    fetches: DataFrame, products: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a copy of the stored ``products`` at their latest fetches; ``quarantine`` the fetches without an asin."""
+    table, quarantine = tables_under(fetches.sparkSession, output, "products", "quarantine")
     if not table.exists():
-        table.replace(products.selectExpr(*PRODUCT_COLUMNS, "bigint(NULL) AS fetch_id", "CAST(NULL AS timestamp_ntz) AS fetched_at"))
+        never_fetched = named(fetch_id="CAST(NULL AS bigint)", fetched_at="CAST(NULL AS timestamp_ntz)")
+        table.replace(products.select(*PRODUCT_COLUMNS, *never_fetched))
 
     def apply(batch: DataFrame, source: str) -> None:
-        _upsert_latest(table, batch.where("asin IS NOT NULL").select(*PRODUCT_COLUMNS, "fetch_id", "fetched_at"), source)
+        fetched = batch.where("asin IS NOT NULL").select(*PRODUCT_COLUMNS, "fetch_id", "fetched_at")
+        _upsert_latest(table, fetched, source)
         quarantine.upsert(batch.where("asin IS NULL").select(*fetches.columns).distinct(), ["fetch_id"], source)
 
     return start_batches(parse_record_texts(fetches, kinds_carrying(PRODUCT_COLUMNS)), apply, output, interval)
@@ -45,7 +50,7 @@ def maintain_best_sellers(fetches: DataFrame, output: str, interval: str | None
     New lists come from the old lists and the batch's products. All of a group's standings are consulted only when a
     listed product has slipped, since only then can an untouched product move up.
     """
-    standings, lists = (VersionedTable(fetches.sparkSession, f"{output}/{name}") for name in ("standings", "best_sellers"))
+    standings, lists = tables_under(fetches.sparkSession, output, "standings", "best_sellers")
     listed = ("asin", "product_group", "salesrank", "fetch_id")
 
     def apply(batch: DataFrame, source: str) -> None:
@@ -71,7 +76,9 @@ def _groups_with_slips(lists: DataFrame, touched: DataFrame) -> DataFrame:
     return touched.join(before, "asin").where(f"({holds}) IS NOT TRUE").selectExpr("listed_group AS product_group")
 
 
-def emit_better_selling(fetches: DataFrame, products: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def emit_better_selling(
+    fetches: DataFrame, products: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append to ``better_selling`` the stored products that each fetch lists and that outsell its fetched rank."""
     table = VersionedTable(fetches.sparkSession, f"{output}/better_selling")
 
@@ -80,4 +87,5 @@ def emit_better_selling(fetches: DataFrame, products: DataFrame, output: str, in
 
     parsed = parse_record_texts(fetches.dropDuplicates(["fetch_id"]), ["salesrank", "similar"])
     ranked = filter_ranked(parsed).where("asin IS NOT NULL").withColumnRenamed("salesrank", "source_salesrank")
-    return start_batches(similar_edges_of(ranked, keep=["fetch_id", "fetched_at", "source_salesrank"]), apply, output, interval)
+    entries = similar_edges_of(ranked, keep=["fetch_id", "fetched_at", "source_salesrank"])
+    return start_batches(entries, apply, output, interval)

@@ -13,7 +13,7 @@ from rankshelf.analytics.reviews import rank_by_side
 from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import HAS_VALID_RATING, HAS_VALID_VOTES, IS_PERSON
 from rankshelf.operators.timeline import merge_sessions
-from rankshelf.sources.versioned import VersionedTable
+from rankshelf.sources.versioned import VersionedTable, tables_under
 from rankshelf.streaming.feeds import start_batches
 
 STATUS = f"""
@@ -42,7 +42,7 @@ def _with_stored(new: DataFrame, table: VersionedTable, *keys: str) -> DataFrame
 
 def ingest_reviews(events: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append valid reviews to ``accepted`` and the others to ``quarantine``, each with its ``status``."""
-    accepted, quarantine = (VersionedTable(events.sparkSession, f"{output}/{name}") for name in ("accepted", "quarantine"))
+    accepted, quarantine = tables_under(events.sparkSession, output, "accepted", "quarantine")
 
     def apply(batch: DataFrame, source: str) -> None:
         accepted.append(batch.where("status = 'accepted'"), source)
@@ -61,13 +61,16 @@ def maintain_daily_rating(events: DataFrame, output: str, interval: str | None =
         new = batch.selectExpr("asin", "date(posted_at) AS review_date", "1L AS n_reviews", "rating AS rating_sum")
         totals = named(n_reviews="sum(n_reviews)", rating_sum="sum(rating_sum)")
         days = _with_stored(new, table, "asin").groupBy("asin", "review_date").agg(*totals)
-        means = named(mean_rating="rating_sum / n_reviews", running_mean=f"sum(rating_sum) {to_date} / sum(n_reviews) {to_date}")
+        running_mean = f"sum(rating_sum) {to_date} / sum(n_reviews) {to_date}"
+        means = named(mean_rating="rating_sum / n_reviews", running_mean=running_mean)
         table.upsert(days.select("*", *means), ["asin"], source)
 
     return start_batches(_new_ratings(events), apply, output, interval)
 
 
-def maintain_yearly_rating(events: DataFrame, reviews: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def maintain_yearly_rating(
+    events: DataFrame, reviews: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``yearly_rating`` current. It is made from the stored ``reviews`` once, which are never read again."""
     table = VersionedTable(events.sparkSession, f"{output}/yearly_rating")
     key = ["asin", "review_year"]
@@ -75,9 +78,13 @@ def maintain_yearly_rating(events: DataFrame, reviews: DataFrame, output: str, i
         table.replace(yearly_rating(reviews).selectExpr("*", "0L AS n_new"))
 
     def apply(batch: DataFrame, source: str) -> None:
-        new = batch.selectExpr("asin", "bigint(year(posted_at)) AS review_year", "1L AS n_ratings", "rating AS rating_sum", "1L AS n_new")
+        counted = named(review_year="bigint(year(posted_at))", n_ratings="1L", rating_sum="rating", n_new="1L")
+        new = batch.select("asin", *counted)
         totals = named(
-            n_ratings="sum(n_ratings)", rating_sum="sum(rating_sum)", mean_rating="sum(rating_sum) / sum(n_ratings)", n_new="sum(n_new)"
+            n_ratings="sum(n_ratings)",
+            rating_sum="sum(rating_sum)",
+            mean_rating="sum(rating_sum) / sum(n_ratings)",
+            n_new="sum(n_new)",
         )
         table.upsert(_with_stored(new, table, *key).groupBy(*key).agg(*totals), key, source)
 
@@ -94,7 +101,7 @@ def maintain_helpful_reviews(events: DataFrame, output: str, interval: str | Non
     def apply(batch: DataFrame, source: str) -> None:
         table.upsert(rank_by_side(_with_stored(batch, table, "asin").distinct(), ["event_id"], k), ["asin"], source)
 
-    reviews = events.where("asin IS NOT NULL").select("asin", "event_id", "posted_at", "customer_id", "rating", "helpful")
+    reviews = events.select("asin", "event_id", "posted_at", "customer_id", "rating", "helpful").dropna(subset=["asin"])
     return start_batches(reviews, apply, output, interval)
 
 
@@ -112,17 +119,22 @@ def maintain_group_windows(
     key = ["product_group", "window_start"]
 
     def apply(batch: DataFrame, source: str) -> None:
-        per_product = batch.groupBy("asin", F.window("posted_at", length, slide)).agg(*named(n_reviews="count(*)", rating_sum="sum(rating)"))
+        windows = batch.groupBy("asin", F.window("posted_at", length, slide))
+        per_product = windows.agg(*named(n_reviews="count(*)", rating_sum="sum(rating)"))
         new = per_product.join(groups, "asin").selectExpr(
             "product_group", "window.start AS window_start", "window.end AS window_end", "n_reviews", "rating_sum"
         )
-        totals = named(n_reviews="sum(n_reviews)", rating_sum="sum(rating_sum)", mean_rating="sum(rating_sum) / sum(n_reviews)")
+        totals = named(
+            n_reviews="sum(n_reviews)", rating_sum="sum(rating_sum)", mean_rating="sum(rating_sum) / sum(n_reviews)"
+        )
         table.upsert(_with_stored(new, table, *key).groupBy(*key, "window_end").agg(*totals), key, source)
 
     return start_batches(_new_ratings(events), apply, output, interval)
 
 
-def maintain_sessions(events: DataFrame, output: str, interval: str | None = None, gap_minutes: int = 30) -> StreamingQuery:
+def maintain_sessions(
+    events: DataFrame, output: str, interval: str | None = None, gap_minutes: int = 30
+) -> StreamingQuery:
     """Keep each customer's sittings in ``sessions``. A late review can extend a sitting or join two."""
     table = VersionedTable(events.sparkSession, f"{output}/sessions")
     sums = {"n_reviews": "1L", "n_ratings": "IF(rating IS NULL, 0L, 1L)", "rating_sum": "rating"}
@@ -130,7 +142,8 @@ def maintain_sessions(events: DataFrame, output: str, interval: str | None = Non
     def apply(batch: DataFrame, source: str) -> None:
         new = batch.select("customer_id", *named(session_start="posted_at", session_end="posted_at", **sums))
         sessions = merge_sessions(_with_stored(new, table, "customer_id"), "customer_id", gap_minutes * 60, list(sums))
-        table.upsert(sessions.selectExpr("*", "try_divide(rating_sum, n_ratings) AS mean_rating"), ["customer_id"], source)
+        mean_rating = "try_divide(rating_sum, n_ratings) AS mean_rating"
+        table.upsert(sessions.selectExpr("*", mean_rating), ["customer_id"], source)
 
     reviews = _new_events(events.where(f"posted_at IS NOT NULL AND {IS_PERSON}"), "customer_id", "posted_at", "rating")
     return start_batches(reviews, apply, output, interval)

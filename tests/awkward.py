@@ -1,22 +1,27 @@
-"""Small tables full of what is rare in real ones. All values, the corrupted dump text too, are made up for the tests."""
+"""Small tables full of what is rare in real ones. All values, the corrupted text too, are made up for the tests."""
 
 import datetime as dt
 from random import Random
 
 from rankshelf.functions.rules import GUEST_ACCOUNT
 
-STORED = [f"{number:010d}" for number in range(1, 25)] + ["B00000000X", "b00000000x", "x' OR '1'='1", "é1", "😀", "￮", ""]
+STORED = [*(f"{n:010d}" for n in range(1, 25)), "B00000000X", "b00000000x", "x' OR '1'='1", "é1", "😀", "￮", ""]
 ASINS = [*STORED, "MISSING001", "MISSING002", "1"]
 CUSTOMERS = [f"A{number}" for number in range(9)] + ["a1", "", GUEST_ACCOUNT, None]
-GROUPS = ["Book"] * 6 + ["Music", "DVD", "Video", "Video Games", " Video\tClips", "Audio Book", "Book Club", "book", " ", "", None]
-TITLES = ["Plain", 'A "quoted", title\\', "group: Toy rating: 1 rating: 2", " padded\t", "a\u0085b c ", "\\N", "", None]
+GROUPS = ["Book"] * 6 + ["Music", "DVD", "Video"]
+GROUPS += ["Video Games", " Video\tClips", "Audio Book", "Book\N{NO-BREAK SPACE}Club", "book", " ", "", None]
+TITLES = ["Plain", 'A "quoted", title\\', "group: Toy rating: 1 rating: 2"]
+TITLES += [" padded\t", "a\u0085b\u2028c\u00a0", "\\N", "", None]
 RANKS = [-1, -7, 0, 1, 2, 2, 3, 5, 8, 13, 500, 10**17, None]
 RATINGS = [1, 2, 3, 4, 4, 5, 5, 5, 0, 10, -2, None]
 
 NUMBERS = ["0", "1", "2", "3", "4", "5", "5", "5", "9", "007", "-1", "+5", "4.5", "1e3", "12,345", "NaN", "٣", "1" * 19]
-DATES = ["2021-1-5", "2021-01-05", "2022-12-31", "2024-2-29", "2023-2-29", "1500-1-1", "0000-1-1", "2021-1", "2021-1-5T1", "7/4/21"]
-NODES = ["Hall[1]", "A & B [2]", "Osk [Teld][4]", "[5]", "No id", "Bad[x]", "Low[-3]", f"Long[{'9' * 19}]", "Tail[6]\u0085", " ", ""]
-STRAY = ["", " \t", "  discontinued product", "discontinued product too", " Id: 3", "ASIN:X", "Group: Book", "2021-1-1 customer: A1"]
+DATES = ["2021-1-5", "2021-01-05", "2022-12-31", "2024-2-29"]
+DATES += ["2023-2-29", "1500-1-1", "0000-1-1", "2021-1", "2021-1-5T1", "7/4/21"]
+NODES = ["Hall[1]", "A & B [2]", "Osk [Teld][4]"]
+NODES += ["[5]", "No id", "Bad[x]", "Low[-3]", f"Long[{'9' * 19}]", "Tail[6]\x85", " ", ""]
+STRAY = ["", " \t", "  discontinued product"]
+STRAY += ["discontinued product too", " Id: 3", "ASIN:X", "Group: Book", "2021-1-1 customer: A1"]
 
 START = dt.datetime(2024, 10, 26, 22)
 
@@ -27,7 +32,8 @@ def _blank(random: Random) -> str:
 
 def _line(random: Random, *tokens: str) -> str:
     kept = tokens[: random.randint(1, len(tokens))] if random.random() < 0.08 else tokens
-    return random.choice(["", "  ", "\t"]) + "".join(token + _blank(random) for token in kept)[: random.choice([-1, None])]
+    padded = random.choice(["", "  ", "\t"]) + "".join(token + _blank(random) for token in kept)
+    return padded[: random.choice([-1, None])]
 
 
 def record_lines(random: Random) -> list[str]:
@@ -36,6 +42,9 @@ def record_lines(random: Random) -> list[str]:
     def number() -> str:
         return random.choice(NUMBERS)
 
+    def total() -> str:
+        return random.choice(["30", number()])
+
     makers = [
         lambda: _line(random, "ASIN:", random.choice(ASINS)),
         lambda: _line(random, "title:", random.choice(TITLES) or ""),
@@ -43,7 +52,7 @@ def record_lines(random: Random) -> list[str]:
         lambda: _line(random, "salesrank:", number()),
         lambda: _line(random, "similar:", number(), *random.choices(ASINS, k=random.randint(0, 6))),
         lambda: _line(random, "categories:", number()),
-        lambda: _line(random, "reviews:", "total:", random.choice(["30", number()]), "downloaded:", number(), "avg", "rating:", number()),
+        lambda: _line(random, "reviews:", "total:", total(), "downloaded:", number(), "avg", "rating:", number()),
         lambda: "   |" + "|".join(random.choices(NODES, k=random.randint(0, 4))),
         lambda: random.choice(STRAY),
     ]
@@ -66,8 +75,9 @@ def _dump_lines(random: Random) -> list[tuple]:
 
 
 def _products(random: Random) -> list[tuple]:
-    choices = ([*range(20), None], [True] * 9 + [False], [*TITLES, "two\nlines\r\n"], GROUPS, RANKS, [0, 3, 50, None], [0, 3, None])
-    return [(asin, *map(random.choice, choices), random.choice([0.0, 3.5, 5.0, 5.0, float("nan"), None])) for asin in STORED]
+    described = ([*range(20), None], [True] * 9 + [False], [*TITLES, "two\nlines\r\n"], GROUPS, RANKS)
+    declared = ([0, 3, 50, None], [0, 3, None], [0.0, 3.5, 5.0, 5.0, float("nan"), None])
+    return [(asin, *map(random.choice, described + declared)) for asin in STORED]
 
 
 def _opinion(random: Random) -> tuple:
@@ -76,7 +86,8 @@ def _opinion(random: Random) -> tuple:
 
 def _reviews(random: Random) -> list[tuple]:
     days = [dt.date(2023, 11, 2) + dt.timedelta(offset) for offset in (0, 0, 0, 1, 30, 31, 59, 60, 89, 90)] + [None]
-    lists = {asin: [(random.choice(days), *_opinion(random)) for _ in range(random.choice([0, 1, 4, 9, 30]))] for asin in ASINS}
+    lengths = [0, 1, 4, 9, 30]
+    lists = {asin: [(random.choice(days), *_opinion(random)) for _ in range(random.choice(lengths))] for asin in ASINS}
     original = max(lists.values(), key=len)
     lists |= {ASINS[0]: original[::-1], ASINS[1]: original + original[:3], ASINS[2]: original[5:]}
     return [(asin, seq, *review) for asin, reviews in lists.items() for seq, review in enumerate(reviews, 1)]
@@ -92,7 +103,17 @@ def _categories(random: Random) -> list[tuple]:
 
 
 def _moment(random: Random) -> dt.datetime:
-    return START + dt.timedelta(minutes=random.choice([*range(0, 300, 30), 1, 2, 3, 1500]), microseconds=random.choice([0, 0, 1]))
+    minutes = random.choice([*range(0, 300, 30), 1, 2, 3, 1500])
+    return START + dt.timedelta(minutes=minutes, microseconds=random.choice([0, 0, 1]))
+
+
+def _event(random: Random) -> tuple:
+    posted_at = random.choice([_moment(random)] * 9 + [None])
+    return posted_at, _moment(random), random.choice([*ASINS[-12:], None]), *_opinion(random)
+
+
+def _edges(random: Random) -> list[tuple]:
+    return [(asin, position, random.choice(ASINS)) for asin in ASINS for position in range(1, random.randint(1, 9))]
 
 
 def _fetch_text(random: Random) -> str | None:
@@ -105,15 +126,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """All tables by name, in shuffled row order. Keys are unique, and the feeds hold exact copies."""
     random = Random(seed)
     fetches = [(number, _moment(random), _moment(random), _fetch_text(random)) for number in range(200)]
-    events = [
-        (number, random.choice([_moment(random)] * 9 + [None]), _moment(random), random.choice([*ASINS[-12:], None]), *_opinion(random))
-        for number in range(200)
-    ]
+    events = [(number, *_event(random)) for number in range(200)]
     tables = {
         "dump_lines": _dump_lines(random),
         "products": _products(random),
         "reviews": _reviews(random),
-        "similar_edges": [(asin, pos, random.choice(ASINS)) for asin in ASINS for pos in range(1, random.randint(1, 9))],
+        "similar_edges": _edges(random),
         "categories": _categories(random),
         "record_feed": fetches + random.choices(fetches, k=40),
         "review_feed": events + random.choices(events, k=40),

@@ -27,7 +27,8 @@ def test_list_describes_every_query(run):
 
 def test_dump_commands(run, tmp_path):
     dump = ("--input", write_files(tmp_path / "dump", SAMPLE, SEQUEL))
-    shown = run("reports", *dump, "--output", tmp_path / "reports", "--asin", "0000000011", "--report", "dump_helpful_reviews")
+    choice = ("--asin", "0000000011", "--report", "dump_helpful_reviews")
+    shown = run("reports", *dump, "--output", tmp_path / "reports", *choice)
     assert "|dump_helpful_reviews|6     |1 " in shown
     assert "|no_asin      |1 " in run("validate", *dump, "--output", tmp_path / "findings")
     assert "Loaded 1 files" in run("stage", *dump, "--output", tmp_path / "staging", "--max-files", 1)

@@ -14,7 +14,9 @@ from tests.sample_dump import SAMPLE, SEQUEL, numbered, write_files
 from tests.support import assert_rows, assert_same, frame, rows_of, settings
 
 
-@pytest.mark.parametrize("text", [SAMPLE, SAMPLE.replace("\n", "\r\n"), SAMPLE[SAMPLE.index("Id:") :]], ids=["lf", "crlf", "bare"])
+@pytest.mark.parametrize(
+    "text", [SAMPLE, SAMPLE.replace("\n", "\r\n"), SAMPLE[SAMPLE.index("Id:") :]], ids=["lf", "crlf", "no banner"]
+)
 def test_every_field_comes_from_its_own_record(spark, text):
     parsed = tables.catalog_tables(split_records(frame(spark, "dump_lines", numbered(text)[::-1])).with_asin().saved())
     assert_rows(
@@ -37,7 +39,8 @@ def test_every_field_comes_from_its_own_record(spark, text):
         ("B000000022", 1, dt.date(2000, 12, 31), "AAAAAAAAAAAAA7", 5, 1, 1),
     ]
     assert rows_of(parsed["similar_edges"])[4:] == [("0000000011", 5, "9999999999"), ("0000000044", 1, "0000000011")]
-    assert rows_of(parsed["categories"].drop("asin"))[2:] == [(1, 3, "Arts & Crafts", 3), (2, 1, "Books", 1), (2, 2, "Guides [Pocket]", 4)]
+    nodes = rows_of(parsed["categories"].drop("asin"))
+    assert nodes[2:] == [(1, 3, "Arts & Crafts", 3), (2, 1, "Books", 1), (2, 2, "Guides [Pocket]", 4)]
 
 
 @pytest.mark.parametrize("block_lines", [1, 3, 50])
@@ -46,9 +49,10 @@ def test_records_that_span_blocks_are_stitched(spark, awkward, block_lines):
     whole, cut = (split_records(lines, block_lines=size).first_per_asin().saved() for size in (10**6, block_lines))
     for found, expected in zip(tables.catalog_tables(cut).values(), tables.catalog_tables(whole).values()):
         assert_same(found, expected)
-    headers = [records.headers().drop("review_shift", "path_shift").orderBy("asin").collect() for records in (cut, whole)]
-    assert headers[0] == headers[1]
-    assert_same(tables.record_texts(split_records(lines, [OTHER], block_lines).with_asin()), tables.assemble_records(lines))
+    found, expected = (records.headers().drop("review_shift", "path_shift").orderBy("asin") for records in (cut, whole))
+    assert found.collect() == expected.collect()
+    texts = tables.record_texts(split_records(lines, [OTHER], block_lines).with_asin())
+    assert_same(texts, tables.assemble_records(lines))
 
 
 def test_line_numbers_may_have_gaps(spark):

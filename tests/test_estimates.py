@@ -24,7 +24,8 @@ def test_category_audiences_are_within_five_percent(spark, folder):
 
 
 def test_quantiles_are_within_half_a_point(spark, folder):
-    sql = "SELECT product_group, list(salesrank) FROM products WHERE salesrank <> -1 AND product_group IS NOT NULL GROUP BY 1"
+    sql = """SELECT product_group, list(salesrank) FROM products
+             WHERE salesrank <> -1 AND product_group IS NOT NULL GROUP BY 1"""
     groups = dict(sql_rows(folder, sql))
     rows = rows_of(sales.approx_salesrank_quantiles(spark, folder))
     assert [row[:2] for row in rows] == [(group, p) for group in sorted(groups) for p in (1, 10, 25, 50, 75, 90, 99)]
@@ -43,7 +44,8 @@ def _assert_heavy_accounts(estimates, counts, one_in):
 
 
 def test_heavy_accounts(spark, folder):
-    counts = dict(sql_rows(folder, "SELECT customer_id, count(*) FROM reviews WHERE customer_id IS NOT NULL GROUP BY 1"))
+    sql = "SELECT customer_id, count(*) FROM reviews WHERE customer_id IS NOT NULL GROUP BY 1"
+    counts = dict(sql_rows(folder, sql))
     _assert_heavy_accounts(dict(rows_of(customer_queries.approx_heavy_reviewers(spark, folder))), counts, 5000)
 
 
@@ -57,9 +59,10 @@ def test_heavy_accounts_when_the_sketches_overflow(spark):
 def test_planted_manipulators_score_highest(spark):
     # The accounts and their behaviour are made up for the test.
     day = dt.date(2024, 1, 1)
-    honest = [(f"P{p}", day + dt.timedelta(9 * p + c), f"honest{c}", 4 + (p + c) % 2) for p in range(8) for c in range(10)]
+    honest = [(f"P{p}", day + dt.timedelta(9 * p + c), f"A{c}", 4 + (p + c) % 2) for p in range(8) for c in range(10)]
     bomber = [(f"P{p}", day, "bomber", 1) for p in range(8)]
     stuffer = [("P0", day + dt.timedelta(n), "stuffer", 5) for n in range(8)]
-    rows = [(asin, seq, *rest) for seq, (asin, *rest) in enumerate([*honest, *bomber, *stuffer, ("P1", day, "upset once", 1)])]
-    scores = dict(rows_of(customers.suspicious_reviewers(frame(spark, "reviews", rows)), "customer_id", "suspicion"))
+    everyone = [*honest, *bomber, *stuffer, ("P1", day, "upset once", 1)]
+    reviews = frame(spark, "reviews", [(asin, seq, *rest) for seq, (asin, *rest) in enumerate(everyone)])
+    scores = dict(rows_of(customers.suspicious_reviewers(reviews), "customer_id", "suspicion"))
     assert 1 >= scores.pop("bomber") > scores.pop("stuffer") > 2 * max(scores.values())

@@ -28,7 +28,8 @@ def folder(request):
 
 
 def _graph(folder):
-    return sorted(asin for (asin,) in sql_rows(folder, "SELECT asin FROM products")), sql_rows(folder, f"{LINKS} FROM links")
+    asins = sorted(asin for (asin,) in sql_rows(folder, "SELECT asin FROM products"))
+    return asins, sql_rows(folder, f"{LINKS} FROM links")
 
 
 def _breadth_first(links, goals):
@@ -60,8 +61,10 @@ def test_hops_to_best_seller(spark, folder):
 
 def test_shortcuts_do_not_hide_shorter_paths(spark):
     random = Random(1)
-    links = list({(n, max(n - random.choice([-1, 1, 2, 4]), 0)) for n in range(1, 150) for _ in range(3)} | {(n, n - 1) for n in range(1, 150)})
-    nearest = paths.nearest_goal(frame(spark, "source bigint, target bigint", links), frame(spark, "node bigint", [(0,), (1,)]))
+    leaps = {(n, max(n - random.choice([-1, 1, 2, 4]), 0)) for n in range(1, 150) for _ in range(3)}
+    links = list(leaps | {(n, n - 1) for n in range(1, 150)})
+    goals = frame(spark, "node bigint", [(0,), (1,)])
+    nearest = paths.nearest_goal(frame(spark, "source bigint, target bigint", links), goals)
     assert_rows(nearest, [(node, *label) for node, label in _breadth_first(links, [0, 1]).items()])
 
 
@@ -72,7 +75,8 @@ def test_long_better_seller_chains(spark, series):
 def test_components(spark, folder):
     smallest = _components(*_graph(folder))
     sizes = Counter(smallest.values())
-    assert_rows(graph.similar_components(spark, folder), [(asin, first, sizes[first]) for asin, first in smallest.items()])
+    expected = [(asin, first, sizes[first]) for asin, first in smallest.items()]
+    assert_rows(graph.similar_components(spark, folder), expected)
 
 
 def test_pagerank_is_within_one_percent_everywhere(spark, folder):

@@ -66,7 +66,7 @@ def test_a_load_quarantines_records_and_a_rerun_replaces_the_tables(spark, tmp_p
 
 
 def test_repeated_keys_are_refused(spark):
-    tables = {"products": frame(spark, "products", [("a",), ("b",)]), "reviews": frame(spark, "reviews", [("a", 1), ("a", 1)])}
+    tables = {"products": frame(spark, "products", ["a", "b"]), "reviews": frame(spark, "reviews", [("a", 1)] * 2)}
     with pytest.raises(ValueError, match="{'reviews': 1}"):
         load.check_unique_keys(tables)
 

@@ -12,7 +12,9 @@ from tests.support import assert_same, frame, rows_of, settings, sql_rows
 
 LATER = "review_date >= DATE '2024-01-01'"
 PERSON = "customer_id <> 'A0GUEST000000'"
-HISTORY = f"WITH history AS (SELECT DISTINCT customer_id, asin FROM reviews JOIN products USING (asin) WHERE {PERSON} AND NOT {LATER})"
+HISTORY = f"""WITH history AS (
+    SELECT DISTINCT customer_id, asin FROM reviews JOIN products USING (asin) WHERE {PERSON} AND NOT {LATER}
+)"""
 
 
 @pytest.fixture(params=["medium", "awkward"])
@@ -38,7 +40,8 @@ def _lists(rows):
 
 
 def test_debiased_ratings_solve_the_ridge_problem(spark, folder):
-    asins, customers, ratings = zip(*sql_rows(folder, f"SELECT asin, customer_id, rating FROM reviews WHERE rating BETWEEN 1 AND 5 AND {PERSON}"))
+    sql = f"SELECT asin, customer_id, rating FROM reviews WHERE rating BETWEEN 1 AND 5 AND {PERSON}"
+    asins, customers, ratings = zip(*sql_rows(folder, sql))
     (names, product), (_, customer) = (np.unique(keys, return_inverse=True) for keys in (asins, customers))
     deviation, effect = np.array(ratings) - np.mean(ratings), np.zeros(len(names))
     for _ in range(500):
@@ -57,23 +60,26 @@ def test_rating_predictions_beat_the_mean(spark, medium):
 
 
 def test_helpfulness_predictions_beat_the_mean(spark, medium):
-    mean = f"(SELECT avg(helpful / votes) FROM reviews WHERE votes >= 3 AND helpful BETWEEN 0 AND votes AND NOT {LATER})"
+    judged = "votes >= 3 AND helpful BETWEEN 0 AND votes"
+    mean = f"(SELECT avg(helpful / votes) FROM reviews WHERE {judged} AND NOT {LATER})"
     ratio = f"SELECT sqrt(sum((helpful_share - predicted_share) ^ 2) / sum((helpful_share - {mean}) ^ 2)) FROM result"
     assert _measure(medium, predictions.predict_review_helpfulness(spark, medium), ratio) <= 0.9
 
 
 @pytest.mark.parametrize(
-    ("model", "predicted", "bounds", "cases", "hidden"),
+    ("model", "bounds", "cases", "hidden"),
     [
-        (review_outcomes.predict_ratings, "predicted_rating", (1, 5), "rating BETWEEN 1 AND 5", {"rating": "6 - rating"}),
-        (review_outcomes.predict_review_helpfulness, "predicted_share", (0, 1), "true", {"votes": "50", "helpful": "1"}),
+        (review_outcomes.predict_ratings, (1, 5), "rating BETWEEN 1 AND 5", {"rating": "6 - rating"}),
+        (review_outcomes.predict_review_helpfulness, (0, 1), "true", {"votes": "50", "helpful": "1"}),
     ],
 )
-def test_every_later_review_is_predicted_without_its_outcome(spark, awkward, model, predicted, bounds, cases, hidden):
-    reviews = Catalog(spark, awkward).table("reviews")
-    result = model(reviews).select("asin", "review_seq", predicted)
-    assert_same(result.where(F.col(predicted).between(*bounds)).drop(predicted), reviews.where(f"{LATER} AND {cases}").select("asin", "review_seq"))
-    assert_same(model(_altered(reviews, LATER, **hidden)).select(*result.columns), result)
+def test_every_later_review_is_predicted_without_its_outcome(spark, awkward, model, bounds, cases, hidden):
+    reviews, key = Catalog(spark, awkward).table("reviews"), ("asin", "review_seq")
+    result = model(reviews)
+    predicted = F.col(result.columns[-1])
+    expected = reviews.where(f"{LATER} AND {cases}")
+    assert_same(result.where(predicted.between(*bounds)).select(*key), expected.select(*key))
+    assert_same(model(_altered(reviews, LATER, **hidden)).select(*key, predicted), result.select(*key, predicted))
 
 
 def test_salesrank_predictions_beat_the_group_mean(spark, medium):
@@ -90,19 +96,23 @@ def test_salesrank_predictions_beat_the_group_mean(spark, medium):
 def test_every_detailed_product_gets_a_rank_without_held_out_ranks(spark, awkward):
     products, *others = Catalog(spark, awkward).tables("products", "reviews", "similar_edges")
     result = salesrank.predict_salesrank(products, *others).drop("salesrank")
-    assert_same(result.where("predicted_salesrank BETWEEN 1 AND 1e19").select("asin"), products.where("has_details").select("asin"))
-    assert_same(salesrank.predict_salesrank(_altered(products, "product_id % 5 = 0", salesrank="77"), *others).drop("salesrank"), result)
+    plausible = result.where("predicted_salesrank BETWEEN 1 AND 1e19")
+    assert_same(plausible.select("asin"), products.where("has_details").select("asin"))
+    altered = _altered(products, "product_id % 5 = 0", salesrank="77")
+    assert_same(salesrank.predict_salesrank(altered, *others).drop("salesrank"), result)
 
 
 def test_titles_predict_groups_better_than_the_largest_group(spark, medium):
-    gain = "SELECT avg((predicted_group = product_group)::INT - (product_group = 'Book')::INT) FROM result WHERE held_out"
+    gain = """SELECT avg((predicted_group = product_group)::INT - (product_group = 'Book')::INT)
+              FROM result WHERE held_out"""
     assert _measure(medium, predictions.predict_group_from_title(spark, medium), gain) >= 0.15
 
 
 def test_group_predictions_depend_on_the_title_alone(spark):
     training = [(1, "Novel", "Book"), (2, "Long novel", "Book"), (None, "Live album", "Music"), (3, None, "Toy")]
-    asked = [(5, "LIVE Album", "Toy"), (10, "live album", "Toy"), (4, "live, album!", None), (15, "", "Toy"), (20, "Unseen", "Toy")]
-    rows = [(f"P{number}", product_id, True, title, group) for number, (product_id, title, group) in enumerate(training + asked)]
+    alike = [(5, "LIVE Album", "Toy"), (10, "live album", "Toy"), (4, "live, album!", None)]
+    unknown = [(15, "", "Toy"), (20, "Unseen", "Toy")]
+    rows = [(f"P{n}", product_id, True, *rest) for n, (product_id, *rest) in enumerate(training + alike + unknown)]
     result = rows_of(title_groups.predict_group_from_title(frame(spark, "products", rows)))
     assert [row[-1] for row in result] == ["Book", "Book", "Music", "Music", "Music", "Music", "Book", "Book"]
     assert [asin for asin, held_out, *_ in result if held_out] == ["P4", "P5", "P7", "P8"]
@@ -117,7 +127,8 @@ def test_proposed_links_recover_held_out_lists(spark, medium):
 def test_every_product_without_a_list_gets_five_others(spark, awkward):
     products, edges, *others = Catalog(spark, awkward).tables("products", "similar_edges", "reviews", "categories")
     rows = rows_of(link_prediction.predict_similar_links(products, edges, *others).drop("held_out"))
-    wanting = f"{LINKS} SELECT asin FROM products WHERE has_details AND (product_id % 5 = 0 OR asin NOT IN (SELECT asin FROM links))"
+    wanting = f"""{LINKS} SELECT asin FROM products
+                  WHERE has_details AND (product_id % 5 = 0 OR asin NOT IN (SELECT asin FROM links))"""
     catalog, lists = {asin for (asin,) in rows_of(products, "asin")}, _lists(rows)
     assert lists.keys() == {asin for (asin,) in sql_rows(awkward, wanting)}
     assert all(len(proposed & catalog - {asin}) == 5 for asin, proposed in lists.items())
@@ -141,7 +152,8 @@ def test_recommendations_beat_popularity(spark, medium):
 def test_recommendations_are_new_and_as_many_as_there_are(spark, awkward, monkeypatch):
     monkeypatch.setattr(recommendations, "PLACES_PER_ROW", 4)
     reviews, products = Catalog(spark, awkward).tables("reviews", "products")
-    histories = {customer: set(asins) for customer, asins in sql_rows(awkward, f"{HISTORY} SELECT customer_id, list(asin) FROM history GROUP BY 1")}
+    sql = f"{HISTORY} SELECT customer_id, list(asin) FROM history GROUP BY 1"
+    histories = {customer: set(asins) for customer, asins in sql_rows(awkward, sql)}
     reviewed = set().union(*histories.values())
     k = len(reviewed) - max(map(len, histories.values())) + 1
     rows = rows_of(recommendations.recommend_products(reviews, products, k))

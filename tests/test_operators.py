@@ -41,15 +41,22 @@ def test_value_positions(spark):
     random = Random(1)
     values = [-(2**63), -5, 0, 0, 0, 1, 2**63 - 1, *range(10**6, 10**6 + 3000, 100), *range(10**17, 10**17 + 5)]
     rows = [(random.choice("ab"), random.choice(values)) for _ in range(300)]
-    expected = [(key, value, n, sum(k == key and v < value for k, v in rows)) for (key, value), n in Counter(rows).items()]
-    assert_rows(value_positions(frame(spark, "key string, value bigint", [*rows, ("a", None)]), ["key"], "value"), expected)
+    counts = Counter(rows)
+    expected = [(key, value, n, sum(k == key and v < value for k, v in rows)) for (key, value), n in counts.items()]
+    table = frame(spark, "key string, value bigint", [*rows, ("a", None)])
+    assert_rows(value_positions(table, ["key"], "value"), expected)
 
 
 def test_upsert_replaces_whole_rows(spark):
     schema = "key bigint, name string, score double"
     stored = frame(spark, schema, [(1, "a", 1.0), (2, None, float("nan")), (3, "c", 3.0)])
     incoming = frame(spark, schema, [(2, None, float("nan")), (3,), (4,)])
-    expected = [(1, "a", 1.0, "kept"), (2, None, float("nan"), "unchanged"), (3, None, None, "updated"), (4, None, None, "inserted")]
+    expected = [
+        (1, "a", 1.0, "kept"),
+        (2, None, float("nan"), "unchanged"),
+        (3, None, None, "updated"),
+        (4, None, None, "inserted"),
+    ]
     assert_rows(upsert(stored, incoming, ["key"]), expected)
 
 
@@ -57,23 +64,26 @@ def test_asof_join(spark):
     random = Random(2)
     changes = sorted({(random.choice("abc"), _at(random.randrange(30, 300))) for _ in range(40)})
     events = [(random.choice("abd"), _at(random.randrange(330))) for _ in range(200)] + changes[:5]
-    expected = [(key, time, max((t for k, t in changes if k == key and t <= time), default=None)) for key, time in events]
+    expected = [(key, at, max((t for k, t in changes if k == key and t <= at), default=None)) for key, at in events]
     with settings(spark, BERLIN):
         left, right = (frame(spark, "key string, time timestamp_ntz", rows) for rows in (events, changes))
-        assert_rows(asof_join(left, right, "key", "time", "time").selectExpr("key", "time", "latest.time AS since"), expected)
+        joined = asof_join(left, right, "key", "time", "time")
+        assert_rows(joined.selectExpr("key", "time", "latest.time AS since"), expected)
 
 
 def test_value_runs_continue_across_slots(spark):
     random = Random(3)
     choices = {"steady": [1] * 30 + [2], "restless": [1, 2, None], "constant": [None]}
-    rows = [(key, _at(minute), random.choice(values)) for key, values in choices.items() for minute in sorted(random.sample(range(300), 170))]
+    minutes = {key: sorted(random.sample(range(300), 170)) for key in choices}
+    rows = [(key, _at(minute), random.choice(choices[key])) for key in choices for minute in minutes[key]]
     expected = []
     for key, history in groupby(rows, key=lambda row: row[0]):
         runs = [list(run) for _, run in groupby(history, key=lambda row: row[2])]
         ends = [run[0][1] for run in runs[1:]] + [None]
         expected += [(key, run[0][1], end, run[0][2], len(run)) for run, end in zip(runs, ends)]
     with settings(spark, BERLIN):
-        assert_rows(value_runs(frame(spark, "key string, time timestamp_ntz, value bigint", rows), "key", "time", "value"), expected)
+        observations = frame(spark, "key string, time timestamp_ntz, value bigint", rows)
+        assert_rows(value_runs(observations, "key", "time", "value"), expected)
 
 
 def test_sessions_break_only_after_more_than_the_gap(spark):
@@ -81,16 +91,24 @@ def test_sessions_break_only_after_more_than_the_gap(spark):
     schema = "key string, session_start timestamp_ntz, session_end timestamp_ntz, n bigint"
     with settings(spark, BERLIN):
         merged = merge_sessions(frame(spark, schema, [("a", _at(x), _at(y), 1) for x, y in spans]), "key", 1800, ["n"])
-        assert_rows(merged, [("a", _at(x), _at(y), n) for x, y, n in [(0, 30, 2), (60.001, 60.001, 1), (100, 280, 3), (400, 400, 1)]])
+        expected = [(0, 30, 2), (60.001, 60.001, 1), (100, 280, 3), (400, 400, 1)]
+        assert_rows(merged, [("a", _at(x), _at(y), n) for x, y, n in expected])
 
 
-def test_nearby_pairs(spark, monkeypatch):
-    rows = frame(spark, "key string, item string, place bigint", [(word, letter, place) for word in ("dabc", "ab", "z") for place, letter in enumerate(word)])
+def _nearby_pairs(rows, order, span):
+    return sequences.nearby_pairs(sequences.deal_into_strands(rows, "key", "item"), "key", "item", order, span)
+
+
+def test_nearby_pairs(spark):
+    letters = [(word, letter, place) for word in ("dabc", "ab", "z") for place, letter in enumerate(word)]
+    pairs = _nearby_pairs(frame(spark, "key string, item string, place bigint", letters), ["place"], 2)
     once = [("a", "d", 1), ("b", "d", 1), ("a", "b", 2), ("a", "c", 1), ("b", "c", 1)]
-    assert_rows(sequences.nearby_pairs(rows, "key", "item", ["place"], 2), once + [(y, x, n) for x, y, n in once])
+    assert_rows(pairs, once + [(y, x, n) for x, y, n in once])
+
 
+def test_every_item_of_a_long_list_takes_part(spark, monkeypatch):
     monkeypatch.setattr(sequences, "STRAND_ROWS", 50)
-    pairs = rows_of(sequences.nearby_pairs(spark.range(500).selectExpr("0 AS key", "id AS item"), "key", "item", [], 1))
+    pairs = rows_of(_nearby_pairs(spark.range(500).selectExpr("0 AS key", "id AS item"), [], 1))
     assert {item for item, *_ in pairs} == set(range(500))
     assert len(pairs) == 2 * (500 - 10)
 
@@ -99,7 +117,8 @@ def _random_sets(seed: int) -> dict[int, set[int]]:
     """Sets with three members that are nearly everywhere, one huge set, copies and near copies."""
     random = Random(seed)
     drawn = {
-        owner: {member for member in range(3) if random.random() < 0.8} | set(random.sample(range(3, 70), random.randint(0, 9)))
+        owner: {member for member in range(3) if random.random() < 0.8}
+        | set(random.sample(range(3, 70), random.randint(0, 9)))
         for owner in range(60)
     }
     drawn |= {owner: drawn[owner % 4] for owner in range(60, 70)}
@@ -127,4 +146,5 @@ def test_similar_sets_finds_every_pair(spark, monkeypatch, seed, threshold, min_
     drawn = _random_sets(seed)
     large = [owner for owner in drawn if len(drawn[owner]) >= min_size]
     pairs = [(x, y, len(drawn[x] & drawn[y]) / len(drawn[x] | drawn[y])) for x, y in combinations(large, 2)]
-    assert_rows(sets.similar_sets(_members(spark, drawn), threshold, min_size), [pair for pair in pairs if pair[2] >= threshold])
+    expected = [pair for pair in pairs if pair[2] >= threshold]
+    assert_rows(sets.similar_sets(_members(spark, drawn), threshold, min_size), expected)

@@ -20,9 +20,10 @@ def outcomes(request, spark):
         result = QUERIES[name](session, folder)
         return plan_of(result), result.toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(params["name"], params["data"]) for params in selected]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"])) for case in cases}
+    yield {(name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -73,7 +73,7 @@ def test_group_rankings(catalog):
 def test_dump_reports_use_the_first_record_and_its_declared_total(spark):
     lines = frame(spark, "dump_lines", numbered(SAMPLE, SEQUEL))
     years = dump_reports.build_report("dump_yearly_rating", lines, [NOTES, "0000000100"])
-    assert rows_of(years, "asin", "review_year", "rating_sum") == [(NOTES, 2001, 15), (NOTES, 2002, 8), ("0000000100", 2004, 3)]
+    assert_rows(years, [(NOTES, 2001, 4, 15, 3.75), (NOTES, 2002, 3, 8, 8 / 3), ("0000000100", 2004, 1, 3, 3.0)])
     better = dump_reports.build_report("dump_better_selling_similar", lines, [NOTES])
     assert rows_of(better, "label") == [("ASIN: 0000000044  salesrank: -1",), ("ASIN: B000000022  salesrank: 100",)]
 
@@ -86,7 +86,8 @@ def test_keys_are_compared_as_text(catalog, asins):
 def test_sql_and_direct_calls_agree(spark, awkward):
     stored = Catalog(spark, awkward)
     stored.create_views(*sql_reports.PRODUCT_VIEWS)
-    direct = sql_reports.product_reports(*stored.tables("products", "reviews", "similar_edges", "product_requests"), k=2)
+    tables = stored.tables("products", "reviews", "similar_edges", "product_requests")
+    direct = sql_reports.product_reports(*tables, k=2)
     assert_same(sql_reports.sql_product_reports(spark, k=2), direct)
     groups = ["Book", "Audio", "x' OR '1'='1"]
-    assert_same(sql_reports.sql_group_reports(spark, groups, k=3), sql_reports.group_reports(stored.table("products"), groups, k=3))
+    assert_same(sql_reports.sql_group_reports(spark, groups, k=3), sql_reports.group_reports(tables[0], groups, k=3))

@@ -61,7 +61,8 @@ def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, monkeypatch, n_store
         table.upsert(frame(spark, PAIRS, rows), ["key"])
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_rows(VersionedTable(spark, str(tmp_path)).read(), expected)
-    assert_rows(table.read_matching(frame(spark, "key string", [("1",), ("2",), ("none",)])), [("1", -3), ("2", -5), ("2", -6)])
+    keys = frame(spark, "key string", [("1",), ("2",), ("none",)])
+    assert_rows(table.read_matching(keys), [("1", -3), ("2", -5), ("2", -6)])
     assert len(table.log.head.folders) <= 3
     assert (base in table.log.head.folders) == (n_stored > 3)
 
@@ -69,11 +70,11 @@ def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, monkeypatch, n_store
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_report_files_keep_every_value(spark, tmp_path, file_format):
     random = Random(1)
-    fragments = ['"', '""', ",", "\\", "\\N", "null", " ", "\t", "\n", "\r", "\r\n", "#", "\x00", "﻿", "\u0085", "😀", "007"]
+    fragments = ['""', "\\N", "null", "\r\n", "007", *'",\\ \t\n\r#\x00\x85\N{ZERO WIDTH NO-BREAK SPACE}😀']
     texts = [None, "", "long " * 20_000, *fragments, *("".join(random.choices(fragments, k=4)) for _ in range(500))]
     numbers = [None, 0.1, 1e-300, float("nan"), float("inf"), float("-inf")]
     moment = dt.datetime(2024, 3, 31, 2, 30, 0, 123456)
-    rows = [(text, random.choice(numbers), index, moment, moment.date(), text) for index, text in enumerate(texts)] + [()]
+    rows = [(text, random.choice(numbers), n, moment, moment.date(), text) for n, text in enumerate(texts)] + [()]
     report = frame(spark, "first string, x double, n bigint, time timestamp_ntz, day date, last string", rows)
     write_report(report.limit(1), str(tmp_path), file_format)
     write_report(report, str(tmp_path), file_format)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,7 +62,8 @@ class Feed:
 
 
 def _fetch(fetch_id, minute, asin, salesrank, group="Book"):
-    return fetch_id, NOON + dt.timedelta(minutes=minute), NOON, f"ASIN: {asin}\n group: {group}\n salesrank: {salesrank}"
+    text = f"ASIN: {asin}\n group: {group}\n salesrank: {salesrank}"
+    return fetch_id, NOON + dt.timedelta(minutes=minute), NOON, text
 
 
 def _review(event_id, minute, rating):
@@ -69,14 +71,15 @@ def _review(event_id, minute, rating):
 
 
 def test_best_sellers_are_published_and_refilled_after_each_batch(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "record_feed", lambda stream, output: records.maintain_best_sellers(stream, output, k=2))
+    feed = Feed(spark, tmp_path, "record_feed", partial(records.maintain_best_sellers, k=2))
     for batch, expected in [
         ([_fetch(1, 0, "a", 1), _fetch(2, 0, "b", 2), _fetch(3, 0, "c", 3), _fetch(4, 0, "d", 4)], "ab"),
         ([_fetch(5, 1, "d", 0), _fetch(6, -9, "a", 99)], "da"),
         ([_fetch(7, 2, "d", -1), _fetch(8, 2, "a", 1, "Music")], "bca"),
     ]:
         feed.deliver(*batch)
-        assert "".join(asin for *_, asin in rows_of(feed.table("best_sellers"), "product_group", "rank", "asin")) == expected
+        lists = rows_of(feed.table("best_sellers"), "product_group", "rank", "asin")
+        assert "".join(asin for *_, asin in lists) == expected
 
 
 def test_fetches_without_an_asin_are_quarantined_once(spark, tmp_path):
@@ -99,7 +102,11 @@ def test_a_late_review_joins_two_sittings(spark, tmp_path):
 def test_stored_reviews_are_read_only_once(spark, tmp_path):
     stored = frame(spark, "reviews", [("P1", 1, NOON.date(), "A2", 1)])
     histories = iter([stored, stored.where("raise_error('read again') IS NULL")])
-    feed = Feed(spark, tmp_path, "review_feed", lambda stream, output: reviews.maintain_yearly_rating(stream, next(histories), output))
+
+    def job(stream, output):
+        return reviews.maintain_yearly_rating(stream, next(histories), output)
+
+    feed = Feed(spark, tmp_path, "review_feed", job)
     feed.deliver(_review(1, 0, 5))
     feed.deliver(_review(1, 0, 5), _review(2, 0, 3))
     assert rows_of(feed.table("yearly_rating"), "n_ratings", "n_new", "mean_rating") == [(3, 2, 3.0)]

@@ -12,16 +12,18 @@ from rankshelf.functions import text
 from rankshelf.functions.rules import product_label
 from tests.support import assert_rows, frame
 
-FRAGMENTS = [" ", " ", "\t", "\r", "\n", " ", "\u0085", "\x0b", "-", ".", "0", "17", "x", "é", "tag: "]
+FRAGMENTS = [" ", " ", "\t", "\r", "\n", "\u00a0", "\u0085", "\x0b", "-", ".", "0", "17", "x", "é", "tag: "]
 LINES = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 
 
 def _expected(line: str) -> tuple:
     tokens = [token for token in re.split("[ \t\r\n]", line) if token]
     second = tokens[1] if len(tokens) > 1 else None
-    integer = int(second) if second and second.removeprefix("-").isdigit() and len(second.removeprefix("-")) < 19 else None
+    digits = (second or "").removeprefix("-")
+    integer = int(second) if digits.isdigit() and len(digits) < 19 else None
     rest = line.lstrip(" \t\r\n").removeprefix(tokens[0]).strip(" \t\r\n") if tokens else ""
-    return line, second, integer, "|".join(tokens[2:]), rest or None, line.split("tag: ")[1] if "tag: " in line else None
+    after = line.split("tag: ")[1] if "tag: " in line else None
+    return line, second, integer, "|".join(tokens[2:]), rest or None, after
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -49,7 +51,8 @@ def test_numbers_must_have_the_exact_form(spark):
 
 def test_dates_must_be_real_days(spark):
     valid = [("2024-2-29", dt.date(2024, 2, 29), 2024), ("  2021-06-09 cutomer:", dt.date(2021, 6, 9), 2021)]
-    invalid = [(value, None, None) for value in ["2023-2-29", "2021-13-1", "2021-6", "21-6-9", "0000-1-1", "2021-6-9T", None]]
+    malformed = ["2023-2-29", "2021-13-1", "2021-6", "21-6-9", "0000-1-1", "2021-6-9T", None]
+    invalid = [(value, None, None) for value in malformed]
     dates = {"day": text.date_at("value", 0), "year": text.review_year("value")}
     assert_rows(frame(spark, "value string", valid + invalid).withColumns(dates), valid + invalid)
 
