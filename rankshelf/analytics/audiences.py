@@ -7,7 +7,7 @@ from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import IS_DATED_RATING, IS_PERSON
 from rankshelf.graph.links import neighbour_pairs
 from rankshelf.operators import sets
-from rankshelf.sources.scratch import materialize
+from rankshelf.sources.scratch import materialize_all
 
 
 def audiences(reviews: DataFrame) -> DataFrame:
@@ -47,24 +47,25 @@ def similar_link_evidence(
 
     Two products that list each other are compared once.
     """
-    pairs = neighbour_pairs(edges, products).withColumnsRenamed({"low": "owner", "high": "other"})
-    by_audience = _with_overlap(pairs, audiences(reviews)).selectExpr(
-        *pairs.columns,
-        "n_shared AS n_shared_customers",
-        "try_divide(n_shared, size + other_size - n_shared) AS audience_jaccard",
+    pairs, people, filed = materialize_all(
+        links=neighbour_pairs(edges, products).withColumnsRenamed({"low": "owner", "high": "other"}),
+        audiences=audiences(reviews),
+        memberships=memberships(categories).toDF("owner", "member"),
     )
-    by_both = _with_overlap(by_audience, memberships(categories).toDF("owner", "member"))
-    directed = by_both.selectExpr(
+    by_audience, by_category = (
+        sets.with_sizes(pairs, members.groupBy("owner").agg(*named(size="count(*)"))) for members in (people, filed)
+    )
+    ends = ["owner", "other"]
+    counted = (
+        by_audience.join(sets.count_shared(by_audience, people).selectExpr(*ends, "n_shared AS n_people"), ends, "left")
+        .join(sets.count_shared(by_category, filed).selectExpr(*ends, "n_shared AS n_categories"), ends, "left")
+        .fillna(0)
+    )
+    directed = counted.selectExpr(
         "stack(2, owner, other, upward, other, owner, downward) AS (asin, similar_asin, listed)",
         "upward AND downward AS mutual",
-        "n_shared_customers",
-        "audience_jaccard",
-        "n_shared AS n_shared_categories",
+        "n_people AS n_shared_customers",
+        "try_divide(n_people, size + other_size - n_people) AS audience_jaccard",
+        "n_categories AS n_shared_categories",
     )
     return directed.where("listed").drop("listed")
-
-
-def _with_overlap(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    members = materialize(members, "members")
-    sizes = members.groupBy("owner").agg(*named(size="count(*)"))
-    return sets.count_shared(sets.with_sizes(pairs, sizes), members)

@@ -51,8 +51,9 @@ def rank_review_correlation(products: DataFrame, reviews: DataFrame) -> DataFram
 
 
 def _correlation(x: str, y: str) -> str:
-    """Null if a variable is constant, where ``corr`` would raise in ANSI mode."""
-    return f"round(try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), 9)"
+    """Null if a variable is constant, where ``corr`` would raise in ANSI mode or divide rounding errors."""
+    varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
+    return f"IF({varies}, round(covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y})), 9), NULL)"
 
 
 def salesrank_movers(old_products: DataFrame, new_products: DataFrame, k: int = 10) -> DataFrame:

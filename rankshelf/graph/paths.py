@@ -64,7 +64,9 @@ def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
     """
     progress = {"n_fresh": "count_if(is_fresh)", "horizon": "min(IF(is_fresh, hops, NULL))"}
     best = save(goals.selectExpr("node", "0L AS hops", "node AS goal", "true AS is_fresh"), "distances", **progress)
-    arcs = save(links.selectExpr("source", "target", "1L AS length"), "arcs", n="count(*)")
+    # A loop of length 0 lets a node keep its distance from one step to the next.
+    with_loops = links.selectExpr("source", "stack(2, target, 1L, source, 0L) AS (target, length)").distinct()
+    arcs = save(with_loops, "arcs", n="count(*)")
     longest_path, length = arcs.totals["n"], 1
     while True:
         previous, best = best, save(_spread(best.rows, arcs.rows), "distances", **progress)
@@ -87,11 +89,10 @@ def _spread(best: DataFrame, arcs: DataFrame) -> DataFrame:
     incoming = arcs.withColumnRenamed("target", "node")
     wave = labels.where("is_fresh").drop("is_fresh")
     for step in range(1, STEPS_PER_PASS + 1):
-        receiver = f"IF(label.step = {step - 1}, source, NULL)"
         passed_on = f"struct(label.hops + length AS hops, label.goal, {step} AS step)"
-        reached = skew_join(wave, incoming, "node", "left")
-        offers = reached.selectExpr(f"stack(2, node, label, {receiver}, {passed_on}) AS (node, label)")
-        wave = offers.where("node IS NOT NULL").groupBy("node").agg(*nearest)
+        reached = skew_join(incoming, wave, "node").where(f"length = 0 OR label.step = {step - 1}")
+        offers = reached.selectExpr("source AS node", f"IF(length = 0, label, {passed_on}) AS label")
+        wave = offers.groupBy("node").agg(*nearest)
     merged = labels.drop("is_fresh").unionByName(wave).groupBy("node").agg(*nearest)
     return merged.selectExpr("node", "label.hops", "label.goal", f"label.step = {STEPS_PER_PASS} AS is_fresh")
 

@@ -14,10 +14,11 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     following aggregation by it, silently turns that off. Joining on the key and its hash gives the join a
     partitioning of its own, so it can always be split. A side that Spark finds small is still broadcast.
 
-    The key columns must have the same names and types on both sides.
+    Only an inner join can also split a hot key of ``lookup``. The key columns must have the same names and types on
+    both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 

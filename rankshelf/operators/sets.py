@@ -39,19 +39,17 @@ def with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``n_shared`` to distinct pairs ``(owner, other, size, other_size, ...)``.
+    """Of distinct pairs ``(owner, other, size, other_size)``, those that share any member, with ``n_shared``.
 
     The members of the smaller set are looked up in the larger, so a pair costs its smaller size.
     """
+    pair = ("owner", "other", "size", "other_size")
     oriented = pairs.selectExpr(
-        "struct(*) AS pair",
-        "IF(size <= other_size, owner, other) AS small",
-        "IF(size <= other_size, other, owner) AS large",
+        *pair, "IF(size <= other_size, owner, other) AS small", "IF(size <= other_size, other, owner) AS large"
     )
-    probes = skew_join(oriented, members.selectExpr("owner AS small", "member"), "small", "left")
-    present = members.selectExpr("owner AS large", "member", "true AS found")
-    found = skew_join(probes, present, ["large", "member"], "left")
-    return found.groupBy("pair").agg(*named(n_shared="count(found)")).select("pair.*", "n_shared")
+    probes = skew_join(oriented, members.selectExpr("owner AS small", "member"), "small")
+    found = skew_join(probes, members.selectExpr("owner AS large", "member"), ["large", "member"], "left_semi")
+    return found.groupBy(*pair).agg(*named(n_shared="count(*)"))
 
 
 def top_overlaps(members: DataFrame, k: int, min_shared: int, common_sets: int = COMMON_MEMBER_SETS) -> DataFrame:

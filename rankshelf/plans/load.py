@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.dump.inspection import format_problems
 from rankshelf.dump.records import DUMP_ORDER, split_records
-from rankshelf.dump.tables import catalog_tables
+from rankshelf.dump.tables import PRODUCT_COLUMNS, catalog_tables
 from rankshelf.functions.expressions import named
 from rankshelf.schemas import CATALOG_KEYS
 from rankshelf.sources.catalog import Catalog
@@ -19,13 +19,13 @@ from rankshelf.sources.versioned import tables_under
 def load_catalog(spark: SparkSession, dump_path: str, output: str) -> Catalog:
     """Replace the four catalog tables under ``output`` by those of the dump.
 
-    Records without an asin and later repeats of one are listed in ``<output>/quarantine``, by place and reason.
+    Records without an asin and later repeats of one go to ``<output>/quarantine``, with their place and reason.
     Readers see nothing new until every table is written and its key has proved unique.
     """
     records = split_records(scan_lines(spark, dump_path)).with_rejections().saved()
     tables = catalog_tables(records.where("rejection IS NULL"))
     rejected = records.where("rejection IS NOT NULL").headers()
-    tables["quarantine"] = rejected.selectExpr(*DUMP_ORDER, "product_id", "asin", "title", "rejection AS reason")
+    tables["quarantine"] = rejected.selectExpr(*DUMP_ORDER, "rejection AS reason", *PRODUCT_COLUMNS)
     targets = tables_under(spark, output, *tables)
     drafts = run_together(spark, [partial(target.draft, rows) for target, rows in zip(targets, tables.values())])
     check_unique_keys({name: draft.rows for name, draft in zip(tables, drafts) if name in CATALOG_KEYS})

@@ -6,13 +6,14 @@ lineage, survives the loss of any executor, and gives Spark its true size for ch
 
 import tempfile
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from rankshelf.functions.expressions import named
+from rankshelf.sources.concurrent import run_together
 from rankshelf.sources.filesystem import TemporaryArea
 
 
@@ -63,3 +64,9 @@ def save(df: DataFrame, label: str, **totals: str) -> Saved:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """``df``, computed once and read back from the shared folder."""
     return save(df, label).rows
+
+
+def materialize_all(**frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent DataFrames at the same time, each labelled by its keyword."""
+    spark = next(iter(frames.values())).sparkSession
+    return run_together(spark, [partial(materialize, df, label) for label, df in frames.items()])

@@ -61,7 +61,10 @@ def test_a_load_quarantines_records_and_a_rerun_replaces_the_tables(spark, tmp_p
     load.load_catalog(spark, write_files(tmp_path / "old", SEQUEL), output)
     catalog = load.load_catalog(spark, write_files(tmp_path / "new", SAMPLE, SEQUEL), output)
     assert [len(rows) for rows in _contents(catalog).values()] == [9, 12, 6, 5]
-    rejected = [(2, 1, 8, "0000000011", None, "repeated_asin"), (2, 7, 9, None, "Nameless", "no_asin")]
+    rejected = [
+        (2, 1, "repeated_asin", "0000000011", 8, True, None, "DVD", 1, 1, 1, 5.0),
+        (2, 7, "no_asin", None, 9, False, "Nameless"),
+    ]
     assert_rows(VersionedTable(spark, f"{output}/quarantine").read(), rejected)
 
 
