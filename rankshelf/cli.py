@@ -88,6 +88,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rankshelf", description="Product catalog and review analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
@@ -129,4 +130,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {inspect.getdoc(query)}")
     else:
-        args.run(spark or build_session(args.master), args)
+        args.run(spark or build_session(args.master, dict(args.conf)), args)

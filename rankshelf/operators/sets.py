@@ -62,17 +62,18 @@ def top_overlaps(members: DataFrame, k: int, min_shared: int, common_sets: int =
     members = materialize(members, "members")
     frequency = members.groupBy("member").count()
     common = save(frequency.where(F.col("count") > common_sets).select("member"), "common-members", n="count(*)")
-    if common.totals["n"]:
-        rare_pairs = materialize(_count_pairs(skew_join(members, common.rows, "member", "left_anti")), "rare-pairs")
-        classes, class_members = _classes(skew_join(members, common.rows, "member", "left_semi"))
-        candidates = _both_ways(_add_class_overlap(rare_pairs, classes, class_members)).unionByName(
-            _best_by_class(classes, class_members, k, min_shared, common_sets)
-        )
-        enough = candidates.where(F.col("n_shared") >= min_shared)
-        overlaps = enough.groupBy("owner", "other").agg(*named(n_shared="max(n_shared)"))
-    else:
-        overlaps = _both_ways(_count_pairs(members).where(F.col("n_shared") >= min_shared))
-    return top_k(overlaps, ["owner"], ["n_shared DESC", "other"], k).select("owner", "rank", "other", "n_shared")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        ranked = top_k(pairs.where(f"n_shared >= {int(min_shared)}"), ["owner"], ["n_shared DESC", "other"], k)
+        return ranked.select("owner", "rank", "other", "n_shared")
+
+    if not common.totals["n"]:
+        return best(_both_ways(_count_pairs(members)))
+    rare_pairs = materialize(_count_pairs(skew_join(members, common.rows, "member", "left_anti")), "rare-pairs")
+    classes, class_members = _classes(skew_join(members, common.rows, "member", "left_semi"))
+    with_rare = best(_both_ways(_add_class_overlap(rare_pairs, classes, class_members))).drop("rank")
+    finalists = with_rare.unionByName(_best_by_class(classes, class_members, k, min_shared, common_sets))
+    return best(finalists.groupBy("owner", "other").agg(*named(n_shared="max(n_shared)")))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def _add_class_overlap(pairs: DataFrame, classes: DataFrame, class_members: Data
     overlap = count_shared(with_sizes(class_pairs, classes), class_members).selectExpr(
         "owner AS class", "other AS other_class", "n_shared AS n_common"
     )
-    both = skew_join(classed, overlap, ["class", "other_class"], "left")
+    both = skew_join(classed, materialize(overlap, "class-overlap"), ["class", "other_class"], "left")
     return both.selectExpr("owner", "other", "n_shared + coalesce(n_common, 0) AS n_shared")
 
 

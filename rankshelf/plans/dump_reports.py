@@ -24,8 +24,8 @@ from rankshelf.dump.tables import reviews_of, similar_edges_of
 from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import MAIN_GROUPS, product_label
 from rankshelf.operators.filters import Asins
-from rankshelf.sources.concurrent import run_together
 from rankshelf.sources.dump_files import dump_signature, scan_lines
+from rankshelf.sources.parallel import run_together
 from rankshelf.sources.scratch import materialize
 from rankshelf.sources.versioned import VersionedTable, tables_under
 

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankshelf.sources.concurrent import run_together
+from rankshelf.sources.parallel import run_together
 from rankshelf.sources.report_files import FORMATS, read_report, write_report
 
 

@@ -11,8 +11,8 @@ from rankshelf.dump.tables import PRODUCT_COLUMNS, catalog_tables
 from rankshelf.functions.expressions import named
 from rankshelf.schemas import CATALOG_KEYS
 from rankshelf.sources.catalog import Catalog
-from rankshelf.sources.concurrent import run_together
 from rankshelf.sources.dump_files import scan_lines
+from rankshelf.sources.parallel import run_together
 from rankshelf.sources.versioned import tables_under
 
 

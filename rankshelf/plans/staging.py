@@ -8,8 +8,8 @@ from rankshelf.dump.records import split_records
 from rankshelf.dump.tables import PRODUCT_COLUMNS, kinds_carrying, reviews_of
 from rankshelf.functions.expressions import named
 from rankshelf.schemas import SCHEMAS
-from rankshelf.sources.concurrent import run_together
 from rankshelf.sources.dump_files import DumpFile, file_table, list_dump, number_files, scan_files
+from rankshelf.sources.parallel import run_together
 from rankshelf.sources.versioned import CommitLog
 
 FILES_PER_BATCH = 1000

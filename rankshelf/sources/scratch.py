@@ -13,8 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from rankshelf.functions.expressions import named
-from rankshelf.sources.concurrent import run_together
 from rankshelf.sources.filesystem import TemporaryArea
+from rankshelf.sources.parallel import run_together
 
 
 def shared_folder(spark: SparkSession) -> str:
