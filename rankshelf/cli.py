@@ -129,5 +129,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "list":
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {inspect.getdoc(query)}")
-    else:
+        return
+    try:
         args.run(spark or build_session(args.master, dict(args.conf)), args)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing

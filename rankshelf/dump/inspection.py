@@ -11,13 +11,11 @@ from rankshelf.dump.records import split_records
 from rankshelf.functions import text
 from rankshelf.functions.expressions import once
 from rankshelf.functions.record_format import (
-    ALL_KINDS,
     HEADER_KINDS,
     ID,
-    OTHER,
     TAGS,
-    WITHDRAWAL_NOTICE,
     header_fields,
+    is_filler,
     line_kind,
     review_fields,
 )
@@ -46,16 +44,16 @@ def _any_null(fields: Iterable[Column]) -> Column:
 
 
 def _line_checks() -> dict[str, Column]:
-    """The problems that a line shows by itself."""
-    line, kind = F.col("line_text"), F.col("kind")
-    review = review_fields(line)
-    bad_number = F.when(kind == "review", _any_null(review[name] for name in ("rating", "votes", "helpful")))
-    for numeric in (ID, "salesrank", "reviews"):
-        bad_number = bad_number.when(kind == numeric, _any_null(header_fields(numeric, line).values()))
+    """The problems that a line of a known ``kind`` shows by itself."""
+    review = review_fields("line_text")
+    is_review = F.expr("kind = 'review'")
+    bad_number = F.when(is_review, _any_null(review[name] for name in ("rating", "votes", "helpful")))
+    for kind in (ID, "salesrank", "reviews"):
+        bad_number = bad_number.when(F.expr(f"kind = '{kind}'"), _any_null(header_fields(kind, "line_text").values()))
     return {
         "bad_number": bad_number,
-        "bad_date": (kind == "review") & F.isnull(review["review_date"]),
-        "unknown_line": (kind == OTHER) & line.rlike(text.NON_BLANK) & ~line.rlike(WITHDRAWAL_NOTICE),
+        "bad_date": is_review & F.isnull(review["review_date"]),
+        "unknown_line": F.isnull("kind") & ~is_filler("line_text"),
     }
 
 
@@ -72,13 +70,13 @@ def format_problems(lines: DataFrame) -> DataFrame:
         "repeated_tag": F.expr(f"line_no > CASE kind {counted_line_no} END"),
         **line_checks,
     }
-    classified = lines.withColumn("kind", once(line_kind(F.col("line_text"), [*ALL_KINDS, OTHER])))
-    suspects = classified.where(reduce(operator.or_, line_checks.values(), F.col("kind").isin(*HEADER_KINDS)))
-    kinds = [*HEADER_KINDS, "review", OTHER]
-    records = split_records(suspects, kinds).with_rejections()
+    classified = lines.withColumn("kind", once(line_kind("line_text")))
+    suspects = classified.where(reduce(operator.or_, line_checks.values(), F.expr(f"kind IN {HEADER_KINDS}")))
+    records = split_records(lines, TAGS).saved().with_rejections()
+    placed = records.with_headers(suspects, ["asin", "rejection", *(f"{tag}_line_no" for tag in TAGS)])
     problems = F.array(*(F.when(applies, problem) for problem, applies in checks.items()))
-    checked = records.with_headers(records.placed_lines(kinds)).withColumn("problem", F.explode(problems))
-    return checked.where("problem IS NOT NULL").select("file_id", "line_no", "problem", "asin", "line_text")
+    checked = placed.withColumn("problem", F.explode(problems)).where("problem IS NOT NULL")
+    return checked.select("file_id", "line_no", "problem", "asin", "line_text")
 
 
 def count_mismatches(lines: DataFrame) -> DataFrame:

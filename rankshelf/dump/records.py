@@ -2,11 +2,11 @@
 
 Only line order says where a record begins and ends. Files are therefore cut into *blocks* of ``BLOCK_LINES`` lines,
 and the Id lines cut each block into *pieces*. Most pieces are whole records. The two at the ends of a block may be
-parts of longer ones, and only their one-row summaries meet per file, to be stitched together. Lines then join the
-summary of their own piece, a key that never has more than a block of rows.
+parts of longer ones, and only their one-row summaries meet per file, to be stitched together. The finished headers
+then go back to the blocks, so the text of a line is shuffled once, by a key that never has more than a block of rows.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from rankshelf.functions.record_format import (
     LIST_KINDS,
     first_line_of_kind,
     header_fields,
+    is_list_line,
     line_kind,
 )
 from rankshelf.operators.filters import Asins, filter_products
@@ -32,17 +33,16 @@ DUMP_ORDER = ("file_id", "first_line_no")
 
 @dataclass(frozen=True)
 class Records:
-    """The records of a dump, as made by ``split_records``.
+    """The records of the dump ``lines``, as made by ``split_records``.
 
-    ``pieces`` has one row per piece, with the header of its record: ``file_id``, ``first_line_no``, the typed fields,
+    ``pieces`` has one row per piece, with the *header* of its record: ``file_id``, ``first_line_no``, the typed fields,
     where they stand (``<kind>_line_no``) and the line counts ``n_review_lines`` and ``n_path_lines``, as far as the
     kinds of line that were asked for carry them.
     """
 
+    lines: DataFrame
     pieces: DataFrame
-    _source: DataFrame
-    _block_lines: int
-    _placed: DataFrame | None
+    block_lines: int
 
     def where(self, condition: Column | str) -> "Records":
         """The records whose header meets ``condition``."""
@@ -58,12 +58,16 @@ class Records:
         return replace(self, pieces=self.with_asin().pieces.withColumn("place", place).where("place = 1").drop("place"))
 
     def with_rejections(self) -> "Records":
-        """All records, with why ``first_per_asin`` would drop them in ``rejection``: no_asin, repeated_asin or null."""
+        """All records, with why ``first_per_asin`` would drop them in ``rejection``: no_asin, repeated_asin or null.
+
+        This reads the records twice, so save them first.
+        """
         place = f"struct({', '.join(DUMP_ORDER)})"
         asins = self.headers().groupBy("asin").agg(*named(n_records="count(*)", earliest=f"min({place})"))
-        rejection = f"CASE WHEN asin IS NULL THEN 'no_asin' WHEN {place} > earliest THEN 'repeated_asin' END"
-        compared = skew_join(self.pieces, asins.where("n_records > 1"), "asin", "left")
-        return replace(self, pieces=compared.withColumn("rejection", F.expr(rejection)).drop("n_records", "earliest"))
+        repeated = materialize(asins.where("n_records > 1").drop("n_records"), "repeated-asins")
+        rejection = F.expr(f"CASE WHEN asin IS NULL THEN 'no_asin' WHEN {place} > earliest THEN 'repeated_asin' END")
+        compared = skew_join(self.pieces, repeated, "asin", "left")
+        return replace(self, pieces=compared.withColumn("rejection", rejection).drop("earliest"))
 
     def of_products(self, asins: Asins) -> "Records":
         """The records of some products."""
@@ -71,24 +75,31 @@ class Records:
 
     def saved(self) -> "Records":
         """The same records, stitched once and saved, for jobs that take several tables from them."""
-        return replace(self, pieces=materialize(self.pieces, "dump-records"), _placed=None)
+        return replace(self, pieces=materialize(self.pieces, "dump-records"))
 
     def headers(self) -> DataFrame:
         """One row per record."""
         return self.pieces.where("piece = first_line_no")
 
-    def placed_lines(self, kinds: Collection[str]) -> DataFrame:
-        """The dump's lines with their ``kind``, ``block`` and ``piece``; at least those of ``kinds``."""
-        return self._placed or _place_lines(self._source, kinds, self._block_lines)
+    def with_headers(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Of some of the dump's ``lines``, those in these records, each with the ``columns`` of its record's header.
 
-    def with_headers(self, rows: DataFrame) -> DataFrame:
-        """Of placed lines, or of rows made from them per piece, those in these records, each beside its header."""
-        return rows.join(self.pieces, ["file_id", "piece"])
+        The result is partitioned by ``file_id`` and ``block``, and ``nth_in_block`` numbers the given lines there.
+        """
+        header = f"struct(piece_end, {', '.join(columns)}) AS header"
+        markers = self.pieces.selectExpr("file_id", "piece AS line_no", header)
+        merged = _in_blocks(lines.unionByName(markers, allowMissingColumns=True), self.block_lines)
+        so_far = "OVER (PARTITION BY block, file_id ORDER BY line_no, header IS NULL ROWS UNBOUNDED PRECEDING)"
+        carried = merged.selectExpr(
+            "*", f"last(header, true) {so_far} AS own", f"count_if(header IS NULL) {so_far} AS nth_in_block"
+        )
+        inside = carried.where("header IS NULL AND line_no <= own.piece_end")
+        return inside.selectExpr(*lines.columns, "block", "nth_in_block", *(f"own.{column}" for column in columns))
 
-    def list_lines(self, kind: str) -> DataFrame:
-        """The records' review or path lines, each with its header and its ``position`` in the record from 1."""
-        lines = self.with_headers(self.placed_lines([kind]).where(f"kind = '{kind}'"))
-        return lines.withColumn("position", F.expr(f"{kind}_in_block + {kind}_shift"))
+    def list_lines(self, kind: str, columns: Sequence[str]) -> DataFrame:
+        """The records' review or path lines, with the header's ``columns`` and their ``position`` from 1."""
+        lines = self.with_headers(self.lines.where(is_list_line("line_text", kind)), [*columns, f"{kind}_shift"])
+        return lines.withColumn("position", F.expr(f"nth_in_block + {kind}_shift"))
 
 
 def split_records(lines: DataFrame, kinds: Collection[str] = ALL_KINDS, block_lines: int = BLOCK_LINES) -> Records:
@@ -96,12 +107,11 @@ def split_records(lines: DataFrame, kinds: Collection[str] = ALL_KINDS, block_li
 
     Id and ASIN lines are always read. Lines of other kinds than ``kinds`` are dropped before the first shuffle.
     """
-    kinds = {ID, "ASIN", *kinds}
-    header_kinds = [kind for kind in HEADER_KINDS if kind in kinds]
+    header_kinds = [kind for kind in HEADER_KINDS if kind in {ID, "ASIN", *kinds}]
     list_kinds = [kind for kind in LIST_KINDS if kind in kinds]
-    placed = _place_lines(lines, kinds, block_lines)
-    stitched = _stitch(_summarize_pieces(placed, header_kinds, list_kinds), header_kinds, list_kinds)
-    return Records(_type_headers(stitched, header_kinds), lines, block_lines, placed)
+    placed = _place_lines(lines, header_kinds, list_kinds, block_lines)
+    stitched = _stitch(_summarize_pieces(placed, header_kinds, list_kinds), header_kinds, list_kinds, block_lines)
+    return Records(lines, _type_headers(stitched, header_kinds), block_lines)
 
 
 def parse_record_texts(rows: DataFrame, kinds: Collection[str] = HEADER_KINDS) -> DataFrame:
@@ -111,31 +121,37 @@ def parse_record_texts(rows: DataFrame, kinds: Collection[str] = HEADER_KINDS) -
     return _type_headers(rows.withColumns(lines), header_kinds)
 
 
-def _type_headers(rows: DataFrame, header_kinds: Collection[str]) -> DataFrame:
+def _type_headers(rows: DataFrame, header_kinds: Sequence[str]) -> DataFrame:
     """Replace the ``<kind>_line`` columns by the fields that they carry."""
     fields = {name: value for kind in header_kinds for name, value in header_fields(kind, f"{kind}_line").items()}
     return rows.withColumns(fields).drop(*(f"{kind}_line" for kind in header_kinds))
 
 
-def _place_lines(lines: DataFrame, kinds: Collection[str], block_lines: int) -> DataFrame:
-    """Give each line its block and piece, both named by the line number they start at, and count the list lines."""
-    # Spark infers these null checks for some readers of the shuffle below, which could then no longer share it.
-    present = lines.where("file_id IS NOT NULL AND line_no IS NOT NULL AND line_text IS NOT NULL")
-    kept = present.withColumn("kind", once(line_kind(F.col("line_text"), kinds))).where("kind IS NOT NULL")
-    blocks = kept.selectExpr(
-        "file_id", "line_no", "line_text", "kind", f"line_no - pmod(line_no, {int(block_lines)}) AS block"
+def _in_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
+    """Partition lines by file and ``block``, which is named by the line number that it starts at."""
+    block = F.expr(f"line_no - pmod(line_no, {int(block_lines)})")
+    return lines.withColumn("block", block).repartition("block", "file_id")
+
+
+def _place_lines(
+    lines: DataFrame, header_kinds: Sequence[str], list_kinds: Sequence[str], block_lines: int
+) -> DataFrame:
+    """Give each line its ``piece``, named like a block, and count the list lines, whose text is not needed for that."""
+    kinds = lines.withColumn("kind", once(line_kind("line_text", [*header_kinds, *list_kinds])))
+    kept = kinds.where("kind IS NOT NULL").selectExpr(
+        "file_id", "line_no", "kind", f"IF(kind IN {LIST_KINDS}, NULL, line_text) AS line_text"
     )
-    in_block = "PARTITION BY file_id, block ORDER BY line_no"
+    in_block = "PARTITION BY block, file_id ORDER BY line_no"
     so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
-    return blocks.repartition("file_id", "block").selectExpr(
+    return _in_blocks(kept, block_lines).selectExpr(
         "*",
         f"lead(kind = '{ID}', 1, true) OVER ({in_block}) AS ends_piece",
         f"coalesce(max(IF(kind = '{ID}', line_no, NULL)) {so_far}, block) AS piece",
-        *(f"count_if(kind = '{kind}') {so_far} AS {kind}_in_block" for kind in LIST_KINDS if kind in kinds),
+        *(f"count_if(kind = '{kind}') {so_far} AS {kind}_in_block" for kind in list_kinds),
     )
 
 
-def _summarize_pieces(placed: DataFrame, header_kinds: Collection[str], list_kinds: Collection[str]) -> DataFrame:
+def _summarize_pieces(placed: DataFrame, header_kinds: Sequence[str], list_kinds: Sequence[str]) -> DataFrame:
     """One row per piece: its first line of each header kind, and its list lines counted.
 
     The running counts at a piece's Id line and at its last line give those counts, so other list lines are skipped.
@@ -147,28 +163,30 @@ def _summarize_pieces(placed: DataFrame, header_kinds: Collection[str], list_kin
     for kind in list_kinds:
         at_end = summary[f"{kind}_in_block"] = f"max({kind}_in_block)"
         summary[f"{kind}_count"] = f"{at_end} - coalesce({at_end} FILTER (WHERE kind = '{ID}'), 0)"
-        placed = placed.where(f"kind <> '{kind}' OR ends_piece")
-    return placed.groupBy("file_id", "block", "piece").agg(*named(**summary))
+    telling = placed.where(f"kind NOT IN {LIST_KINDS} OR ends_piece") if list_kinds else placed
+    return telling.groupBy("block", "file_id", "piece").agg(*named(**summary))
 
 
-def _stitch(pieces: DataFrame, header_kinds: Collection[str], list_kinds: Collection[str]) -> DataFrame:
+def _stitch(pieces: DataFrame, header_kinds: Sequence[str], list_kinds: Sequence[str], block_lines: int) -> DataFrame:
     """Give each piece the header of its whole record, and the shift from counts in its block to positions in that.
 
-    Pieces that lie wholly inside a block stay in a ``lane`` of that block. The others share their file's lane, null.
+    Records that lie wholly inside a block stay in a ``lane`` of that block. Other pieces share their file's lane, null.
     Pieces before a file's first Id line are its banner and are dropped.
     """
-    is_whole = f"{ID}_line IS NOT NULL AND piece < max(piece) OVER (PARTITION BY file_id, block)"
-    start = f"max(IF({ID}_line IS NULL, NULL, piece)) OVER (PARTITION BY file_id, lane ORDER BY piece)"
+    opens = f"{ID}_line_no IS NOT NULL"
+    start = f"max(IF({opens}, piece, NULL)) OVER (PARTITION BY lane, file_id ORDER BY piece)"
     owned = (
-        pieces.withColumn("lane", F.expr(f"IF({is_whole}, block, NULL)"))
+        pieces.withColumn("next_piece", F.expr("lead(piece) OVER (PARTITION BY block, file_id ORDER BY piece)"))
+        .withColumn("lane", F.expr(f"IF({opens} AND next_piece IS NOT NULL, block, NULL)"))
         .withColumn("first_line_no", F.expr(start))
         .where("first_line_no IS NOT NULL")
     )
-    record = "PARTITION BY file_id, lane, first_line_no ORDER BY piece ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    record = "PARTITION BY first_line_no, lane, file_id ORDER BY piece ROWS BETWEEN UNBOUNDED PRECEDING AND"
     whole, so_far = f"OVER ({record} UNBOUNDED FOLLOWING)", f"OVER ({record} CURRENT ROW)"
     return owned.selectExpr(
         "file_id",
         "piece",
+        f"coalesce(next_piece - 1, block + {int(block_lines) - 1}) AS piece_end",
         "first_line_no",
         *(f"first({kind}_line, true) {whole} AS {kind}_line" for kind in header_kinds),
         *(f"min({kind}_line_no) {whole} AS {kind}_line_no" for kind in header_kinds),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.dump.records import Records, split_records
 from rankshelf.functions import record_format
-from rankshelf.functions.expressions import named
+from rankshelf.functions.expressions import named, once
 from rankshelf.functions.text import BLANKS
 from rankshelf.schemas import columns_of
 from rankshelf.sources.dump_files import scan_lines
@@ -25,17 +25,18 @@ def kinds_carrying(columns: Collection[str]) -> list[str]:
 
 
 def reviews_of(records: Records, within_total: bool = False, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per review line, with the header's columns ``keep``; ``within_total`` stops at the declared total."""
-    lines = records.list_lines("review")
+    """One row per review line, with the line table's columns ``keep``; ``within_total`` stops at the declared total."""
     if within_total:
-        lines = lines.where("position <= reviews_total")
-    fields = {"review_seq": F.col("position"), **record_format.review_fields("line_text")}
-    return lines.withColumns(fields).select(*columns_of("reviews"), *keep)
+        lines = records.list_lines("review", ["asin", "reviews_total"]).where("position <= reviews_total")
+    else:
+        lines = records.list_lines("review", ["asin"])
+    parsed = lines.withColumns(record_format.review_fields("line_text")).withColumnRenamed("position", "review_seq")
+    return parsed.select(*columns_of("reviews"), *keep)
 
 
 def categories_of(records: Records) -> DataFrame:
     """One row per node of each category path."""
-    paths = records.list_lines("path")
+    paths = records.list_lines("path", ["asin"])
     nodes = paths.select("asin", "position", F.posexplode(record_format.path_nodes("line_text")).alias("index", "node"))
     return nodes.withColumns(record_format.node_fields("node")).selectExpr(
         "asin", "position AS path_pos", "index + 1L AS depth", "category_name", "category_id"
@@ -89,15 +90,13 @@ def record_texts(records: Records) -> DataFrame:
 
     Lines are joined within their piece first, so a long record comes together from a few large parts.
     """
-    trimmed = records.placed_lines([record_format.OTHER]).withColumn("text", F.rtrim("line_text", F.lit(BLANKS)))
-    kept = "FILTER (WHERE text <> '')"
-    pieces = trimmed.groupBy("file_id", "block", "piece").agg(
-        *named(n_lines=f"count(*) {kept}", text=_joined(f"collect_list(struct(line_no, text)) {kept}"))
+    trimmed = records.lines.select("file_id", "line_no", once(F.rtrim("line_text", F.lit(BLANKS))).alias("text"))
+    lines = records.with_headers(trimmed.where("text <> ''"), ["first_line_no", "asin"])
+    pieces = lines.groupBy("first_line_no", "file_id", "block", "asin").agg(
+        *named(n_lines="count(*)", text=_joined("collect_list(struct(line_no, text))"))
     )
-    return (
-        records.with_headers(pieces.where("n_lines > 0"))
-        .groupBy("file_id", "first_line_no", "asin")
-        .agg(*named(n_lines="sum(n_lines)", record_text=_joined("collect_list(struct(piece, text))")))
+    return pieces.groupBy("file_id", "first_line_no", "asin").agg(
+        *named(n_lines="sum(n_lines)", record_text=_joined("collect_list(struct(block, text))"))
     )
 
 
@@ -107,7 +106,7 @@ def _joined(numbered_texts: str) -> str:
 
 def assemble_records(lines: DataFrame) -> DataFrame:
     """The ``record_texts`` of every record of a dump that has an asin."""
-    return record_texts(split_records(lines, [record_format.OTHER]).with_asin())
+    return record_texts(split_records(lines, ["ASIN"]).with_asin())
 
 
 def scan_records(spark: SparkSession, path: str) -> DataFrame:

@@ -34,10 +34,9 @@ CUSTOMER_TAG = "cutomer"
 HEADER_KINDS = (ID, *TAGS)
 LIST_KINDS = ("review", "path")
 ALL_KINDS = (*HEADER_KINDS, *LIST_KINDS)
-OTHER = "other"
 
-WITHDRAWAL_NOTICE = rf"\A{BLANK}*+discontinued{BLANK}++product{BLANK}*+\z"
-LIST_PATTERNS = {
+_FILLER = rf"\A{BLANK}*+(?:discontinued{BLANK}++product{BLANK}*+)?\z"
+_LIST_PATTERNS = {
     "review": rf"\A{BLANK}*+[0-9]{NON_BLANK}*+{BLANK}++{CUSTOMER_TAG}:{TOKEN_END}",
     "path": rf"\A{BLANK}*+\|",
 }
@@ -65,15 +64,24 @@ HEADER_FIELDS = {
 }
 
 
-def line_kind(line: Column, kinds: Collection[str]) -> Column:
-    """The kind of ``line`` if it is an Id line or one of ``kinds``; else ``OTHER`` if that is asked for, or null."""
-    kind = F.when(line.startswith(f"{ID}:"), ID)
+def is_list_line(line: Column | str, kind: str) -> Column:
+    """Whether ``line`` is of the list kind ``kind``."""
+    return F.rlike(line, F.lit(_LIST_PATTERNS[kind]))
+
+
+def is_filler(line: Column | str) -> Column:
+    """Whether ``line`` is blank or the notice of a withdrawn product: of no kind, but part of the format."""
+    return F.rlike(line, F.lit(_FILLER))
+
+
+def line_kind(line: Column | str, kinds: Collection[str] = ALL_KINDS) -> Column:
+    """The kind of ``line`` if it is an Id line or one of ``kinds``, else null."""
+    kind = F.when(F.startswith(line, F.lit(f"{ID}:")), ID)
     for name in LIST_KINDS:
         if name in kinds:
-            kind = kind.when(line.rlike(LIST_PATTERNS[name]), name)
+            kind = kind.when(is_list_line(line, name), name)
     tags = "|".join(tag for tag in TAGS if tag in kinds)
-    tag = text.null_if_empty(F.regexp_extract(line, rf"\A{BLANK}*+({tags}):{TOKEN_END}", 1))
-    return F.coalesce(kind, tag, F.lit(OTHER if OTHER in kinds else None))
+    return kind.otherwise(text.null_if_empty(F.regexp_extract(line, rf"\A{BLANK}*+({tags}):{TOKEN_END}", 1)))
 
 
 def first_line_of_kind(record_text: Column | str, kind: str) -> Column:

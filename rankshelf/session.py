@@ -26,7 +26,12 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with ``SETTINGS``, overridden by ``settings``.
 
-    Leave ``master`` out under ``spark-submit``. The library works with any session and never changes its settings.
+    Leave ``master`` out under ``spark-submit``. On one machine, shuffles default to one partition per core.
+    The jobs work with any other session too, and never change its settings.
     """
     builder = SparkSession.builder.appName("rankshelf").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark

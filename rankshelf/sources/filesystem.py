@@ -31,6 +31,8 @@ class Storage:
 
     def entries(self, path: str) -> list[Entry]:
         """What lies directly in the folder ``path``, or the file itself; without the names that Spark hides."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"Nothing is at {path}")
         found = [self._entry(status) for status in self._files.listStatus(self._path(path))]
         return [entry for entry in found if not entry.name.startswith(("_", "."))]
 

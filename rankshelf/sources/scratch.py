@@ -51,9 +51,12 @@ class Saved:
         self._area.release(self._folder)
 
 
-def save(df: DataFrame, label: str, **totals: str) -> Saved:
-    """Write ``df`` to the shared folder, evaluating the aggregate expressions ``totals`` in the same pass."""
-    spark = df.sparkSession
+def save(df: DataFrame, label: str, session: SparkSession | None = None, **totals: str) -> Saved:
+    """Write ``df`` to the shared folder, evaluating the aggregate expressions ``totals`` in the same pass.
+
+    The rows are read back in ``session``, by default that of ``df``.
+    """
+    spark = session or df.sparkSession
     area = _area_in(spark, shared_folder(spark))
     folder = area.new_folder(label)
     observation = Observation()

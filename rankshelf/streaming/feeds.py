@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rankshelf.operators.timeline import time_slot
 from rankshelf.schemas import SCHEMAS
+from rankshelf.sources.scratch import save
 
 BYTES_PER_BATCH = 16 * 2**30
 
@@ -28,19 +29,22 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
 
 
 def start_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], output: str, interval: str | None, mode: str = "append"
+    stream: DataFrame, apply: Callable[[DataFrame, str], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Call ``apply(rows, source)`` for each batch. Tables recognise a replayed batch by its ``source``."""
+    """Call ``apply(rows, source)`` for each batch. Tables recognise a replayed batch by its ``source``.
+
+    The batch is saved first. That runs the stream's state exactly once, however often or seldom ``apply`` reads the
+    rows, and moves the work to the caller's session, since a stream's own has adaptive execution switched off.
+    """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        # A batch's state is committed only when its rows are computed, which has to happen even if no table wants them.
-        rows.persist().write.format("noop").mode("append").save()
+        batch = save(rows, "batch", stream.sparkSession)
         try:
-            apply(rows, f"batch {batch_id}")
+            apply(batch.rows, f"batch {batch_id}")
         finally:
-            rows.unpersist()
+            batch.release()
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), output, interval)
+    return start(stream.writeStream.foreachBatch(on_batch), output, interval)
 
 
 def replay(

@@ -34,6 +34,17 @@ def test_dump_commands(run, tmp_path):
     assert "Loaded 1 files" in run("stage", *dump, "--output", tmp_path / "staging", "--max-files", 1)
 
 
+def test_a_missing_dump_is_reported_plainly(run, tmp_path):
+    with pytest.raises(SystemExit, match="Nothing is at"):
+        run("load", "--input", tmp_path / "nowhere", "--output", tmp_path / "catalog")
+    assert not (tmp_path / "catalog").exists()
+
+
+def test_queries_read_text_files_in_place_of_the_line_table(run, tmp_path):
+    write_files(tmp_path / "dump", SAMPLE)
+    assert "|B000000022|Music " in run("query", "parse_groups", "--data", tmp_path)
+
+
 def test_load_merge_and_ask(spark, run, tmp_path):
     catalog, report = tmp_path / "catalog", tmp_path / "report"
     run("load", "--input", write_files(tmp_path / "old", SAMPLE), "--output", catalog)

@@ -8,7 +8,6 @@ import pytest
 from rankshelf import Catalog
 from rankshelf.dump import inspection, tables
 from rankshelf.dump.records import split_records
-from rankshelf.functions.record_format import OTHER
 from rankshelf.sources import dump_files
 from tests.sample_dump import SAMPLE, SEQUEL, numbered, write_files
 from tests.support import assert_rows, assert_same, frame, rows_of, settings
@@ -49,9 +48,10 @@ def test_records_that_span_blocks_are_stitched(spark, awkward, block_lines):
     whole, cut = (split_records(lines, block_lines=size).first_per_asin().saved() for size in (10**6, block_lines))
     for found, expected in zip(tables.catalog_tables(cut).values(), tables.catalog_tables(whole).values()):
         assert_same(found, expected)
-    found, expected = (records.headers().drop("review_shift", "path_shift").orderBy("asin") for records in (cut, whole))
+    per_block = ("piece_end", "review_shift", "path_shift")
+    found, expected = (records.headers().drop(*per_block).orderBy("asin") for records in (cut, whole))
     assert found.collect() == expected.collect()
-    texts = tables.record_texts(split_records(lines, [OTHER], block_lines).with_asin())
+    texts = tables.record_texts(split_records(lines, ["ASIN"], block_lines).with_asin())
     assert_same(texts, tables.assemble_records(lines))
 
 

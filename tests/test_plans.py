@@ -65,5 +65,6 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     assert plan.count("Exchange") == 1
 
 
-def test_parsing_shuffles_the_lines_once_for_headers_and_reviews(spark, small):
-    assert "ReusedExchange" in _final_plan(QUERIES["parse_reviews"](spark, small))
+def test_reviews_find_their_records_without_a_join(spark, small):
+    plan = plan_of(QUERIES["parse_reviews"](spark, small))
+    assert "Join" not in plan and plan.count("Exchange") == 3
