@@ -30,6 +30,9 @@ from rankshelf.sources.scratch import materialize
 BLOCK_LINES = 32_768
 DUMP_ORDER = ("file_id", "first_line_no")
 
+# Ask for this beside the kinds of line to also cover the blocks that hold no line of these kinds.
+EVERY_BLOCK = "every block"
+
 
 @dataclass(frozen=True)
 class Records:
@@ -43,6 +46,7 @@ class Records:
     lines: DataFrame
     pieces: DataFrame
     block_lines: int
+    covers_every_block: bool
 
     def where(self, condition: Column | str) -> "Records":
         """The records whose header meets ``condition``."""
@@ -84,8 +88,19 @@ class Records:
     def with_headers(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Of some of the dump's ``lines``, those in these records, each with the ``columns`` of its record's header.
 
-        The result is partitioned by ``file_id`` and ``block``, and ``nth_in_block`` numbers the given lines there.
+        The result is partitioned by ``file_id`` and ``block``.
         """
+        if not self.covers_every_block:
+            raise ValueError("Lines of any kind can only be placed in records that were split with EVERY_BLOCK")
+        return self._carry_headers(lines, columns)
+
+    def list_lines(self, kind: str, columns: Sequence[str]) -> DataFrame:
+        """The records' review or path lines, with the header's ``columns`` and their ``position`` from 1."""
+        lines = self._carry_headers(self.lines.where(is_list_line("line_text", kind)), [*columns, f"{kind}_shift"])
+        return lines.withColumn("position", F.expr(f"nth_in_block + {kind}_shift"))
+
+    def _carry_headers(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Sort each piece's header in among the lines of its block, and carry it forward to the piece's end."""
         header = f"struct(piece_end, {', '.join(columns)}) AS header"
         markers = self.pieces.selectExpr("file_id", "piece AS line_no", header)
         merged = _in_blocks(lines.unionByName(markers, allowMissingColumns=True), self.block_lines)
@@ -96,11 +111,6 @@ class Records:
         inside = carried.where("header IS NULL AND line_no <= own.piece_end")
         return inside.selectExpr(*lines.columns, "block", "nth_in_block", *(f"own.{column}" for column in columns))
 
-    def list_lines(self, kind: str, columns: Sequence[str]) -> DataFrame:
-        """The records' review or path lines, with the header's ``columns`` and their ``position`` from 1."""
-        lines = self.with_headers(self.lines.where(is_list_line("line_text", kind)), [*columns, f"{kind}_shift"])
-        return lines.withColumn("position", F.expr(f"nth_in_block + {kind}_shift"))
-
 
 def split_records(lines: DataFrame, kinds: Collection[str] = ALL_KINDS, block_lines: int = BLOCK_LINES) -> Records:
     """The records of a line table ``(file_id, line_no, line_text)``, whose rows may be stored in any order.
@@ -109,9 +119,13 @@ def split_records(lines: DataFrame, kinds: Collection[str] = ALL_KINDS, block_li
     """
     header_kinds = [kind for kind in HEADER_KINDS if kind in {ID, "ASIN", *kinds}]
     list_kinds = [kind for kind in LIST_KINDS if kind in kinds]
-    placed = _place_lines(lines, header_kinds, list_kinds, block_lines)
-    stitched = _stitch(_summarize_pieces(placed, header_kinds, list_kinds), header_kinds, list_kinds, block_lines)
-    return Records(lines, _type_headers(stitched, header_kinds), block_lines)
+    outline = _outline(lines, [*header_kinds, *list_kinds])
+    if EVERY_BLOCK in kinds:
+        starts = lines.select("file_id", _block(block_lines).alias("line_no"), F.lit(EVERY_BLOCK).alias("kind"))
+        outline = outline.unionByName(starts.distinct(), allowMissingColumns=True)
+    pieces = _summarize_pieces(_place_lines(outline, list_kinds, block_lines), header_kinds, list_kinds)
+    headed = _type_headers(_stitch(pieces, header_kinds, list_kinds, block_lines), header_kinds)
+    return Records(lines, headed, block_lines, EVERY_BLOCK in kinds)
 
 
 def parse_record_texts(rows: DataFrame, kinds: Collection[str] = HEADER_KINDS) -> DataFrame:
@@ -127,23 +141,26 @@ def _type_headers(rows: DataFrame, header_kinds: Sequence[str]) -> DataFrame:
     return rows.withColumns(fields).drop(*(f"{kind}_line" for kind in header_kinds))
 
 
+def _block(block_lines: int) -> Column:
+    """A line's block, which is named by the line number that it starts at."""
+    return F.expr(f"line_no - pmod(line_no, {int(block_lines)})")
+
+
 def _in_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Partition lines by file and ``block``, which is named by the line number that it starts at."""
-    block = F.expr(f"line_no - pmod(line_no, {int(block_lines)})")
-    return lines.withColumn("block", block).repartition("block", "file_id")
-
-
-def _place_lines(
-    lines: DataFrame, header_kinds: Sequence[str], list_kinds: Sequence[str], block_lines: int
-) -> DataFrame:
-    """Give each line its ``piece``, named like a block, and count the list lines, whose text is not needed for that."""
-    kinds = lines.withColumn("kind", once(line_kind("line_text", [*header_kinds, *list_kinds])))
-    kept = kinds.where("kind IS NOT NULL").selectExpr(
-        "file_id", "line_no", "kind", f"IF(kind IN {LIST_KINDS}, NULL, line_text) AS line_text"
-    )
+    return lines.withColumn("block", _block(block_lines)).repartition("block", "file_id")
+
+
+def _outline(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The lines of ``kinds``, each with its ``kind``. List lines are only counted, and lose their text."""
+    kept = lines.withColumn("kind", once(line_kind("line_text", kinds))).where("kind IS NOT NULL")
+    return kept.selectExpr("file_id", "line_no", "kind", f"IF(kind IN {LIST_KINDS}, NULL, line_text) AS line_text")
+
+
+def _place_lines(outline: DataFrame, list_kinds: Sequence[str], block_lines: int) -> DataFrame:
+    """Give each line its ``piece``, named like a block, and the number of list lines so far in its block."""
     in_block = "PARTITION BY block, file_id ORDER BY line_no"
     so_far = f"OVER ({in_block} ROWS UNBOUNDED PRECEDING)"
-    return _in_blocks(kept, block_lines).selectExpr(
+    return _in_blocks(outline, block_lines).selectExpr(
         "*",
         f"lead(kind = '{ID}', 1, true) OVER ({in_block}) AS ends_piece",
         f"coalesce(max(IF(kind = '{ID}', line_no, NULL)) {so_far}, block) AS piece",

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankshelf.dump.records import Records, split_records
+from rankshelf.dump.records import EVERY_BLOCK, Records, split_records
 from rankshelf.functions import record_format
 from rankshelf.functions.expressions import named, once
 from rankshelf.functions.text import BLANKS
@@ -106,7 +106,7 @@ def _joined(numbered_texts: str) -> str:
 
 def assemble_records(lines: DataFrame) -> DataFrame:
     """The ``record_texts`` of every record of a dump that has an asin."""
-    return record_texts(split_records(lines, ["ASIN"]).with_asin())
+    return record_texts(split_records(lines, [EVERY_BLOCK]).with_asin())
 
 
 def scan_records(spark: SparkSession, path: str) -> DataFrame:

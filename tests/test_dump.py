@@ -7,10 +7,11 @@ import pytest
 
 from rankshelf import Catalog
 from rankshelf.dump import inspection, tables
-from rankshelf.dump.records import split_records
+from rankshelf.dump.records import BLOCK_LINES, EVERY_BLOCK, split_records
+from rankshelf.queries import parsing, sql_of
 from rankshelf.sources import dump_files
 from tests.sample_dump import SAMPLE, SEQUEL, numbered, write_files
-from tests.support import assert_rows, assert_same, frame, rows_of, settings
+from tests.support import assert_matches_sql, assert_rows, assert_same, frame, rows_of, settings, write_tables
 
 
 @pytest.mark.parametrize(
@@ -51,14 +52,30 @@ def test_records_that_span_blocks_are_stitched(spark, awkward, block_lines):
     per_block = ("piece_end", "review_shift", "path_shift")
     found, expected = (records.headers().drop(*per_block).orderBy("asin") for records in (cut, whole))
     assert found.collect() == expected.collect()
-    texts = tables.record_texts(split_records(lines, ["ASIN"], block_lines).with_asin())
+    texts = tables.record_texts(split_records(lines, [EVERY_BLOCK], block_lines).with_asin())
     assert_same(texts, tables.assemble_records(lines))
 
 
+@pytest.mark.parametrize("query", [parsing.parse_reviews, parsing.assemble_records, parsing.validate_dump])
+def test_a_record_of_several_full_blocks(spark, tmp_path, query):
+    # Made up for the test: a block of only reviews, a block of only stray lines, and the key at the very end.
+    reviews = (f"2020-1-{n % 33} cutomer: A{n} rating: 5 votes: 1 helpful: 1" for n in range(2 * BLOCK_LINES))
+    text = "\n".join(["Id: 1", *reviews, *["stray", ""] * BLOCK_LINES, "ASIN: LONG", SEQUEL])
+    folder = write_tables(tmp_path, {"dump_lines": numbered(text)})
+    assert_matches_sql(query(spark, folder), sql_of(query), folder)
+
+
+def test_lines_are_not_placed_where_some_could_be_lost(spark):
+    lines = frame(spark, "dump_lines", numbered(SAMPLE))
+    with pytest.raises(ValueError, match="EVERY_BLOCK"):
+        split_records(lines).with_headers(lines, ["asin"])
+
+
 def test_line_numbers_may_have_gaps(spark):
     lines = frame(spark, "dump_lines", numbered(SAMPLE, SEQUEL))
     sparse = lines.selectExpr("file_id", "line_no * 20000 - 50000 AS line_no", "line_text")
     assert_same(tables.parse_reviews(sparse), tables.parse_reviews(lines))
+    assert_same(*(tables.assemble_records(rows).drop("first_line_no") for rows in (sparse, lines)))
 
 
 def test_format_problems_and_count_mismatches(spark):
