@@ -72,7 +72,7 @@ def format_problems(lines: DataFrame) -> DataFrame:
     }
     classified = lines.withColumn("kind", once(line_kind("line_text")))
     suspects = classified.where(reduce(operator.or_, line_checks.values(), F.expr(f"kind IN {HEADER_KINDS}")))
-    records = split_records(lines, [*TAGS, EVERY_BLOCK]).saved().with_rejections()
+    records = split_records(lines, [*TAGS, EVERY_BLOCK]).with_rejections()
     placed = records.with_headers(suspects, ["asin", "rejection", *(f"{tag}_line_no" for tag in TAGS)])
     problems = F.array(*(F.when(applies, problem) for problem, applies in checks.items()))
     checked = placed.withColumn("problem", F.explode(problems)).where("problem IS NOT NULL")

@@ -62,16 +62,12 @@ class Records:
         return replace(self, pieces=self.with_asin().pieces.withColumn("place", place).where("place = 1").drop("place"))
 
     def with_rejections(self) -> "Records":
-        """All records, with why ``first_per_asin`` would drop them in ``rejection``: no_asin, repeated_asin or null.
-
-        This reads the records twice, so save them first.
-        """
-        place = f"struct({', '.join(DUMP_ORDER)})"
-        asins = self.headers().groupBy("asin").agg(*named(n_records="count(*)", earliest=f"min({place})"))
-        repeated = materialize(asins.where("n_records > 1").drop("n_records"), "repeated-asins")
+        """All records, with why ``first_per_asin`` would drop them in ``rejection``: no_asin, repeated_asin or null."""
+        saved, place = self.saved(), f"struct({', '.join(DUMP_ORDER)})"
+        asins = saved.headers().groupBy("asin").agg(*named(n_records="count(*)", earliest=f"min({place})"))
         rejection = F.expr(f"CASE WHEN asin IS NULL THEN 'no_asin' WHEN {place} > earliest THEN 'repeated_asin' END")
-        compared = skew_join(self.pieces, repeated, "asin", "left")
-        return replace(self, pieces=compared.withColumn("rejection", rejection).drop("earliest"))
+        compared = skew_join(saved.pieces, asins.where("n_records > 1"), "asin", "left")
+        return replace(self, pieces=compared.withColumn("rejection", rejection).drop("n_records", "earliest"))
 
     def of_products(self, asins: Asins) -> "Records":
         """The records of some products."""

@@ -69,7 +69,7 @@ def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
     arcs = save(with_loops, "arcs", n="count(*)")
     longest_path, length = arcs.totals["n"], 1
     while True:
-        previous, best = best, save(_spread(best.rows, arcs.rows), "distances", **progress)
+        previous, best = best, save(_pass_on(best.rows, arcs.rows), "distances", **progress)
         previous.release()
         if not best.totals["n_fresh"]:
             arcs.release()
@@ -82,7 +82,7 @@ def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
         previous.release()
 
 
-def _spread(best: DataFrame, arcs: DataFrame) -> DataFrame:
+def _pass_on(best: DataFrame, arcs: DataFrame) -> DataFrame:
     """Pass the fresh distances on. Those that improve in the very last step are the next fresh ones."""
     labels = best.selectExpr("node", "struct(hops, goal, 0 AS step) AS label", "is_fresh")
     nearest = named(label="min(label)")

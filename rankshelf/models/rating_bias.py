@@ -12,9 +12,12 @@ from rankshelf.functions.rules import HAS_VALID_RATING, IS_PERSON
 from rankshelf.operators.joins import skew_join
 from rankshelf.sources.scratch import save
 
+# A relative error means little for a rating closer to zero than this.
+NEAR_ZERO = 0.001
 
-def debiased_product_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance: float = 5e-4) -> DataFrame:
-    """Each product's plain ``mean_rating`` and its ``adjusted_rating``, the latter to within ``tolerance`` stars."""
+
+def debiased_product_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1e-3) -> DataFrame:
+    """Each product's ``mean_rating`` and its ``adjusted_rating``, which errs by at most the share ``tolerance``."""
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")
     ridge = f"{float(penalty)}D"
@@ -28,6 +31,7 @@ def debiased_product_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance
         *named(
             n_ratings="sum(n)",
             mean_rating="sum(total) / sum(n)",
+            adjusted_rating=mean,
             weight=f"sum(n) + {ridge}",
             diagonal=f"sum(n * (1 - share)) + {ridge}",
             row_sum=f"(1 + sum(share)) * {ridge}",
@@ -36,30 +40,34 @@ def debiased_product_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance
     )
     solved = _solve(equations, cells.rows, tolerance)
     cells.release()
-    return solved.selectExpr("asin", "n_ratings", "mean_rating", f"{mean} + effect AS adjusted_rating")
+    return solved.select("asin", "n_ratings", "mean_rating", "adjusted_rating")
 
 
 def _solve(equations: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
-    """Add each product's ``effect``, by conjugate gradients with the diagonal as preconditioner.
+    """Add each product's effect to its ``adjusted_rating``, by conjugate gradients with the diagonal as preconditioner.
 
     The matrix has positive row sums and no positive entry off its diagonal, so no effect is further from the solution
-    than the greatest ratio of residual to row sum. That is the stopping rule.
+    than the greatest ratio of residual to row sum. The iteration ends when that is small beside the smallest rating.
     """
-    measures = {"error": "coalesce(max(abs(residual) / row_sum), 0)", "norm": "sum(residual * residual / diagonal)"}
-    saved = save(equations.selectExpr("*", "0D AS effect", "residual / diagonal AS direction"), "effects", **measures)
+    measures = {
+        "error": "coalesce(max(abs(residual) / row_sum), 0)",
+        "smallest": f"greatest(min(abs(adjusted_rating)), {NEAR_ZERO}D)",
+        "norm": "sum(residual * residual / diagonal)",
+    }
+    saved = save(equations.selectExpr("*", "residual / diagonal AS direction"), "effects", **measures)
     state, progress = saved.rows, saved.totals
-    while progress["error"] > tolerance:
+    while progress["error"] > tolerance * (progress["smallest"] - progress["error"]):
         previous, saved = saved, save(_apply_matrix(state, cells), "effects", curvature="sum(direction * image)")
         previous.release()
-        step = progress["norm"] / saved.totals["curvature"]
+        step = f"{progress['norm'] / saved.totals['curvature']!r}D"
         moved = saved.rows.withColumns(
             {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("image"),
+                "adjusted_rating": F.expr(f"adjusted_rating + {step} * direction"),
+                "residual": F.expr(f"residual - {step} * image"),
             }
         )
         old_norm, progress = progress["norm"], moved.agg(*named(**measures)).first()
-        direction = F.expr("residual / diagonal") + progress["norm"] / old_norm * F.col("direction")
+        direction = F.expr(f"residual / diagonal + {progress['norm'] / old_norm!r}D * direction")
         state = moved.withColumn("direction", direction).drop("image")
     return state
 

@@ -60,11 +60,14 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     cut into narrow logarithmic bands. One window runs within each band, and another over a group's band totals, of
     which there are ``BANDS_PER_DOUBLING`` per doubling of the value, however many rows the group has.
     """
-    counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(*named(n_equal="count(*)"))
-    magnitude = f"sign({value}) * log2(1 + abs(double({value})))"
-    banded = counts.selectExpr("*", f"floor({magnitude} * {BANDS_PER_DOUBLING}) AS _band")
     band = [*keys, "_band"]
-    totals = banded.groupBy(*band).agg(*named(n_rows="sum(n_equal)"))
-    offsets = totals.selectExpr(*band, f"sum(n_rows) {_over(keys, ['_band'])} - n_rows AS _offset")
+    magnitude = f"sign({value}) * log2(1 + abs(double({value})))"
+    counts = rows.groupBy(*keys, value).agg(
+        *named(n_equal="count(*)", _band=f"floor({magnitude} * {BANDS_PER_DOUBLING})")
+    )
+    banded = counts.where(" AND ".join(f"{column} IS NOT NULL" for column in band)).repartition(*band)
+    # Bands are ordered by their lowest value, so that both windows need the same columns and share one shuffle.
+    totals = banded.groupBy(*band).agg(*named(n_rows="sum(n_equal)", lowest=f"min({value})"))
+    offsets = totals.selectExpr(*band, f"sum(n_rows) {_over(keys, ['lowest'])} - n_rows AS _offset")
     within = banded.selectExpr("*", f"sum(n_equal) {_over(band, [value])} - n_equal AS _within")
     return skew_join(within, offsets, band).selectExpr(*keys, value, "n_equal", "_offset + _within AS n_smaller")

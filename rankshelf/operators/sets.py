@@ -110,7 +110,7 @@ def _add_class_overlap(pairs: DataFrame, classes: DataFrame, class_members: Data
 def _best_by_class(classes: DataFrame, class_members: DataFrame, k: int, min_shared: int, tile: int) -> DataFrame:
     """Each owner's best partners by common members alone.
 
-    All owners of a class tie, so only its first ``k`` can be anyone's partners, and one more if they are among those.
+    All owners of a class tie, so only its first ``k`` + 1 can be anyone's partners: one of them may be the asker.
     """
     able = class_members.where(F.col("size") >= min_shared)
     sized = skew_join(able, able.groupBy("member").agg(*named(n_sets="count(*)")), "member")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.expressions import named
 from rankshelf.operators.joins import skew_join
+from rankshelf.sources.scratch import materialize
 
 SLOT_SECONDS = 600
 
@@ -28,7 +29,8 @@ def asof_join(events: DataFrame, changes: DataFrame, key: str, event_time: str,
     """
     probes = events.selectExpr(key, f"{event_time} AS time", "true AS is_event", "struct(*) AS event")
     marks = changes.selectExpr(key, f"{change_time} AS time", "false AS is_event", "struct(*) AS change")
-    timeline = probes.unionByName(marks, allowMissingColumns=True).withColumn("slot", time_slot("time", SLOT_SECONDS))
+    both = probes.unionByName(marks, allowMissingColumns=True)
+    timeline = materialize(both.withColumn("slot", time_slot("time", SLOT_SECONDS)), "timeline")
 
     slots = timeline.groupBy(key, "slot").agg(*named(closing="max_by(change, time) FILTER (WHERE NOT is_event)"))
     earlier_slots = f"PARTITION BY {key} ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -15,12 +15,12 @@ from rankshelf.streaming.feeds import replay
 
 
 def _backfill(
-    spark: SparkSession, folder: str, job: Callable[..., StreamingQuery], feed: str, *stored: str
+    spark: SparkSession, folder: str, job: Callable[..., StreamingQuery], feed: str, *stored: str, runs: int = 2
 ) -> Callable[[str], DataFrame]:
     """Replay ``feed`` through ``job``, which also gets the ``stored`` tables; return a reader of its tables by name."""
     archive, *tables = Catalog(spark, folder).tables(feed, *stored)
     inbox, output = scratch_folder(spark, feed), scratch_folder(spark, job.__name__)
-    replay(archive, feed, inbox, lambda stream: job(stream, *tables, output))
+    replay(archive, feed, inbox, lambda stream: job(stream, *tables, output), runs)
     return lambda name: VersionedTable(spark, f"{output}/{name}").read()
 
 
@@ -57,7 +57,7 @@ WINDOW that_day AS (PARTITION BY asin, posted_at::DATE)
 
 def refresh_yearly_rating(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly mean ratings of the stored reviews, with the review feed folded in batch by batch."""
-    table = _backfill(spark, folder, reviews.maintain_yearly_rating, "review_feed", "reviews")
+    table = _backfill(spark, folder, reviews.maintain_yearly_rating, "review_feed", "reviews", runs=3)
     return table("yearly_rating").select("asin", "review_year", "n_ratings", "n_new", "mean_rating")
 
 

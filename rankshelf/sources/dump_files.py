@@ -88,7 +88,10 @@ def scan_files(spark: SparkSession, files: Sequence[DumpFile]) -> DataFrame:
     lines = materialize(text.select("value", *origin), "dump-text")
     splits = lines.groupBy("task", "split", "part", "start").agg(*named(first_seen="min(seen)", n_lines="count(*)"))
     shift = "sum(n_lines) OVER (PARTITION BY file_id ORDER BY part, start) - n_lines - first_seen + 1 AS shift"
-    shifts = save(_with_file_ids(splits, files).selectExpr("task", "split", "file_id", shift), "splits", n="count(*)")
+    shifted = _with_file_ids(splits, files).selectExpr("task", "split", "file_id", shift)
+    shifts = save(shifted, "splits", n="count(*)", n_unmatched="count_if(file_id IS NULL)")
+    if shifts.totals["n_unmatched"]:
+        raise ValueError("Some of the text belongs to none of the files; they must all lie in one folder")
     lookup = F.broadcast(shifts.rows) if shifts.totals["n"] <= MAX_BROADCAST_SPLITS else shifts.rows
     return lines.join(lookup, ["task", "split"]).selectExpr("file_id", "seen + shift AS line_no", "value AS line_text")
 
@@ -103,7 +106,7 @@ def _with_file_ids(splits: DataFrame, files: Sequence[DumpFile]) -> DataFrame:
     depth = len(re.split("/+", files[0].path))
     step = F.element_at(F.split("part", "/+"), depth)
     name = F.url_decode(F.replace(step, F.lit("+"), F.lit("%2B")))
-    return splits.withColumn("file_name", name).join(file_table(splits.sparkSession, files), "file_name")
+    return splits.withColumn("file_name", name).join(file_table(splits.sparkSession, files), "file_name", "left")
 
 
 def write_dump(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:

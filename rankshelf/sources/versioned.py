@@ -116,10 +116,6 @@ class VersionedTable:
         """The current rows that match a row of ``keys``, whose columns are some of the table's key columns."""
         return self._newest_rows(self.log.head.folders, keys)
 
-    def last_written(self) -> DataFrame:
-        """The rows of the latest write, and any other current rows that were folded in with them."""
-        return self._scan(self.log.head.folders[-1:])
-
     def draft(self, rows: DataFrame) -> "Draft":
         """Write ``rows`` without showing them to readers yet, so that they can be checked first."""
         folder = self._write(rows)

@@ -29,7 +29,7 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
 
 
 def start_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], None], output: str, interval: str | None
+    stream: DataFrame, apply: Callable[[DataFrame, str], None], output: str, interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``apply(rows, source)`` for each batch. Tables recognise a replayed batch by its ``source``.
 
@@ -44,12 +44,10 @@ def start_batches(
         finally:
             batch.release()
 
-    return start(stream.writeStream.foreachBatch(on_batch), output, interval)
+    return start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), output, interval)
 
 
-def replay(
-    archive: DataFrame, feed: str, inbox: str, job: Callable[[DataFrame], StreamingQuery], runs: int = 2
-) -> None:
+def replay(archive: DataFrame, feed: str, inbox: str, job: Callable[[DataFrame], StreamingQuery], runs: int) -> None:
     """Backfill from an archived feed: deliver it to ``inbox`` in order of arrival, in ``runs`` equal stretches of time.
 
     ``job`` is started anew after each delivery, as a scheduler would do, and must stop when it has caught up.

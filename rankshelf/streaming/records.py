@@ -15,16 +15,14 @@ from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import IS_RANKED
 from rankshelf.operators.filters import filter_ranked, group_name
 from rankshelf.operators.joins import skew_join
-from rankshelf.operators.ranking import first_per_key
 from rankshelf.sources.versioned import VersionedTable, tables_under
 from rankshelf.streaming.feeds import start_batches
 
 
-def _upsert_latest(table: VersionedTable, fetches: DataFrame, source: str) -> None:
-    """Store each fetched product's latest fetch. Stored rows compete too, so a late or repeated fetch does no harm."""
-    if table.exists():
-        fetches = fetches.unionByName(table.read_matching(fetches.select("asin").distinct()))
-    table.upsert(first_per_key(fetches, ["asin"], ["fetched_at DESC", "fetch_id DESC"]), ["asin"], source)
+def _latest(fetches: DataFrame, *keys: str) -> DataFrame:
+    """The latest fetch per key, kept in the stream's state. In update mode, a batch holds the keys that it touched."""
+    latest = named(latest=f"max_by(struct({', '.join(fetches.columns)}), struct(fetched_at, fetch_id))")
+    return fetches.groupBy(*keys).agg(*latest).select("latest.*")
 
 
 def upsert_products(
@@ -32,16 +30,19 @@ def upsert_products(
 ) -> StreamingQuery:
     """Keep a copy of the stored ``products`` at their latest fetches; ``quarantine`` the fetches without an asin."""
     table, quarantine = tables_under(fetches.sparkSession, output, "products", "quarantine")
+    stored_columns = (*PRODUCT_COLUMNS, "fetch_id", "fetched_at")
     if not table.exists():
         never_fetched = named(fetch_id="CAST(NULL AS bigint)", fetched_at="CAST(NULL AS timestamp_ntz)")
         table.replace(products.select(*PRODUCT_COLUMNS, *never_fetched))
 
     def apply(batch: DataFrame, source: str) -> None:
-        fetched = batch.where("asin IS NOT NULL").select(*PRODUCT_COLUMNS, "fetch_id", "fetched_at")
-        _upsert_latest(table, fetched, source)
-        quarantine.upsert(batch.where("asin IS NULL").select(*fetches.columns).distinct(), ["fetch_id"], source)
+        table.upsert(batch.where("asin IS NOT NULL").select(*stored_columns), ["asin"], source)
+        quarantine.upsert(batch.where("asin IS NULL").select("unusable.*"), ["fetch_id"], source)
 
-    return start_batches(parse_record_texts(fetches, kinds_carrying(PRODUCT_COLUMNS)), apply, output, interval)
+    parsed = parse_record_texts(fetches, kinds_carrying(PRODUCT_COLUMNS)).selectExpr(
+        *stored_columns, f"IF(asin IS NULL, struct({', '.join(fetches.columns)}), NULL) AS unusable"
+    )
+    return start_batches(_latest(parsed, "asin", "unusable.fetch_id"), apply, output, interval, "update")
 
 
 def maintain_best_sellers(fetches: DataFrame, output: str, interval: str | None = None, k: int = 10) -> StreamingQuery:
@@ -54,8 +55,8 @@ def maintain_best_sellers(fetches: DataFrame, output: str, interval: str | None
     listed = ("asin", "product_group", "salesrank", "fetch_id")
 
     def apply(batch: DataFrame, source: str) -> None:
-        _upsert_latest(standings, batch, source)
-        contenders = touched = standings.last_written().select(*listed)
+        standings.upsert(batch, ["asin"], source)
+        contenders = touched = batch.select(*listed)
         if lists.exists():
             old = lists.read().select(*listed)
             contenders = touched.unionByName(old.join(touched, "asin", "left_anti"))
@@ -66,7 +67,8 @@ def maintain_best_sellers(fetches: DataFrame, output: str, interval: str | None
         lists.replace(best_sellers_by_group(contenders, k=k, match="exact", ties=["asin"], keep=["fetch_id"]), source)
 
     parsed = parse_record_texts(fetches, ["group", "salesrank"]).withColumn("product_group", group_name("token"))
-    return start_batches(parsed.where("asin IS NOT NULL").select(*listed, "fetched_at"), apply, output, interval)
+    ranks = parsed.where("asin IS NOT NULL").select(*listed, "fetched_at")
+    return start_batches(_latest(ranks, "asin"), apply, output, interval, "update")
 
 
 def _groups_with_slips(lists: DataFrame, touched: DataFrame) -> DataFrame:

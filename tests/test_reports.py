@@ -5,12 +5,12 @@ import datetime as dt
 import pytest
 
 from rankshelf import Catalog
-from rankshelf.analytics import leaders, ratings, reviews, similar
+from rankshelf.analytics import leaders, ratings, reviews, salesrank, similar
 from rankshelf.operators.filters import filter_products
 from rankshelf.plans import dump_reports, sql_reports
 from rankshelf.plans.load import load_catalog
 from tests.sample_dump import SAMPLE, SEQUEL, numbered, write_files
-from tests.support import assert_rows, assert_same, frame, rows_of
+from tests.support import assert_rows, assert_same, frame, rows_of, settings
 
 NOTES = "0000000011"
 
@@ -43,6 +43,33 @@ def test_review_extremes(catalog):
     assert [seq for *_, seq in rows_of(extremes, "side", "rank", "review_seq")] == [1, 3, 7, 5, 2, 6]
 
 
+def test_ties_keep_the_listed_order(spark):
+    stars, helpful, years = [5, 5, 1, 4, 1, 5], [2, 1, 1, 1, 0, 1], [2002, 2002, 2003, 2003, 2004, 2004]
+    rows = [("P", n + 1, dt.date(years[n], 6, 1), f"A{n}", stars[n], 9, helpful[n]) for n in range(6)]
+    tied = frame(spark, "reviews", rows[::-1])
+    assert _listed(reviews.helpful_five_star_reviews(tied), "review_seq") == [1, 2, 6]
+    assert _listed(reviews.helpful_below_five_reviews(tied), "review_seq") == [3, 4, 5]
+    assert _listed(reviews.highest_rated_reviews(tied), "review_seq") == [1, 2, 6, 4, 3]
+    assert _listed(reviews.most_helpful_reviews(tied), "review_seq") == [1, 2, 3, 4, 6]
+    assert _listed(reviews.review_extremes(tied).where("side = 'low'"), "review_seq") == [3, 5, 4, 1, 2]
+    assert rows_of(ratings.yearly_rating(tied), "review_year", "mean_rating") == [(2002, 5.0), (2003, 2.5), (2004, 3.0)]
+
+
+def test_links_are_followed_in_their_own_direction(spark):
+    ranks = {"1": 200, "2": 152, "3": 201, "4": 122, "5": 1002, "9": 50}
+    products = frame(spark, "asin string, salesrank bigint", ranks.items())
+    edges = frame(spark, "similar_edges", [("1", 1, "2"), ("1", 2, "3"), ("5", 1, "2"), ("9", 1, "4")])
+    assert_rows(similar.better_selling_similar(products, edges), [("1", 1, "2", 200, 152), ("5", 1, "2", 1002, 152)])
+
+
+def test_a_constant_variable_has_no_correlation(spark):
+    columns = ("string(id) AS asin", "string(floor(sqrt(id))) AS product_group", "id AS salesrank", "4D AS avg_rating")
+    products = spark.range(1, 3600, 1, 7).selectExpr(*columns)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = salesrank.rank_review_correlation(products, frame(spark, "reviews", []))
+        assert_rows(found, [(str(root), 2 * root + 1, None, None) for root in range(1, 60)])
+
+
 def test_an_unranked_neighbour_outsells_only_by_the_plain_numbers(catalog):
     products, edges = catalog.tables("products", "similar_edges")
     music, unranked = (NOTES, 1, "B000000022", 500, 100), (NOTES, 3, "0000000044", 500, -1)

@@ -27,7 +27,7 @@ def test_every_job_survives_redeliveries_and_a_stop_after_a_commit(spark, awkwar
             stopped.add(output)
             raise RuntimeError("stopped between the table's commit and the stream's")
 
-    def troubled_replay(archive, feed, inbox, job):
+    def troubled_replay(archive, feed, inbox, job, _runs):
         def deliver(condition):
             archive.where(condition.format(archive.columns[0])).write.mode("append").parquet(inbox)
             job(read_feed(spark, feed, inbox)).awaitTermination()
