@@ -1,4 +1,12 @@
-"""PageRank with a proven error bound."""
+"""PageRank with a proven error bound.
+
+Products without links out hand their score to everyone equally, which only scales the solution of
+``score = 1 + damping * inflow``. So that is iterated, with no global sum in a step, and scaled at the end.
+
+Scores only grow. Call a product's *yardstick* its score after the first n steps, divided by n + 1. Once no score grows
+by more than e yardsticks in a step, none lacks more than the share e of its limit. A hub has a large yardstick, so the
+number of steps does not grow with the size of the graph.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,29 +22,28 @@ STEPS_PER_PASS = 10
 def similar_pagerank(
     edges: DataFrame, products: DataFrame, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
-    """``(asin, score)``. The scores sum to 1, and each is within the share ``tolerance`` of its exact value.
-
-    Products without links out hand their score to everyone equally, which only scales the solution of
-    ``score = 1 + damping * inflow``. So that is iterated, with no global sum in a step, and scaled at the end.
-    Scores only grow, and once none grows by more than e in a step, none lacks more than the share e of its limit.
-    """
+    """``(asin, score)``. The scores sum to 1, and each is within the share ``tolerance`` of its exact value."""
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1), and tolerance must be positive")
     links = catalog_links(edges, products)
     shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    # A loop that carries nothing keeps each product in every step, and brings its previous score along.
+    # A loop that carries nothing keeps each product in every step, and brings its own columns along.
     loops = products.selectExpr("asin", "asin AS target", "0D AS share")
     flows = save(loops.union(skew_join(links, shares, "source")), "flows")
-    step = named(score="1 + sum(score * share)", previous="max(score) FILTER (WHERE asin = target)")
-    scores, state = products.selectExpr("asin", "1D AS score"), None
-    while True:
-        for _ in range(STEPS_PER_PASS):
-            inflows = skew_join(flows.rows, scores, "asin")
-            scores = inflows.groupBy("target").agg(*step).withColumnRenamed("target", "asin")
-        earlier, state = state, save(scores, "scores", total="sum(score)", growth="coalesce(max(score - previous), 0)")
-        scores = state.rows
-        if earlier:
-            earlier.release()
-        if state.totals["growth"] <= tolerance / (1 + tolerance):
-            flows.release()
-            return scores.select("asin", (F.col("score") / state.totals["total"]).alias("score"))
+
+    progress = {"total": "sum(score)", "growth": "coalesce(max((score - previous) / yardstick), 0)"}
+    first = _run_pass(products.selectExpr("asin", "1D AS score", "1D AS yardstick"), flows.rows)
+    state = save(first.withColumn("yardstick", F.expr(f"score / {STEPS_PER_PASS + 1}")), "scores", **progress)
+    while state.totals["growth"] > tolerance / (1 + tolerance):
+        earlier, state = state, save(_run_pass(state.rows, flows.rows), "scores", **progress)
+        earlier.release()
+    flows.release()
+    return state.rows.select("asin", (F.col("score") / state.totals["total"]).alias("score"))
+
+
+def _run_pass(scores: DataFrame, flows: DataFrame) -> DataFrame:
+    own = "FILTER (WHERE asin = target)"
+    step = named(score="1 + sum(score * share)", previous=f"max(score) {own}", yardstick=f"max(yardstick) {own}")
+    for _ in range(STEPS_PER_PASS):
+        scores = skew_join(flows, scores, "asin").groupBy("target").agg(*step).withColumnRenamed("target", "asin")
+    return scores
