@@ -64,7 +64,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if stored and not args.data:
         raise SystemExit(f"{args.job} needs --data, a folder with the table {stored[0]}")
     tables = Catalog(spark, args.data).tables(*stored) if stored else []
-    job(read_feed(spark, feed, args.input), *tables, args.output, args.interval).awaitTermination()
+    job(read_feed(spark, feed, args.input, args.remember_for), *tables, args.output, args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=list(STREAMS))
     stream.add_argument("--data", help="the stored catalog, for jobs that use it")
     stream.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
+    stream.add_argument("--remember-for", help="forget delivered ids after this long, such as '30 days'")
 
     query, sql = command(_query), command(_sql)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see the list command")

@@ -19,6 +19,9 @@ from rankshelf.sources.filesystem import Storage
 
 MAX_LAYERS = 16
 
+# Bloom filters let a query for a few products skip nearly all row groups, without the cost of sorting the table.
+WRITE_OPTIONS = {"parquet.bloom.filter.enabled#asin": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -152,7 +155,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.log.new_folder()
-        rows.write.parquet(self.log.path(folder))
+        rows.write.options(**WRITE_OPTIONS).parquet(self.log.path(folder))
         return folder
 
     def _commit(self, kept: Sequence[str], rows: DataFrame, source: str | None, key: Sequence[str] = ()) -> None:

@@ -1,7 +1,7 @@
 """Reading the feeds as streams, and running a job on one.
 
 A job keeps its tables and its checkpoint under one output folder. Started again on that folder, it goes on where it
-stopped. Events can be late by any amount, so there is no watermark, and no event is ever dropped for its age.
+stopped. Events can be late by any amount, so event time has no watermark, and no event is dropped for its age.
 """
 
 from collections.abc import Callable
@@ -17,9 +17,25 @@ from rankshelf.sources.scratch import save
 BYTES_PER_BATCH = 16 * 2**30
 
 
-def read_feed(spark: SparkSession, feed: str, inbox: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, as a stream of ``review_feed`` or ``record_feed`` rows."""
-    return spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", bytes_per_batch).parquet(inbox)
+def read_feed(
+    spark: SparkSession, feed: str, inbox: str, remember_for: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that arrive in ``inbox``, as a stream of ``review_feed`` or ``record_feed`` rows.
+
+    Jobs remember every id to recognise redeliveries. If the source redelivers only within some time, such as
+    ``"30 days"``, pass that as ``remember_for`` from a job's first start on, and its state stops growing.
+    """
+    rows = spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", bytes_per_batch).parquet(inbox)
+    if remember_for:
+        return rows.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", remember_for)
+    return rows
+
+
+def first_deliveries(feed: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The ``key`` and ``columns`` of a stream from ``read_feed``, without redeliveries."""
+    if "read_at" in feed.columns:
+        return feed.select(key, *columns, "read_at").dropDuplicatesWithinWatermark([key]).drop("read_at")
+    return feed.select(key, *columns).dropDuplicates([key])
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:

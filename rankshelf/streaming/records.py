@@ -16,7 +16,7 @@ from rankshelf.functions.rules import IS_RANKED
 from rankshelf.operators.filters import filter_ranked, group_name
 from rankshelf.operators.joins import skew_join
 from rankshelf.sources.versioned import VersionedTable, tables_under
-from rankshelf.streaming.feeds import start_batches
+from rankshelf.streaming.feeds import first_deliveries, start_batches
 
 
 def _latest(fetches: DataFrame, *keys: str) -> DataFrame:
@@ -87,7 +87,8 @@ def emit_better_selling(
     def apply(batch: DataFrame, source: str) -> None:
         table.append(outselling(batch, filter_ranked(products)), source)
 
-    parsed = parse_record_texts(fetches.dropDuplicates(["fetch_id"]), ["salesrank", "similar"])
+    new = first_deliveries(fetches, "fetch_id", "fetched_at", "record_text")
+    parsed = parse_record_texts(new, ["salesrank", "similar"])
     ranked = filter_ranked(parsed).where("asin IS NOT NULL").withColumnRenamed("salesrank", "source_salesrank")
     entries = similar_edges_of(ranked, keep=["fetch_id", "fetched_at", "source_salesrank"])
     return start_batches(entries, apply, output, interval)

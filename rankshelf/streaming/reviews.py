@@ -14,7 +14,7 @@ from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import HAS_VALID_RATING, HAS_VALID_VOTES, IS_PERSON
 from rankshelf.operators.timeline import merge_sessions
 from rankshelf.sources.versioned import VersionedTable, tables_under
-from rankshelf.streaming.feeds import start_batches
+from rankshelf.streaming.feeds import first_deliveries, start_batches
 
 STATUS = f"""
     CASE WHEN asin IS NULL THEN 'no_asin'
@@ -24,13 +24,9 @@ STATUS = f"""
          ELSE 'accepted' END"""
 
 
-def _new_events(events: DataFrame, *columns: str) -> DataFrame:
-    return events.select("event_id", *columns).dropDuplicates(["event_id"])
-
-
 def _new_ratings(events: DataFrame) -> DataFrame:
     columns = ["asin", "posted_at", "rating"]
-    return _new_events(events.dropna(subset=columns), *columns)
+    return first_deliveries(events.dropna(subset=columns), "event_id", *columns)
 
 
 def _with_stored(new: DataFrame, table: VersionedTable, *keys: str) -> DataFrame:
@@ -48,7 +44,7 @@ def ingest_reviews(events: DataFrame, output: str, interval: str | None = None)
         accepted.append(batch.where("status = 'accepted'"), source)
         quarantine.append(batch.where("status <> 'accepted'"), source)
 
-    reviews = _new_events(events, "posted_at", "asin", "customer_id", "rating", "votes", "helpful")
+    reviews = first_deliveries(events, "event_id", "posted_at", "asin", "customer_id", "rating", "votes", "helpful")
     return start_batches(reviews.withColumn("status", F.expr(STATUS)), apply, output, interval)
 
 
@@ -145,5 +141,6 @@ def maintain_sessions(
         mean_rating = "try_divide(rating_sum, n_ratings) AS mean_rating"
         table.upsert(sessions.selectExpr("*", mean_rating), ["customer_id"], source)
 
-    reviews = _new_events(events.where(f"posted_at IS NOT NULL AND {IS_PERSON}"), "customer_id", "posted_at", "rating")
+    signed = events.where(f"posted_at IS NOT NULL AND {IS_PERSON}")
+    reviews = first_deliveries(signed, "event_id", "customer_id", "posted_at", "rating")
     return start_batches(reviews, apply, output, interval)

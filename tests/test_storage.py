@@ -6,6 +6,7 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from rankshelf.sources import scratch, versioned
@@ -44,6 +45,15 @@ def test_a_replayed_source_is_written_once(spark, tmp_path):
     assert_rows(VersionedTable(spark, str(tmp_path)).read(), [("one", 1), ("two", 1)])
 
 
+def test_a_lookup_skips_the_files_without_its_product(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(0, 40_000, 1, 8).selectExpr("md5(string(id)) AS asin"))
+    found = table.read().where("asin = md5('7')")
+    assert len(found.collect()) == 1
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 5000
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
     first.replace(frame(spark, PAIRS, [("a", 1)]))
@@ -90,6 +100,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_rows_and_totals_count_once_when_tasks_are_retried(spark):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    saved = scratch.save(spark.range(0, 100, 1, 2).mapInArrow(lost_on_first_attempt, "id bigint"), "rows", n="count(*)")
+    assert saved.totals == {"n": 100}
+    assert_rows(saved.rows, zip(range(100)))
+
+
 def test_only_own_folders_can_be_released(spark, tmp_path):
     with pytest.raises(KeyError):
         TemporaryArea(spark, str(tmp_path)).release(str(tmp_path))
