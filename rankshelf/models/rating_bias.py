@@ -76,5 +76,5 @@ def _apply_matrix(state: DataFrame, cells: DataFrame) -> DataFrame:
     """Add ``image``, the matrix times ``direction``: out to the customers and back to the products."""
     outward = skew_join(cells, state.select("asin", "direction"), "asin")
     per_customer = outward.groupBy("customer_id").agg(*named(pull="sum(n * direction)"))
-    echo = skew_join(cells, per_customer, "customer_id").groupBy("asin").agg(*named(echo="sum(share * pull)"))
+    echo = skew_join(cells, per_customer, "customer_id", "left").groupBy("asin").agg(*named(echo="sum(share * pull)"))
     return state.join(echo, "asin").withColumn("image", F.expr("weight * direction - echo")).drop("echo")

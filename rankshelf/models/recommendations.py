@@ -11,7 +11,7 @@ from rankshelf.models.holdout import CUTOFF
 from rankshelf.operators.joins import skew_join, spread
 from rankshelf.operators.ranking import top_k, value_positions
 from rankshelf.operators.sequences import deal_into_strands, nearby_pairs, strand_of
-from rankshelf.sources.scratch import materialize
+from rankshelf.sources.scratch import materialize, materialize_all, save
 
 # Two products are related when they stand within HISTORY_SPAN places in a customer's history. The model is each
 # product's strongest relations, damped as if the product had PRIOR_CUSTOMERS more customers.
@@ -40,16 +40,19 @@ def recommend_products(
     Products are scored by their relations to the customer's history. All others score 0 and follow by popularity, so
     every list is full as long as there are products left.
     """
-    history = materialize(review_histories(reviews.where(F.col("review_date") < cutoff), products), "histories")
+    earlier = reviews.where(F.col("review_date") < cutoff)
+    saved = save(review_histories(earlier, products), "histories", longest="coalesce(max(list_length), 0)")
+    history, longest = saved.rows, saved.totals["longest"]
     # The fraction breaks ties between equally popular products, the same way in every run.
     sizes = named(n_customers="count(*)", popularity="count(*) + pmod(xxhash64(asin), 1000000007) / 1000000007")
     popular = materialize(history.groupBy("asin").agg(*sizes), "popularity")
 
     customer = ("customer_id", "list_length")
-    related = skew_join(history, _relations(history, popular), "asin")
+    relations, chart = materialize_all(relations=_relations(history, popular), chart=_chart(popular, longest + k))
+    related = skew_join(history, relations, "asin")
     offers = (
         related.selectExpr(*customer, "other AS asin", "score", "popularity")
-        .unionByName(_most_popular(history.select(*customer).distinct(), popular, k))
+        .unionByName(_most_popular(history.select(*customer).distinct(), chart, k))
         .unionByName(history.selectExpr(*customer, "asin", "true AS is_own"), allowMissingColumns=True)
     )
     # With a strand's offers in one task, all but its best k are dropped before the last shuffle.
@@ -70,14 +73,18 @@ def _relations(history: DataFrame, popular: DataFrame) -> DataFrame:
     )
 
 
-def _most_popular(customers: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+def _chart(popular: DataFrame, length: int) -> DataFrame:
+    """The ``length`` most popular products, with their ``place`` from 0."""
+    order = popular.selectExpr("asin", "popularity", "-popularity AS obscurity")
+    placed = order.join(value_positions(order, [], "obscurity"), "obscurity").where(f"n_smaller < {int(length)}")
+    return placed.selectExpr("n_smaller AS place", "asin", "popularity")
+
+
+def _most_popular(customers: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     """For a customer with n products, the n + ``k`` most popular ones, of which at least ``k`` must be new to them."""
     needs = customers.selectExpr("*", f"list_length + {int(k)} AS depth")
     ranges = needs.selectExpr("*", f"explode(sequence(0L, depth - 1, {PLACES_PER_ROW})) AS start")
     places = spread(ranges, "customer_id", "start").selectExpr(
         *customers.columns, f"explode(sequence(start, least(start + {PLACES_PER_ROW}, depth) - 1)) AS place"
     )
-    order = popular.selectExpr("*", "-popularity AS obscurity")
-    chart = order.join(value_positions(order, [], "obscurity"), "obscurity").withColumnRenamed("n_smaller", "place")
-    needed = chart.where(F.col("place") < needs.selectExpr("max(depth)").scalar())
-    return skew_join(places, needed, "place").selectExpr(*customers.columns, "asin", "0L AS score", "popularity")
+    return skew_join(places, chart, "place").selectExpr(*customers.columns, "asin", "0L AS score", "popularity")

@@ -7,7 +7,7 @@ from rankshelf.functions.expressions import named
 from rankshelf.models.holdout import IS_HELD_OUT
 from rankshelf.operators.joins import skew_join
 from rankshelf.operators.ranking import first_per_key
-from rankshelf.sources.scratch import save
+from rankshelf.sources.scratch import materialize, save
 
 # Log-odds are counted in millionths, so that equal titles get exactly equal scores in any order of summation.
 SCORE_UNITS = 1_000_000
@@ -38,7 +38,7 @@ def predict_group_from_title(products: DataFrame, smoothing: float = 2.0) -> Dat
         f"floor(log1p(count / n_words * {groups.totals['n_words']} / {float(smoothing)}D) * {SCORE_UNITS}) AS evidence",
         f"floor(ln(n_titles / {groups.totals['most_titles']}) * {SCORE_UNITS}) AS prior",
     )
-    heard = skew_join(titled.selectExpr("asin", "explode_outer(words) AS word"), model, "word")
+    heard = skew_join(titled.selectExpr("asin", "explode_outer(words) AS word"), materialize(model, "words"), "word")
     # Without any evidence the largest group scores 0, so only a positive score can beat it.
     scores = heard.groupBy("asin", "predicted_group").agg(*named(score="sum(evidence) + max(prior)")).where("score > 0")
     best = first_per_key(scores, ["asin"], ["score DESC", "predicted_group"])

@@ -24,7 +24,7 @@ def deal_into_strands(rows: DataFrame, key: str, item: str) -> DataFrame:
     A list is one strand unless it is longer than ``STRAND_ROWS``. Then it is dealt into strands of about that length,
     so that every row takes part and no task holds the whole list.
     """
-    sized = skew_join(rows, rows.groupBy(key).agg(*named(list_length="count(*)")), key)
+    sized = skew_join(rows, rows.groupBy(key).agg(*named(list_length="count(*)")), key, "left")
     return spread(sized.selectExpr("*", f"{strand_of(item)} AS strand"), key, "strand")
 
 

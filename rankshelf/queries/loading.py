@@ -82,7 +82,8 @@ def merge_dump_links(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the similar lists of re-crawled products; the links that were added, confirmed and removed."""
     edges, lines = Catalog(spark, folder).tables("similar_edges", "dump_lines")
     records = split_records(lines, ["similar"]).first_per_asin().saved()
-    return merge.merge_links(edges, records, scratch_folder(spark, "similar_edges"))
+    merge.merge_links(edges, records, scratch_folder(spark, "similar_edges"))
+    return merge.link_changes(edges, records)
 
 
 MERGE_DUMP_LINKS_SQL = f"""{DUMP},

@@ -6,6 +6,7 @@ replaces the table without doubling a row, and nothing is ever overwritten. A ta
 """
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -22,6 +23,8 @@ MAX_LAYERS = 16
 # Bloom filters let a query for a few products skip nearly all row groups, without the cost of sorting the table.
 WRITE_OPTIONS = {"parquet.bloom.filter.enabled#asin": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
+_WRITE_FOLDER = re.compile("v([0-9]+)-[0-9a-f]{12}")
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -64,12 +67,9 @@ class CommitLog:
         """Paths of replaced or abandoned writes, for a retention job to remove once their readers are done."""
         if not self.head.version:
             return []
-        settled = (entry for entry in self._storage.entries(self.root) if self._is_settled_write(entry.name))
-        return sorted(entry.path for entry in settled if entry.name not in self.head.folders)
-
-    def _is_settled_write(self, name: str) -> bool:
-        number = name.partition("-")[0].removeprefix("v")
-        return name.startswith(f"v{number:0>8}-") and number.isdigit() and int(number) <= self.head.version
+        unused = (entry for entry in self._storage.entries(self.root) if entry.name not in self.head.folders)
+        writes = ((entry.path, _WRITE_FOLDER.fullmatch(entry.name)) for entry in unused)
+        return sorted(path for path, match in writes if match and int(match[1]) <= self.head.version)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"

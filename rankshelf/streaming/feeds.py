@@ -8,11 +8,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from rankshelf.operators.timeline import time_slot
 from rankshelf.schemas import SCHEMAS
+from rankshelf.sources.filesystem import Storage
 from rankshelf.sources.scratch import save
+from rankshelf.sources.versioned import CommitLog
 
 BYTES_PER_BATCH = 16 * 2**30
 
@@ -38,17 +40,13 @@ def first_deliveries(feed: DataFrame, key: str, *columns: str) -> DataFrame:
     return feed.select(key, *columns).dropDuplicates([key])
 
 
-def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """Run a batch every ``interval``, such as ``"1 minute"``; with None, work off what has arrived and stop."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
-
-
 def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame, str], None], output: str, interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``apply(rows, source)`` for each batch. Tables recognise a replayed batch by its ``source``.
 
+    A batch runs every ``interval``, such as ``"1 minute"``. With None, the stream works off what has arrived and stops.
+
     The batch is saved first. That runs the stream's state exactly once, however often or seldom ``apply`` reads the
     rows, and moves the work to the caller's session, since a stream's own has adaptive execution switched off.
     """
@@ -60,7 +58,20 @@ def start_batches(
         finally:
             batch.release()
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), output, interval)
+    checkpoint = f"{output}/_checkpoint"
+    _refuse_lost_checkpoint(stream.sparkSession, output, checkpoint)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+def _refuse_lost_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> None:
+    storage = Storage(spark, output)
+    if storage.exists(checkpoint) or not storage.exists(output):
+        return
+    for entry in storage.entries(output):
+        if (CommitLog(spark, entry.path).head.source or "").startswith("batch "):
+            raise FileNotFoundError(f"{checkpoint} is missing; starting over would count events in {entry.name} twice")
 
 
 def replay(archive: DataFrame, feed: str, inbox: str, job: Callable[[DataFrame], StreamingQuery], runs: int) -> None:

@@ -1,7 +1,7 @@
 """Jobs on the record feed, in which a crawler delivers product records again and again.
 
 A product's *latest* fetch is the one with the greatest ``fetched_at`` and then ``fetch_id``, whenever it arrives.
-Each job writes the tables that its docstring names under ``output``; ``interval`` is as in ``feeds.start``.
+Each job writes the tables that its docstring names under ``output``; ``interval`` is as in ``start_batches``.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import IS_RANKED
 from rankshelf.operators.filters import filter_ranked, group_name
 from rankshelf.operators.joins import skew_join
+from rankshelf.schemas import columns_of
 from rankshelf.sources.versioned import VersionedTable, tables_under
 from rankshelf.streaming.feeds import first_deliveries, start_batches
 
@@ -40,7 +41,7 @@ def upsert_products(
         quarantine.upsert(batch.where("asin IS NULL").select("unusable.*"), ["fetch_id"], source)
 
     parsed = parse_record_texts(fetches, kinds_carrying(PRODUCT_COLUMNS)).selectExpr(
-        *stored_columns, f"IF(asin IS NULL, struct({', '.join(fetches.columns)}), NULL) AS unusable"
+        *stored_columns, f"IF(asin IS NULL, struct({', '.join(columns_of('record_feed'))}), NULL) AS unusable"
     )
     return start_batches(_latest(parsed, "asin", "unusable.fetch_id"), apply, output, interval, "update")
 

@@ -1,6 +1,6 @@
 """Jobs on the review feed. Each counts an ``event_id`` once, however late or often it arrives.
 
-Each writes the versioned tables that its docstring names under ``output``; ``interval`` is as in ``feeds.start``.
+Each writes the versioned tables that its docstring names under ``output``; ``interval`` is as in ``start_batches``.
 A batch rewrites only the keys that it touches.
 """
 
@@ -30,10 +30,12 @@ def _new_ratings(events: DataFrame) -> DataFrame:
 
 
 def _with_stored(new: DataFrame, table: VersionedTable, *keys: str) -> DataFrame:
-    """``new`` and the stored rows of the keys that it touches, in the columns of ``new``."""
+    """``new`` and the stored rows of the keys that it touches, in the columns of ``new`` plus ``is_new``."""
+    marked = new.selectExpr("*", "true AS is_new")
     if not table.exists():
-        return new
-    return new.unionByName(table.read_matching(new.select(*keys).distinct()).select(*new.columns))
+        return marked
+    stored = table.read_matching(new.select(*keys).distinct())
+    return marked.unionByName(stored.selectExpr(*new.columns, "false AS is_new"))
 
 
 def ingest_reviews(events: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -55,11 +57,15 @@ def maintain_daily_rating(events: DataFrame, output: str, interval: str | None =
 
     def apply(batch: DataFrame, source: str) -> None:
         new = batch.selectExpr("asin", "date(posted_at) AS review_date", "1L AS n_reviews", "rating AS rating_sum")
-        totals = named(n_reviews="sum(n_reviews)", rating_sum="sum(rating_sum)")
+        totals = named(n_reviews="sum(n_reviews)", rating_sum="sum(rating_sum)", is_new="bool_or(is_new)")
         days = _with_stored(new, table, "asin").groupBy("asin", "review_date").agg(*totals)
-        running_mean = f"sum(rating_sum) {to_date} / sum(n_reviews) {to_date}"
-        means = named(mean_rating="rating_sum / n_reviews", running_mean=running_mean)
-        table.upsert(days.select("*", *means), ["asin"], source)
+        figures = named(
+            mean_rating="rating_sum / n_reviews",
+            running_mean=f"sum(rating_sum) {to_date} / sum(n_reviews) {to_date}",
+            has_changed=f"bool_or(is_new) {to_date}",
+        )
+        changed = days.select("*", *figures).where("has_changed").drop("is_new", "has_changed")
+        table.upsert(changed, ["asin", "review_date"], source)
 
     return start_batches(_new_ratings(events), apply, output, interval)
 
@@ -95,7 +101,8 @@ def maintain_helpful_reviews(events: DataFrame, output: str, interval: str | Non
     table = VersionedTable(events.sparkSession, f"{output}/helpful_reviews")
 
     def apply(batch: DataFrame, source: str) -> None:
-        table.upsert(rank_by_side(_with_stored(batch, table, "asin").distinct(), ["event_id"], k), ["asin"], source)
+        contenders = _with_stored(batch, table, "asin").drop("is_new").distinct()
+        table.upsert(rank_by_side(contenders, ["event_id"], k), ["asin"], source)
 
     reviews = events.select("asin", "event_id", "posted_at", "customer_id", "rating", "helpful").dropna(subset=["asin"])
     return start_batches(reviews, apply, output, interval)

@@ -99,6 +99,21 @@ def test_ids_are_forgotten_only_after_the_given_time(spark, tmp_path, remember_f
     assert [event_id for (event_id,) in rows_of(feed.table("accepted"), "event_id")] == expected
 
 
+def test_a_stream_does_not_start_over_on_filled_tables(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "review_feed", reviews.ingest_reviews)
+    VersionedTable(spark, f"{feed.output}/accepted").append(frame(spark, "review_feed", [_review(1, 0, 5)]), "batch 7")
+    with pytest.raises(FileNotFoundError, match="twice"):
+        feed.deliver(_review(1, 0, 5))
+
+
+def test_a_late_review_corrects_its_day_and_all_later_ones(spark, tmp_path):
+    feed, day = Feed(spark, tmp_path, "review_feed", reviews.maintain_daily_rating), 24 * 60
+    feed.deliver(_review(1, 0, 5), _review(2, day, 5), _review(3, 2 * day, 2))
+    feed.deliver(_review(4, day, 2))
+    days = rows_of(feed.table("daily_rating"), "review_date", "mean_rating", "running_mean")
+    assert [means for _, *means in days] == [[5, 5], [3.5, 4], [2, 3.5]]
+
+
 def test_a_late_review_joins_two_sittings(spark, tmp_path):
     feed = Feed(spark, tmp_path, "review_feed", reviews.maintain_sessions)
     feed.deliver(_review(1, 0, 5), _review(2, 60, None))
