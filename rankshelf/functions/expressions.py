@@ -18,3 +18,8 @@ def once(costly: Column) -> Column:
     Spark copies a plain expression into every later filter on its column. It does not look through a generator.
     """
     return F.explode(F.array(costly))
+
+
+def millionths(number: str) -> str:
+    """SQL for ``number`` in whole millionths. Sums of these are exact, so no ranking depends on the order of rows."""
+    return f"floor(({number}) * 1000000D)"

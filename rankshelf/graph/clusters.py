@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankshelf.functions.expressions import named
+from rankshelf.functions.expressions import millionths, named
 from rankshelf.graph.links import neighbour_pairs
 from rankshelf.operators.joins import skew_join
 from rankshelf.operators.ranking import first_per_key
@@ -21,9 +21,6 @@ COMMUNITY_STEPS = 4
 # The share of a merged node's inner weight that counts for keeping its own label.
 INERTIA = 0.15
 
-# Modularity gains are counted in millionths of an edge, so that their sums do not depend on the order of rows.
-GAIN_UNITS = 1_000_000
-
 
 def similar_components(edges: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's family of products that any chain of links joins, named by its smallest asin."""
@@ -91,7 +88,7 @@ def _votes(arcs: DataFrame, total_weight: int) -> DataFrame:
     degrees = arcs.groupBy("node").agg(*named(degree="double(sum(weight))"))
     both = skew_join(skew_join(arcs, degrees, "node"), degrees.toDF("other", "other_degree"), "other")
     gain = f"weight - degree * other_degree / {total_weight}"
-    gains = both.selectExpr("node", "other", f"floor(({gain}) * {GAIN_UNITS}) AS vote")
+    gains = both.selectExpr("node", "other", f"{millionths(gain)} AS vote")
     own = gains.groupBy("node").agg(*named(vote=f"greatest(max(IF(node = other, floor(vote * {INERTIA}D), vote)), 1)"))
     return gains.where("node <> other AND vote > 0").unionByName(own.withColumn("other", F.col("node")))
 

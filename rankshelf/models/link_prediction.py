@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from rankshelf.analytics.categories import memberships
-from rankshelf.functions.expressions import named
+from rankshelf.functions.expressions import millionths, named
 from rankshelf.graph.links import catalog_links
 from rankshelf.models.holdout import IS_HELD_OUT
-from rankshelf.models.recommendations import SCORE_UNITS, review_histories
+from rankshelf.models.recommendations import review_histories
 from rankshelf.operators.joins import skew_join
 from rankshelf.operators.ranking import top_k
 from rankshelf.operators.sequences import deal_into_strands, nearby_pairs
@@ -47,7 +47,7 @@ def predict_similar_links(
         _catalog_favourites(standing, k),
     ]
     evidence = reduce(DataFrame.unionByName, sources).where("item <> other").withColumnRenamed("item", "asin")
-    score = named(score=f"sum(ceil(weight * {SCORE_UNITS}))")
+    score = named(score=f"sum({millionths('weight')})")
     scored = skew_join(evidence, wanting, "asin").groupBy("asin", "held_out", "other").agg(*score)
     ranked = top_k(scored, ["asin"], ["score DESC", "other"], k)
     return ranked.selectExpr("asin", "rank", "held_out", "other AS similar_asin")

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankshelf.functions.expressions import named
+from rankshelf.functions.expressions import millionths, named
 from rankshelf.functions.rules import IS_PERSON
 from rankshelf.models.holdout import CUTOFF
 from rankshelf.operators.joins import skew_join, spread
@@ -19,9 +19,6 @@ HISTORY_SPAN = 3
 RELATIONS_PER_PRODUCT = 8
 PRIOR_CUSTOMERS = 10
 
-# Scores are counted in millionths, so that their sums do not depend on the order of rows.
-SCORE_UNITS = 1_000_000
-
 PLACES_PER_ROW = 1024
 
 
@@ -68,9 +65,8 @@ def _relations(history: DataFrame, popular: DataFrame) -> DataFrame:
     pairs = nearby_pairs(history, "customer_id", "asin", ["review_date"], HISTORY_SPAN).toDF("asin", "other", "n")
     pairs = skew_join(pairs, popular.selectExpr("asin AS other", "popularity"), "other")
     strongest = top_k(pairs, ["asin"], ["n DESC", "popularity DESC", "other"], RELATIONS_PER_PRODUCT)
-    return strongest.join(popular.select("asin", "n_customers"), "asin").selectExpr(
-        "asin", "other", f"n * {SCORE_UNITS} DIV (n_customers + {PRIOR_CUSTOMERS}) AS score", "popularity"
-    )
+    score = named(score=millionths(f"n / (n_customers + {PRIOR_CUSTOMERS})"))
+    return strongest.join(popular.select("asin", "n_customers"), "asin").select("asin", "other", *score, "popularity")
 
 
 def _chart(popular: DataFrame, length: int) -> DataFrame:

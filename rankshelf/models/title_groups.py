@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankshelf.functions.expressions import named
+from rankshelf.functions.expressions import millionths, named
 from rankshelf.models.holdout import IS_HELD_OUT
 from rankshelf.operators.joins import skew_join
 from rankshelf.operators.ranking import first_per_key
 from rankshelf.sources.scratch import materialize, save
 
-# Log-odds are counted in millionths, so that equal titles get exactly equal scores in any order of summation.
-SCORE_UNITS = 1_000_000
-
 
 def predict_group_from_title(products: DataFrame, smoothing: float = 2.0) -> DataFrame:
     """The most likely group of each titled product, beside the one it has.
@@ -35,8 +32,8 @@ def predict_group_from_title(products: DataFrame, smoothing: float = 2.0) -> Dat
     model = skew_join(counts, groups.rows, "predicted_group").selectExpr(
         "word",
         "predicted_group",
-        f"floor(log1p(count / n_words * {groups.totals['n_words']} / {float(smoothing)}D) * {SCORE_UNITS}) AS evidence",
-        f"floor(ln(n_titles / {groups.totals['most_titles']}) * {SCORE_UNITS}) AS prior",
+        millionths(f"log1p(count / n_words * {groups.totals['n_words']} / {float(smoothing)}D)") + " AS evidence",
+        millionths(f"ln(n_titles / {groups.totals['most_titles']})") + " AS prior",
     )
     heard = skew_join(titled.selectExpr("asin", "explode_outer(words) AS word"), materialize(model, "words"), "word")
     # Without any evidence the largest group scores 0, so only a positive score can beat it.

@@ -14,8 +14,12 @@ from rankshelf.operators.joins import skew_join, spread, tiled_join
 from rankshelf.operators.ranking import top_k
 from rankshelf.sources.scratch import materialize, save
 
-# A member of more sets than this is *common*: its owners are never paired with each other one by one.
-COMMON_MEMBER_SETS = 1024
+# A member of very many sets is *common*: its owners are never paired with each other one by one. The limit is the
+# highest of these for which the members beyond the lowest make at most PAIRS_PER_ROW pairs per input row.
+COMMON_LIMITS = (64, 256, 1024)
+PAIRS_PER_ROW = 32
+
+TILE_ROWS = 1024
 
 
 def fingerprints(members: DataFrame) -> DataFrame:
@@ -52,30 +56,39 @@ def count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return found.groupBy(*pair).agg(*named(n_shared="count(*)"))
 
 
-def top_overlaps(members: DataFrame, k: int, min_shared: int, common_sets: int = COMMON_MEMBER_SETS) -> DataFrame:
+def top_overlaps(members: DataFrame, k: int, min_shared: int) -> DataFrame:
     """``(owner, rank, other, n_shared)``: the ``k`` sets that share most members with each, ties to the smaller owner.
 
-    Pairs are formed only through members of at most ``common_sets`` sets, which keeps the work linear in the input.
+    Pairs of owners are formed only through members that are not common, which keeps their number linear in the input.
     Common members are counted between *classes* of owners, those that have the same common members. A member of every
-    set makes one class, not a square of pairs.
+    set, or a large group of copies, makes one class rather than a square of pairs.
     """
-    members = materialize(members, "members")
-    frequency = members.groupBy("member").count()
-    common = save(frequency.where(F.col("count") > common_sets).select("member"), "common-members", n="count(*)")
+    saved = save(members, "members", n_rows="count(*)")
+    members, common = saved.rows, _common_members(saved.rows, saved.totals["n_rows"])
 
     def best(pairs: DataFrame) -> DataFrame:
         ranked = top_k(pairs.where(f"n_shared >= {int(min_shared)}"), ["owner"], ["n_shared DESC", "other"], k)
         return ranked.select("owner", "rank", "other", "n_shared")
 
-    if not common.totals["n"]:
+    if common is None:
         return best(_both_ways(_count_pairs(members)))
-    rare_pairs = materialize(_count_pairs(skew_join(members, common.rows, "member", "left_anti")), "rare-pairs")
-    classes, class_members = _classes(skew_join(members, common.rows, "member", "left_semi"))
+    rare_pairs = materialize(_count_pairs(skew_join(members, common, "member", "left_anti")), "rare-pairs")
+    classes, class_members = _classes(skew_join(members, common, "member", "left_semi"))
     with_rare = best(_both_ways(_add_class_overlap(rare_pairs, classes, class_members))).drop("rank")
-    finalists = with_rare.unionByName(_best_by_class(classes, class_members, k, min_shared, common_sets))
+    finalists = with_rare.unionByName(_best_by_class(classes, class_members, k, min_shared))
     return best(finalists.groupBy("owner", "other").agg(*named(n_shared="max(n_shared)")))
 
 
+def _common_members(members: DataFrame, n_rows: int) -> DataFrame | None:
+    """The common members, or None if there are none."""
+    counts = members.groupBy("member").agg(*named(n="count(*)")).where(f"n > {min(COMMON_LIMITS)}")
+    pairs = {f"up_to_{limit}": f"sum(IF(n <= {limit}, n * (n - 1) / 2, 0))" for limit in COMMON_LIMITS}
+    frequent = save(counts, "frequent-members", most="coalesce(max(n), 0)", **pairs)
+    budget = PAIRS_PER_ROW * n_rows
+    limit = max(limit for limit in COMMON_LIMITS if (frequent.totals[f"up_to_{limit}"] or 0) <= budget)
+    return frequent.rows.where(f"n > {limit}") if frequent.totals["most"] > limit else None
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, owner, other, other, owner) AS (owner, other)", "n_shared")
 
@@ -107,7 +120,7 @@ def _add_class_overlap(pairs: DataFrame, classes: DataFrame, class_members: Data
     return both.selectExpr("owner", "other", "n_shared + coalesce(n_common, 0) AS n_shared")
 
 
-def _best_by_class(classes: DataFrame, class_members: DataFrame, k: int, min_shared: int, tile: int) -> DataFrame:
+def _best_by_class(classes: DataFrame, class_members: DataFrame, k: int, min_shared: int) -> DataFrame:
     """Each owner's best partners by common members alone.
 
     All owners of a class tie, so only its first ``k`` + 1 can be anyone's partners: one of them may be the asker.
@@ -115,10 +128,13 @@ def _best_by_class(classes: DataFrame, class_members: DataFrame, k: int, min_sha
     able = class_members.where(F.col("size") >= min_shared)
     sized = skew_join(able, able.groupBy("member").agg(*named(n_sets="count(*)")), "member")
     sides = (sized.selectExpr("member", "n_sets", f"owner AS {side}") for side in ("owner", "other"))
-    overlap = tiled_join(*sides, "member", "n_sets", tile).groupBy("owner", "other").agg(*named(n_shared="count(*)"))
+    meetings = tiled_join(*sides, "member", "n_sets", TILE_ROWS).where("owner < other")
+    across = meetings.groupBy("owner", "other").agg(*named(n_shared="count(*)"))
+    within = classes.where("owner = first_owner").selectExpr("owner", "owner AS other", "size AS n_shared")
+    overlap = _both_ways(across).unionByName(within).where(f"n_shared >= {int(min_shared)}")
+    best_classes = top_k(overlap, ["owner"], ["n_shared DESC", "other"], k + 1)
     leaders = top_k(classes, ["first_owner"], ["owner"], k + 1).selectExpr("first_owner AS other", "owner AS partner")
-    partners = skew_join(overlap.where(F.col("n_shared") >= min_shared), leaders, "other")
-    best = top_k(partners, ["owner"], ["n_shared DESC", "partner"], k + 1)
+    best = top_k(skew_join(best_classes, leaders, "other"), ["owner"], ["n_shared DESC", "partner"], k + 1)
     offers = best.selectExpr("owner AS first_owner", "partner AS other", "n_shared")
     return skew_join(classes, offers, "first_owner").where("owner <> other").select("owner", "other", "n_shared")
 
@@ -144,7 +160,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     other_sizes = other_owners.where("other = other_class").drop("other")
     class_pairs = skew_join(alike.unionByName(copies), other_sizes, "other_class")
     halves = skew_join(classes.selectExpr("first_owner AS class", "owner"), class_pairs, "class")
-    pairs = tiled_join(other_owners, halves, "other_class", "n_owners", COMMON_MEMBER_SETS)
+    pairs = tiled_join(other_owners, halves, "other_class", "n_owners", TILE_ROWS)
     return pairs.where("class <> other_class OR owner < other").selectExpr(
         "least(owner, other) AS owner", "greatest(owner, other) AS other", "jaccard"
     )
@@ -181,7 +197,7 @@ def _candidates(members: DataFrame, share: Fraction) -> DataFrame:
         rarest.selectExpr("member", "n_sets", "owner AS other", "size AS other_size", "other_cut", "other_rest"),
         "member",
         "n_sets",
-        COMMON_MEMBER_SETS,
+        TILE_ROWS,
     ).where(f"(size < other_size OR size = other_size AND owner < other) AND {_reaches('size', share)}")
     # Shared members up to the lower cut have all been counted. Beyond it lies only the rest of the set that it cuts.
     bounded = meetings.groupBy("owner", "other", "size", "other_size").agg(

@@ -130,19 +130,22 @@ def _members(spark, drawn):
     return frame(spark, "owner bigint, member bigint", [(owner, member) for owner in drawn for member in drawn[owner]])
 
 
-@pytest.mark.parametrize("common_sets", [1, 7, 30, 1000])
-def test_top_overlaps_are_exact_wherever_members_count_as_common(spark, common_sets):
+@pytest.mark.parametrize("limits", [(1,), (7,), (30,), (1000,), (3, 10, 1000)])
+def test_top_overlaps_are_exact_wherever_members_count_as_common(spark, monkeypatch, limits):
+    monkeypatch.setattr(sets, "COMMON_LIMITS", limits)
+    monkeypatch.setattr(sets, "PAIRS_PER_ROW", 5)
+    monkeypatch.setattr(sets, "TILE_ROWS", 8)
     drawn = _random_sets(4)
     expected = []
     for owner, members in drawn.items():
         partners = sorted((-len(members & drawn[other]), other) for other in drawn if other != owner)
         expected += [(owner, rank, other, -n) for rank, (n, other) in enumerate(partners[:5], 1) if -n >= 2]
-    assert_rows(sets.top_overlaps(_members(spark, drawn), 5, 2, common_sets), expected)
+    assert_rows(sets.top_overlaps(_members(spark, drawn), 5, 2), expected)
 
 
 @pytest.mark.parametrize(("seed", "threshold", "min_size"), [(5, 0.5, 5), (6, 0.25, 1), (7, 0.8, 3), (8, 1.0, 1)])
 def test_similar_sets_finds_every_pair(spark, monkeypatch, seed, threshold, min_size):
-    monkeypatch.setattr(sets, "COMMON_MEMBER_SETS", 8)
+    monkeypatch.setattr(sets, "TILE_ROWS", 8)
     drawn = _random_sets(seed)
     large = [owner for owner in drawn if len(drawn[owner]) >= min_size]
     pairs = [(x, y, len(drawn[x] & drawn[y]) / len(drawn[x] | drawn[y])) for x, y in combinations(large, 2)]
