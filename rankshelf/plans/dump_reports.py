@@ -21,7 +21,7 @@ from rankshelf.analytics.reviews import helpful_reviews, top_reviews
 from rankshelf.analytics.similar import outselling
 from rankshelf.dump.records import DUMP_ORDER, Records, split_records
 from rankshelf.dump.tables import reviews_of, similar_edges_of
-from rankshelf.functions.expressions import named
+from rankshelf.functions.expressions import named, once
 from rankshelf.functions.rules import MAIN_GROUPS, product_label
 from rankshelf.operators.filters import Asins
 from rankshelf.sources.dump_files import dump_signature, scan_lines
@@ -41,6 +41,8 @@ class _Inputs:
     @cached_property
     def reviews(self) -> DataFrame:
         parsed = reviews_of(self.records.of_products(self.asins), within_total=True)
+        # Every report filters on the rating, which would otherwise be parsed again for each condition.
+        parsed = parsed.withColumn("rating", once(F.col("rating")))
         return materialize(parsed.drop("votes"), "dump-reviews") if self.is_shared else parsed
 
     def per_group(self, ranking: Callable[..., DataFrame]) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Reports as CSV, JSON or Parquet files from which every value can be read back unchanged.
-
-The one exception is a null in a CSV report of a single column: that is an empty line, which readers skip.
-"""
+"""Reports as CSV, JSON or Parquet files from which every value can be read back unchanged."""
 
 import uuid
 
@@ -39,6 +36,8 @@ def _options(file_format: str) -> dict[str, str]:
 
 def write_report(report: DataFrame, folder: str, file_format: str = "parquet") -> str:
     """Write ``report`` as the new version under ``folder``, in place of any earlier one; return where its files lie."""
+    if file_format == "csv" and len(report.columns) == 1 and not report.where(report[0].isNull()).isEmpty():
+        raise ValueError("A null in a one-column CSV is an empty line, which readers skip; use JSON or Parquet")
     log = CommitLog(report.sparkSession, folder)
     version = log.new_folder()
     report.write.options(**_options(file_format)).format(file_format).save(log.path(version))

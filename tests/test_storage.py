@@ -91,6 +91,13 @@ def test_report_files_keep_every_value(spark, tmp_path, file_format):
     assert_rows(read_report(spark, str(tmp_path), file_format), rows)
 
 
+def test_a_csv_that_would_lose_rows_is_refused(spark, tmp_path):
+    write_report(frame(spark, "title string", [("",), (" ",)]), str(tmp_path), "csv")
+    with pytest.raises(ValueError, match="one-column"):
+        write_report(frame(spark, "title string", [("x",), (None,)]), str(tmp_path), "csv")
+    assert_rows(read_report(spark, str(tmp_path), "csv"), [("",), (" ",)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     saved = scratch.save(spark.range(5), "numbers", total="sum(id)")
     files = [Path.from_uri(uri) for uri in saved.rows.inputFiles()]
