@@ -62,6 +62,11 @@ class Storage:
             self._files.delete(draft, False)
             raise FileExistsError(path)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder another name. Nothing that exists is replaced."""
+        if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Cannot rename {path} to {new_path}")
+
     @staticmethod
     def _entry(status) -> Entry:
         path, modified = status.getPath(), status.getModificationTime()

@@ -8,7 +8,7 @@ import tempfile
 from dataclasses import dataclass
 from functools import cache, partial
 from pathlib import Path
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -16,6 +16,8 @@ from rankshelf.functions.expressions import named
 from rankshelf.sources.filesystem import TemporaryArea
 from rankshelf.sources.parallel import run_together
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without, and then uses a local one."""
@@ -64,8 +66,40 @@ def save(df: DataFrame, label: str, session: SparkSession | None = None, **total
     return Saved(spark.read.schema(df.schema).parquet(folder), observation.get if totals else {}, area, folder)
 
 
+class Workspace:
+    """The intermediate results of one job. Leaving its ``with`` block frees them, also after an error."""
+
+    def __init__(self) -> None:
+        self._held: list[Saved] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        while self._held:
+            self._held.pop().release()
+
+    def hold(self, saved: Saved) -> Saved:
+        """Take over a result that was saved elsewhere."""
+        self._held.append(saved)
+        return saved
+
+    def save(self, df: DataFrame, label: str, **totals: str) -> Saved:
+        """As ``save``, until the block ends."""
+        return self.hold(save(df, label, **totals))
+
+    def materialize(self, df: DataFrame, label: str) -> DataFrame:
+        """As ``materialize``, until the block ends."""
+        return self.save(df, label).rows
+
+    def lookup(self, df: DataFrame, label: str) -> DataFrame:
+        """``materialize`` a table of a few numbers per row. Joins broadcast it up to ``MAX_BROADCAST_ROWS`` rows."""
+        saved = self.save(df, label, n_rows="count(*)")
+        return saved.rows.hint("broadcast") if saved.totals["n_rows"] <= MAX_BROADCAST_ROWS else saved.rows
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """``df``, computed once and read back from the shared folder."""
+    """``df``, computed once and read back from the shared folder, where it stays until the application ends."""
     return save(df, label).rows
 
 
