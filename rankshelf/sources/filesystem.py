@@ -49,13 +49,13 @@ class Storage:
         finally:
             stream.close()
 
-    def create_text(self, path: str, content: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         target = self._path(path)
         draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(content.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

@@ -66,6 +66,11 @@ def save(df: DataFrame, label: str, session: SparkSession | None = None, **total
     return Saved(spark.read.schema(df.schema).parquet(folder), observation.get if totals else {}, area, folder)
 
 
+def as_lookup(saved: Saved) -> DataFrame:
+    """Narrow rows that were saved with the total ``n_rows``. Joins broadcast up to ``MAX_BROADCAST_ROWS`` of them."""
+    return saved.rows.hint("broadcast") if saved.totals["n_rows"] <= MAX_BROADCAST_ROWS else saved.rows
+
+
 class Workspace:
     """The intermediate results of one job. Leaving its ``with`` block frees them, also after an error."""
 
@@ -93,9 +98,8 @@ class Workspace:
         return self.save(df, label).rows
 
     def lookup(self, df: DataFrame, label: str) -> DataFrame:
-        """``materialize`` a table of a few numbers per row. Joins broadcast it up to ``MAX_BROADCAST_ROWS`` rows."""
-        saved = self.save(df, label, n_rows="count(*)")
-        return saved.rows.hint("broadcast") if saved.totals["n_rows"] <= MAX_BROADCAST_ROWS else saved.rows
+        """``materialize`` a table of a few numbers per row, ``as_lookup``."""
+        return as_lookup(self.save(df, label, n_rows="count(*)"))
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

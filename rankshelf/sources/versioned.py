@@ -60,7 +60,7 @@ class CommitLog:
     def commit(self, folders: Sequence[str], **details) -> None:
         """Make ``folders`` the table. Raises ``FileExistsError`` if another writer has committed meanwhile."""
         head = Commit(self.head.version + 1, list(folders), **details)
-        self._storage.create_text(self._commit_path(head.version), json.dumps(asdict(head)))
+        self._storage.create(self._commit_path(head.version), json.dumps(asdict(head)))
         self.head = head
 
     def superseded(self) -> list[str]:
