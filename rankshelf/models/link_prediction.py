@@ -4,24 +4,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from rankshelf.analytics.categories import memberships
-from rankshelf.functions.expressions import millionths, named
+from rankshelf.functions.expressions import named
+from rankshelf.functions.rules import IS_PERSON
 from rankshelf.graph.links import catalog_links
 from rankshelf.models.holdout import IS_HELD_OUT
-from rankshelf.models.recommendations import review_histories
 from rankshelf.operators.joins import skew_join
 from rankshelf.operators.ranking import top_k
-from rankshelf.operators.sequences import deal_into_strands, nearby_pairs
-from rankshelf.sources.scratch import materialize
+from rankshelf.sources.scratch import Workspace, materialize
 
-# What the evidence for proposing B to A is worth: B lists A; a third product lists both; customers reviewed both.
-LISTED_BY_WEIGHT = 1.0
-LISTED_TOGETHER_WEIGHT = 0.4
-REVIEWED_TOGETHER_WEIGHT = 0.5
-
-LIST_SPAN = 4
-HISTORY_SPAN = 2
-PRIOR_CATEGORY_SIZE = 10
+# How much it says that two products are in one circle: the same similar list, category, customer's history or catalog.
+CIRCLE_WEIGHTS = {"list": 1.0, "category": 1.0, "customer": 0.05, "catalog": 0.001}
+# Every circle counts as if it had this many more listings, so that a tiny one is not taken for certain.
+PRIOR_LISTINGS = 30
 
 
 def predict_similar_links(
@@ -29,51 +23,46 @@ def predict_similar_links(
 ) -> DataFrame:
     """``k`` proposals for each product with details that has no link out, or whose list is held out.
 
-    Evidence from other products' lists, from customers' histories and from shared categories is added up. The
-    catalog's most listed products fill what remains.
+    A proposal scores by its strongest reason: 1 if it lists the product itself, or else its weighted share of the
+    listings within a circle that both are in. Every link, review and category counts. A circle ranks its members the
+    same for all of them, so its first ``k`` + 1 hold all that it can add to anyone's best ``k``: the lists are exactly
+    those of scoring every pair, at linear cost.
     """
     catalog = products.selectExpr("asin", "has_details", f"{IS_HELD_OUT} AS held_out")
     visible = skew_join(edges, catalog.where("held_out"), "asin", "left_anti")
-    links = materialize(catalog_links(visible, products), "links")
-    wanting = catalog.where("has_details").join(links.selectExpr("source AS asin").distinct(), "asin", "left_anti")
-    listings = links.groupBy(*named(asin="target")).agg(*named(n_listings="count(*)"))
-    standing = materialize(products.select("asin").join(listings, "asin", "left").fillna(0), "listings")
-
-    sources = [
-        links.selectExpr("target AS item", "source AS other", f"{LISTED_BY_WEIGHT}D AS weight"),
-        _listed_together(links),
-        _reviewed_together(reviews, products),
-        _category_favourites(categories, standing, k),
-        _catalog_favourites(standing, k),
-    ]
-    evidence = reduce(DataFrame.unionByName, sources).where("item <> other").withColumnRenamed("item", "asin")
-    score = named(score=f"sum({millionths('weight')})")
-    scored = skew_join(evidence, wanting, "asin").groupBy("asin", "held_out", "other").agg(*score)
-    ranked = top_k(scored, ["asin"], ["score DESC", "other"], k)
-    return ranked.selectExpr("asin", "rank", "held_out", "other AS similar_asin")
-
-
-def _listed_together(links: DataFrame) -> DataFrame:
-    pairs = nearby_pairs(deal_into_strands(links, "source", "target"), "source", "target", [], LIST_SPAN)
-    return pairs.selectExpr("item", "other", f"{LISTED_TOGETHER_WEIGHT}D * n AS weight")
-
-
-def _reviewed_together(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    pairs = nearby_pairs(review_histories(reviews, products), "customer_id", "asin", ["review_date"], HISTORY_SPAN)
-    return pairs.selectExpr("item", "other", f"{REVIEWED_TOGETHER_WEIGHT}D * n / (n + 1) AS weight")
-
-
-def _category_favourites(categories: DataFrame, standing: DataFrame, k: int) -> DataFrame:
-    """Each category's most listed products, offered to its members. The smaller the category, the more that says."""
-    members = materialize(skew_join(memberships(categories), standing, "asin"), "members")
-    sizes = members.groupBy("category_id").agg(*named(size="count(*)"))
-    favourites = top_k(members, ["category_id"], ["n_listings DESC", "asin"], k + 1).join(sizes, "category_id")
-    weight = f"least((n_listings + 1) / (size + {PRIOR_CATEGORY_SIZE}), 1) AS weight"
-    offers = favourites.selectExpr("category_id", "asin AS other", weight)
-    return skew_join(members, offers, "category_id").selectExpr("asin AS item", "other", "weight")
-
-
-def _catalog_favourites(standing: DataFrame, k: int) -> DataFrame:
-    favourites = top_k(standing, [], ["n_listings DESC", "asin"], k + 1).selectExpr("collect_list(asin)").scalar()
-    offered = standing.select("asin", favourites.alias("favourites"))
-    return offered.selectExpr("asin AS item", "explode(favourites) AS other", "0D AS weight")
+    with Workspace() as work:
+        links = work.materialize(catalog_links(visible, products), "links")
+        ends = links.selectExpr("stack(2, source, 0, target, 1) AS (asin, is_listed)").groupBy("asin")
+        degrees = ends.agg(*named(n_listings="sum(is_listed)", has_list="min(is_listed) = 0"))
+        figures = named(listings="coalesce(n_listings, 0) + 1", wants="has_details AND has_list IS NOT TRUE")
+        standing = catalog.join(degrees, "asin", "left").select("asin", "held_out", *figures)
+        circles = _circles(products, links, reviews, categories)
+        members = work.materialize(skew_join(circles, standing, "asin"), "circles")
+        by_circle = skew_join(members.where("wants"), _favourites(members, k), ["weight", "circle"])
+        listed_by = links.selectExpr("target AS asin", "source AS other", "1D AS score")
+        reasons = by_circle.unionByName(skew_join(listed_by, standing.where("wants"), "asin"), allowMissingColumns=True)
+        scored = reasons.where("asin <> other").groupBy("asin", "held_out", "other").agg(*named(score="max(score)"))
+        ranked = top_k(scored, ["asin"], ["score DESC", "other"], k)
+        return materialize(ranked.selectExpr("asin", "rank", "held_out", "other AS similar_asin"), "proposals")
+
+
+def _circles(products: DataFrame, links: DataFrame, reviews: DataFrame, categories: DataFrame) -> DataFrame:
+    """Distinct ``(weight, circle, asin)``."""
+    kinds = {
+        "list": links.selectExpr("source AS name", "target AS asin"),
+        "category": categories.where("category_id IS NOT NULL").selectExpr("category_id AS name", "asin"),
+        "customer": reviews.where(IS_PERSON).selectExpr("customer_id AS name", "asin"),
+        "catalog": products.selectExpr("'' AS name", "asin"),
+    }
+    circles = (
+        rows.selectExpr(f"{CIRCLE_WEIGHTS[kind]}D AS weight", f"xxhash64('{kind}', name) AS circle", "asin")
+        for kind, rows in kinds.items()
+    )
+    return reduce(DataFrame.unionByName, circles).distinct()
+
+
+def _favourites(members: DataFrame, k: int) -> DataFrame:
+    circle = ["weight", "circle"]
+    totals = members.groupBy(*circle).agg(*named(total="sum(listings)"))
+    firsts = top_k(members, circle, ["listings DESC", "asin"], k + 1).join(totals, circle)
+    return firsts.selectExpr(*circle, "asin AS other", f"weight * listings / (total + {PRIOR_LISTINGS}) AS score")

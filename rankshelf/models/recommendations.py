@@ -1,32 +1,21 @@
-"""Recommend products to customers by what others reviewed at about the same point in their history."""
+"""Recommend to customers the popular products of the tastes that they have shown."""
 
 import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankshelf.functions.expressions import millionths, named
+from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import IS_PERSON
 from rankshelf.models.holdout import CUTOFF
+from rankshelf.models.tastes import learn_tastes
 from rankshelf.operators.joins import skew_join, spread
 from rankshelf.operators.ranking import top_k, value_positions
-from rankshelf.operators.sequences import deal_into_strands, nearby_pairs, strand_of
-from rankshelf.sources.scratch import materialize, materialize_all, save
-
-# Two products are related when they stand within HISTORY_SPAN places in a customer's history. The model is each
-# product's strongest relations, damped as if the product had PRIOR_CUSTOMERS more customers.
-HISTORY_SPAN = 3
-RELATIONS_PER_PRODUCT = 8
-PRIOR_CUSTOMERS = 10
+from rankshelf.sources.scratch import Workspace, materialize
 
+# How much of one customer's work goes to one task. It shapes the plan and never the result.
 PLACES_PER_ROW = 1024
-
-
-def review_histories(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Each person's catalog products with the date of their first review, dealt into strands per customer."""
-    known = skew_join(reviews.where(IS_PERSON), products, "asin", "left_semi")
-    firsts = known.groupBy("customer_id", "asin").agg(*named(review_date="min(review_date)"))
-    return deal_into_strands(materialize(firsts, "first-reviews"), "customer_id", "asin")
+ALL_TASTES = "0L"
 
 
 def recommend_products(
@@ -34,53 +23,54 @@ def recommend_products(
 ) -> DataFrame:
     """For each customer, the ``k`` best products that others had reviewed before ``cutoff`` and they had not.
 
-    Products are scored by their relations to the customer's history. All others score 0 and follow by popularity, so
-    every list is full as long as there are products left.
+    A product's score is its share of all reviews, plus its share of its taste's reviews times that taste's share of
+    the customer's. Within a taste the order is the same for everyone, so a customer who has n products of it finds
+    their best among its first n + ``k``. The lists are therefore exactly those of scoring every product.
     """
-    earlier = reviews.where(F.col("review_date") < cutoff)
-    saved = save(review_histories(earlier, products), "histories", longest="coalesce(max(list_length), 0)")
-    history, longest = saved.rows, saved.totals["longest"]
-    # The fraction breaks ties between equally popular products, the same way in every run.
-    sizes = named(n_customers="count(*)", popularity="count(*) + pmod(xxhash64(asin), 1000000007) / 1000000007")
-    popular = materialize(history.groupBy("asin").agg(*sizes), "popularity")
-
-    customer = ("customer_id", "list_length")
-    relations, chart = materialize_all(relations=_relations(history, popular), chart=_chart(popular, longest + k))
-    related = skew_join(history, relations, "asin")
-    offers = (
-        related.selectExpr(*customer, "other AS asin", "score", "popularity")
-        .unionByName(_most_popular(history.select(*customer).distinct(), chart, k))
-        .unionByName(history.selectExpr(*customer, "asin", "true AS is_own"), allowMissingColumns=True)
-    )
-    # With a strand's offers in one task, all but its best k are dropped before the last shuffle.
-    by_strand = spread(offers.selectExpr("*", f"{strand_of('asin')} AS strand"), "customer_id", "strand")
-    totals = named(score="sum(score)", popularity="max(popularity)", n_own="count(is_own)")
-    scored = by_strand.groupBy("customer_id", "strand", "asin").agg(*totals).where("n_own = 0")
-    ranked = top_k(scored, ["customer_id"], ["score DESC", "popularity DESC", "asin"], k)
-    return ranked.select("customer_id", "rank", "asin")
-
-
-def _relations(history: DataFrame, popular: DataFrame) -> DataFrame:
-    """``(asin, other, score, popularity of other)``."""
-    pairs = nearby_pairs(history, "customer_id", "asin", ["review_date"], HISTORY_SPAN).toDF("asin", "other", "n")
-    pairs = skew_join(pairs, popular.selectExpr("asin AS other", "popularity"), "other")
-    strongest = top_k(pairs, ["asin"], ["n DESC", "popularity DESC", "other"], RELATIONS_PER_PRODUCT)
-    score = named(score=millionths(f"n / (n_customers + {PRIOR_CUSTOMERS})"))
-    return strongest.join(popular.select("asin", "n_customers"), "asin").select("asin", "other", *score, "popularity")
-
-
-def _chart(popular: DataFrame, length: int) -> DataFrame:
-    """The ``length`` most popular products, with their ``place`` from 0."""
-    order = popular.selectExpr("asin", "popularity", "-popularity AS obscurity")
-    placed = order.join(value_positions(order, [], "obscurity"), "obscurity").where(f"n_smaller < {int(length)}")
-    return placed.selectExpr("n_smaller AS place", "asin", "popularity")
-
-
-def _most_popular(customers: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """For a customer with n products, the n + ``k`` most popular ones, of which at least ``k`` must be new to them."""
-    needs = customers.selectExpr("*", f"list_length + {int(k)} AS depth")
-    ranges = needs.selectExpr("*", f"explode(sequence(0L, depth - 1, {PLACES_PER_ROW})) AS start")
-    places = spread(ranges, "customer_id", "start").selectExpr(
-        *customers.columns, f"explode(sequence(start, least(start + {PLACES_PER_ROW}, depth) - 1)) AS place"
+    earlier = reviews.where(F.col("review_date") < cutoff).where(IS_PERSON)
+    with Workspace() as work:
+        known = skew_join(earlier, products, "asin", "left_semi").select("customer_id", "asin").distinct()
+        pairs = work.save(known, "histories", n="greatest(count(*), 1)")
+        customers = work.materialize(pairs.rows.groupBy("customer_id").agg(*named(list_length="count(*)")), "customers")
+        history = skew_join(pairs.rows, customers, "customer_id")
+        popular = work.materialize(_popularity(pairs.rows, learn_tastes(history, work)), "popularity")
+
+        shown = skew_join(history, popular, "asin").groupBy("customer_id", "list_length", "taste", "taste_size")
+        leanings = shown.agg(*named(n="count(*)", leaning="count(*) / (list_length + 1) / taste_size"))
+        anything = customers.selectExpr("*", f"{ALL_TASTES} AS taste", "list_length AS n", "0D AS leaning")
+        offers = _first_places(leanings.drop("taste_size").unionByName(anything), _charts(popular), k).selectExpr(
+            "customer_id", "list_length", "asin", f"popularity * (leaning + 1 / {pairs.totals['n']}) AS score"
+        )
+        both = offers.unionByName(history.selectExpr("*", "true AS is_own"), allowMissingColumns=True)
+        # With a tile's offers in one task, all but its best k are dropped before the last shuffle.
+        tile = f"pmod(xxhash64(asin), list_length DIV {PLACES_PER_ROW} + 1) AS tile"
+        by_tile = spread(both.selectExpr("*", tile), "customer_id", "tile").groupBy("customer_id", "tile", "asin")
+        scored = by_tile.agg(*named(score="max(score)", n_own="count(is_own)")).where("n_own = 0")
+        ranked = top_k(scored, ["customer_id"], ["score DESC", "asin"], k)
+        return materialize(ranked.select("customer_id", "rank", "asin"), "recommendations")
+
+
+def _popularity(history: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each product's ``taste``, that taste's reviews, and its own. A fraction in ``popularity`` breaks ties."""
+    counts = history.groupBy("asin").agg(*named(product="xxhash64(asin)", n_customers="count(*)"))
+    placed = counts.join(tastes, "product", "left").withColumn("taste", F.coalesce("taste", "product"))
+    sizes = placed.groupBy("taste").agg(*named(taste_size="sum(n_customers)"))
+    popularity = "n_customers + pmod(product, 1000000007) / 1000000007 AS popularity"
+    return skew_join(placed, sizes, "taste").selectExpr("asin", "taste", "taste_size", popularity)
+
+
+def _charts(popular: DataFrame) -> DataFrame:
+    """Each product's ``place`` from 0, within its taste and within ``ALL_TASTES``."""
+    charts = f"explode(array(taste, {ALL_TASTES})) AS taste"
+    order = popular.selectExpr("asin", "popularity", "-popularity AS obscurity", charts)
+    placed = order.join(value_positions(order, ["taste"], "obscurity"), ["taste", "obscurity"])
+    return placed.selectExpr("taste", "n_smaller AS place", "asin", "popularity")
+
+
+def _first_places(leanings: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """For a customer with n products of a taste, its first n + ``k``, of which at least ``k`` are new to them."""
+    ranges = leanings.selectExpr("*", f"explode(sequence(0L, n + {int(k) - 1}, {PLACES_PER_ROW})) AS start")
+    places = spread(ranges, "customer_id", "taste", "start").selectExpr(
+        "*", f"explode(sequence(start, least(start + {PLACES_PER_ROW}, n + {int(k)}) - 1)) AS place"
     )
-    return skew_join(places, chart, "place").selectExpr(*customers.columns, "asin", "0L AS score", "popularity")
+    return skew_join(places, charts, ["taste", "place"])

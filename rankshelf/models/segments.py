@@ -1,26 +1,26 @@
 """Types of customers, by k-means.
 
-Spark sums the customers into the cells of a fixed grid, k-means runs on those weighted cells, and Spark gives each
-customer the nearest centre. That takes three passes, however many iterations and restarts k-means needs, and the
-result does not depend on how the data is partitioned.
+Each step is one aggregation over all customers, for several seedings at once. Coordinates are summed as whole
+millionths, so the result does not depend on how the data is partitioned.
 """
 
-import numpy as np
+import math
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankshelf.functions.expressions import named
+from rankshelf.functions.expressions import millionths, named
 from rankshelf.functions.rules import HAS_VALID_RATING, IS_PERSON
-from rankshelf.sources.scratch import save
+from rankshelf.sources.scratch import Workspace, save
 
 COORDINATES = {"activity": "ln(n_reviews)", "generosity": "mean_rating", "helpfulness": "log1p(mean_helpful)"}
 
-# Cells are a quarter of a standard deviation wide, and the outermost ones are open: at most 49 ** 3 cells.
-CELLS_PER_DEVIATION = 4
-OUTERMOST_CELL = 24
+SEEDINGS = 12
+# A seeding has settled when a step lowers its sum of squared distances by less than this share.
+SETTLED_GAIN = 0.003
 
-RESTARTS = 10
-MAX_ITERATIONS = 100
+Centres = list[tuple[float, ...]]
 
 
 def reviewer_segments(reviews: DataFrame, k: int = 5) -> DataFrame:
@@ -30,60 +30,56 @@ def reviewer_segments(reviews: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("customer_id")
         .agg(*named(n_reviews="count(*)", mean_rating="avg(rating)", mean_helpful="avg(helpful)"))
     )
-    moments = {name: f"struct(avg({x}), stddev_pop({x}))" for name, x in COORDINATES.items()}
+    moments = {name: f"struct(round(avg({x}), 9), round(stddev_pop({x}), 9))" for name, x in COORDINATES.items()}
     saved = save(customers, "customers", **moments)
     scaled = {name: _scaled(x, *saved.totals[name]) for name, x in COORDINATES.items()}
     points = saved.rows.select("*", *named(**scaled))
-    grid = [
-        F.expr(f"least(greatest(floor({name} * {CELLS_PER_DEVIATION}), -{OUTERMOST_CELL}), {OUTERMOST_CELL})")
-        for name in COORDINATES
-    ]
-    cells = points.groupBy(*grid).agg(*named(n="count(*)", **{name: f"avg({name})" for name in COORDINATES}))
-    summary = np.array(sorted(cells.collect()), dtype=float).reshape(-1, len(cells.columns))
-    centres = weighted_kmeans(summary[:, len(grid) + 1 :], summary[:, len(grid)], k)
-    return points.selectExpr(*customers.columns, f"{_nearest(centres)} AS segment")
+    with Workspace() as work:
+        centres = _kmeans(work.materialize(points.groupBy(*COORDINATES).agg(*named(n="count(*)")), "points"), k)
+    return _with_nearest(points, [sorted(centres)]).select(*customers.columns, "segment")
 
 
 def _scaled(coordinate: str, mean: float | None, deviation: float | None) -> str:
     return f"({coordinate} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
 
 
-def _nearest(centres: np.ndarray) -> str:
-    choices = []
-    for number, centre in enumerate(centres.tolist()):
-        distance = " + ".join(f"pow({name} - {x!r}D, 2)" for name, x in zip(COORDINATES, centre))
-        choices.append(f"struct({distance} AS distance, {number}L AS number)")
-    return f"array_min(array({', '.join(choices)})).number" if choices else "0L"
-
-
-def weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """At most ``k`` centres for distinct ``points``, in ascending order: the best of several seeded k-means++ runs."""
-    if len(points) > k:
-        random = np.random.default_rng(0)
-        runs = (_refine(points, weights, _seed(points, weights, k, random)) for _ in range(RESTARTS))
-        best = min(runs, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
-    else:
-        best = points
-    return best[np.lexsort(best.T[::-1])]
+def _array(values) -> str:
+    return f"{values!r}D" if isinstance(values, float) else f"array({', '.join(map(_array, values))})"
 
 
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
+def _with_nearest(points: DataFrame, seedings: list[Centres]) -> DataFrame:
+    """Each point once per ``seeding``, with its nearest centre as ``segment`` and the squared ``distance`` to it."""
+    distances = [
+        " + ".join(f"pow({name} - centres[{segment}][{axis}], 2)" for axis, name in enumerate(COORDINATES))
+        for segment in range(len(seedings[0]))
+    ]
+    tried = points.selectExpr("*", f"posexplode({_array(seedings)}) AS (seeding, centres)")
+    return tried.withColumn("distances", F.expr(f"array({', '.join(distances)})")).selectExpr(
+        "*", "array_min(distances) AS distance", "array_position(distances, array_min(distances)) - 1 AS segment"
+    )
 
 
-def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        shares = np.eye(len(centres))[_distances(points, centres).argmin(axis=1)].T * weights
-        mass = shares.sum(axis=1, keepdims=True)
-        previous, centres = centres, np.divide(shares @ points, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(previous, centres):
-            break
-    return centres
+def _kmeans(points: DataFrame, k: int) -> Centres:
+    """At most ``k`` centres for distinct ``points`` that stand for ``n`` customers each."""
+    weighted_draw = F.expr(f"-ln((pmod(xxhash64({', '.join(COORDINATES)}), 1000000007) + 1) / 1000000008) / n")
+    drawn = [tuple(row) for row in points.orderBy(weighted_draw, *COORDINATES).drop("n").take(k * SEEDINGS)]
+    if len(drawn) <= k:
+        return drawn or [(0.0,) * len(COORDINATES)]
+    running, settled = [(math.inf, drawn[start : start + k]) for start in range(0, len(drawn) - k + 1, k)], []
+    while running:
+        before, running = running, []
+        for (earlier_cost, _), (cost, centres) in zip(before, _step(points, [centres for _, centres in before])):
+            (running if cost < earlier_cost * (1 - SETTLED_GAIN) else settled).append((cost, centres))
+    return min(settled)[1]
+
+
+def _step(points: DataFrame, seedings: list[Centres]) -> list[tuple[int, Centres]]:
+    """For each seeding, its cost and its centres moved to the means of their points. An empty centre stays."""
+    means = {name: f"sum(n * {millionths(name)}) / sum(n) / 1e6" for name in COORDINATES}
+    figures = named(cost=f"sum(n * {millionths('distance')})", **means)
+    clusters = _with_nearest(points, seedings).groupBy("seeding", "segment").agg(*figures)
+    costs, moved = defaultdict(int), [list(centres) for centres in seedings]
+    for seeding, segment, cost, *mean in clusters.collect():
+        costs[seeding] += cost
+        moved[seeding][segment] = tuple(mean)
+    return [(costs[seeding], centres) for seeding, centres in enumerate(moved)]

@@ -136,6 +136,31 @@ def test_every_product_without_a_list_gets_five_others(spark, awkward):
     assert rows_of(link_prediction.predict_similar_links(products, visible, *others).drop("held_out")) == rows
 
 
+def test_proposals_equal_those_of_scoring_every_pair(spark, awkward):
+    every_pair = f"""{LINKS},
+        visible AS (FROM links WHERE asin NOT IN (SELECT asin FROM products WHERE product_id % 5 = 0)),
+        circles AS (
+            SELECT 1::DOUBLE AS weight, 'list ' || asin AS circle, similar_asin AS asin FROM visible
+            UNION SELECT 1, 'category ' || category_id, asin FROM categories
+            UNION SELECT 0.05, 'customer ' || customer_id, asin FROM reviews WHERE {PERSON}
+            UNION SELECT 0.001, 'catalog', asin FROM products
+        ), standing AS (
+            SELECT p.asin, count(similar_asin) + 1 AS n FROM products p LEFT JOIN visible ON similar_asin = p.asin
+            GROUP BY ALL
+        ), shares AS (
+            SELECT circle, asin, weight * n / (sum(n) OVER (PARTITION BY circle) + 30) AS score
+            FROM circles JOIN standing USING (asin)
+        ), reasons AS (
+            SELECT a.asin, b.asin AS other, b.score FROM shares a JOIN shares b USING (circle) WHERE a.asin <> b.asin
+            UNION ALL SELECT similar_asin, asin, 1 FROM visible
+        )
+        SELECT asin, row_number() OVER (PARTITION BY asin ORDER BY max(score) DESC, other) AS rank, other
+        FROM reasons JOIN products USING (asin) WHERE has_details AND asin NOT IN (SELECT asin FROM visible)
+        GROUP BY asin, other QUALIFY rank <= 5"""
+    found = predictions.predict_similar_links(spark, awkward).drop("held_out")
+    assert rows_of(found) == sorted(sql_rows(awkward, every_pair))
+
+
 def test_recommendations_beat_popularity(spark, medium):
     ratio = f"""{HISTORY},
         chart AS (SELECT asin, count(*) AS n FROM history GROUP BY asin ORDER BY n DESC, asin LIMIT 150),
@@ -149,7 +174,7 @@ def test_recommendations_beat_popularity(spark, medium):
     assert _measure(medium, predictions.recommend_products(spark, medium), ratio) >= 1.5
 
 
-def test_recommendations_are_new_and_as_many_as_there_are(spark, awkward, monkeypatch):
+def test_recommendations_are_new_complete_and_the_same_for_any_tiling(spark, awkward, monkeypatch):
     monkeypatch.setattr(recommendations, "PLACES_PER_ROW", 4)
     reviews, products = Catalog(spark, awkward).tables("reviews", "products")
     sql = f"{HISTORY} SELECT customer_id, list(asin) FROM history GROUP BY 1"
@@ -160,6 +185,7 @@ def test_recommendations_are_new_and_as_many_as_there_are(spark, awkward, monkey
     lists = _lists(rows)
     for customer, own in histories.items():
         assert lists[customer] <= reviewed - own and len(lists[customer]) == min(k, len(reviewed - own))
+    monkeypatch.setattr(recommendations, "PLACES_PER_ROW", 1000)
     assert rows_of(recommendations.recommend_products(reviews.where(f"NOT {LATER}"), products, k)) == rows
 
 
