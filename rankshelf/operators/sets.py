@@ -1,6 +1,6 @@
 """Equality and overlap of sets that are stored as distinct ``(owner, member)`` rows.
 
-No set is ever gathered into one value, so one owner may hold much of the table, and one member may be in nearly every
+No large set is gathered into one value, so one owner may hold much of the table, and one member may be in nearly every
 set. Overlap counts are exact in either case.
 """
 
@@ -21,6 +21,9 @@ PAIRS_PER_ROW = 32
 
 TILE_ROWS = 1024
 
+# A set of up to this many members is matched by its subsets wherever these are fewer than the sets that it would meet.
+LARGEST_BY_SUBSETS = 20
+
 
 def fingerprints(members: DataFrame) -> DataFrame:
     """``(owner, size, fingerprint)``. A fingerprint is the size and 128 bits of hash, combined map-side."""
@@ -120,19 +123,51 @@ def _add_class_overlap(pairs: DataFrame, classes: DataFrame, class_members: Data
     return both.selectExpr("owner", "other", "n_shared + coalesce(n_common, 0) AS n_shared")
 
 
+def _has_fewer_subsets(n_meetings: str) -> str:
+    return f"size <= {LARGEST_BY_SUBSETS} AND pow(2, size) < {n_meetings}"
+
+
+def _subsets(members: DataFrame, least_size: str) -> DataFrame:
+    """``(owner, size, subset, n_shared)`` for each subset of ``n_shared`` >= ``least_size`` members of small sets."""
+    lists = spread(members, "owner").groupBy("owner", "size").agg(*named(members="sort_array(collect_list(member))"))
+    masks = lists.selectExpr("*", "explode(sequence(1, shiftleft(1, int(size)) - 1)) AS mask")
+    return masks.where(f"bit_count(mask) >= {least_size}").selectExpr(
+        "owner",
+        "size",
+        "filter(members, (member, place) -> getbit(mask, place) = 1) AS subset",
+        "bigint(bit_count(mask)) AS n_shared",
+    )
+
+
+def _meetings(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The join on ``member``, without ever forming the pairs in which both sets are matched ``by_subsets``."""
+    laned = others.withColumn("lane", F.expr("explode(IF(by_subsets, array(false), array(false, true)))"))
+    sides = (
+        side.withColumn("member", F.struct("member", "lane")).drop("by_subsets", "lane")
+        for side in (rows.withColumnRenamed("by_subsets", "lane"), laned)
+    )
+    return tiled_join(*sides, "member", "n_sets", TILE_ROWS)
+
+
 def _best_by_class(classes: DataFrame, class_members: DataFrame, k: int, min_shared: int) -> DataFrame:
     """Each owner's best partners by common members alone.
 
     All owners of a class tie, so only its first ``k`` + 1 can be anyone's partners: one of them may be the asker.
     """
     able = class_members.where(F.col("size") >= min_shared)
-    sized = skew_join(able, able.groupBy("member").agg(*named(n_sets="count(*)")), "member")
-    sides = (sized.selectExpr("member", "n_sets", f"owner AS {side}") for side in ("owner", "other"))
-    meetings = tiled_join(*sides, "member", "n_sets", TILE_ROWS).where("owner < other")
-    across = meetings.groupBy("owner", "other").agg(*named(n_shared="count(*)"))
+    rated = skew_join(able, able.groupBy("member").agg(*named(n_sets="count(*)")), "member")
+    ways = rated.groupBy("owner", "size").agg(*named(by_subsets=_has_fewer_subsets(f"sum(n_sets) / {int(k) + 1}")))
+    marked = materialize(skew_join(rated, ways.drop("size"), "owner"), "class-members")
+    sides = (marked.selectExpr("member", "n_sets", "by_subsets", f"owner AS {side}") for side in ("owner", "other"))
+    across = _meetings(*sides).where("owner < other").groupBy("owner", "other").agg(*named(n_shared="count(*)"))
+
+    # A class that is not among the first to have some subset is behind all of these for whoever shares just that.
+    subsets = _subsets(marked.where("by_subsets"), str(int(min_shared))).selectExpr("owner", "subset", "n_shared")
+    firsts = top_k(subsets, ["subset"], ["owner"], k + 1).selectExpr("subset", "owner AS other")
+    alike = skew_join(subsets, firsts, "subset").where("owner <> other").groupBy("owner", "other")
     within = classes.where("owner = first_owner").selectExpr("owner", "owner AS other", "size AS n_shared")
-    overlap = _both_ways(across).unionByName(within).where(f"n_shared >= {int(min_shared)}")
-    best_classes = top_k(overlap, ["owner"], ["n_shared DESC", "other"], k + 1)
+    overlap = _both_ways(across).unionByName(alike.agg(*named(n_shared="max(n_shared)"))).unionByName(within)
+    best_classes = top_k(overlap.where(f"n_shared >= {int(min_shared)}"), ["owner"], ["n_shared DESC", "other"], k + 1)
     leaders = top_k(classes, ["first_owner"], ["owner"], k + 1).selectExpr("first_owner AS other", "owner AS partner")
     best = top_k(skew_join(best_classes, leaders, "other"), ["owner"], ["n_shared DESC", "partner"], k + 1)
     offers = best.selectExpr("owner AS first_owner", "partner AS other", "n_shared")
@@ -177,13 +212,16 @@ def _candidates(members: DataFrame, share: Fraction) -> DataFrame:
     With members ordered from rare to frequent, the rarest shared member of such a pair is followed by at least
     2t / (1 + t) of the smaller set and t of the larger (Bayardo et al. 2007; Xiao et al. 2008). Only what comes before
     those tails is joined. The cuts are found on each set's histogram of frequencies, so no set is sorted.
+
+    A small set of frequent members has no rare one to go by. Two such sets are instead joined on all the members that
+    they need to share at once, so that they meet only if they are similar.
     """
     top, bottom = share.numerator, share.denominator
     rated = skew_join(members, members.groupBy("member").agg(*named(n_sets="count(*)")), "member")
     levels = rated.groupBy("owner", "size", "n_sets").agg(*named(n_members="count(*)"))
     tails = levels.withColumn("tail", F.expr("sum(n_members) OVER (PARTITION BY owner ORDER BY n_sets DESC)"))
     as_smaller, as_larger = f"tail * {top + bottom} >= size * {2 * top}", f"tail * {bottom} >= size * {top}"
-    cuts = tails.groupBy("owner").agg(
+    cuts = tails.groupBy("owner", "size").agg(
         *named(
             cut=f"max(n_sets) FILTER (WHERE {as_smaller})",
             rest=f"min(tail - n_members) FILTER (WHERE {as_smaller})",
@@ -191,16 +229,29 @@ def _candidates(members: DataFrame, share: Fraction) -> DataFrame:
             other_rest=f"min(tail - n_members) FILTER (WHERE {as_larger})",
         )
     )
-    rarest = materialize(skew_join(rated, cuts, "owner").where("n_sets BETWEEN 2 AND other_cut"), "rarest-members")
-    meetings = tiled_join(
-        rarest.where("n_sets <= cut").select("member", "n_sets", "owner", "size", "cut", "rest"),
-        rarest.selectExpr("member", "n_sets", "owner AS other", "size AS other_size", "other_cut", "other_rest"),
-        "member",
-        "n_sets",
-        TILE_ROWS,
-    ).where(f"(size < other_size OR size = other_size AND owner < other) AND {_reaches('size', share)}")
+    ways = cuts.withColumn("by_subsets", F.expr(_has_fewer_subsets("other_cut"))).drop("size")
+    in_prefix = "n_sets BETWEEN 2 AND other_cut"
+    marked = materialize(skew_join(rated, ways, "owner").where(f"by_subsets OR {in_prefix}"), "rarest-members")
+    rarest, key = marked.where(in_prefix), ("member", "n_sets", "by_subsets")
+    can_match = f"(size < other_size OR size = other_size AND owner < other) AND {_reaches('size', share)}"
+    meetings = _meetings(
+        rarest.where("n_sets <= cut").select(*key, "owner", "size", "cut", "rest"),
+        rarest.selectExpr(*key, "owner AS other", "size AS other_size", "other_cut", "other_rest"),
+    ).where(can_match)
     # Shared members up to the lower cut have all been counted. Beyond it lies only the rest of the set that it cuts.
     bounded = meetings.groupBy("owner", "other", "size", "other_size").agg(
         *named(at_most="count(*) + max(IF(cut <= other_cut, rest, other_rest))")
     )
-    return bounded.where(_reaches("at_most", share)).drop("at_most")
+    alike = _share_enough(marked.where("by_subsets"), share).where(can_match).distinct()
+    return bounded.where(_reaches("at_most", share)).drop("at_most").unionByName(alike)
+
+
+def _share_enough(members: DataFrame, share: Fraction) -> DataFrame:
+    """``(owner, other, size, other_size)`` for small sets, once per shared subset that makes them similar."""
+    top, bottom = share.numerator, share.denominator
+    subsets = _subsets(members, f"(size * {top} - 1) DIV {bottom} + 1")
+    shared = skew_join(subsets, subsets.groupBy("subset").agg(*named(n_sets="count(*)")).where("n_sets > 1"), "subset")
+    needed = shared.where(f"n_shared >= (size * {2 * top} - 1) DIV {top + bottom} + 1")
+    offered = shared.selectExpr("subset", "n_sets", "owner AS other", "size AS other_size")
+    pairs = tiled_join(needed, offered, "subset", "n_sets", TILE_ROWS)
+    return pairs.where(_reaches("n_shared", share)).drop("subset", "n_shared")

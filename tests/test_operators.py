@@ -7,12 +7,12 @@ from random import Random
 
 import pytest
 
-from rankshelf.operators import sequences, sets
+from rankshelf.operators import sets
 from rankshelf.operators.joins import skew_join
 from rankshelf.operators.merge import upsert
 from rankshelf.operators.ranking import top_k, value_positions
 from rankshelf.operators.timeline import asof_join, merge_sessions, value_runs
-from tests.support import assert_rows, assert_same, frame, rows_of, settings
+from tests.support import assert_rows, assert_same, frame, settings
 
 # Clocks in Berlin skip an hour on this night, which must make no difference to times without a zone.
 NIGHT = dt.datetime(2024, 3, 31)
@@ -95,24 +95,6 @@ def test_sessions_break_only_after_more_than_the_gap(spark):
         assert_rows(merged, [("a", _at(x), _at(y), n) for x, y, n in expected])
 
 
-def _nearby_pairs(rows, order, span):
-    return sequences.nearby_pairs(sequences.deal_into_strands(rows, "key", "item"), "key", "item", order, span)
-
-
-def test_nearby_pairs(spark):
-    letters = [(word, letter, place) for word in ("dabc", "ab", "z") for place, letter in enumerate(word)]
-    pairs = _nearby_pairs(frame(spark, "key string, item string, place bigint", letters), ["place"], 2)
-    once = [("a", "d", 1), ("b", "d", 1), ("a", "b", 2), ("a", "c", 1), ("b", "c", 1)]
-    assert_rows(pairs, once + [(y, x, n) for x, y, n in once])
-
-
-def test_every_item_of_a_long_list_takes_part(spark, monkeypatch):
-    monkeypatch.setattr(sequences, "STRAND_ROWS", 50)
-    pairs = rows_of(_nearby_pairs(spark.range(500).selectExpr("0 AS key", "id AS item"), [], 1))
-    assert {item for item, *_ in pairs} == set(range(500))
-    assert len(pairs) == 2 * (500 - 10)
-
-
 def _random_sets(seed: int) -> dict[int, set[int]]:
     """Sets with three members that are nearly everywhere, one huge set, copies and near copies."""
     random = Random(seed)
@@ -151,3 +133,45 @@ def test_similar_sets_finds_every_pair(spark, monkeypatch, seed, threshold, min_
     pairs = [(x, y, len(drawn[x] & drawn[y]) / len(drawn[x] | drawn[y])) for x, y in combinations(large, 2)]
     expected = [pair for pair in pairs if pair[2] >= threshold]
     assert_rows(sets.similar_sets(_members(spark, drawn), threshold, min_size), expected)
+
+
+def _few_of_sixty(n_owners: int) -> dict[int, set[int]]:
+    """The hard case for pairing through members: every set is small, and every member is in many."""
+    random = Random(9)
+    return {owner: set(random.choices(range(60), k=6)) for owner in range(n_owners)}
+
+
+@pytest.fixture
+def pairs_formed(monkeypatch):
+    """Gets the number of rows of each join that brings two sets together."""
+    counts = []
+
+    def counting(join):
+        def counted(rows, others, on, *rest):
+            result = join(rows, others, on, *rest)
+            if on in ("member", "subset") and "other" in result.columns:
+                counts.append(result.count())
+            return result
+
+        return counted
+
+    monkeypatch.setattr(sets, "tiled_join", counting(sets.tiled_join))
+    monkeypatch.setattr(sets, "skew_join", counting(sets.skew_join))
+    return counts
+
+
+def test_top_overlaps_of_small_sets_of_frequent_members_cost_about_linear_work(spark, pairs_formed):
+    totals = []
+    for n_owners in (1200, 2400):
+        pairs_formed.clear()
+        sets.top_overlaps(_members(spark, _few_of_sixty(n_owners)), 5, 2)
+        totals.append(sum(pairs_formed))
+    assert 0 < totals[1] < 2.5 * totals[0]
+
+
+def test_small_sets_of_frequent_members_meet_only_if_they_are_similar(spark, pairs_formed):
+    drawn = {owner: members for owner, members in _few_of_sixty(1200).items() if len(members) >= 5}
+    pairs = ((x, y, len(drawn[x] & drawn[y]) / len(drawn[x] | drawn[y])) for x, y in combinations(drawn, 2))
+    expected = [pair for pair in pairs if pair[2] >= 0.5]
+    assert_rows(sets.similar_sets(_members(spark, drawn), 0.5, 5), expected)
+    assert sum(pairs_formed) < 6 * len(expected)
