@@ -1,6 +1,6 @@
 """Components and communities, ignoring the direction of links.
 
-Both work in levels: labels spread for a few steps, the nodes that share a label are merged into one, and the much
+Both work in levels: labels spread for some steps, the nodes that share a label are merged into one, and the much
 smaller graph is treated the same way. Graphs are *arcs* ``(node, other)`` that are stored in both directions.
 """
 
@@ -13,10 +13,12 @@ from rankshelf.functions.expressions import millionths, named
 from rankshelf.graph.links import neighbour_pairs
 from rankshelf.operators.joins import skew_join
 from rankshelf.operators.ranking import first_per_key
-from rankshelf.sources.scratch import materialize, save
+from rankshelf.sources.scratch import Workspace, materialize, save
 
 COMPONENT_STEPS = 6
-COMMUNITY_STEPS = 4
+
+# Communities have settled when another step or level would add less than this to their modularity.
+SETTLED_GAIN = 0.01
 
 # The share of a merged node's inner weight that counts for keeping its own label.
 INERTIA = 0.15
@@ -27,9 +29,9 @@ def similar_components(edges: DataFrame, products: DataFrame) -> DataFrame:
     return _name_clusters(products, component_labels(_arcs(edges, products)), "component")
 
 
-def similar_communities(edges: DataFrame, products: DataFrame, levels: int = 2) -> DataFrame:
-    """Each product's densely linked neighbourhood, named by its smallest asin. More ``levels`` give larger ones."""
-    return _name_clusters(products, community_labels(_arcs(edges, products), levels), "community")
+def similar_communities(edges: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's densely linked neighbourhood, named by its smallest asin."""
+    return _name_clusters(products, community_labels(_arcs(edges, products)), "community")
 
 
 def _arcs(edges: DataFrame, products: DataFrame) -> DataFrame:
@@ -69,18 +71,22 @@ def component_labels(arcs: DataFrame) -> DataFrame:
         seeds = graph.rows.selectExpr("node", "node AS label").distinct()
 
 
-def community_labels(arcs: DataFrame, levels: int) -> DataFrame:
-    """``(node, label)``, by label propagation in which a neighbour's vote is the modularity gained by joining it."""
-    if levels < 1:
-        raise ValueError(f"levels must be at least 1, not {levels}")
-    graph = save(arcs.selectExpr("*", "1L AS weight"), "arcs", total="count(*)")
-    weighted, found = graph.rows, []
-    for level in range(levels):
-        if level:
-            merged = _between_labels(weighted, found[-1]).groupBy("node", "other").agg(*named(weight="sum(weight)"))
-            weighted = materialize(merged, "arcs")
-        found.append(materialize(_propagate(materialize(_votes(weighted, graph.totals["total"]), "votes")), "labels"))
-    return _final_labels(found)
+def community_labels(arcs: DataFrame) -> DataFrame:
+    """``(node, label)``, by label propagation in which a neighbour's vote is the modularity gained by joining it.
+
+    Labels spread until modularity stops rising, and levels are added until one no longer raises it.
+    """
+    with Workspace() as work:
+        graph = work.save(arcs.selectExpr("*", "1L AS weight"), "arcs", total="greatest(count(*), 1)")
+        weighted, total, found, reached = graph.rows, graph.totals["total"], [], -1.0
+        while True:
+            labels, modularity = _propagate(weighted, total, work)
+            if modularity > reached:
+                found.append(labels)
+            if modularity < reached + SETTLED_GAIN:
+                return materialize(_final_labels(found), "communities")
+            merged = _between_labels(weighted, labels).groupBy("node", "other").agg(*named(weight="sum(weight)"))
+            weighted, reached = work.materialize(merged, "arcs"), modularity
 
 
 def _votes(arcs: DataFrame, total_weight: int) -> DataFrame:
@@ -93,13 +99,28 @@ def _votes(arcs: DataFrame, total_weight: int) -> DataFrame:
     return gains.where("node <> other AND vote > 0").unionByName(own.withColumn("other", F.col("node")))
 
 
-def _propagate(votes: DataFrame) -> DataFrame:
-    strongest = ["vote DESC", "xxhash64(label)", "label"]
-    labels = first_per_key(votes.withColumnRenamed("other", "label"), ["node"], strongest)
-    for _ in range(COMMUNITY_STEPS - 1):
-        heard = skew_join(votes, labels.selectExpr("node AS other", "label"), "other")
-        labels = first_per_key(heard.groupBy("node", "label").agg(*named(vote="sum(vote)")), ["node"], strongest)
-    return labels.select("node", "label")
+def _propagate(arcs: DataFrame, total_weight: int, work: Workspace) -> tuple[DataFrame, float]:
+    """The settled labels of one level, and their modularity."""
+    votes = work.materialize(_votes(arcs, total_weight), "votes")
+    heard, best, reached = votes.withColumnRenamed("other", "label"), None, -1.0
+    while True:
+        strongest = first_per_key(heard, ["node"], ["vote DESC", "xxhash64(label)", "label"])
+        labels = work.materialize(strongest.select("node", "label"), "labels")
+        gain = _modularity(arcs, labels, total_weight) - reached
+        if gain > 0:
+            best, reached = labels, reached + gain
+        if gain < SETTLED_GAIN:
+            return best, reached
+        offers = skew_join(votes, labels.selectExpr("node AS other", "label"), "other")
+        heard = offers.groupBy("node", "label").agg(*named(vote="sum(vote)"))
+
+
+def _modularity(arcs: DataFrame, labels: DataFrame, total_weight: int) -> float:
+    """From exact sums, so that reruns stop at the same step."""
+    sums = named(inside="sum(IF(node = other, weight, 0))", ends="CAST(sum(weight) AS decimal(18))")
+    communities = _between_labels(arcs, labels).groupBy("node").agg(*sums)
+    inside, squares = communities.selectExpr("sum(inside)", "sum(ends * ends)").first()
+    return (inside or 0) / total_weight - int(squares or 0) / total_weight**2
 
 
 def _between_labels(arcs: DataFrame, labels: DataFrame) -> DataFrame:
