@@ -17,17 +17,15 @@ from rankshelf.sources.scratch import materialize
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 
-def salesrank_quantiles(
-    products: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000
-) -> DataFrame:
-    """The sales rank at each percentile of each group, from a mergeable summary that errs by 1 / ``accuracy``."""
-    wanted = [int(percentile) for percentile in percentiles]
-    ranks = F.percentile_approx("salesrank", [percentile / 100 for percentile in wanted], accuracy)
-    groups = filter_ranked(products).where("product_group IS NOT NULL").groupBy("product_group")
-    summary = groups.agg(F.count("*").alias("n_products"), F.map_from_arrays(F.lit(wanted), ranks).alias("ranks"))
-    return summary.selectExpr("*", "explode(ranks) AS (percentile, salesrank)").selectExpr(
-        "product_group", "CAST(percentile AS bigint) AS percentile", "n_products", "salesrank"
-    )
+def salesrank_quantiles(products: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """The sales rank at each percentile of each group: exactly the smallest that so many of its products reach."""
+    ranked = filter_ranked(products).where("product_group IS NOT NULL")
+    sizes = ranked.groupBy("product_group").agg(*named(n_products="count(*)"))
+    placed = skew_join(value_positions(ranked, ["product_group"], "salesrank"), sizes, "product_group")
+    tried = placed.withColumn("percentile", F.explode(F.lit(list(percentiles)).cast("array<bigint>")))
+    place = "greatest((percentile * n_products + 99) DIV 100, 1)"
+    found = tried.where(f"{place} BETWEEN n_smaller + 1 AND n_smaller + n_equal")
+    return found.select("product_group", "percentile", "n_products", "salesrank")
 
 
 def rank_review_correlation(products: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from rankshelf.analytics import customers
+from rankshelf.analytics import customers, salesrank
 from rankshelf.queries import categories, sales
 from rankshelf.queries import customers as customer_queries
 from tests.support import frame, rows_of, sql_rows
@@ -36,6 +36,11 @@ def test_quantiles_are_within_half_a_point(spark, folder):
     assert rows == sorted(rows, key=lambda row: (row[0], row[3], row[1]))
 
 
+def test_a_rank_of_eighteen_digits_comes_back_unchanged(spark):
+    products = frame(spark, "products", [{"product_group": "Book", "salesrank": 123456789012345677}])
+    assert rows_of(salesrank.salesrank_quantiles(products, [50])) == [("Book", 50, 1, 123456789012345677)]
+
+
 def _assert_heavy_accounts(estimates, counts, one_in):
     share = sum(counts.values()) / one_in
     assert {customer for customer, n in counts.items() if n >= share} <= estimates.keys()
