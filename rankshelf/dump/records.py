@@ -25,7 +25,7 @@ from rankshelf.functions.record_format import (
 )
 from rankshelf.operators.filters import Asins, filter_products
 from rankshelf.operators.joins import skew_join
-from rankshelf.sources.scratch import materialize
+from rankshelf.sources.scratch import Workspace
 
 BLOCK_LINES = 32_768
 DUMP_ORDER = ("file_id", "first_line_no")
@@ -61,21 +61,28 @@ class Records:
         place = F.expr(f"rank() OVER (PARTITION BY asin ORDER BY {', '.join(DUMP_ORDER)})")
         return replace(self, pieces=self.with_asin().pieces.withColumn("place", place).where("place = 1").drop("place"))
 
-    def with_rejections(self) -> "Records":
+    def with_rejections(self, work: Workspace | None = None) -> "Records":
         """All records, with why ``first_per_asin`` would drop them in ``rejection``: no_asin, repeated_asin or null."""
-        saved, place = self.saved(), f"struct({', '.join(DUMP_ORDER)})"
+        saved, place = self.saved(work), f"struct({', '.join(DUMP_ORDER)})"
         asins = saved.headers().groupBy("asin").agg(*named(n_records="count(*)", earliest=f"min({place})"))
         rejection = F.expr(f"CASE WHEN asin IS NULL THEN 'no_asin' WHEN {place} > earliest THEN 'repeated_asin' END")
         compared = skew_join(saved.pieces, asins.where("n_records > 1"), "asin", "left")
         return replace(self, pieces=compared.withColumn("rejection", rejection).drop("n_records", "earliest"))
 
-    def of_products(self, asins: Asins) -> "Records":
-        """The records of some products."""
-        return replace(self, pieces=filter_products(self.pieces, asins))
-
-    def saved(self) -> "Records":
-        """The same records, stitched once and saved, for jobs that take several tables from them."""
-        return replace(self, pieces=materialize(self.pieces, "dump-records"))
+    def of_products(self, asins: Asins, work: Workspace | None = None) -> "Records":
+        """The records of some products. Lines in blocks without any of them are dropped where they are read."""
+        if asins is None:
+            return self
+        work = work or Workspace()
+        chosen = replace(self, pieces=filter_products(self.pieces, asins)).saved(work)
+        starts = chosen.pieces.selectExpr("file_id", "piece AS line_no")
+        blocks = work.lookup(starts.select("file_id", _block(self.block_lines).alias("block")).distinct(), "blocks")
+        nearby = self.lines.withColumn("block", _block(self.block_lines)).join(blocks, blocks.columns, "left_semi")
+        return replace(chosen, lines=nearby.select(*self.lines.columns))
+
+    def saved(self, work: Workspace | None = None) -> "Records":
+        """The same records, stitched once and saved in ``work``, for jobs that take several tables from them."""
+        return replace(self, pieces=(work or Workspace()).materialize(self.pieces, "dump-records"))
 
     def headers(self) -> DataFrame:
         """One row per record."""

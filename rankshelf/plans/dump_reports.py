@@ -26,7 +26,7 @@ from rankshelf.functions.rules import MAIN_GROUPS, product_label
 from rankshelf.operators.filters import Asins
 from rankshelf.sources.dump_files import dump_signature, scan_lines
 from rankshelf.sources.parallel import run_together
-from rankshelf.sources.scratch import materialize
+from rankshelf.sources.scratch import Workspace
 from rankshelf.sources.versioned import VersionedTable, tables_under
 
 
@@ -36,20 +36,25 @@ class _Inputs:
 
     records: Records
     asins: Asins
+    work: Workspace
     is_shared: bool = False
 
+    @cached_property
+    def chosen(self) -> Records:
+        return self.records.of_products(self.asins, self.work)
+
     @cached_property
     def reviews(self) -> DataFrame:
-        parsed = reviews_of(self.records.of_products(self.asins), within_total=True)
+        parsed = reviews_of(self.chosen, within_total=True)
         # Every report filters on the rating, which would otherwise be parsed again for each condition.
         parsed = parsed.withColumn("rating", once(F.col("rating")))
-        return materialize(parsed.drop("votes"), "dump-reviews") if self.is_shared else parsed
+        return self.work.materialize(parsed.drop("votes"), "dump-reviews") if self.is_shared else parsed
 
     def per_group(self, ranking: Callable[..., DataFrame]) -> DataFrame:
         return ranking(self.records.headers(), MAIN_GROUPS, ties=DUMP_ORDER)
 
     def better_selling_similar(self) -> DataFrame:
-        owners = self.records.of_products(self.asins).headers().withColumnRenamed("salesrank", "source_salesrank")
+        owners = self.chosen.headers().withColumnRenamed("salesrank", "source_salesrank")
         better = outselling(similar_edges_of(owners, keep=["source_salesrank"]), self.records.headers())
         return better.withColumn("label", product_label("similar_asin", "salesrank"))
 
@@ -71,16 +76,17 @@ REPORTS = {
 }
 
 
-def build_report(name: str, lines: DataFrame, asins: Asins = None) -> DataFrame:
+def build_report(name: str, lines: DataFrame, asins: Asins = None, work: Workspace | None = None) -> DataFrame:
     """The report called ``name`` from a line table, such as ``scan_lines`` makes of text files."""
     report = REPORTS[name]
-    return report.build(_Inputs(split_records(lines, report.kinds).first_per_asin(), asins))
+    return report.build(_Inputs(split_records(lines, report.kinds).first_per_asin(), asins, work or Workspace()))
 
 
 def publish_report(name: str, lines: DataFrame, folder: str, asins: Asins = None) -> DataFrame:
     """Write ``build_report`` to ``folder``, in place of any earlier version, and return the written rows."""
     table = VersionedTable(lines.sparkSession, folder)
-    table.replace(build_report(name, lines, asins))
+    with Workspace() as work:
+        table.replace(build_report(name, lines, asins, work))
     return table.read()
 
 
@@ -102,9 +108,11 @@ def run_reports(
     pending = [name for name, table in tables.items() if not table.is_from(request)]
     if pending:
         kinds = Counter(kind for name in pending for kind in REPORTS[name].kinds)
-        records = split_records(scan_lines(spark, dump_path), kinds).first_per_asin().saved()
-        inputs = _Inputs(records, chosen, is_shared=kinds["review"] > 1)
-        run_together(spark, [partial(tables[name].replace, REPORTS[name].build(inputs), request) for name in pending])
+        with Workspace() as work:
+            records = split_records(scan_lines(spark, dump_path, work), kinds).first_per_asin().saved(work)
+            inputs = _Inputs(records, chosen, work, is_shared=kinds["review"] > 1)
+            writes = [partial(tables[name].replace, REPORTS[name].build(inputs), request) for name in pending]
+            run_together(spark, writes)
     counts = named(n_rows="count(*)", n_products="count(DISTINCT asin)")
     summaries = (table.read().agg(F.lit(name).alias("report"), *counts) for name, table in tables.items())
     return reduce(DataFrame.unionByName, summaries)

@@ -1,7 +1,7 @@
 """Load a text dump into a stored catalog, so that it is parsed once and queried often."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,26 +12,23 @@ from rankshelf.functions.expressions import named
 from rankshelf.schemas import CATALOG_KEYS
 from rankshelf.sources.catalog import Catalog
 from rankshelf.sources.dump_files import scan_lines
-from rankshelf.sources.parallel import run_together
-from rankshelf.sources.versioned import tables_under
+from rankshelf.sources.scratch import Workspace
+from rankshelf.sources.versioned import VersionedTable, tables_under
 
 
 def load_catalog(spark: SparkSession, dump_path: str, output: str) -> Catalog:
     """Replace the four catalog tables under ``output`` by those of the dump.
 
     Records without an asin and later repeats of one go to ``<output>/quarantine``, with their place and reason.
-    Readers see nothing new until every table is written and its key has proved unique.
+    Readers see nothing new until every table is written and its key has proved unique, and then all four.
     """
-    records = split_records(scan_lines(spark, dump_path)).with_rejections().saved()
-    tables = catalog_tables(records.where("rejection IS NULL"))
-    rejected = records.where("rejection IS NOT NULL").headers()
-    tables["quarantine"] = rejected.selectExpr(*DUMP_ORDER, "rejection AS reason", *PRODUCT_COLUMNS)
-    targets = tables_under(spark, output, *tables)
-    drafts = run_together(spark, [partial(target.draft, rows) for target, rows in zip(targets, tables.values())])
-    check_unique_keys({name: draft.rows for name, draft in zip(tables, drafts) if name in CATALOG_KEYS})
-    for draft in drafts:
-        draft.publish()
-    return Catalog(spark, output)
+    catalog = Catalog(spark, output)
+    with Workspace() as work:
+        records = split_records(scan_lines(spark, dump_path, work)).with_rejections(work).saved(work)
+        rejected = records.where("rejection IS NOT NULL").headers().withColumnRenamed("rejection", "reason")
+        VersionedTable(spark, f"{output}/quarantine").replace(rejected.select(*DUMP_ORDER, "reason", *PRODUCT_COLUMNS))
+        catalog.publish(catalog_tables(records.where("rejection IS NULL")), check_unique_keys)
+    return catalog
 
 
 def check_unique_keys(tables: Mapping[str, DataFrame]) -> None:

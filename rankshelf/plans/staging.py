@@ -8,8 +8,9 @@ from rankshelf.dump.records import split_records
 from rankshelf.dump.tables import PRODUCT_COLUMNS, kinds_carrying, reviews_of
 from rankshelf.functions.expressions import named
 from rankshelf.schemas import SCHEMAS
-from rankshelf.sources.dump_files import DumpFile, file_table, list_dump, number_files, scan_files
+from rankshelf.sources.dump_files import DumpFile, file_table, list_dump, number_files, scan_files, stated_ids
 from rankshelf.sources.parallel import run_together
+from rankshelf.sources.scratch import Workspace
 from rankshelf.sources.versioned import CommitLog
 
 FILES_PER_BATCH = 1000
@@ -38,21 +39,29 @@ class Staging:
         return self._spark.read.schema(_SCHEMAS[name]).parquet(*paths)
 
     def pending(self, dump_path: str) -> list[DumpFile]:
-        """The files of the dump that are not in the ledger, which has no more rows than the folder has listed files."""
-        done = dict(self.table("ledger").select("file_name", "file_id").collect()) if self._log.head.folders else {}
-        new = [entry for entry in list_dump(self._spark, dump_path) if entry.name not in done]
-        return number_files(new, after=max(done.values(), default=0))
+        """The files of the dump that are not in the ledger. Raises ``ValueError`` if one states an id that is in it."""
+        entries = list_dump(self._spark, dump_path)
+        if not self._log.head.folders:
+            return number_files(entries)
+        ledger, stated = self.table("ledger"), stated_ids(entries)
+        listed = file_table(self._spark, [DumpFile(stated.get(name), name, path) for name, path, *_ in entries])
+        new = listed.join(ledger, "file_name", "left_anti")
+        names = {row.file_name for row in new.collect()}
+        clashing = new.join(ledger, "file_id", "left_semi").select("file_id")
+        taken = [file_id for (file_id,) in clashing.union(ledger.selectExpr("max(file_id)")).collect()]
+        return number_files([entry for entry in entries if entry.name in names], taken)
 
     def load(self, dump_path: str, max_files: int | None = None, files_per_batch: int = FILES_PER_BATCH) -> int:
         """Load the pending files, stopping after ``max_files`` if that is given; return how many were loaded."""
         files = self.pending(dump_path)[:max_files]
         for start in range(0, len(files), files_per_batch):
-            self._load_batch(files[start : start + files_per_batch])
+            with Workspace() as work:
+                self._load_batch(files[start : start + files_per_batch], work)
         return len(files)
 
-    def _load_batch(self, files: list[DumpFile]) -> None:
-        lines = scan_files(self._spark, files)
-        records = split_records(lines, [*kinds_carrying(PRODUCT_COLUMNS), "review"]).saved()
+    def _load_batch(self, files: list[DumpFile], work: Workspace) -> None:
+        lines = scan_files(self._spark, files, work)
+        records = split_records(lines, [*kinds_carrying(PRODUCT_COLUMNS), "review"]).saved(work)
         keyed = "FILTER (WHERE asin IS NOT NULL)"
         counts = named(n_records="count(*)", n_products=f"count(*) {keyed}", n_reviews=f"sum(n_review_lines) {keyed}")
         ledger = (

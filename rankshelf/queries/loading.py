@@ -59,7 +59,7 @@ def merge_dump_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products table with the dump's products upserted, and what happened to each row."""
     products, lines = Catalog(spark, folder).tables("products", "dump_lines")
     records = split_records(lines, kinds_carrying(PRODUCT_COLUMNS)).first_per_asin()
-    return merge.merge_products(products, records, scratch_folder(spark, "products"))
+    return merge.merge_table("products", products, records, scratch_folder(spark, "products"))
 
 
 MERGE_DUMP_PRODUCTS_SQL = f"""{DUMP}, incoming AS (SELECT {", ".join(PRODUCT_COLUMNS)} FROM dump_products)
@@ -70,7 +70,7 @@ def merge_dump_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews table with the dump's reviews upserted, and what happened to each row."""
     reviews, lines = Catalog(spark, folder).tables("reviews", "dump_lines")
     records = split_records(lines, ["review"]).first_per_asin()
-    return merge.merge_reviews(reviews, records, scratch_folder(spark, "reviews"))
+    return merge.merge_table("reviews", reviews, records, scratch_folder(spark, "reviews"))
 
 
 MERGE_DUMP_REVIEWS_SQL = f"""{DUMP},
@@ -82,7 +82,7 @@ def merge_dump_links(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the similar lists of re-crawled products; the links that were added, confirmed and removed."""
     edges, lines = Catalog(spark, folder).tables("similar_edges", "dump_lines")
     records = split_records(lines, ["similar"]).first_per_asin().saved()
-    merge.merge_links(edges, records, scratch_folder(spark, "similar_edges"))
+    merge.merge_table("similar_edges", edges, records, scratch_folder(spark, "similar_edges"))
     return merge.link_changes(edges, records)
 
 
@@ -101,7 +101,7 @@ def merge_dump_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The categories table with the paths of re-crawled products replaced by those in the dump."""
     categories, lines = Catalog(spark, folder).tables("categories", "dump_lines")
     records = split_records(lines, ["path"]).first_per_asin().saved()
-    return merge.merge_categories(categories, records, scratch_folder(spark, "categories"))
+    return merge.merge_table("categories", categories, records, scratch_folder(spark, "categories"))
 
 
 MERGE_DUMP_CATEGORIES_SQL = f"""{DUMP}

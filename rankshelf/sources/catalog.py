@@ -1,20 +1,23 @@
 """The tables in a data folder."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankshelf.schemas import SCHEMAS, columns_of
+from rankshelf.schemas import CATALOG_KEYS, SCHEMAS, columns_of
 from rankshelf.sources.dump_files import scan_lines
 from rankshelf.sources.filesystem import Storage
-from rankshelf.sources.versioned import VersionedTable
+from rankshelf.sources.parallel import run_together
+from rankshelf.sources.versioned import WRITE_OPTIONS, CommitLog, VersionedTable
 
 
 class Catalog:
     """Reads tables by name, with the schemas in ``rankshelf.schemas``.
 
-    A table is the versioned table ``<folder>/<name>`` that a load or merge has written, or else the plain Parquet
-    file or folder ``<folder>/<name>.parquet``. Text files in ``<folder>/dump`` take the place of ``dump_lines``.
+    The four catalog tables are those that a load or merge has last published together. Otherwise a table is the
+    versioned table ``<folder>/<name>``, or else the plain Parquet file or folder ``<folder>/<name>.parquet``. Text
+    files in ``<folder>/dump`` take the place of ``dump_lines``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -23,6 +26,34 @@ class Catalog:
 
     def table(self, name: str) -> DataFrame:
         """The table called ``name``."""
+        return self.tables(name)[0]
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables, in the order of ``names``. Catalog tables all come from the same publication."""
+        log = CommitLog(self.spark, self.folder)
+        published = CATALOG_KEYS if log.head.version else ()
+        return [
+            self._read(name, log.path(f"{log.head.folders[0]}/{name}")) if name in published else self._single(name)
+            for name in names
+        ]
+
+    def publish(
+        self, tables: Mapping[str, DataFrame], check: Callable[[Mapping[str, DataFrame]], None] | None = None
+    ) -> None:
+        """Replace all four catalog tables in one commit, once they are written and ``check`` has accepted them."""
+        log = CommitLog(self.spark, self.folder)
+        version = log.new_folder()
+        paths = {name: log.path(f"{version}/{name}") for name in CATALOG_KEYS}
+        writes = [partial(tables[name].write.options(**WRITE_OPTIONS).parquet, path) for name, path in paths.items()]
+        run_together(self.spark, writes)
+        if check:
+            check({name: self._read(name, path) for name, path in paths.items()})
+        log.commit([version])
+
+    def _read(self, name: str, path: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def _single(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise ValueError(f"Unknown table {name!r}; the tables are {sorted(SCHEMAS)}")
         if name == "dump_lines" and Storage(self.spark, self.folder).exists(f"{self.folder}/dump"):
@@ -30,11 +61,7 @@ class Catalog:
         versioned = VersionedTable(self.spark, f"{self.folder}/{name}")
         if versioned.exists():
             return versioned.read().select(*columns_of(name))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-
-    def tables(self, *names: str) -> list[DataFrame]:
-        """Several tables, in the order of ``names``."""
-        return [self.table(name) for name in names]
+        return self._read(name, f"{self.folder}/{name}.parquet")
 
     def create_views(self, *names: str) -> None:
         """Expose the named tables to ``spark.sql``."""

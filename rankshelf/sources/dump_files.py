@@ -5,7 +5,8 @@ a name compared as numbers. A subfolder counts as one file, whose parts follow e
 """
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from rankshelf.functions.expressions import named
 from rankshelf.schemas import SCHEMAS
 from rankshelf.sources.filesystem import Entry, Storage
-from rankshelf.sources.scratch import materialize, save, scratch_folder
+from rankshelf.sources.scratch import Workspace, scratch_folder
 
 LINES_PER_PART = 4_000_000
 
@@ -48,11 +49,19 @@ def dump_signature(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(Storage(spark, path).files_under(path))
 
 
-def number_files(entries: Sequence[Entry], after: int = 0) -> list[DumpFile]:
-    """Give each file its id: the one in a name like ``file_id=7``, or else the next free one above ``after``."""
-    stated = {entry.name: int(match[1]) for entry in entries if (match := _NUMBERED_NAME.fullmatch(entry.name))}
+def stated_ids(entries: Sequence[Entry]) -> dict[str, int]:
+    """The ids in names like ``file_id=7``, by name."""
+    return {entry.name: int(match[1]) for entry in entries if (match := _NUMBERED_NAME.fullmatch(entry.name))}
+
+
+def number_files(entries: Sequence[Entry], taken: Collection[int] = ()) -> list[DumpFile]:
+    """Give each file its stated id, or else the next one above all others. Raises ``ValueError`` if ids would clash."""
+    stated = stated_ids(entries)
+    in_use = Counter([*set(taken), *stated.values()])
+    if clashing := sorted(name for name, file_id in stated.items() if in_use[file_id] > 1):
+        raise ValueError(f"Another file already has the id of {', '.join(clashing)}")
     others = (entry.name for entry in entries if entry.name not in stated)
-    ids = stated | {name: number for number, name in enumerate(others, max([after, *stated.values()]) + 1)}
+    ids = stated | {name: number for number, name in enumerate(others, max([0, *in_use]) + 1)}
     return [DumpFile(ids[entry.name], entry.name, entry.path) for entry in entries]
 
 
@@ -63,17 +72,17 @@ def file_table(spark: SparkSession, files: Sequence[DumpFile]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_id": ids, "file_name": names}))
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, work: Workspace | None = None) -> DataFrame:
     """The line table of the dump at ``path``. Only LF ends a line, so a CR stays in ``line_text``."""
-    return scan_files(spark, number_files(list_dump(spark, path)))
+    return scan_files(spark, number_files(list_dump(spark, path)), work)
 
 
-def scan_files(spark: SparkSession, files: Sequence[DumpFile]) -> DataFrame:
+def scan_files(spark: SparkSession, files: Sequence[DumpFile], work: Workspace | None = None) -> DataFrame:
     """The line table of some files of one dump.
 
-    Large files are read in parallel splits. A task knows only the order of its own lines, so the lines are saved with
-    that order, and each split is then shifted by the lines of the splits before it. The text is read once, and the
-    only window runs over one row per split.
+    Large files are read in parallel splits, and a task knows only the order of its own lines. A first pass counts the
+    lines of each split, and from then on a split is shifted by the lines of those before it. Only these counts are
+    saved, in ``work`` if it is given; the text is never copied, and the only window runs over one row per split.
     """
     if not files:
         return spark.createDataFrame([], SCHEMAS["dump_lines"])
@@ -85,17 +94,26 @@ def scan_files(spark: SparkSession, files: Sequence[DumpFile]) -> DataFrame:
         split="xxhash64(_metadata.file_path, _metadata.file_block_start)",
         seen="monotonically_increasing_id()",
     )
-    lines = materialize(text.select("value", *origin), "dump-text")
+    lines = _with_fixed_splits(text.select("value", *origin))
     splits = lines.groupBy("task", "split", "part", "start").agg(*named(first_seen="min(seen)", n_lines="count(*)"))
     shift = "sum(n_lines) OVER (PARTITION BY file_id ORDER BY part, start) - n_lines - first_seen + 1 AS shift"
     shifted = _with_file_ids(splits, files).selectExpr("task", "split", "file_id", shift)
-    shifts = save(shifted, "splits", n="count(*)", n_unmatched="count_if(file_id IS NULL)")
+    shifts = (work or Workspace()).save(shifted, "splits", n="count(*)", n_unmatched="count_if(file_id IS NULL)")
     if shifts.totals["n_unmatched"]:
         raise ValueError("Some of the text belongs to none of the files; they must all lie in one folder")
     lookup = F.broadcast(shifts.rows) if shifts.totals["n"] <= MAX_BROADCAST_SPLITS else shifts.rows
     return lines.join(lookup, ["task", "split"]).selectExpr("file_id", "seen + shift AS line_no", "value AS line_text")
 
 
+def _with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """``rows`` with its scan planned once, so that every later job, and every retried task, cuts the files alike.
+
+    Spark would otherwise choose splits anew from the number of cores that it has at that moment. No row leaves the JVM.
+    """
+    spark, planned = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.javaRDD(), planned.schema()), spark)
+
+
 def _literal_path(path: str) -> str:
     """Keep Spark from reading a listed path as a glob pattern."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)

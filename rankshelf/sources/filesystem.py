@@ -64,6 +64,7 @@ class Storage:
 
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder another name. Nothing that exists is replaced."""
+        self._files.mkdirs(self._path(new_path).getParent())
         if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
             raise OSError(f"Cannot rename {path} to {new_path}")
 

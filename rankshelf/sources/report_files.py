@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rankshelf.sources.published_files import publish_files
 from rankshelf.sources.versioned import CommitLog
 
 # The default timestamp formats stop at milliseconds.
@@ -35,14 +36,12 @@ def _options(file_format: str) -> dict[str, str]:
 
 
 def write_report(report: DataFrame, folder: str, file_format: str = "parquet") -> str:
-    """Write ``report`` as the new version under ``folder``, in place of any earlier one; return where its files lie."""
+    """Write ``report`` as plain files in ``folder``, in place of any earlier report; return the folder."""
     if file_format == "csv" and len(report.columns) == 1 and not report.where(report[0].isNull()).isEmpty():
         raise ValueError("A null in a one-column CSV is an empty line, which readers skip; use JSON or Parquet")
-    log = CommitLog(report.sparkSession, folder)
-    version = log.new_folder()
-    report.write.options(**_options(file_format)).format(file_format).save(log.path(version))
-    log.commit([version], schema=report.schema.jsonValue())
-    return log.path(version)
+    writer = report.write.options(**_options(file_format)).format(file_format)
+    publish_files(report.sparkSession, folder, writer.save, schema=report.schema.jsonValue())
+    return folder
 
 
 def read_report(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -54,4 +53,4 @@ def read_report(spark: SparkSession, folder: str, file_format: str = "parquet")
     if file_format == "csv":
         # An empty field reads as null under any marker. A marker that no text equals keeps "" from doing so too.
         reader = reader.option("nullValue", uuid.uuid4().hex)
-    return reader.format(file_format).load([log.path(version) for version in log.head.folders])
+    return reader.format(file_format).load(folder, pathGlobFilter=f"{log.head.folders[0]}-*")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,10 +20,19 @@ from rankshelf.sources.filesystem import Storage
 
 MAX_LAYERS = 16
 
+# Upserted rows are filed by a hash bucket of their first key column. A lookup that touches at most this many buckets
+# names them to the scan, which then skips the row groups without them. A larger lookup would skip none.
+MAX_NAMED_BUCKETS = 1024
+
 # Bloom filters let a query for a few products skip nearly all row groups, without the cost of sorting the table.
-WRITE_OPTIONS = {"parquet.bloom.filter.enabled#asin": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+WRITE_OPTIONS = {
+    "parquet.bloom.filter.enabled#asin": "true",
+    "parquet.bloom.filter.enabled#_bucket": "true",
+    "parquet.bloom.filter.candidates.number#_bucket": "11",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
 
-_WRITE_FOLDER = re.compile("v([0-9]+)-[0-9a-f]{12}")
+VERSION_NAME = re.compile("v([0-9]+)-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -35,6 +44,7 @@ class Commit:
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
     source: str | None = None
+    bucketed: list[str] = field(default_factory=list)
 
 
 class CommitLog:
@@ -68,7 +78,7 @@ class CommitLog:
         if not self.head.version:
             return []
         unused = (entry for entry in self._storage.entries(self.root) if entry.name not in self.head.folders)
-        writes = ((entry.path, _WRITE_FOLDER.fullmatch(entry.name)) for entry in unused)
+        writes = ((entry.path, VERSION_NAME.fullmatch(entry.name)) for entry in unused)
         return sorted(path for path, match in writes if match and int(match[1]) <= self.head.version)
 
     def _commit_path(self, version: int) -> str:
@@ -116,13 +126,10 @@ class VersionedTable:
         return self._newest_rows(layers).unionByName(untouched)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``keys``, whose columns are some of the table's key columns."""
-        return self._newest_rows(self.log.head.folders, keys)
-
-    def draft(self, rows: DataFrame) -> "Draft":
-        """Write ``rows`` without showing them to readers yet, so that they can be checked first."""
-        folder = self._write(rows)
-        return Draft(self._spark.read.schema(rows.schema).parquet(self.log.path(folder)), self.log, folder)
+        """The current rows that match a row of ``keys``, whose columns are the first of the table's key columns."""
+        touched = keys.select(_bucket(keys.columns)).distinct().limit(MAX_NAMED_BUCKETS + 1).collect()
+        buckets = [bucket for (bucket,) in touched] if len(touched) <= MAX_NAMED_BUCKETS else None
+        return self._newest_rows(self.log.head.folders, keys, buckets)
 
     def replace(self, rows: DataFrame, source: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -130,11 +137,23 @@ class VersionedTable:
             self._commit([], rows, source)
 
     def append(self, rows: DataFrame, source: str | None = None) -> None:
-        """Add ``rows`` to a table that is never upserted."""
+        """Add ``rows``, if there are any, to a table that is never upserted.
+
+        Once ``MAX_LAYERS`` folders have gathered behind the last that is larger than all later ones together, they are
+        folded into one. The number of folders, and of times that a row is rewritten, so stays logarithmic.
+        """
         if self.log.head.key:
             raise ValueError(f"{self.log.root} is keyed by {self.log.head.key}; use upsert")
-        if not self.is_from(source):
-            self._commit(self.log.head.folders, rows, source)
+        if self.is_from(source) or self.exists() and rows.isEmpty():
+            return
+        self._commit(self.log.head.folders, rows, source)
+        folders = self.log.head.folders
+        if len(folders) >= MAX_LAYERS:
+            sizes = [self.log.size([folder]) for folder in folders]
+            small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+            n_kept = next(small, len(sizes))
+            if len(folders) - n_kept >= MAX_LAYERS:
+                self._commit(folders[:n_kept], self._scan(folders[n_kept:]).hint("rebalance"), source)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], source: str | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with the same non-null ``key``.
@@ -153,21 +172,29 @@ class VersionedTable:
         else:
             self._commit([], self.read(), source, key)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = self.log.new_folder()
-        rows.write.options(**WRITE_OPTIONS).parquet(self.log.path(folder))
-        return folder
-
     def _commit(self, kept: Sequence[str], rows: DataFrame, source: str | None, key: Sequence[str] = ()) -> None:
-        self.log.commit([*kept, self._write(rows)], schema=rows.schema.jsonValue(), key=list(key), source=source)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self.log.head.schema)
-        return self._spark.read.schema(schema).parquet(*map(self.log.path, folders))
-
-    def _newest_rows(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        folder, filed = self.log.new_folder(), rows
+        bucketed = [earlier for earlier in self.log.head.bucketed if earlier in kept]
+        if key:
+            dealt = rows.withColumn("_bucket", _bucket(key)).hint("rebalance", "_bucket")
+            filed = dealt.sortWithinPartitions("_bucket")
+            bucketed.append(folder)
+        filed.write.options(**WRITE_OPTIONS).parquet(self.log.path(folder))
+        details = {"schema": rows.schema.jsonValue(), "key": list(key), "source": source, "bucketed": bucketed}
+        self.log.commit([*kept, folder], **details)
+
+    def _scan(self, folders: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        schema, paths = StructType.fromJson(self.log.head.schema), map(self.log.path, folders)
+        if buckets is None or not set(folders) <= set(self.log.head.bucketed):
+            return self._spark.read.schema(schema).parquet(*paths)
+        wanted = f"_bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"
+        return self._spark.read.schema(schema.add("_bucket", "integer")).parquet(*paths).where(wanted).drop("_bucket")
+
+    def _newest_rows(
+        self, folders: Sequence[str], keys: DataFrame | None = None, buckets: Sequence[int] | None = None
+    ) -> DataFrame:
         """For each key, or each that matches ``keys``, its rows in the last of ``folders`` that has it."""
-        layers = (self._scan([folder]).withColumn("_layer", F.lit(age)) for age, folder in enumerate(folders))
+        layers = (self._scan([folder], buckets).withColumn("_layer", F.lit(age)) for age, folder in enumerate(folders))
         rows = reduce(DataFrame.unionByName, layers)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
@@ -177,19 +204,10 @@ class VersionedTable:
         return rows.drop("_layer", "_place")
 
 
+def _bucket(key: Sequence[str]) -> Column:
+    return F.hash(key[0])
+
+
 def tables_under(spark: SparkSession, folder: str, *names: str) -> list[VersionedTable]:
     """The tables ``<folder>/<name>``, in the order of ``names``."""
     return [VersionedTable(spark, f"{folder}/{name}") for name in names]
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Written rows that replace the table once they are published."""
-
-    rows: DataFrame
-    _log: CommitLog
-    _folder: str
-
-    def publish(self) -> None:
-        """Show the rows to readers."""
-        self._log.commit([self._folder], schema=self.rows.schema.jsonValue())

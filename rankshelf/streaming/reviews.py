@@ -1,7 +1,7 @@
 """Jobs on the review feed. Each counts an ``event_id`` once, however late or often it arrives.
 
 Each writes the versioned tables that its docstring names under ``output``; ``interval`` is as in ``start_batches``.
-A batch rewrites only the keys that it touches.
+A batch rewrites only the keys that it touches, and a small one reads only their part of the table.
 """
 
 from pyspark.sql import DataFrame
@@ -77,7 +77,7 @@ def maintain_yearly_rating(
     table = VersionedTable(events.sparkSession, f"{output}/yearly_rating")
     key = ["asin", "review_year"]
     if not table.exists():
-        table.replace(yearly_rating(reviews).selectExpr("*", "0L AS n_new"))
+        table.upsert(yearly_rating(reviews).selectExpr("*", "0L AS n_new"), key)
 
     def apply(batch: DataFrame, source: str) -> None:
         counted = named(review_year="bigint(year(posted_at))", n_ratings="1L", rating_sum="rating", n_new="1L")

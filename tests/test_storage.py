@@ -13,7 +13,7 @@ from rankshelf.sources import scratch, versioned
 from rankshelf.sources.filesystem import TemporaryArea
 from rankshelf.sources.report_files import FORMATS, read_report, write_report
 from rankshelf.sources.versioned import VersionedTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 PAIRS = "key string, value bigint"
 
@@ -77,6 +77,39 @@ def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, monkeypatch, n_store
     assert (base in table.log.head.folders) == (n_stored > 3)
 
 
+def test_a_lookup_of_one_key_reads_only_its_part_of_an_upserted_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.upsert(spark.range(40_000).selectExpr("string(id) AS key", "id AS value"), ["key"])
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.read_matching(frame(spark, "key string", [("7",)]))
+        assert found.collect() == [("7", 7)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 6000
+
+
+def test_many_appends_leave_few_folders_and_empty_ones_leave_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 4)
+    table, most = VersionedTable(spark, str(tmp_path)), 0
+    for number in range(40):
+        table.append(spark.range(number, number + 1, 1, 1), f"batch {number}")
+        most = max(most, len(table.log.head.folders))
+    head = table.log.head
+    table.append(spark.range(0), "empty batch")
+    assert most <= 7 and table.log.head == head
+    assert_rows(table.read(), zip(range(40)))
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_plain_reader_sees_only_the_latest_report(spark, tmp_path, file_format):
+    for rows in ([("old", 1), ("older", 2)], [("new", 3)]):
+        write_report(frame(spark, PAIRS, rows), str(tmp_path), file_format)
+    for recursive in (False, True):
+        plain = spark.read.load(str(tmp_path), file_format, PAIRS, header=True, recursiveFileLookup=recursive)
+        assert_rows(plain, [("new", 3)])
+    assert (tmp_path / "_SUCCESS").exists() and list(tmp_path.glob(f"_superseded/v00000001-*.{file_format}"))
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_report_files_keep_every_value(spark, tmp_path, file_format):
     random = Random(1)
