@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankshelf.plans import dump_reports, load, merge
+from rankshelf.dump.rendering import export_dump
+from rankshelf.plans import dump_reports, load, merge, questions
 from rankshelf.plans.staging import Staging
 from rankshelf.queries import all_queries
 from rankshelf.schemas import CATALOG_KEYS, SCHEMAS
@@ -30,6 +31,9 @@ STREAMS = {
     "better-selling": (records.emit_better_selling, "record_feed", ["products"]),
 }
 
+# The parameters that some ready-made queries have, with their options.
+QUERY_OPTIONS = {"asins": "--asin", "group": "--group", "k": "--k"}
+
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the standard reports of a text dump; a rerun completes what a stopped run left."""
@@ -58,18 +62,44 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge.merge_dump(Catalog(spark, args.data), scan_lines(spark, args.input), args.output)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a newer text dump into a copy of a stored catalog, and count the answers that change."""
+    changes = questions.refresh_catalog(Catalog(spark, args.data), scan_lines(spark, args.input), args.output)
+    changes.groupBy("report", "change").count().orderBy("report", "change").show(truncate=False)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a stored catalog as dump text files."""
+    export_dump(*Catalog(spark, args.data).tables(*CATALOG_KEYS), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep tables current from the feed files that arrive in a folder."""
     job, feed, stored = STREAMS[args.job]
     if stored and not args.data:
         raise SystemExit(f"{args.job} needs --data, a folder with the table {stored[0]}")
     tables = Catalog(spark, args.data).tables(*stored) if stored else []
-    job(read_feed(spark, feed, args.input, args.remember_for), *tables, args.output, args.interval).awaitTermination()
+    job(read_feed(spark, feed, args.input), *tables, args.output, args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
-    _deliver(all_queries()[args.name](spark, args.data), args)
+    query = all_queries()[args.name]
+    options = {name: value for name in QUERY_OPTIONS if (value := getattr(args, name)) is not None}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(QUERY_OPTIONS[name] for name in unknown))}")
+    _deliver(query(spark, args.data, **options), args)
+
+
+def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the five catalog questions for the chosen products and groups, or for all if none is chosen."""
+    asins, groups = args.asins, args.groups
+    if args.asin_file:
+        asins = spark.read.text(args.asin_file).toDF("asin")
+    if asins is not None or groups is not None:
+        asins, groups = [] if asins is None else asins, groups or []
+    answers = questions.answer_questions(Catalog(spark, args.data), asins, groups, args.k, args.form)
+    _deliver(answers if args.output else answers.orderBy("subject", "report", "entry"), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,8 +127,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    jobs = [command(run) for run in (_load, _validate, _reports, _stage, _merge, _stream)]
-    *_, reports, stage, merger, stream = jobs
+    jobs = [command(run) for run in (_load, _validate, _reports, _stage, _merge, _refresh, _stream)]
+    *_, reports, stage, merger, refresh, stream = jobs
     for job in jobs:
         job.add_argument("--input", required=True, help="the feed folder" if job is stream else "a dump file or folder")
         job.add_argument("--output", required=True, help="the folder to write under")
@@ -106,17 +136,30 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--report", nargs="+", choices=list(dump_reports.REPORTS), help="all by default")
     stage.add_argument("--max-files", type=int, help="stop after this many files")
     merger.add_argument("--data", required=True, help="the stored catalog; may be the same as --output")
+    refresh.add_argument("--data", required=True, help="the stored catalog, which stays as it is")
     stream.add_argument("job", choices=list(STREAMS))
     stream.add_argument("--data", help="the stored catalog, for jobs that use it")
     stream.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
-    stream.add_argument("--remember-for", help="forget delivered ids after this long, such as '30 days'")
 
-    query, sql = command(_query), command(_sql)
+    export = command(_export)
+    export.add_argument("--data", required=True, help="the stored catalog")
+    export.add_argument("--output", required=True, help="the folder for the text files")
+
+    ask, query, sql = command(_ask), command(_query), command(_sql)
+    keys = ask.add_mutually_exclusive_group()
+    keys.add_argument("--asin", nargs="+", dest="asins", help="the products to ask about")
+    keys.add_argument("--asin-file", help="a text file with one product key per line")
+    ask.add_argument("--group", nargs="+", dest="groups", help="the groups to ask about, each by its first word")
+    ask.add_argument("--k", type=int, help="the length of each list; five reviews and ten products by default")
+    ask.add_argument("--form", choices=questions.FORMS, default="direct", help="both give the same rows")
+    query.add_argument("--asin", nargs="+", dest="asins", help="only these products, for queries per product")
+    query.add_argument("--group", help="the product group, for queries on one group")
+    query.add_argument("--k", type=int, help="the length of each list, for rankings")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see the list command")
     sql.add_argument("statement")
     sql.add_argument("--tables", nargs="+", choices=list(SCHEMAS), default=list(CATALOG_KEYS), help="views to create")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"), help="value of :NAME")
-    for question in (query, sql):
+    for question in (ask, query, sql):
         question.add_argument("--data", required=True, help="the folder that holds the tables")
         question.add_argument("--output", help="write the whole result here instead of showing its first rows")
         question.add_argument("--format", choices=FORMATS, default="parquet")

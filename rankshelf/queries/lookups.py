@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rankshelf.analytics import products, reviews, similar
 from rankshelf.functions import rules
 from rankshelf.operators import filters
+from rankshelf.plans.questions import request_table
 from rankshelf.queries.shared_sql import TOKEN
 from rankshelf.sources.catalog import Catalog
 
 
-def lookup_products(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_products(spark: SparkSession, folder: str, asins: filters.Asins = None) -> DataFrame:
     """For each request, the main fields and the display label of the product that it names."""
-    return products.lookup_products(*Catalog(spark, folder).tables("product_requests", "products"))
+    catalog = Catalog(spark, folder)
+    return products.lookup_products(request_table(catalog, asins), catalog.table("products"))
 
 
 LOOKUP_PRODUCTS_SQL = """
@@ -21,9 +23,10 @@ FROM product_requests r LEFT JOIN products p ON p.asin = r.asin
 """
 
 
-def filter_products(spark: SparkSession, folder: str) -> DataFrame:
+def filter_products(spark: SparkSession, folder: str, asins: filters.Asins = None) -> DataFrame:
     """The products that users have asked about."""
-    return filters.filter_products(*Catalog(spark, folder).tables("products", "product_requests"))
+    catalog = Catalog(spark, folder)
+    return filters.filter_products(catalog.table("products"), request_table(catalog, asins))
 
 
 FILTER_PRODUCTS_SQL = "SELECT * FROM products WHERE asin IN (SELECT asin FROM product_requests)"
@@ -117,17 +120,18 @@ SELECT e.*, salesrank FROM ({JOIN_SOURCE_RANK_SQL}) e JOIN products t ON t.asin
 """
 
 
-def better_selling_similar(spark: SparkSession, folder: str) -> DataFrame:
+def better_selling_similar(spark: SparkSession, folder: str, asins: filters.Asins = None) -> DataFrame:
     """The similar products with a smaller sales rank number than each product, unranked ones (-1) included."""
-    return similar.better_selling_similar(*Catalog(spark, folder).tables("products", "similar_edges"))
+    return similar.better_selling_similar(*Catalog(spark, folder).tables("products", "similar_edges"), asins=asins)
 
 
 BETTER_SELLING_SIMILAR_SQL = f"{JOIN_SIMILAR_RANK_SQL} WHERE salesrank < source_salesrank"
 
 
-def better_selling_ranked_similar(spark: SparkSession, folder: str) -> DataFrame:
+def better_selling_ranked_similar(spark: SparkSession, folder: str, asins: filters.Asins = None) -> DataFrame:
     """The similar products that really outsell each product: both must have a sales rank."""
-    return similar.better_selling_similar(*Catalog(spark, folder).tables("products", "similar_edges"), ranked_only=True)
+    tables = Catalog(spark, folder).tables("products", "similar_edges")
+    return similar.better_selling_similar(*tables, ranked_only=True, asins=asins)
 
 
 BETTER_SELLING_RANKED_SIMILAR_SQL = f"{BETTER_SELLING_SIMILAR_SQL} AND salesrank <> -1 AND source_salesrank <> -1"

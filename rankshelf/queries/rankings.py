@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankshelf.analytics import leaders, reviews
 from rankshelf.functions.rules import CATALOG_ORDER
 from rankshelf.operators import ranking
-from rankshelf.operators.filters import filter_ranked
+from rankshelf.operators.filters import Asins, filter_ranked
 from rankshelf.queries.shared_sql import TOKEN
 from rankshelf.sources.catalog import Catalog
 
@@ -18,9 +18,9 @@ _TIES = "product_id NULLS LAST, asin"
 _BY_FIRST_WORD = f"(SELECT * REPLACE (regexp_extract_all(product_group, {TOKEN})[1] AS product_group) FROM products)"
 
 
-def helpful_five_star_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def helpful_five_star_reviews(spark: SparkSession, folder: str, asins: Asins = None, k: int = 5) -> DataFrame:
     """Each product's five most helpful five-star reviews."""
-    return reviews.helpful_five_star_reviews(Catalog(spark, folder).table("reviews"))
+    return reviews.helpful_five_star_reviews(Catalog(spark, folder).table("reviews"), asins, k)
 
 
 HELPFUL_FIVE_STAR_REVIEWS_SQL = _REVIEW_LIST.format(
@@ -28,9 +28,9 @@ HELPFUL_FIVE_STAR_REVIEWS_SQL = _REVIEW_LIST.format(
 )
 
 
-def helpful_below_five_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def helpful_below_five_reviews(spark: SparkSession, folder: str, asins: Asins = None, k: int = 5) -> DataFrame:
     """Each product's five most helpful reviews with fewer than five stars."""
-    return reviews.helpful_below_five_reviews(Catalog(spark, folder).table("reviews"))
+    return reviews.helpful_below_five_reviews(Catalog(spark, folder).table("reviews"), asins, k)
 
 
 HELPFUL_BELOW_FIVE_REVIEWS_SQL = _REVIEW_LIST.format(
@@ -38,25 +38,25 @@ HELPFUL_BELOW_FIVE_REVIEWS_SQL = _REVIEW_LIST.format(
 )
 
 
-def highest_rated_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def highest_rated_reviews(spark: SparkSession, folder: str, asins: Asins = None, k: int = 5) -> DataFrame:
     """Each product's five reviews with most stars."""
-    return reviews.highest_rated_reviews(Catalog(spark, folder).table("reviews"))
+    return reviews.highest_rated_reviews(Catalog(spark, folder).table("reviews"), asins, k)
 
 
 HIGHEST_RATED_REVIEWS_SQL = _REVIEW_LIST.format(side="", order="rating DESC", condition="rating IS NOT NULL")
 
 
-def most_helpful_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def most_helpful_reviews(spark: SparkSession, folder: str, asins: Asins = None, k: int = 5) -> DataFrame:
     """Each product's five most helpful reviews."""
-    return reviews.most_helpful_reviews(Catalog(spark, folder).table("reviews"))
+    return reviews.most_helpful_reviews(Catalog(spark, folder).table("reviews"), asins, k)
 
 
 MOST_HELPFUL_REVIEWS_SQL = _REVIEW_LIST.format(side="", order="helpful DESC", condition="helpful IS NOT NULL")
 
 
-def review_extremes(spark: SparkSession, folder: str) -> DataFrame:
+def review_extremes(spark: SparkSession, folder: str, asins: Asins = None, k: int = 5) -> DataFrame:
     """Each product's five most helpful reviews among its highest rated, and five among its lowest rated."""
-    return reviews.review_extremes(Catalog(spark, folder).table("reviews"))
+    return reviews.review_extremes(Catalog(spark, folder).table("reviews"), asins, k)
 
 
 REVIEW_EXTREMES_SQL = "UNION ALL".join(
@@ -86,9 +86,9 @@ SELECT *, row_number() OVER (ORDER BY salesrank, {_TIES}) AS rank FROM products
 """
 
 
-def best_sellers(spark: SparkSession, folder: str, group: str = "Book") -> DataFrame:
+def best_sellers(spark: SparkSession, folder: str, group: str = "Book", k: int = 10) -> DataFrame:
     """The ten best sellers of one group, by default Book."""
-    return leaders.best_sellers(Catalog(spark, folder).table("products"), group)
+    return leaders.best_sellers(Catalog(spark, folder).table("products"), group, k=k)
 
 
 BEST_SELLERS_SQL = f"""
@@ -97,9 +97,9 @@ FROM {_BY_FIRST_WORD} WHERE product_group = 'Book' AND salesrank <> -1 QUALIFY r
 """
 
 
-def best_sellers_by_group(spark: SparkSession, folder: str) -> DataFrame:
+def best_sellers_by_group(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten best sellers of every group, with groups told apart by their whole name."""
-    return leaders.best_sellers_by_group(Catalog(spark, folder).table("products"), match="exact", keep=["title"])
+    return leaders.best_sellers_by_group(Catalog(spark, folder).table("products"), match="exact", keep=["title"], k=k)
 
 
 BEST_SELLERS_BY_GROUP_SQL = f"""
@@ -109,9 +109,9 @@ FROM products WHERE product_group IS NOT NULL AND salesrank <> -1 QUALIFY rank <
 """
 
 
-def top_rated(spark: SparkSession, folder: str, group: str = "Book") -> DataFrame:
+def top_rated(spark: SparkSession, folder: str, group: str = "Book", k: int = 10) -> DataFrame:
     """The ten highest declared average ratings of one group, by default Book."""
-    return leaders.top_rated(Catalog(spark, folder).table("products"), group)
+    return leaders.top_rated(Catalog(spark, folder).table("products"), group, k=k)
 
 
 TOP_RATED_SQL = f"""
@@ -120,9 +120,9 @@ FROM {_BY_FIRST_WORD} WHERE product_group = 'Book' AND NOT isnan(avg_rating) QUA
 """
 
 
-def top_rated_by_group(spark: SparkSession, folder: str) -> DataFrame:
+def top_rated_by_group(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten highest declared average ratings of every group, with groups told apart by their first word."""
-    return leaders.top_rated_by_group(Catalog(spark, folder).table("products"))
+    return leaders.top_rated_by_group(Catalog(spark, folder).table("products"), k=k)
 
 
 TOP_RATED_BY_GROUP_SQL = f"""
@@ -132,9 +132,9 @@ FROM {_BY_FIRST_WORD} WHERE product_group IS NOT NULL AND NOT isnan(avg_rating)
 """
 
 
-def top_rated_group_contains(spark: SparkSession, folder: str) -> DataFrame:
+def top_rated_group_contains(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten top rated products among those whose group name contains Book, Music, DVD or Video."""
-    return leaders.top_rated_group_contains(Catalog(spark, folder).table("products"))
+    return leaders.top_rated_group_contains(Catalog(spark, folder).table("products"), k=k)
 
 
 TOP_RATED_GROUP_CONTAINS_SQL = f"""
@@ -145,9 +145,9 @@ WHERE contains(product_group, search_text) AND NOT isnan(avg_rating) QUALIFY ran
 """
 
 
-def top_helpful_positive(spark: SparkSession, folder: str) -> DataFrame:
+def top_helpful_positive(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten products whose positive reviews were found most helpful on average."""
-    return leaders.top_helpful_positive(*Catalog(spark, folder).tables("products", "reviews"))
+    return leaders.top_helpful_positive(*Catalog(spark, folder).tables("products", "reviews"), k=k)
 
 
 TOP_HELPFUL_POSITIVE_SQL = f"""
@@ -157,9 +157,9 @@ FROM reviews JOIN products USING (asin) WHERE rating >= 4 AND helpful > 0 GROUP
 """
 
 
-def top_rated_weighted(spark: SparkSession, folder: str) -> DataFrame:
+def top_rated_weighted(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten best rated products per group by their stored reviews, damped towards the overall mean."""
-    return leaders.top_rated_weighted(*Catalog(spark, folder).tables("products", "reviews"))
+    return leaders.top_rated_weighted(*Catalog(spark, folder).tables("products", "reviews"), k=k)
 
 
 TOP_RATED_WEIGHTED_SQL = f"""

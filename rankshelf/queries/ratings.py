@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.analytics import ratings
+from rankshelf.operators.filters import Asins
+from rankshelf.plans.questions import request_table
 from rankshelf.sources.catalog import Catalog
 
 _DATED = """WITH dated AS (
@@ -56,17 +58,17 @@ def yearly_rating_lists(spark: SparkSession, folder: str) -> DataFrame:
 YEARLY_RATING_LISTS_SQL = f"{_DATED} SELECT asin, review_year, {_LIST}, {_TOTALS} FROM dated GROUP BY ALL"
 
 
-def yearly_rating(spark: SparkSession, folder: str) -> DataFrame:
+def yearly_rating(spark: SparkSession, folder: str, asins: Asins = None) -> DataFrame:
     """Each product's mean rating per calendar year."""
-    return ratings.yearly_rating(_reviews(spark, folder))
+    return ratings.yearly_rating(_reviews(spark, folder), asins)
 
 
 YEARLY_RATING_SQL = f"{_DATED} SELECT asin, review_year, {_TOTALS} FROM dated GROUP BY ALL"
 
 
-def daily_rating(spark: SparkSession, folder: str) -> DataFrame:
+def daily_rating(spark: SparkSession, folder: str, asins: Asins = None) -> DataFrame:
     """Each product's mean rating on every day on which it was reviewed."""
-    return ratings.daily_rating(_reviews(spark, folder))
+    return ratings.daily_rating(_reviews(spark, folder), asins)
 
 
 DAILY_RATING_SQL = f"""{_DATED}
@@ -74,9 +76,10 @@ SELECT asin, review_date, count(*) AS n_reviews, avg(rating) AS mean_rating FROM
 """
 
 
-def rating_evolution(spark: SparkSession, folder: str) -> DataFrame:
+def rating_evolution(spark: SparkSession, folder: str, asins: Asins = None) -> DataFrame:
     """Each requested product's mean rating so far, on every day that the reviews cover."""
-    return ratings.rating_evolution(*Catalog(spark, folder).tables("products", "reviews", "product_requests"))
+    catalog = Catalog(spark, folder)
+    return ratings.rating_evolution(*catalog.tables("products", "reviews"), request_table(catalog, asins))
 
 
 RATING_EVOLUTION_SQL = """
@@ -93,9 +96,9 @@ WINDOW so_far AS (PARTITION BY asin ORDER BY review_date)
 """
 
 
-def trailing_rating(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_rating(spark: SparkSession, folder: str, asins: Asins = None) -> DataFrame:
     """On every reviewed day, each product's mean rating of the last 90 days beside its lifetime mean."""
-    return ratings.trailing_rating(_reviews(spark, folder))
+    return ratings.trailing_rating(_reviews(spark, folder), asins)
 
 
 TRAILING_RATING_SQL = f"""{_DATED}

@@ -6,8 +6,9 @@ The dump reports are written to ``output`` if it is given, and the per-product o
 from pyspark.sql import DataFrame, SparkSession
 
 from rankshelf.analytics import ratings
+from rankshelf.functions.rules import MAIN_GROUPS
 from rankshelf.operators.filters import Asins, filter_ranked
-from rankshelf.plans import dump_reports, export, sql_reports
+from rankshelf.plans import dump_reports, export, questions, sql_reports
 from rankshelf.queries.shared_sql import DUMP, TOKEN
 from rankshelf.schemas import CATALOG_KEYS
 from rankshelf.sources import dump_files, report_files
@@ -132,10 +133,12 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
 SQL_VIEWS_SQL = " UNION ALL ".join(f"SELECT '{view}' AS view_name, {_COUNTS} FROM {view}" for view in CATALOG_KEYS)
 
 
-def sql_product_reports(spark: SparkSession, folder: str) -> DataFrame:
+def sql_product_reports(spark: SparkSession, folder: str, asins: Asins = None, k: int = 5) -> DataFrame:
     """In SQL: helpful reviews, better-selling neighbours and yearly ratings of the products that users asked about."""
-    Catalog(spark, folder).create_views(*sql_reports.PRODUCT_VIEWS)
-    return sql_reports.sql_product_reports(spark)
+    catalog, (requests, *stored) = Catalog(spark, folder), sql_reports.PRODUCT_VIEWS
+    catalog.create_views(*stored)
+    questions.request_table(catalog, asins).createOrReplaceTempView(requests)
+    return sql_reports.sql_product_reports(spark, k)
 
 
 SQL_PRODUCT_REPORTS_SQL = """
@@ -156,10 +159,10 @@ SELECT * FROM everything WHERE asin IN (SELECT asin FROM products JOIN product_r
 """
 
 
-def sql_group_reports(spark: SparkSession, folder: str) -> DataFrame:
+def sql_group_reports(spark: SparkSession, folder: str, group: str | None = None, k: int = 10) -> DataFrame:
     """In SQL: the ten best sellers and the ten top rated among books, music, DVDs and videos."""
     Catalog(spark, folder).create_views(*sql_reports.GROUP_VIEWS)
-    return sql_reports.sql_group_reports(spark)
+    return sql_reports.sql_group_reports(spark, MAIN_GROUPS if group is None else [group], k)
 
 
 SQL_GROUP_REPORTS_SQL = f"""

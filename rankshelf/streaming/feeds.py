@@ -19,24 +19,13 @@ from rankshelf.sources.versioned import CommitLog
 BYTES_PER_BATCH = 16 * 2**30
 
 
-def read_feed(
-    spark: SparkSession, feed: str, inbox: str, remember_for: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, as a stream of ``review_feed`` or ``record_feed`` rows.
-
-    Jobs remember every id to recognise redeliveries. If the source redelivers only within some time, such as
-    ``"30 days"``, pass that as ``remember_for`` from a job's first start on, and its state stops growing.
-    """
-    rows = spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", bytes_per_batch).parquet(inbox)
-    if remember_for:
-        return rows.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", remember_for)
-    return rows
+def read_feed(spark: SparkSession, feed: str, inbox: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The Parquet files that arrive in ``inbox``, as a stream of ``review_feed`` or ``record_feed`` rows."""
+    return spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", bytes_per_batch).parquet(inbox)
 
 
 def first_deliveries(feed: DataFrame, key: str, *columns: str) -> DataFrame:
-    """The ``key`` and ``columns`` of a stream from ``read_feed``, without redeliveries."""
-    if "read_at" in feed.columns:
-        return feed.select(key, *columns, "read_at").dropDuplicatesWithinWatermark([key]).drop("read_at")
+    """The ``key`` and ``columns`` of a stream from ``read_feed``, without redeliveries. Every key is remembered."""
     return feed.select(key, *columns).dropDuplicates([key])
 
 

@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rankshelf.schemas import SCHEMAS
 
@@ -117,3 +118,16 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text; the final one if ``df`` has been collected."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def written_plans() -> Iterator[list[tuple[list[str], str]]]:
+    """The columns and plan of every DataFrame that is written as Parquet inside a ``with`` block, by any thread."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        seen.append((writer._df.columns, plan_of(writer._df)))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield seen

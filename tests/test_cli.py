@@ -55,6 +55,29 @@ def test_load_merge_and_ask(spark, run, tmp_path):
     assert "|DVD " in run("sql", statement, "--data", catalog, "--param", "asin", "0000000011")
 
 
+def test_one_product_or_group_of_a_loaded_catalog(spark, run, tmp_path):
+    data, answers = ("--data", tmp_path / "catalog"), tmp_path / "answers"
+    run("load", "--input", write_files(tmp_path / "dump", SAMPLE), "--output", data[1])
+    (tmp_path / "keys.txt").write_text("0000000011\n11\nx' OR '1'='1\n")
+    for choice in (("--asin", "0000000011", "11"), ("--asin-file", tmp_path / "keys.txt", "--form", "sql")):
+        run("ask", *data, *choice, "--group", "Music", "--k", 1, "--output", answers)
+        assert rows_of(read_report(spark, str(answers))) == [
+            ("below_five", "0000000011", 5, "AAAAAAAAAAAAA5", 12),
+            ("best_sellers", "Music", 1, "B000000022", 100),
+            ("better_selling", "0000000011", 1, "B000000022", 100),
+            ("better_selling", "0000000011", 3, "0000000044", -1),
+            ("five_star", "0000000011", 1, "AAAAAAAAAAAAA1", 9),
+            ("top_rated", "Music", 1, "B000000022", 5),
+            ("yearly_rating", "0000000011", 2001, None, 15 / 4),
+            ("yearly_rating", "0000000011", 2002, None, 8 / 3),
+        ]
+    assert "|0000000066|Video " in run("query", "best_sellers", *data, "--group", "Video", "--k", 1)
+    for name in ("sql_product_reports", "rating_evolution", "lookup_products", "filter_products"):
+        assert "|0000000011|" in run("query", name, *data, "--asin", "0000000011")
+    with pytest.raises(SystemExit, match="takes no --asin"):
+        run("query", "best_sellers", *data, "--asin", "0000000011")
+
+
 def test_stream_command(spark, run, small, tmp_path):
     spark.read.parquet(f"{small}/record_feed.parquet").write.parquet(str(tmp_path / "inbox"))
     folders = ("--input", tmp_path / "inbox", "--output", tmp_path / "live")

@@ -1,14 +1,18 @@
 """The batch jobs: what they write, and what reruns and stops leave behind."""
 
+from pathlib import Path
+
 import pytest
 
 from rankshelf import Catalog
-from rankshelf.plans import dump_reports, load, merge
+from rankshelf.dump import rendering
+from rankshelf.dump.records import split_records
+from rankshelf.plans import dump_reports, load, merge, questions
 from rankshelf.plans.staging import Staging
 from rankshelf.schemas import CATALOG_KEYS
 from rankshelf.sources.versioned import CommitLog, VersionedTable
 from tests.sample_dump import SAMPLE, SEQUEL, numbered, write_files
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of, write_tables, written_plans
 
 
 class Stopped(Exception):
@@ -101,7 +105,7 @@ def test_merging_in_place_survives_a_stop_and_can_be_repeated(spark, tmp_path, m
     before = _contents(load.load_catalog(spark, write_files(tmp_path / "dump", SAMPLE), folder))
     catalog, lines = Catalog(spark, folder), frame(spark, "dump_lines", numbered(SEQUEL))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_before_commit(patch)
+        stop_before_commit(patch, "catalog")
         merge.merge_dump(catalog, lines, folder)
     assert _contents(catalog) == before
 
@@ -111,3 +115,65 @@ def test_merging_in_place_survives_a_stop_and_can_be_repeated(spark, tmp_path, m
     assert merged["reviews"][0][-1] == 99 and merged["reviews"][1:7] == before["reviews"][1:7]
     assert rows_of(VersionedTable(spark, f"{folder}/link_changes").read(), "action") == [("removed",)] * 5
     assert _contents(merge.merge_dump(catalog, lines, folder)) == merged
+
+
+def test_a_file_id_that_the_ledger_holds_is_refused(spark, tmp_path):
+    dump, root = write_files(tmp_path / "dump", SEQUEL), str(tmp_path / "staging")
+    Staging(spark, root).load(dump)
+    (tmp_path / "dump" / "file_id=1").write_text(SEQUEL)
+    with pytest.raises(ValueError, match="file_id=1"):
+        Staging(spark, root).load(dump)
+
+
+def test_jobs_on_text_copy_no_lines_and_leave_no_intermediate_results(spark, tmp_path):
+    dump, shared = write_files(tmp_path / "dump", SEQUEL), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    with written_plans() as writes:
+        load.load_catalog(spark, dump, str(tmp_path / "catalog"))
+        dump_reports.run_reports(spark, dump, str(tmp_path / "reports"), ["0000000100"], ["dump_yearly_rating"])
+        Staging(spark, str(tmp_path / "staging")).load(dump)
+    assert writes and not any({"value", "line_text"} & set(columns) for columns, _ in writes)
+    assert set(shared.glob("*/*")) == before
+
+
+def test_a_report_on_one_product_drops_other_blocks_before_the_shuffle(spark):
+    lines = frame(spark, "dump_lines", numbered(SAMPLE, SEQUEL))
+    chosen = split_records(lines, block_lines=8).first_per_asin().of_products(["0000000100"])
+    assert rows_of(chosen.lines, "file_id", "line_no") == [(2, line_no) for line_no in range(8, 16)]
+    plan = plan_of(dump_reports.build_report("dump_yearly_rating", lines, ["0000000100"]))
+    assert plan.index("Exchange hashpartitioning(block") < plan.index("BroadcastHashJoin")
+
+
+def test_a_stopped_refresh_is_completed_with_the_same_changes(spark, tmp_path, monkeypatch):
+    stored = {"products": [("0000000011", 1, True, None, "Book", 500), ("other", 2, True, None, "Toy", 9)]}
+    stored["similar_edges"] = [("other", 1, "0000000011")]
+    catalog = Catalog(spark, write_tables(tmp_path / "stored", stored))
+    lines, output = frame(spark, "dump_lines", numbered(SEQUEL)[:4]), str(tmp_path / "refreshed")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_commit(patch, "changes")
+        questions.refresh_catalog(catalog, lines, output)
+    expected = [
+        ("best_sellers", "Book", 1, "removed", "0000000011", 500.0),
+        ("best_sellers", "DVD", 1, "added", None, None, "0000000011", 1.0),
+        ("better_selling", "other", 1, "added", None, None, "0000000011", 1.0),
+    ]
+    assert_rows(questions.refresh_catalog(catalog, lines, output), expected)
+    with pytest.raises(ValueError, match="another output"):
+        questions.refresh_catalog(catalog, lines, catalog.folder)
+
+
+def test_an_exported_dump_loads_as_the_same_catalog(spark, tmp_path):
+    catalog = load.load_catalog(spark, write_files(tmp_path / "dump", SAMPLE), str(tmp_path / "catalog"))
+    for _ in range(2):
+        rendering.export_dump(*catalog.tables(*CATALOG_KEYS), str(tmp_path / "export"))
+    text = "".join(path.read_text() for path in (tmp_path / "export").glob("v*.txt"))
+    assert text.count("Id:   0\nASIN: 0000000000\n  discontinued product\n\n") == 1
+    assert _contents(load.load_catalog(spark, str(tmp_path / "export"), str(tmp_path / "again"))) == _contents(catalog)
+
+
+def test_ratings_are_exported_as_plain_decimals(spark):
+    written = {4.0: "4", 40.0: "40", 0.0: "0", -4.25: "-4.25", 1.5e-5: "0.000015", 1.2e10: "12000000000", 1e999: "?"}
+    rows = [{"asin": text, "has_details": True, "avg_rating": rating} for rating, text in written.items()]
+    tables = [frame(spark, name, rows if name == "products" else []) for name in CATALOG_KEYS]
+    lines = rows_of(rendering.record_lines(*tables).where("line_text LIKE '%avg rating%'"), "asin", "line_text")
+    assert [line.split()[-1] for _, line in lines] == sorted(written.values())

@@ -6,7 +6,7 @@ from rankshelf import Catalog
 from rankshelf.analytics import reviews
 from rankshelf.operators.joins import skew_join
 from rankshelf.queries import all_queries
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, written_plans
 
 QUERIES = all_queries()
 
@@ -68,3 +68,16 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 def test_reviews_find_their_records_without_a_join(spark, small):
     plan = plan_of(QUERIES["parse_reviews"](spark, small))
     assert "Join" not in plan and plan.count("Exchange") == 3
+
+
+@pytest.mark.parametrize("name", ["run_all_reports", "load_catalog", "refresh_catalog", "stream_helpful_reviews"])
+def test_the_plans_that_jobs_write_with_have_no_step_that_cannot_scale(spark, awkward, name):
+    with written_plans() as writes:
+        QUERIES[name](spark, awkward)
+    unscalable = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "Exchange SinglePartition")
+    assert writes and not [step for _, plan in writes for step in unscalable if step in plan]
+
+
+def test_both_ends_of_the_reviews_come_from_one_scan_and_shuffle(spark, small):
+    plan = plan_of(QUERIES["review_extremes"](spark, small))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1

@@ -16,7 +16,7 @@ def outcomes(request, spark):
     """The rows and plan of each selected case. Tiny queries mostly wait, so several run at a time."""
 
     def run(name, folder):
-        session = spark.newSession() if name.startswith("sql_") else spark
+        session = spark.newSession() if name.startswith(("sql_", "ask_")) else spark
         result = QUERIES[name](session, folder)
         return plan_of(result), result.toArrow()
 

@@ -48,14 +48,14 @@ def test_every_job_survives_redeliveries_and_a_stop_after_a_commit(spark, awkwar
 class Feed:
     """Delivers rows to a job one batch at a time, and shows the job's tables."""
 
-    def __init__(self, spark, folder, name, job, remember_for=None):
-        self.spark, self.name, self.job, self.remember_for = spark, name, job, remember_for
+    def __init__(self, spark, folder, name, job):
+        self.spark, self.name, self.job = spark, name, job
         self.inbox, self.output = folder / "inbox", str(folder / "output")
         self.inbox.mkdir()
 
     def deliver(self, *rows):
         pq.write_table(arrow_table(self.name, rows), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
-        self.job(read_feed(self.spark, self.name, str(self.inbox), self.remember_for), self.output).awaitTermination()
+        self.job(read_feed(self.spark, self.name, str(self.inbox)), self.output).awaitTermination()
 
     def table(self, name):
         return VersionedTable(self.spark, f"{self.output}/{name}").read()
@@ -91,12 +91,11 @@ def test_fetches_without_an_asin_are_quarantined_once(spark, tmp_path):
     assert_rows(feed.table("products"), [("a", 1, True, "Stored")])
 
 
-@pytest.mark.parametrize(("remember_for", "expected"), [("1 day", [1, 2]), ("1 millisecond", [1, 1, 2])])
-def test_ids_are_forgotten_only_after_the_given_time(spark, tmp_path, remember_for, expected):
-    feed = Feed(spark, tmp_path, "review_feed", reviews.ingest_reviews, remember_for)
-    for review in [_review(1, 0, 5), _review(2, -1_000_000, 5), _review(1, 0, 5)]:
+def test_a_redelivery_counts_once_however_late(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "review_feed", reviews.ingest_reviews)
+    for review in [_review(1, 0, 5), _review(2, 1_000_000, 5), _review(1, 0, 5)]:
         feed.deliver(review)
-    assert [event_id for (event_id,) in rows_of(feed.table("accepted"), "event_id")] == expected
+    assert rows_of(feed.table("accepted"), "event_id") == [(1,), (2,)]
 
 
 def test_a_stream_does_not_start_over_on_filled_tables(spark, tmp_path):
