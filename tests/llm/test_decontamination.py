@@ -15,7 +15,8 @@ DRAW = random.Random(1)
 DOCS = ODD_ROWS + [(100 + number, " ".join(DRAW.choices("abcD", k=DRAW.randrange(30)))) for number in range(60)]
 # A made-up benchmark.
 ITEMS = [(f"q{number}", ", ".join(DRAW.choices("Abcd", k=DRAW.randrange(3, 9)))) for number in range(8)]
-ITEMS += [("short", "ONE!"), ("none", "?"), ("null", None), (None, prose(11, 5)), ("accents", "s 1984 Ünïcode İstanbul")]
+ITEMS += [("short", "ONE!"), ("none", "?"), ("null", None), (None, prose(11, 5))]
+ITEMS += [("accents", "s 1984 Ünïcode İstanbul")]
 ITEMS += [("twice", prose(10, 12)), ("twice", prose(10, 12)), ("end", " ".join(prose(7, 30_000).split()[-6:]))]
 
 
