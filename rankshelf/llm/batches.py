@@ -126,6 +126,12 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
     return F.arrow_udf(over_texts, returns)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker lives on after its task, and would otherwise stay at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def struct_of(**fields) -> pa.StructArray:
     """An Arrow struct array with a field per keyword."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.functions.expressions import named
-from rankshelf.llm.batches import Ragged, offsets_of, ranges, text_slices
+from rankshelf.llm.batches import Ragged, offsets_of, ranges, release_memory, text_slices
 from rankshelf.llm.subwords import Subwords
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -84,6 +84,7 @@ def _pack_shard(
         yield _placed(pieces.filter(is_full), next_id + np.arange(n_full), np.zeros(n_full, np.int64))
         waiting.append(pieces.filter(~is_full))
         next_id += n_full
+        release_memory()
     if not waiting:
         return
 
@@ -92,8 +93,9 @@ def _pack_shard(
     plans = (place_by_sum_of_squares(sizes, capacity, open_early) for open_early in (True, False))
     sequences, offsets = min(plans, key=lambda plan: plan[0].max(initial=0))
     bounds = offsets_of(np.array([len(pieces) for pieces in waiting]))
-    for pieces, start, stop in zip(waiting, bounds, bounds[1:]):
-        yield _placed(pieces, next_id + sequences[start:stop], offsets[start:stop])
+    for start, stop in zip(bounds, bounds[1:]):
+        yield _placed(waiting.pop(0), next_id + sequences[start:stop], offsets[start:stop])
+    release_memory()
 
 
 def pack_documents(

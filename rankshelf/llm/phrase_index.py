@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
-from rankshelf.llm.batches import Ragged, bounded_runs, offsets_of, ranges, split_words, text_slices
+from rankshelf.llm.batches import Ragged, bounded_runs, offsets_of, ranges, release_memory, split_words, text_slices
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # A row with a term has its positions, counted through the segment. A row with the empty term stands for a document:
@@ -58,9 +58,11 @@ def _invert(segment_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         by_term = np.sort((words.values.astype(np.int64) << POSITION_BITS) + np.arange(len(words.values)))
         postings = Ragged(by_term.astype(np.int32), offsets_of(np.bincount(words.values)))
         yield _segment_rows(segment, term=terms.view(pa.string()), positions=postings.to_arrow())
+        del terms, words, by_term, postings
+        release_memory()
 
 
-def build_index(docs: DataFrame, segment_bytes: int = 12 << 20) -> DataFrame:
+def build_index(docs: DataFrame, segment_bytes: int = 6 << 20) -> DataFrame:
     """The postings of every word of every ``text``, as rows of ``INDEX_SCHEMA``.
 
     Store the result, for example as Parquet, and search the stored table: segments are numbered as they are made.
