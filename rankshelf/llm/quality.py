@@ -156,7 +156,11 @@ def train_quality_classifier(
     share_good = _sigmoid(prior)
     weights = np.where(is_good, share_good / is_good.sum(), (1 - share_good) / (~is_good).sum())
     usual_saving = float(np.quantile(saving / n_bytes, 0.5, weights=weights, method="inverted_cdf"))
-    slope, intercept = platt_scaling(_per_byte(saving, n_bytes, usual_saving), is_good)
+    values = _per_byte(saving, n_bytes, usual_saving)
+    if np.median(values[~is_good]) < 0 < usual_saving:
+        # Under smoothed labels, texts far out on their own side would flatten the curve where it has to decide.
+        values = values.clip(0, usual_saving)
+    slope, intercept = platt_scaling(values, is_good)
     correction = prior - _log_odds(is_good.sum(), (~is_good).sum())
     return QualityClassifier(dictionaries, usual_saving, slope, intercept + correction)
 

@@ -1,7 +1,19 @@
 """Each stage removes the document that was planted for it, and clean documents reach the sequences."""
 
 import corpus_pipeline
-from tests.llm.corpus import frame, prose
+from tests.llm.corpus import ODD_ROWS, frame, in_any_order, prose
+
+SCHEMAS = {
+    "documents": "doc_id long, text string, lang string",
+    "labels": "doc_id long, quality int",
+    "benchmark": "item_id long, text string",
+}
+
+
+def run_on(spark, folder, **tables):
+    for name, schema in SCHEMAS.items():
+        frame(spark, tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+    return corpus_pipeline.run(spark, str(folder))
 
 
 def test_planted_documents_go_and_clean_ones_are_packed(spark, tmp_path, library_ids):
@@ -11,13 +23,17 @@ def test_planted_documents_go_and_clean_ones_are_packed(spark, tmp_path, library
     item = prose(500, 15)
     planted = {200: None, 201: "", 202: clean[1], 203: clean[2] + " the end", 204: f"{prose(204, 200)} {item}"}
     rows = [(doc_id, text, "aa") for doc_id, text in (clean | spam | planted).items()]
-    tables = {
-        "documents": (rows + rows[:1], "doc_id long, text string, lang string"),
-        "labels": ([(doc_id, int(doc_id in clean)) for doc_id in clean | spam], "doc_id long, quality int"),
-        "benchmark": ([(1, item)], "item_id long, text string"),
-    }
-    for name, (content, schema) in tables.items():
-        frame(spark, content, schema).write.parquet(f"{tmp_path}/{name}.parquet")
-
-    packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
-    assert dict(packed.collect()) == {doc_id: len(library_ids(text)) + 1 for doc_id, text in clean.items()}
+    labels = [(doc_id, int(doc_id in clean)) for doc_id in clean | spam]
+    packed = run_on(spark, tmp_path, documents=rows + rows[:1], labels=labels, benchmark=[(1, item)])
+    lengths = dict(packed.groupBy("doc_id").sum("length").collect())
+    assert lengths == {doc_id: len(library_ids(text)) + 1 for doc_id, text in clean.items()}
+
+
+def test_with_nothing_to_learn_from_only_copies_and_texts_without_letters_go(spark, tmp_path):
+    packed = run_on(spark, tmp_path, documents=ODD_ROWS, labels=[(1, None), (None, 1)], benchmark=[(None, None)])
+    kept = packed.where("piece = 0").select("doc_id").collect()
+    assert in_any_order(kept) == in_any_order(zip([-12, 5, 6, 7, 8, 10, None]))
+
+
+def test_empty_tables(spark, tmp_path):
+    assert run_on(spark, tmp_path).collect() == []
