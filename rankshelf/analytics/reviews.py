@@ -65,9 +65,9 @@ def top_reviews(reviews: DataFrame, asins: Asins = None, k: int = 5) -> DataFram
 def review_extremes(reviews: DataFrame, asins: Asins = None, k: int = 5) -> DataFrame:
     """The most helpful among the highest rated reviews (``side`` high) and among the lowest rated (low)."""
     usable = filter_products(reviews, asins).where("rating IS NOT NULL AND helpful IS NOT NULL")
-    sided = usable.withColumn("side", F.expr("explode(array('high', 'low'))"))
-    order = ["IF(side = 'high', ~rating, rating)", "helpful DESC", "review_seq"]
-    return top_k(sided, ["asin", "side"], order, k).select("asin", "side", *_LISTED)
+    sided = usable.withColumn("is_high", F.expr("explode(array(true, false))"))
+    ranked = top_k(sided, ["asin", "is_high"], ["IF(is_high, ~rating, rating)", "helpful DESC", "review_seq"], k)
+    return ranked.selectExpr("asin", "IF(is_high, 'high', 'low') AS side", *_LISTED)
 
 
 def join_product_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:

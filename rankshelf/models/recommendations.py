@@ -38,7 +38,8 @@ def recommend_products(
         shown = skew_join(history, popular, "asin").groupBy("customer_id", "list_length", "taste", "taste_size")
         leanings = shown.agg(*named(n="count(*)", leaning="count(*) / (list_length + 1) / taste_size"))
         anything = customers.selectExpr("*", f"{ALL_TASTES} AS taste", "list_length AS n", "0D AS leaning")
-        offers = _first_places(leanings.drop("taste_size").unionByName(anything), _charts(popular), k).selectExpr(
+        charts = work.materialize(_charts(popular), "charts")
+        offers = _first_places(leanings.drop("taste_size").unionByName(anything), charts, k).selectExpr(
             "customer_id", "list_length", "asin", f"popularity * (leaning + 1 / {pairs.totals['n']}) AS score"
         )
         both = offers.unionByName(history.selectExpr("*", "true AS is_own"), allowMissingColumns=True)

@@ -25,24 +25,21 @@ def learn_tastes(history: DataFrame, work: Workspace) -> DataFrame:
     saved = work.save(hashed.where("list_length > 1"), "taste-reviews", n="greatest(count(*), 1)")
     reviews, n_reviews = saved.rows, saved.totals["n"]
     alone = reviews.groupBy("product").agg(*named(n_customers="count(*)")).selectExpr("*", "product AS taste")
-    labelled, affinity = _assess(reviews, alone, n_reviews)
+    labelled, affinity = _assess(reviews, alone, n_reviews, work)
     while True:
-        earlier, fit = (labelled, affinity), affinity.totals["fit"]
-        tastes = work.materialize(_vote(labelled.rows, affinity.rows), "tastes")
-        labelled, affinity = _assess(reviews, tastes, n_reviews)
-        for used in earlier:
-            used.release()
+        tastes, fit = work.materialize(_vote(labelled, affinity.rows), "tastes"), affinity.totals["fit"]
+        affinity.release()
+        labelled, affinity = _assess(reviews, tastes, n_reviews, work)
         if affinity.totals["fit"] - fit < SETTLED_GAIN * n_reviews * 1e6:
-            labelled.release()
             affinity.release()
             return tastes.select("product", "taste")
 
 
-def _assess(reviews: DataFrame, tastes: DataFrame, n_reviews: int) -> tuple[Saved, Saved]:
+def _assess(reviews: DataFrame, tastes: DataFrame, n_reviews: int, work: Workspace) -> tuple[DataFrame, Saved]:
     """The reviews with their taste and its ``share`` of all reviews; and how many each customer has of each taste."""
     shares = tastes.groupBy("taste").agg(*named(share=f"sum(n_customers) / {n_reviews}"))
-    labelled = save(skew_join(reviews, skew_join(tastes, shares, "taste"), "product"), "taste-reviews")
-    affinity = labelled.rows.groupBy("customer", "list_length", "taste", "share").agg(*named(n="count(*)"))
+    labelled = skew_join(reviews, work.materialize(skew_join(tastes, shares, "taste"), "tastes"), "product")
+    affinity = labelled.groupBy("customer", "list_length", "taste", "share").agg(*named(n="count(*)"))
     beyond_chance = millionths("n * ((n - 1) / (list_length - 1) - share)")
     return labelled, save(affinity, "affinity", fit=f"coalesce(sum({beyond_chance}), 0)")
 
