@@ -1,8 +1,8 @@
 """A small causal self-attention network in NumPy, as one task runs it on its share of the texts.
 
 Token and position embeddings pass through one masked attention head with a residual path and a ReLU, and predict the
-class of the next token. The token's share of its class comes from counts, so the probabilities of the whole vocabulary
-sum to one without a softmax over all of it.
+class of the next token. The token's share of its class, given the token before it, comes from counts, so the
+probabilities of the whole vocabulary sum to one without a softmax over all of it.
 """
 
 import math
@@ -213,18 +213,23 @@ class Learner:
         self._sizes, self._layout, self._rate, self._steps_before = sizes, layout, rate, steps_before
         self.weights, self.steps = weights.copy(), 0
         self.id_counts = np.zeros(len(layout.slot_of), np.int64)
+        self.pair_counts = np.zeros((sizes.slots, sizes.slots), np.int64)
         self._mean, self._mean_square = np.zeros_like(weights), np.zeros_like(weights)
 
     def learn(self, texts: Ragged) -> None:
-        """Learn once from every token of ``texts``, and count it."""
+        """Learn once from every token of ``texts``; count it, and its slot as the follower of the slot before."""
         boundary, context = len(self.id_counts) - 1, self._sizes.context
-        self.id_counts += np.bincount(texts.values, minlength=boundary + 1)
-        self.id_counts[boundary] += len(texts.lengths)
+        self._count(_with_boundaries(texts, boundary))
         parameters = self._sizes.unflatten(self.weights)
         for batch in windows(texts, boundary, context, context, shuffle=True):
             forward = ForwardPass(self._sizes, parameters, self._layout.slot_of.take(batch.inputs))
             self._step(forward.gradient(self._layout.class_of.take(batch.targets), batch.counts))
 
+    def _count(self, ids: np.ndarray) -> None:
+        self.id_counts += np.bincount(ids[1:], minlength=len(self.id_counts))
+        slots = self._layout.slot_of.astype(np.int32)[ids]
+        np.add.at(self.pair_counts.ravel(), slots[:-1] * self._sizes.slots + slots[1:], 1)
+
     def _step(self, gradient: np.ndarray) -> None:
         self.steps += 1
         # The moments of an unused slot would otherwise decay into subnormal numbers, on which processors crawl.

@@ -41,14 +41,21 @@ def next_token_probabilities(model: LanguageModel, history: list[int]) -> np.nda
     attention = np.exp(queries[:, -1] @ keys)
     hidden = np.maximum(values @ attention / attention.sum() + residual[:, -1], 0)
     odds, counts = np.exp(parameters["output"] @ np.append(hidden, 1)), model.id_counts + 0.01
-    return odds[class_of] / odds.sum() * counts / np.bincount(class_of, counts)[class_of]
+    slot_of, shares = model.layout.slot_of, []
+    followers, slot_totals = model.pair_counts[slot_of[history[-1]]], np.bincount(slot_of, counts)
+    for slot, own_class in zip(slot_of, class_of):
+        peers = np.unique(slot_of[class_of == own_class])
+        leaning, overall = np.count_nonzero(followers[peers]) + 1, slot_totals[slot] / slot_totals[peers].sum()
+        shares.append((followers[slot] + leaning * overall) / (followers[peers].sum() + leaning))
+    return odds[class_of] / odds.sum() * shares * counts / slot_totals[slot_of]
 
 
 def test_overlapping_windows_score_each_token_once():
     draw = np.random.default_rng(1)
-    layout = Layout(np.arange(11) % 8, np.arange(11) % 3)
-    model = LanguageModel(TINY, layout, TINY.initial_weights() * 2, draw.integers(0, 9, 11))
-    texts = [draw.integers(0, 10, length).tolist() for length in (0, 1, 5, 6, 9, 10, 0, 1000)]
+    layout = Layout(np.arange(11) % 8, np.arange(11) % 8 % 3)
+    counts = draw.integers(0, 9, 11), draw.integers(0, 3, (8, 8))
+    model = LanguageModel(TINY, layout, TINY.initial_weights() * 2, *counts)
+    texts = [draw.integers(0, 10, length).tolist() for length in (0, 1, 5, 6, 9, 10, 0, 1000, 903)]
     expected = []
     for text in texts:
         ids, total = [10, *text, 10], 0.0
@@ -68,11 +75,13 @@ def test_training_in_waves_sees_every_token_and_beats_counts_on_held_out_text(sp
     model = train_language_model(encoded, subwords.vocabulary_size, first_shard_bytes=400_000)
     seen = subwords.encode(training.toArrow()["text"].combine_chunks())
     assert model.id_counts.tolist() == [*np.bincount(seen.values, minlength=subwords.vocabulary_size), 900]
+    per_slot = np.bincount(model.layout.slot_of, model.id_counts).tolist()
+    assert model.pair_counts.sum(axis=0).tolist() == model.pair_counts.sum(axis=1).tolist() == per_slot
 
     held_out = subwords.encode(docs.where("doc_id % 10 = 0").toArrow()["text"].combine_chunks())
     by_counts = np.log10((model.id_counts + 0.01) / model.id_counts.sum())[held_out.values].sum()
     scores = model.log10_probabilities(held_out)
-    assert scores.sum() > 0.9 * by_counts
+    assert scores.sum() > 0.85 * by_counts
     backwards = model.log10_probabilities(as_lists(*(held_out.at(index)[::-1] for index in range(100))))
     assert (scores > backwards).mean() > 0.95
 
