@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.expressions import named
 from rankshelf.operators.joins import skew_join
-from rankshelf.sources.scratch import materialize
-
-SLOT_SECONDS = 600
+from rankshelf.sources.scratch import as_lookup, materialize, save
 
 
 def time_slot(time: str, seconds: int) -> Column:
@@ -22,6 +20,14 @@ def time_slot(time: str, seconds: int) -> Column:
     return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV INTERVAL '{int(seconds)}' SECOND")
 
 
+def _in_even_slots(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """``rows`` with a ``slot`` that never falls along ``order``. Slots hold about as many rows each, even in a burst.
+
+    They are range partitions, whose bounds Spark draws anew in each run; storing them gives all readers the same.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("slot", F.spark_partition_id()), "timeline")
+
+
 def asof_join(events: DataFrame, changes: DataFrame, key: str, event_time: str, change_time: str) -> DataFrame:
     """Add to each event the struct ``latest``: the key's last change at or before it, or null if there is none.
 
@@ -30,15 +36,17 @@ def asof_join(events: DataFrame, changes: DataFrame, key: str, event_time: str,
     probes = events.selectExpr(key, f"{event_time} AS time", "true AS is_event", "struct(*) AS event")
     marks = changes.selectExpr(key, f"{change_time} AS time", "false AS is_event", "struct(*) AS change")
     both = probes.unionByName(marks, allowMissingColumns=True)
-    timeline = materialize(both.withColumn("slot", time_slot("time", SLOT_SECONDS)), "timeline")
+    timeline = _in_even_slots(both, key, "time", "is_event", F.xxhash64("event"))
 
     slots = timeline.groupBy(key, "slot").agg(*named(closing="max_by(change, time) FILTER (WHERE NOT is_event)"))
     earlier_slots = f"PARTITION BY {key} ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     openings = slots.selectExpr(key, "slot", f"last(closing, true) OVER ({earlier_slots}) AS opening")
+    # Only the first key of a slot can have begun in an earlier one.
+    carried = as_lookup(save(openings.where("opening IS NOT NULL"), "openings", n_rows="count(*)"))
 
     same_slot = f"PARTITION BY {key}, slot ORDER BY time, is_event ROWS UNBOUNDED PRECEDING"
     matched = timeline.withColumn("recent", F.expr(f"last(change, true) OVER ({same_slot})")).where("is_event")
-    return skew_join(matched, openings, [key, "slot"]).selectExpr("event.*", "coalesce(recent, opening) AS latest")
+    return matched.join(carried, [key, "slot"], "left").selectExpr("event.*", "coalesce(recent, opening) AS latest")
 
 
 def value_runs(observations: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -47,7 +55,7 @@ def value_runs(observations: DataFrame, key: str, time: str, value: str) -> Data
     ``valid_to`` is the start of the key's next run, or null. A key has at most one observation per instant.
     """
     in_slot = f"PARTITION BY {key}, slot ORDER BY valid_from"
-    slotted = observations.withColumn("slot", time_slot(time, SLOT_SECONDS)).withColumnRenamed(time, "valid_from")
+    slotted = _in_even_slots(observations.select(key, time, value), key, time).withColumnRenamed(time, "valid_from")
     points = slotted.select("*", *named(valid_to=f"lead(valid_from) OVER ({in_slot})", n_rows="1L"))
     local = _join_equal_neighbours(points, key, value)
 

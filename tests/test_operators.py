@@ -17,6 +17,7 @@ from tests.support import assert_rows, assert_same, frame, settings
 # Clocks in Berlin skip an hour on this night, which must make no difference to times without a zone.
 NIGHT = dt.datetime(2024, 3, 31)
 BERLIN = {"spark.sql.session.timeZone": "Europe/Berlin"}
+MANY_SLOTS = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def _at(minutes: float) -> dt.datetime:
@@ -65,12 +66,22 @@ def test_asof_join(spark):
     changes = sorted({(random.choice("abc"), _at(random.randrange(30, 300))) for _ in range(40)})
     events = [(random.choice("abd"), _at(random.randrange(330))) for _ in range(200)] + changes[:5]
     expected = [(key, at, max((t for k, t in changes if k == key and t <= at), default=None)) for key, at in events]
-    with settings(spark, BERLIN):
+    with settings(spark, BERLIN | MANY_SLOTS):
         left, right = (frame(spark, "key string, time timestamp_ntz", rows) for rows in (events, changes))
         joined = asof_join(left, right, "key", "time", "time")
         assert_rows(joined.selectExpr("key", "time", "latest.time AS since"), expected)
 
 
+def test_a_burst_at_one_instant_is_spread_over_the_slots_of_an_asof_join(spark):
+    events = frame(spark, "key string, time timestamp_ntz, id bigint", [("a", _at(5), n) for n in range(1600)])
+    changes = frame(spark, "key string, time timestamp_ntz", [("a", _at(minute)) for minute in (4, 5, 6)])
+    with settings(spark, MANY_SLOTS):
+        joined = asof_join(events, changes, "key", "time", "time")
+        assert_rows(joined.selectExpr("id", "latest.time"), [(n, _at(5)) for n in range(1600)])
+    timeline = spark.read.parquet(*(path for path in joined.inputFiles() if "/timeline-" in path))
+    assert max(size for _, size in timeline.groupBy("slot").count().collect()) < 200
+
+
 def test_value_runs_continue_across_slots(spark):
     random = Random(3)
     choices = {"steady": [1] * 30 + [2], "restless": [1, 2, None], "constant": [None]}
@@ -81,7 +92,7 @@ def test_value_runs_continue_across_slots(spark):
         runs = [list(run) for _, run in groupby(history, key=lambda row: row[2])]
         ends = [run[0][1] for run in runs[1:]] + [None]
         expected += [(key, run[0][1], end, run[0][2], len(run)) for run, end in zip(runs, ends)]
-    with settings(spark, BERLIN):
+    with settings(spark, BERLIN | MANY_SLOTS):
         observations = frame(spark, "key string, time timestamp_ntz, value bigint", rows)
         assert_rows(value_runs(observations, "key", "time", "value"), expected)
 
