@@ -27,6 +27,7 @@ class Staging:
 
     A batch of files writes its share of all three into one folder, which then becomes visible in one commit. So a
     file is either in the ledger with all its rows, or has none. Files are known by name and must arrive complete.
+    Small folders are folded together in the same way, so that their number stays logarithmic in the batches.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -35,8 +36,7 @@ class Staging:
 
     def table(self, name: str) -> DataFrame:
         """``products``, ``reviews`` or ``ledger``."""
-        paths = [self._log.path(f"{folder}/{name}") for folder in self._log.head.folders]
-        return self._spark.read.schema(_SCHEMAS[name]).parquet(*paths)
+        return self._read(name, self._log.head.folders)
 
     def pending(self, dump_path: str) -> list[DumpFile]:
         """The files of the dump that are not in the ledger. Raises ``ValueError`` if one states an id that is in it."""
@@ -57,6 +57,9 @@ class Staging:
         for start in range(0, len(files), files_per_batch):
             with Workspace() as work:
                 self._load_batch(files[start : start + files_per_batch], work)
+            if small := self._log.foldable():
+                folded = {name: self._read(name, small).hint("rebalance") for name in _SCHEMAS}
+                self._commit(self._log.head.folders[: -len(small)], folded)
         return len(files)
 
     def _load_batch(self, files: list[DumpFile], work: Workspace) -> None:
@@ -74,7 +77,14 @@ class Staging:
             "reviews": reviews_of(records.with_asin(), keep=["file_id"]),
             "ledger": ledger.fillna(0),
         }
+        self._commit(self._log.head.folders, tables)
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        paths = [self._log.path(f"{folder}/{name}") for folder in folders]
+        return self._spark.read.schema(_SCHEMAS[name]).parquet(*paths)
+
+    def _commit(self, kept: list[str], tables: dict[str, DataFrame]) -> None:
         folder = self._log.new_folder()
         writes = [partial(rows.write.parquet, self._log.path(f"{folder}/{name}")) for name, rows in tables.items()]
         run_together(self._spark, writes)
-        self._log.commit([*self._log.head.folders, folder])
+        self._log.commit([*kept, folder])

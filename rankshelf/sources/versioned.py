@@ -65,7 +65,21 @@ class CommitLog:
 
     def size(self, folders: Sequence[str]) -> int:
         """The bytes that ``folders`` hold."""
-        return sum(entry.size for folder in folders for entry in self._storage.entries(self.path(folder)))
+        return sum(entry.size for folder in folders for entry in self._storage.files_under(self.path(folder)))
+
+    def foldable(self) -> list[str]:
+        """The last folders of an appended table, if it is time to fold them into one.
+
+        That is so once ``MAX_LAYERS`` have gathered behind the last that is larger than all later ones together. The
+        number of folders, and of times that a row is rewritten, so stays logarithmic.
+        """
+        folders = self.head.folders
+        if len(folders) < MAX_LAYERS:
+            return []
+        sizes = [self.size([folder]) for folder in folders]
+        small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        gathered = folders[next(small, len(sizes)) :]
+        return gathered if len(gathered) >= MAX_LAYERS else []
 
     def commit(self, folders: Sequence[str], **details) -> None:
         """Make ``folders`` the table. Raises ``FileExistsError`` if another writer has committed meanwhile."""
@@ -137,23 +151,14 @@ class VersionedTable:
             self._commit([], rows, source)
 
     def append(self, rows: DataFrame, source: str | None = None) -> None:
-        """Add ``rows``, if there are any, to a table that is never upserted.
-
-        Once ``MAX_LAYERS`` folders have gathered behind the last that is larger than all later ones together, they are
-        folded into one. The number of folders, and of times that a row is rewritten, so stays logarithmic.
-        """
+        """Add ``rows``, if there are any, to a table that is never upserted. Small folders are folded together."""
         if self.log.head.key:
             raise ValueError(f"{self.log.root} is keyed by {self.log.head.key}; use upsert")
         if self.is_from(source) or self.exists() and rows.isEmpty():
             return
         self._commit(self.log.head.folders, rows, source)
-        folders = self.log.head.folders
-        if len(folders) >= MAX_LAYERS:
-            sizes = [self.log.size([folder]) for folder in folders]
-            small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-            n_kept = next(small, len(sizes))
-            if len(folders) - n_kept >= MAX_LAYERS:
-                self._commit(folders[:n_kept], self._scan(folders[n_kept:]).hint("rebalance"), source)
+        if small := self.log.foldable():
+            self._commit(self.log.head.folders[: -len(small)], self._scan(small).hint("rebalance"), source)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], source: str | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with the same non-null ``key``.

@@ -100,6 +100,16 @@ def test_staging_loads_each_file_once_wherever_it_stops(spark, tmp_path, monkeyp
     assert rows_of(staging.table("reviews").groupBy("file_id").count()) == [(1, 10), (3, 3)]
 
 
+def test_staging_folds_small_batches_and_keeps_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rankshelf.sources.versioned.MAX_LAYERS", 2)
+    dump, root = write_files(tmp_path / "dump", SEQUEL, SAMPLE), str(tmp_path / "staging")
+    Staging(spark, root).load(dump, files_per_batch=1)
+    staging = Staging(spark, root)
+    assert len(CommitLog(spark, root).head.folders) == 1 and staging.pending(dump) == []
+    assert rows_of(staging.table("ledger")) == [(1, "crawl-1.txt", 15, 3, 2, 3), (2, "crawl-2.txt", 76, 8, 8, 10)]
+    assert (staging.table("products").count(), staging.table("reviews").count()) == (10, 13)
+
+
 def test_merging_in_place_survives_a_stop_and_can_be_repeated(spark, tmp_path, monkeypatch):
     folder = str(tmp_path / "catalog")
     before = _contents(load.load_catalog(spark, write_files(tmp_path / "dump", SAMPLE), folder))
