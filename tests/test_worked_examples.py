@@ -160,3 +160,17 @@ def test_editions_carry_exactly_the_same_reviews(spark, tmp_path):
     reviews = [(asin, seq, day(0), name, 5) for asin, names in audiences.items() for seq, name in enumerate(names)]
     editions = all_queries()["shared_review_editions"](spark, write_tables(tmp_path, {"reviews": reviews}))
     assert_rows(editions, [("first", "first", 2, 3), ("reissue", "first", 2, 3)])
+
+
+def test_link_evidence_counts_each_person_and_category_once(spark, tmp_path):
+    reviewers = {"01": ["ann", "ann", "bob", GUEST, None], "04": ["ann", "cy", GUEST, None]}
+    reviews = [(asin, seq, None, name) for asin, names in reviewers.items() for seq, name in enumerate(names)]
+    links = all_queries()["similar_link_evidence"](spark, write_tables(tmp_path, TABLES | {"reviews": reviews}))
+    expected = [
+        ("01", "02", True, 0, 0.0, 0),
+        ("01", "04", False, 1, 1 / 3, 2),
+        ("02", "01", True, 0, 0.0, 0),
+        ("02", "03", False, 0, None, 0),
+        ("04", "02", False, 0, 0.0, 0),
+    ]
+    assert_rows(links, expected)
