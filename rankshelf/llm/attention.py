@@ -98,12 +98,16 @@ def _with_boundaries(texts: Ragged, boundary: int) -> np.ndarray:
 
 
 class Windows(NamedTuple):
-    """A batch of windows, a row each. Every token of a text, and its end, ``counts`` in exactly one window."""
+    """A batch of windows, a row each. Every token of a text, and its end, ``counts`` in exactly one window.
+
+    The first ``overlap`` places of all ``inputs`` are only context; ``targets`` and ``counts`` cover the others.
+    """
 
     text: np.ndarray
     inputs: np.ndarray
     targets: np.ndarray
     counts: np.ndarray
+    overlap: int
 
 
 def windows(texts: Ragged, boundary: int, context: int, stride: int, shuffle: bool = False) -> Iterator[Windows]:
@@ -113,17 +117,17 @@ def windows(texts: Ragged, boundary: int, context: int, stride: int, shuffle: bo
     n_targets = texts.lengths + 1
     n_windows = 1 + np.maximum(-(-(n_targets - context) // stride), 0)
     text, within = np.repeat(np.arange(len(n_windows)), n_windows), ranges(np.zeros_like(n_windows), n_windows) * stride
-    if shuffle:
-        order = np.random.default_rng(0).permutation(len(text))
-        text, within = text[order], within[order]
+    order = np.random.default_rng(0).permutation(len(text)) if shuffle else np.argsort(within > 0, kind="stable")
+    text, within = text[order], within[order]
     start = offsets_of(n_targets)[text] + within
     is_before = np.tri(context + 1, context, -1, bool)
     patterns = np.concatenate([is_before, is_before & ~is_before[context - stride]])
     pattern = np.minimum(n_targets[text] - within, context) + (context + 1) * (within > 0)
     for first in range(0, len(text), WINDOWS_PER_BATCH):
         rows = slice(first, first + WINDOWS_PER_BATCH)
-        ids = views[start[rows]].astype(np.intp)
-        yield Windows(text[rows], ids[:, :-1], ids[:, 1:], patterns.take(pattern[rows], axis=0))
+        ids, overlap = views[start[rows]].astype(np.intp), context - stride if within[rows].all() else 0
+        counts = patterns[:, overlap:].take(pattern[rows], axis=0)
+        yield Windows(text[rows], ids[:, :-1], ids[:, 1 + overlap :], counts, overlap)
 
 
 def _exp_in_place(logits: np.ndarray) -> np.ndarray:
@@ -131,42 +135,50 @@ def _exp_in_place(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
 
 
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    """A product with ones is faster than ``sum`` over a few long rows."""
+    return np.ones(len(matrix), matrix.dtype) @ matrix
+
+
 @lru_cache(maxsize=4)
-def _causal_mask(n_windows: int, context: int) -> np.ndarray:
+def _causal_mask(n_windows: int, context: int, overlap: int) -> np.ndarray:
     """1 where the place of the row is not after that of the column, for one window after another."""
-    return np.tile(np.tri(context, dtype=np.float32).T, n_windows)
+    return np.tile(np.tri(context, dtype=np.float32).T[:, overlap:], n_windows)
 
 
 class ForwardPass:
     """The network applied to a batch of windows of slots.
 
-    Activations have a row per feature and a column per place, since NumPy is far faster on a few long rows.
+    Activations have a row per feature and a column per place, since NumPy is far faster on a few long rows. The first
+    ``overlap`` places of each window are attended to but predict nothing; only a pass without them has a ``gradient``.
     """
 
-    def __init__(self, sizes: Architecture, parameters: dict[str, np.ndarray], slots: np.ndarray):
+    def __init__(self, sizes: Architecture, parameters: dict[str, np.ndarray], slots: np.ndarray, overlap: int = 0):
         self._sizes, self._parameters, self._slots = sizes, parameters, slots
         self._embedded = (parameters["token"].take(slots, axis=0) + parameters["position"]).reshape(slots.size, -1)
         self._projected = parameters["projection"] @ self._embedded.T
-        queries, keys, values, residual = sizes.split_projection(self._projected)
+        queries, keys, values, residual = map(self._by_window, sizes.split_projection(self._projected))
 
-        self._attention = np.empty((sizes.context, slots.size), residual.dtype)
-        np.matmul(self._by_window(keys).mT, self._by_window(queries), out=self._by_window(self._attention))
+        n_places = slots[:, overlap:].size
+        self._attention = np.empty((sizes.context, n_places), residual.dtype)
+        np.matmul(keys.mT, queries[..., overlap:], out=self._by_window(self._attention))
         _exp_in_place(self._attention)
-        self._attention *= _causal_mask(*slots.shape)
-        self._attention *= 1 / self._attention.sum(axis=0)
+        self._attention *= _causal_mask(*slots.shape, overlap)
+        self._attention *= 1 / _column_sums(self._attention)
 
         # The last row stays 1 and carries the output's bias.
-        self._hidden = np.ones((sizes.hidden + 1, slots.size), residual.dtype)
-        mixed = self._hidden[:-1]
-        np.matmul(self._by_window(values), self._by_window(self._attention), out=self._by_window(mixed))
-        mixed += residual
-        mixed.clip(0, np.inf, out=mixed)
+        self._hidden = np.empty((sizes.hidden + 1, n_places), residual.dtype)
+        self._hidden[-1] = 1
+        mixed = self._by_window(self._hidden[:-1])
+        np.matmul(values, self._by_window(self._attention), out=mixed)
+        mixed += residual[..., overlap:]
+        self._hidden.clip(0, np.inf, out=self._hidden)
         self._odds = _exp_in_place(parameters["output"] @ self._hidden)
-        self._total_odds = self._odds.sum(axis=0)
+        self._total_odds = _column_sums(self._odds)
 
     def _by_window(self, activations: np.ndarray) -> np.ndarray:
         """A view with a matrix of features by places for each window."""
-        return activations.reshape(-1, *self._slots.shape).swapaxes(0, 1)
+        return activations.reshape(len(activations), len(self._slots), -1).swapaxes(0, 1)
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
         return classes.ravel() * classes.size + np.arange(classes.size)
@@ -191,7 +203,7 @@ class ForwardPass:
         np.matmul(by_window(d_mixed), by_window(self._attention).mT, out=by_window(d_values))
         d_scores = np.empty_like(self._attention)
         np.matmul(values.mT, by_window(d_mixed), out=by_window(d_scores))
-        d_scores -= (d_scores * self._attention).sum(axis=0)
+        d_scores -= np.einsum("kp,kp->p", d_scores, self._attention)
         d_scores *= self._attention
         np.matmul(keys, by_window(d_scores), out=by_window(d_queries))
         np.matmul(queries, by_window(d_scores).mT, out=by_window(d_keys))
