@@ -26,11 +26,14 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.expressions import named
 from rankshelf.llm.batches import text_slices
+from rankshelf.sources.scratch import Workspace, as_lookup, materialize
 
 EVENT_COLUMNS = ("conv_id", "seq", "turn", "message_id", "event", "role", "text")
 EVENTS = ("message", "edit", "regenerate", "delta", "delete")
 TURNS_PER_PART = 256
 LAST = (1 << 63) - 1
+PART = f"coalesce(turn, {LAST}) DIV {TURNS_PER_PART}"
+AUDIT_COLUMNS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
 REPORTS_PER_BATCH = 4096
 # What opens and closes a turn of each role.
 INSTRUCTION_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
@@ -98,13 +101,14 @@ class Template:
 def turns_as_events(conversations: DataFrame) -> DataFrame:
     """A table of finished turns (``conv_id``, ``turn``, ``role``, ``text``) as a log of one ``message`` event each.
 
-    Every row is a message, also a repeated one. Rows of one turn are ordered by role and then text.
+    Every row is a message, also a repeated one. Rows of one turn are ordered by role and then text. The log is
+    partitioned as ``fold_events`` needs it, which then shuffles nothing.
     """
-    return conversations.selectExpr(
+    return conversations.repartition("conv_id", F.expr(PART)).selectExpr(
         "conv_id",
         "0L AS seq",
         "turn",
-        "row_number() OVER (PARTITION BY conv_id, turn ORDER BY role, text) AS message_id",
+        f"row_number() OVER (PARTITION BY conv_id, {PART}, turn ORDER BY role, text) AS message_id",
         "'message' AS event",
         "role",
         "text",
@@ -121,9 +125,9 @@ def fold_events(events: DataFrame) -> DataFrame:
     """
     message = ["conv_id", "part", "turn", "message_id"]
     known = events.select(*EVENT_COLUMNS).where(F.col("event").isin(*EVENTS))
-    log = known.withColumns(
+    log = known.repartition("conv_id", F.expr(PART)).withColumns(
         {
-            "part": F.expr(f"coalesce(turn, {LAST}) DIV {TURNS_PER_PART}"),
+            "part": F.expr(PART),
             "text": F.expr("coalesce(text, '')"),
             "precedence": F.array_position(F.lit(list(EVENTS)), F.col("event")),
         }
@@ -132,8 +136,7 @@ def fold_events(events: DataFrame) -> DataFrame:
         f"PARTITION BY {', '.join(message)} ORDER BY seq DESC, precedence DESC, text DESC "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
-    delivered = log.repartition("conv_id", "part").distinct()
-    marked = delivered.withColumn("stands", F.expr(f"count_if(event != 'delta') OVER ({afterwards}) = 0"))
+    marked = log.distinct().withColumn("stands", F.expr(f"count_if(event != 'delta') OVER ({afterwards}) = 0"))
     folded = marked.groupBy(*message).agg(
         *named(
             role="coalesce((min(struct(seq, role)) FILTER (WHERE role IS NOT NULL)).role, '')",
@@ -193,22 +196,18 @@ def _digest_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
 
 
-def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """What a reader recovers from formatted text alone, per conversation, for comparison with the source.
-
-    ``turns_sha256`` covers role, line feed, text and line feed of each of ``n_turns`` parsed turns. ``loss_sha256``
-    covers the ``loss_chars`` code points under the mask, unescaped. Parts stream through the digests one by one.
-    """
+def _read_back(formatted: DataFrame, template: Template) -> DataFrame:
+    """Each part's parsed ``turns`` and the unescaped text under its ``loss`` mask, as bytes and with their sizes."""
     text = F.col("text")
     masked = F.transform("loss_spans", lambda span: text.substr(span["start"].cast("int") + 1, span["length"]))
     read_back = formatted.select(
-        F.col("conv_id").cast("long"),
+        "conv_id",
         "part",
         F.length(text).alias("formatted_chars"),
         template.parse(text).alias("turns"),
         F.array_join(F.transform(masked, lambda piece: template.unescape(piece)), "").alias("loss"),
     )
-    parts = read_back.select(
+    return read_back.select(
         "conv_id",
         "part",
         "formatted_chars",
@@ -219,7 +218,37 @@ def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFr
             loss="binary(loss)",
         ),
     )
+
+
+def _digest_in_order(parts: DataFrame) -> DataFrame:
     figures = "n_turns long, loss_chars long, formatted_chars long, turns_sha256 string, loss_sha256 string"
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    reports = in_order.mapInArrow(_digest_parts, f"conv_id long, {figures}")
-    return reports.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+    return in_order.mapInArrow(_digest_parts, f"conv_id long, {figures}")
+
+
+def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFrame:
+    """What a reader recovers from formatted text alone, per conversation, for comparison with the source.
+
+    ``turns_sha256`` covers role, line feed, text and line feed of each of ``n_turns`` parsed turns. ``loss_sha256``
+    covers the ``loss_chars`` code points under the mask, unescaped. Rows with a null ``conv_id`` are one conversation.
+
+    A conversation that has only part 0 is digested where it lies. The others are read a second time, and their parts
+    are brought together and stream through the digests one by one.
+    """
+    texts = formatted.selectExpr("bigint(conv_id) AS conv_id", "part", "text", "loss_spans")
+    per_part = _read_back(texts, template).select(
+        "conv_id",
+        "part",
+        *(F.col(name).cast("long") for name in ("n_turns", "loss_chars", "formatted_chars")),
+        *named(turns_sha256="sha2(turns, 256)", loss_sha256="sha2(loss, 256)"),
+    )
+    with Workspace() as work:
+        digests = work.materialize(per_part, "part-digests")
+        long_ids = digests.where("part != 0").selectExpr("conv_id AS long_id").distinct()
+        long_ones = work.save(long_ids, "long-conversations", n_rows="count(*)")
+        is_long = F.expr("conv_id <=> long_id")
+        reports = digests.join(as_lookup(long_ones), is_long, "left_anti").select(*AUDIT_COLUMNS)
+        if long_ones.totals["n_rows"]:
+            parts = _read_back(texts.join(as_lookup(long_ones), is_long, "left_semi"), template)
+            reports = reports.unionByName(_digest_in_order(parts))
+        return materialize(reports, "chat-audit")

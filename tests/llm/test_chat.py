@@ -71,6 +71,18 @@ def test_folding_and_rendering_share_one_shuffle(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_finished_turns_are_formatted_in_one_shuffle(spark, capsys):
+    format_chats(turns_as_events(frame(spark, [(1, 0, "user", "Hi")], TURN_SCHEMA))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_digests_do_not_depend_on_how_turns_fall_into_parts(spark):
+    numberings = {1: (0, 1), 2: (0, 1000), 3: (1000, 1001), None: (-1000, None)}
+    turns = [(key, turn, "assistant", text) for key, numbers in numberings.items() for turn, text in zip(numbers, "ab")]
+    reports = audit_chats(format_chats(turns_as_events(frame(spark, turns, TURN_SCHEMA)))).collect()
+    assert len(reports) == len(numberings) and len({report[1:] for report in reports}) == 1
+
+
 def test_an_empty_log(spark):
     assert audit_chats(format_chats(frame(spark, [], EVENT_SCHEMA))).collect() == []
 
