@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.expressions import named
 from rankshelf.llm.batches import text_slices
-from rankshelf.sources.scratch import Workspace, as_lookup, materialize
+from rankshelf.sources.scratch import Workspace, materialize
 
 EVENT_COLUMNS = ("conv_id", "seq", "turn", "message_id", "event", "role", "text")
 EVENTS = ("message", "edit", "regenerate", "delta", "delete")
@@ -232,23 +232,15 @@ def audit_chats(formatted: DataFrame, template: Template = Template()) -> DataFr
     ``turns_sha256`` covers role, line feed, text and line feed of each of ``n_turns`` parsed turns. ``loss_sha256``
     covers the ``loss_chars`` code points under the mask, unescaped. Rows with a null ``conv_id`` are one conversation.
 
-    A conversation that has only part 0 is digested where it lies. The others are read a second time, and their parts
-    are brought together and stream through the digests one by one.
+    The text is stored and read back. A conversation that has only part 0 is digested where it lies; the parts of the
+    others are brought together, and stream through the digests one by one.
     """
-    texts = formatted.selectExpr("bigint(conv_id) AS conv_id", "part", "text", "loss_spans")
-    per_part = _read_back(texts, template).select(
-        "conv_id",
-        "part",
-        *(F.col(name).cast("long") for name in ("n_turns", "loss_chars", "formatted_chars")),
-        *named(turns_sha256="sha2(turns, 256)", loss_sha256="sha2(loss, 256)"),
-    )
     with Workspace() as work:
-        digests = work.materialize(per_part, "part-digests")
-        long_ids = digests.where("part != 0").selectExpr("conv_id AS long_id").distinct()
-        long_ones = work.save(long_ids, "long-conversations", n_rows="count(*)")
-        is_long = F.expr("conv_id <=> long_id")
-        reports = digests.join(as_lookup(long_ones), is_long, "left_anti").select(*AUDIT_COLUMNS)
-        if long_ones.totals["n_rows"]:
-            parts = _read_back(texts.join(as_lookup(long_ones), is_long, "left_semi"), template)
-            reports = reports.unionByName(_digest_in_order(parts))
-        return materialize(reports, "chat-audit")
+        columns = formatted.selectExpr("bigint(conv_id) AS conv_id", "part", "text", "loss_spans")
+        texts = work.materialize(columns, "formatted-chats")
+        long_ids = texts.where("part != 0").selectExpr("conv_id AS long_id").distinct()
+        long_ones, is_long = work.lookup(long_ids, "long-conversations"), F.expr("conv_id <=> long_id")
+        whole = _read_back(texts.join(long_ones, is_long, "left_anti"), template)
+        parts = _read_back(texts.join(long_ones, is_long, "left_semi"), template)
+        digested = whole.select("*", *named(turns_sha256="sha2(turns, 256)", loss_sha256="sha2(loss, 256)"))
+        return materialize(digested.select(*AUDIT_COLUMNS).unionByName(_digest_in_order(parts)), "chat-audit")
