@@ -1,21 +1,30 @@
-"""Exact token counts of whole texts, by the whole-token shortcut of ``rankshelf.llm.subwords``."""
+"""Exact token counts of whole texts, by the whole-token shortcut of ``subwords`` or ``sentence_pieces``."""
 
 from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.llm.batches import struct_of, text_function
-from rankshelf.llm.subwords import Subwords
+from rankshelf.llm.sentence_pieces import SentencePieces
+from rankshelf.llm.subwords import Subwords, load_subwords
 
+TokenCounter = Subwords | SentencePieces
 
-def _counts(subwords: Subwords, texts: pa.Array) -> pa.StructArray:
-    n_tokens, n_whole_tokens = subwords.count(texts)
+
+def load_token_counter(path: str) -> TokenCounter:
+    """The tokenizer in a ``sentencepiece`` file that ends in ``.model``, or else in a ``tokenizers`` JSON file."""
+    return SentencePieces(Path(path).read_bytes()) if path.endswith(".model") else load_subwords(path)
+
+
+def _counts(tokenizer: TokenCounter, texts: pa.Array) -> pa.StructArray:
+    n_tokens, n_whole_tokens = tokenizer.count(texts)
     return struct_of(n_tokens=n_tokens, n_whole_tokens=n_whole_tokens)
 
 
-def count_tokens(docs: DataFrame, subwords: Subwords, limit: int = 2048, text: str = "text") -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: TokenCounter, limit: int = 2048, text: str = "text") -> DataFrame:
     """``docs`` with ``n_bytes`` (UTF-8), ``n_tokens``, ``over_limit`` and ``n_whole_tokens``, without a shuffle.
 
     ``n_whole_tokens`` is the number of tokens that were counted directly, without merging.
@@ -23,7 +32,7 @@ def count_tokens(docs: DataFrame, subwords: Subwords, limit: int = 2048, text: s
     Every row is counted on its own, repeated or not, however long. A null text counts as empty, which is 0 tokens.
     Other columns pass through, unless they have one of the four names; those are replaced.
     """
-    counts = text_function(partial(_counts, subwords), "n_tokens long, n_whole_tokens long")(text)
+    counts = text_function(partial(_counts, tokenizer), "n_tokens long, n_whole_tokens long")(text)
     return docs.withColumns(
         {
             "n_bytes": F.coalesce(F.octet_length(text), F.lit(0)).cast("long"),

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from rankshelf.llm.subwords import Subwords, load_subwords, prove_whole_tokens
-from rankshelf.llm.token_counts import count_tokens
+from rankshelf.llm.token_counts import count_tokens, load_token_counter
 from tests.llm.corpus import ODD_ROWS, in_any_order
 
 PARTS = [*"the ing aaa 's 'RE 7 ?! É ß × <|endoftext|>".split(), " ", "\n", "\u0301", "\u0085", "\x1c"]
@@ -58,6 +59,30 @@ def test_counts_of_odd_documents(odd_docs, subwords, library_ids):
     )
 
 
+@pytest.fixture(scope="module")
+def pieces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return load_token_counter(path), SentencePieceProcessor(model_file=path)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(TEXTS | st.sampled_from(["▁", " ", " " * 19, "<s>", "<0x41>"])).map("".join), max_size=4))
+def test_piece_counts_equal_the_librarys(pieces, texts):
+    counter, library = pieces
+    n_tokens, _ = counter.count(pa.array(texts, pa.string()))
+    assert n_tokens.tolist() == [len(library.encode(text)) for text in texts]
+
+
+def test_piece_counts_of_odd_documents(odd_docs, no_docs, pieces):
+    counter, library = pieces
+    counted = count_tokens(odd_docs, counter).select("doc_id", "n_tokens", "n_whole_tokens").collect()
+    assert in_any_order(row[:2] for row in counted) == in_any_order(
+        (doc_id, len(library.encode(text or ""))) for doc_id, text in ODD_ROWS
+    )
+    assert {row.doc_id: row.n_whole_tokens for row in counted if row.doc_id in (5, 8)} == {5: 1, 8: 0}
+    assert count_tokens(no_docs, counter).collect() == []
+
+
 def test_a_text_longer_than_a_slice(spark, subwords):
     docs = spark.sql("SELECT repeat('two words ', int(id) * 500000) AS text FROM range(0, 3, 1, 1)")
     assert [row.n_tokens for row in count_tokens(docs, subwords).drop("text").collect()] == [0, 1_000_000, 2_000_000]
