@@ -31,7 +31,7 @@ class Architecture:
     The defaults are tiny, so that training on a whole corpus and scoring it cost about a microsecond per token.
     """
 
-    slots: int = 1024
+    slots: int = 2048
     classes: int = 40
     width: int = 8
     key_width: int = 4
@@ -225,22 +225,23 @@ class Learner:
         self._sizes, self._layout, self._rate, self._steps_before = sizes, layout, rate, steps_before
         self.weights, self.steps = weights.copy(), 0
         self.id_counts = np.zeros(len(layout.slot_of), np.int64)
-        self.pair_counts = np.zeros((sizes.slots, sizes.slots), np.int64)
+        self.pair_counts = np.zeros((sizes.slots, sizes.slots), np.uint32)
         self._mean, self._mean_square = np.zeros_like(weights), np.zeros_like(weights)
 
-    def learn(self, texts: Ragged) -> None:
-        """Learn once from every token of ``texts``; count it, and its slot as the follower of the slot before."""
+    def learn(self, texts: Ragged, epochs: int = 1) -> None:
+        """Learn ``epochs`` times from every token. Count it once, and its slot as the follower of the slot before."""
         boundary, context = len(self.id_counts) - 1, self._sizes.context
         self._count(_with_boundaries(texts, boundary))
         parameters = self._sizes.unflatten(self.weights)
-        for batch in windows(texts, boundary, context, context, shuffle=True):
-            forward = ForwardPass(self._sizes, parameters, self._layout.slot_of.take(batch.inputs))
-            self._step(forward.gradient(self._layout.class_of.take(batch.targets), batch.counts))
+        for _ in range(epochs):
+            for batch in windows(texts, boundary, context, context, shuffle=True):
+                forward = ForwardPass(self._sizes, parameters, self._layout.slot_of.take(batch.inputs))
+                self._step(forward.gradient(self._layout.class_of.take(batch.targets), batch.counts))
 
     def _count(self, ids: np.ndarray) -> None:
         self.id_counts += np.bincount(ids[1:], minlength=len(self.id_counts))
         slots = self._layout.slot_of.astype(np.int32)[ids]
-        np.add.at(self.pair_counts.ravel(), slots[:-1] * self._sizes.slots + slots[1:], 1)
+        np.add.at(self.pair_counts.ravel(), slots[:-1] * self._sizes.slots + slots[1:], np.uint32(1))
 
     def _step(self, gradient: np.ndarray) -> None:
         self.steps += 1

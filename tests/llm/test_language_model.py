@@ -10,6 +10,7 @@ import pytest
 from rankshelf.llm.attention import Architecture, ForwardPass, Layout
 from rankshelf.llm.batches import Ragged
 from rankshelf.llm.language_model import LanguageModel, score_texts, subword_ids, train_language_model
+from rankshelf.llm.queries import document_likelihoods
 from rankshelf.llm.word_unigrams import unigram_scores
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, words_of
 
@@ -86,6 +87,12 @@ def test_training_in_waves_sees_every_token_and_beats_counts_on_held_out_text(sp
     assert (scores > backwards).mean() > 0.95
 
 
+def test_a_small_corpus_is_enough_to_beat_word_unigrams_on_held_out_text(spark, medium):
+    held_out = document_likelihoods(spark, medium).where("held_out")
+    score, base_score = held_out.selectExpr("sum(score)", "sum(base_score)").first()
+    assert base_score < score < 0
+
+
 def test_odd_documents_and_none(odd_docs, no_docs, subwords):
     odd, nothing = (docs.withColumn("ids", subword_ids("text", subwords)) for docs in (odd_docs, no_docs))
     for training in (odd, nothing):
