@@ -1,16 +1,17 @@
 """A quality classifier made of two compression dictionaries.
 
 One zstandard dictionary is built from good text and one from bad. A text that the good one compresses better
-resembles the good texts. The bytes saved per byte of text are turned into a probability by Platt scaling, on labelled
-texts that neither dictionary has seen.
+resembles the good texts. The bytes saved per byte of text are turned into a probability by Platt scaling. For that,
+each labelled text is measured with dictionaries that were built without its fold.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rankshelf.llm.batches import Ragged, struct_of, text_function
@@ -25,7 +26,8 @@ LEVEL = 3
 SEGMENT_BYTES = 24
 MATCH_BYTES = 6
 # A few words say little. Every text is judged as if this many bytes of an average text went with it.
-PRIOR_BYTES = 256
+PRIOR_BYTES = 128
+CALIBRATION_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -110,22 +112,34 @@ def _log_odds(n_good: int, n_bad: int) -> float:
     return float(np.log((n_good + 1) / (n_bad + 1)))
 
 
-def _dictionaries(examples: DataFrame, n_chunks: int, size: int) -> Dictionaries:
-    """Dictionaries from ``n_chunks`` chunks per label, taken from the texts in turn and from anywhere in them."""
+def _choose_chunks(examples: DataFrame, n_chunks: int) -> list[Row]:
+    """At most ``n_chunks`` chunks per label, taken from the texts in turn and from anywhere in them."""
     chunked = examples.selectExpr(
         "*", "binary(text) AS content", f"(octet_length(text) - 1) DIV {CHUNK_BYTES} + 1 AS n_chunks"
     ).selectExpr("*", "explode(sequence(0L, n_chunks - 1)) AS chunk_no")
     chunks = chunked.selectExpr(
         "doc_id",
         "label",
+        "fold",
         "pmod(hash(doc_id) + chunk_no, n_chunks) AS turn",
         f"substring(content, int(chunk_no * {CHUNK_BYTES} + 1), {CHUNK_BYTES}) AS chunk",
     )
-    chosen = sorted(top_k(chunks, ["label"], ["turn", "doc_id"], n_chunks).select("rank", "label", "chunk").collect())
-    good, bad = ([bytes(row.chunk) for row in chosen if row.label == label] for label in (True, False))
+    chosen = top_k(chunks, ["label"], ["turn", "doc_id"], n_chunks)
+    return sorted(chosen.select("rank", "label", "fold", "chunk").collect())
+
+
+def _dictionaries(chunks: list[Row], size: int) -> Dictionaries:
+    good, bad = ([bytes(row.chunk) for row in chunks if row.label == label] for label in (True, False))
     return Dictionaries(_build_dictionary(good, size), _build_dictionary(bad, size))
 
 
+def _measure_fold(examples: DataFrame, chunks: list[Row], size: int, fold: int) -> DataFrame:
+    """The ``label``, ``n_bytes`` and ``saving`` of the examples in one fold, under dictionaries from the others."""
+    dictionaries = _dictionaries([row for row in chunks if row.fold != fold], size)
+    sizes = text_function(dictionaries.measure, "n_bytes long, saving long")("text")
+    return examples.where(F.col("fold") == fold).select("label", sizes["n_bytes"], sizes["saving"])
+
+
 def train_quality_classifier(
     docs: DataFrame,
     labels: DataFrame,
@@ -135,20 +149,21 @@ def train_quality_classifier(
 ) -> QualityClassifier:
     """Learn from at most ``max_rows`` documents for which ``labels`` has a ``quality`` of 1 (good) or 0 (bad).
 
-    Good and bad ones are drawn evenly, and the intercept is then moved to their true proportion in ``labels``. Half
-    of them supply the dictionaries and half the calibration; copies of a text stay on one side. Other label values,
-    and rows without an id or text, teach nothing. Without examples of both kinds, every text scores the smoothed
-    share of good labels, which is 0.5 if there are none at all.
+    Good and bad ones are drawn evenly, and the intercept is then moved to their true proportion in ``labels``. All of
+    them serve both the dictionaries and the calibration; copies of a text stay in one fold. Other label values, and
+    rows without an id or text, teach nothing. Without examples of both kinds, every text scores the smoothed share of
+    good labels, which is 0.5 if there are none at all.
     """
     marks = labels.where("quality IN (0, 1)").selectExpr("doc_id", "quality = 1 AS label")
     prior = _log_odds(*marks.selectExpr("count_if(label)", "count_if(NOT label)").first())
     with Workspace() as work:
         sample = work.materialize(labelled_sample(docs, marks, max_rows), "quality-sample")
-        calibrates = F.xxhash64("text") < 0
-        dictionaries = _dictionaries(sample.where(~calibrates), chunks_per_dictionary, dictionary_bytes)
-        sizes = text_function(dictionaries.measure, "n_bytes long, saving long")("text")
-        measured = sample.where(calibrates).select("label", sizes["n_bytes"], sizes["saving"]).collect()
+        examples = sample.withColumn("fold", F.expr(f"pmod(xxhash64(text), {CALIBRATION_FOLDS})"))
+        chunks = _choose_chunks(examples, chunks_per_dictionary)
+        folds = (_measure_fold(examples, chunks, dictionary_bytes, fold) for fold in range(CALIBRATION_FOLDS))
+        measured = reduce(DataFrame.union, folds).collect()
 
+    dictionaries = _dictionaries(chunks, dictionary_bytes)
     label, n_bytes, saving = np.array(sorted(measured), np.int64).reshape(-1, 3).T
     is_good = label == 1
     if is_good.all() or not is_good.any():
