@@ -19,6 +19,8 @@ from rankshelf.llm.batches import Ragged, offsets_of, ranges
 # Not a power of two, which would map all rows of the activations to the same cache lines.
 WINDOWS_PER_BATCH = 189
 LARGEST_LOGIT = 30
+# A single-precision number, read as an integer, is this large at 1 and grows by this much when it doubles.
+BITS_OF_ONE, BITS_PER_DOUBLING = 127 << 23, 1 << 23
 CLUSTERING_PASSES = 12
 # Adam's decay rates, and the number of steps after which the learning rate starts to fall.
 GRADIENT_DECAY, SQUARE_DECAY, STEADY_STEPS = 0.9, 0.99, 200
@@ -40,8 +42,8 @@ class Architecture:
     stride: int = 12
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.context:
-            raise ValueError("stride must be from 1 to context")
+        if not 0 < self.stride <= self.context or self.width % 2:
+            raise ValueError("stride must be from 1 to context, and width must be even")
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """The shape of each parameter."""
@@ -127,17 +129,31 @@ def windows(texts: Ragged, boundary: int, context: int, stride: int, shuffle: bo
         rows = slice(first, first + WINDOWS_PER_BATCH)
         ids, overlap = views[start[rows]].astype(np.intp), context - stride if within[rows].all() else 0
         counts = patterns[:, overlap:].take(pattern[rows], axis=0)
-        yield Windows(text[rows], ids[:, :-1], ids[:, 1 + overlap :], counts, overlap)
+        yield Windows(text[rows], ids[:, :-1], ids[:, 1 + overlap :].copy(), counts, overlap)
 
 
 def _exp_in_place(logits: np.ndarray) -> np.ndarray:
-    """The numerators of a softmax over the first axis."""
-    return np.exp(logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits), out=logits)
+    """The numerators of a softmax over the first axis.
+
+    In single precision the exponential is linear between powers of two, which takes only a conversion to the bits of
+    a float (Schraudolph, 1999). A softmax divides by the sum of these very numbers, so it stays a true distribution.
+    """
+    logits.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits, out=logits)
+    flat = logits.reshape(-1)
+    flat *= BITS_PER_DOUBLING / math.log(2)
+    flat += BITS_OF_ONE
+    np.copyto(flat.view(np.int32), flat, "unsafe")
+    return logits
 
 
-def _column_sums(matrix: np.ndarray) -> np.ndarray:
-    """A product with ones is faster than ``sum`` over a few long rows."""
-    return np.ones(len(matrix), matrix.dtype) @ matrix
+def _add_rows(n_rows: int, indices: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each index, the sum of its ``rows``. Two columns move at once as a complex number."""
+    totals, pair = np.zeros((n_rows, rows.shape[1]), rows.dtype), np.result_type(rows.dtype, np.complex64)
+    for total, column in zip(totals.view(pair).T, rows.view(pair).T):
+        np.add.at(total, indices, column)
+    return totals
 
 
 @lru_cache(maxsize=4)
@@ -164,7 +180,7 @@ class ForwardPass:
         np.matmul(keys.mT, queries[..., overlap:], out=self._by_window(self._attention))
         _exp_in_place(self._attention)
         self._attention *= _causal_mask(*slots.shape, overlap)
-        self._attention *= 1 / _column_sums(self._attention)
+        self._attention *= 1 / self._attention.sum(axis=0)
 
         # The last row stays 1 and carries the output's bias.
         self._hidden = np.empty((sizes.hidden + 1, n_places), residual.dtype)
@@ -174,7 +190,7 @@ class ForwardPass:
         mixed += residual[..., overlap:]
         self._hidden.clip(0, np.inf, out=self._hidden)
         self._odds = _exp_in_place(parameters["output"] @ self._hidden)
-        self._total_odds = _column_sums(self._odds)
+        self._total_odds = self._odds.sum(axis=0)
 
     def _by_window(self, activations: np.ndarray) -> np.ndarray:
         """A view with a matrix of features by places for each window."""
@@ -208,12 +224,12 @@ class ForwardPass:
         np.matmul(keys, by_window(d_scores), out=by_window(d_queries))
         np.matmul(queries, by_window(d_scores).mT, out=by_window(d_keys))
 
-        d_embedded, slots = parameters["projection"].T @ d_projected, self._slots.ravel()
+        d_embedded = d_projected.T @ parameters["projection"]
         found = {
-            "token": np.array([np.bincount(slots, row, self._sizes.slots) for row in d_embedded], share.dtype).T,
-            "position": (np.ones(len(self._slots), share.dtype) @ d_embedded.reshape(-1, *self._slots.shape)).T,
+            "token": _add_rows(self._sizes.slots, self._slots.ravel(), d_embedded),
+            "position": d_embedded.reshape(len(self._slots), -1).sum(axis=0),
             "projection": d_projected @ self._embedded,
-            "output": d_logits @ self._hidden.T,
+            "output": (self._hidden @ d_logits.T).T,
         }
         return np.concatenate([found[name].ravel() for name in parameters])
 

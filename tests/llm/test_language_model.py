@@ -32,6 +32,13 @@ def test_the_gradient_is_that_of_the_loss():
     measured = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
     gradient = ForwardPass(TINY, TINY.unflatten(weights), slots).gradient(classes, counts)
     assert gradient == pytest.approx(measured, abs=1e-7)
+    single = ForwardPass(TINY, TINY.unflatten(weights.astype(np.float32)), slots).gradient(classes, counts)
+    assert np.linalg.norm(single - gradient) < 0.05 * np.linalg.norm(gradient)
+
+
+def exp_linear_between_powers_of_two(logits: np.ndarray) -> np.ndarray:
+    doublings = logits / math.log(2)
+    return 2 ** np.floor(doublings) * (1 + doublings % 1)
 
 
 def next_token_probabilities(model: LanguageModel, history: list[int]) -> np.ndarray:
@@ -39,9 +46,9 @@ def next_token_probabilities(model: LanguageModel, history: list[int]) -> np.nda
     parameters, class_of = TINY.unflatten(model.weights.astype(np.float64)), model.layout.class_of
     embedded = parameters["token"][model.layout.slot_of[history]] + parameters["position"][: len(history)]
     queries, keys, values, residual = TINY.split_projection(parameters["projection"] @ embedded.T)
-    attention = np.exp(queries[:, -1] @ keys)
+    attention = exp_linear_between_powers_of_two(queries[:, -1] @ keys)
     hidden = np.maximum(values @ attention / attention.sum() + residual[:, -1], 0)
-    odds, counts = np.exp(parameters["output"] @ np.append(hidden, 1)), model.id_counts + 0.01
+    odds, counts = exp_linear_between_powers_of_two(parameters["output"] @ np.append(hidden, 1)), model.id_counts + 0.01
     slot_of, shares = model.layout.slot_of, []
     followers, slot_totals = model.pair_counts[slot_of[history[-1]]], np.bincount(slot_of, counts)
     for slot, own_class in zip(slot_of, class_of):
