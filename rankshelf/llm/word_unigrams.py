@@ -44,7 +44,9 @@ def _score_common_words(common: pa.Table, smoothing: float, texts: pa.Array) ->
     words, (indices, offsets) = split_words(texts)
     indices, offsets = np.insert(indices, offsets[1:], len(words)), offsets + np.arange(len(offsets))
     words = pa.concat_arrays([words, pa.array([END])])
-    counts = common["n"].take(pc.index_in(words, common["word"])).fill_null(0).to_numpy()
+    # The hash table is built on the words of the slice, which are far fewer. The last count takes those not found.
+    counts = np.zeros(len(words) + 1, np.int64)
+    counts[pc.index_in(common["word"], words).fill_null(-1).to_numpy()] = common["n"].to_numpy()
     is_other = (counts == 0)[indices]
     other_offsets = pa.array(offsets_of(Ragged(is_other, offsets).sums()), pa.int32())
     return struct_of(
