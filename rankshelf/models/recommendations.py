@@ -9,12 +9,13 @@ from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import IS_PERSON
 from rankshelf.models.holdout import CUTOFF
 from rankshelf.models.tastes import learn_tastes
-from rankshelf.operators.joins import skew_join, spread
+from rankshelf.operators.joins import skew_join
+from rankshelf.operators.layout import layout_of
 from rankshelf.operators.ranking import top_k, value_positions
 from rankshelf.sources.scratch import Workspace, materialize
 
-# How much of one customer's work goes to one task. It shapes the plan and never the result.
-PLACES_PER_ROW = 1024
+# How many places of a chart travel together as one page. It shapes the plan and never the result.
+PLACES_PER_ROW = 32
 ALL_TASTES = "0L"
 
 
@@ -27,27 +28,20 @@ def recommend_products(
     the customer's. Within a taste the order is the same for everyone, so a customer who has n products of it finds
     their best among its first n + ``k``. The lists are therefore exactly those of scoring every product.
     """
-    earlier = reviews.where(F.col("review_date") < cutoff).where(IS_PERSON)
+    earlier = reviews.where(F.col("review_date") < cutoff).where(IS_PERSON).select("customer_id", "asin")
     with Workspace() as work:
-        known = skew_join(earlier, products, "asin", "left_semi").select("customer_id", "asin").distinct()
-        pairs = work.save(known, "histories", n="greatest(count(*), 1)")
-        customers = work.materialize(pairs.rows.groupBy("customer_id").agg(*named(list_length="count(*)")), "customers")
-        history = skew_join(pairs.rows, customers, "customer_id")
-        popular = work.materialize(_popularity(pairs.rows, learn_tastes(history, work)), "popularity")
-
-        shown = skew_join(history, popular, "asin").groupBy("customer_id", "list_length", "taste", "taste_size")
-        leanings = shown.agg(*named(n="count(*)", leaning="count(*) / (list_length + 1) / taste_size"))
-        anything = customers.selectExpr("*", f"{ALL_TASTES} AS taste", "list_length AS n", "0D AS leaning")
+        layout = layout_of(earlier, "asin", work)
+        known = layout.join(layout.deal(earlier, "customer_id"), products.select("asin"), "left_semi")
+        distinct = known.repartition(layout.width, "customer_id").distinct()
+        counted = distinct.selectExpr("*", "count(*) OVER (PARTITION BY customer_id) AS list_length")
+        history = work.save(counted, "histories", n="greatest(count(*), 1)")
+        popular = work.materialize(_popularity(history.rows, learn_tastes(history.rows, work)), "popularity")
         charts = work.materialize(_charts(popular), "charts")
-        offers = _first_places(leanings.drop("taste_size").unionByName(anything), charts, k).selectExpr(
-            "customer_id", "list_length", "asin", f"popularity * (leaning + 1 / {pairs.totals['n']}) AS score"
-        )
-        both = offers.unionByName(history.selectExpr("*", "true AS is_own"), allowMissingColumns=True)
-        # With a tile's offers in one task, all but its best k are dropped before the last shuffle.
-        tile = f"pmod(xxhash64(asin), list_length DIV {PLACES_PER_ROW} + 1) AS tile"
-        by_tile = spread(both.selectExpr("*", tile), "customer_id", "tile").groupBy("customer_id", "tile", "asin")
-        scored = by_tile.agg(*named(score="max(score)", n_own="count(is_own)")).where("n_own = 0")
-        ranked = top_k(scored, ["customer_id"], ["score DESC", "asin"], k)
+
+        shown = layout.join(layout.deal(history.rows, "customer_id"), _places(charts))
+        wanted = _first_new_places(shown.repartition(layout.width, "customer_id"), k)
+        offers = _offers(wanted, charts).repartition(layout.width, "customer_id")
+        ranked = top_k(_contenders(offers, history.totals["n"], k), ["customer_id"], ["score DESC", "asin"], k)
         return materialize(ranked.select("customer_id", "rank", "asin"), "recommendations")
 
 
@@ -61,17 +55,44 @@ def _popularity(history: DataFrame, tastes: DataFrame) -> DataFrame:
 
 
 def _charts(popular: DataFrame) -> DataFrame:
-    """Each product's ``place`` from 0, within its taste and within ``ALL_TASTES``."""
-    charts = f"explode(array(taste, {ALL_TASTES})) AS taste"
+    """Each product's own ``place`` from 0, within its taste and within ``ALL_TASTES``."""
+    charts = f"stack(2, taste, taste_size, {ALL_TASTES}, NULL) AS (taste, taste_size)"
     order = popular.selectExpr("asin", "popularity", "-popularity AS obscurity", charts)
     placed = order.join(value_positions(order, ["taste"], "obscurity"), ["taste", "obscurity"])
-    return placed.selectExpr("taste", "n_smaller AS place", "asin", "popularity")
+    place = "int(n_smaller + row_number() OVER (PARTITION BY taste, obscurity ORDER BY asin) - 1) AS place"
+    return placed.selectExpr("taste", "taste_size", place, "asin", "popularity")
+
+
+def _places(charts: DataFrame) -> DataFrame:
+    """One row per product, with its ``place`` in its taste and its ``overall_place``."""
+    overall = charts.where("taste_size IS NULL").selectExpr("asin", "place AS overall_place")
+    return charts.where("taste_size IS NOT NULL").drop("popularity").join(overall, "asin")
+
 
+def _first_new_places(shown: DataFrame, k: int) -> DataFrame:
+    """For a customer with ``n`` products of a chart, the first ``k`` ``places`` that are not theirs."""
+    charts = f"stack(2, taste, taste_size, place, {ALL_TASTES}, NULL, overall_place) AS (taste, taste_size, place)"
+    own = shown.selectExpr("customer_id", "list_length", charts)
+    taken = f"collect_list(place) FILTER (WHERE place < list_length + {int(k)})"
+    places = f"slice(array_except(sequence(0, int(count(*)) + {int(k) - 1}), {taken}), 1, {int(k)})"
+    return own.groupBy("customer_id", "list_length", "taste", "taste_size").agg(*named(n="count(*)", places=places))
 
-def _first_places(leanings: DataFrame, charts: DataFrame, k: int) -> DataFrame:
-    """For a customer with n products of a taste, its first n + ``k``, of which at least ``k`` are new to them."""
-    ranges = leanings.selectExpr("*", f"explode(sequence(0L, n + {int(k) - 1}, {PLACES_PER_ROW})) AS start")
-    places = spread(ranges, "customer_id", "taste", "start").selectExpr(
-        "*", f"explode(sequence(start, least(start + {PLACES_PER_ROW}, n + {int(k)}) - 1)) AS place"
+
+def _offers(wanted: DataFrame, charts: DataFrame) -> DataFrame:
+    """The products at the wanted places, best first, as one array of ``offers`` per customer and page of a chart."""
+    pages = charts.groupBy("taste", F.expr(f"place DIV {PLACES_PER_ROW} AS page")).agg(
+        *named(entries="sort_array(collect_list(struct(place, asin, popularity)))")
     )
-    return skew_join(places, charts, ["taste", "place"])
+    page = f"explode(array_distinct(transform(places, place -> place DIV {PLACES_PER_ROW}))) AS page"
+    offers = f"array_compact(transform(places, place -> get(entries, int(place - page * {PLACES_PER_ROW})))) AS offers"
+    paged = skew_join(wanted.selectExpr("*", page), pages, ["taste", "page"])
+    return paged.selectExpr("customer_id", "list_length", "n", "taste_size", offers)
+
+
+def _contenders(offers: DataFrame, n_reviews: int, k: int) -> DataFrame:
+    """``(customer_id, asin, score)``, without the offers that ``k`` others from a single chart beat."""
+    weight = f"(coalesce(n / (list_length + 1) / taste_size, 0D) + 1 / {n_reviews})"
+    bar = f"max(get(offers, {int(k) - 1}).popularity * {weight}) OVER (PARTITION BY customer_id) AS bar"
+    single = offers.selectExpr("*", bar).selectExpr("customer_id", "bar", f"{weight} AS weight", "inline(offers)")
+    scored = single.withColumn("score", F.expr("popularity * weight")).where("bar IS NULL OR score >= bar")
+    return scored.groupBy("customer_id", "asin").agg(*named(score="max(score)"))

@@ -6,11 +6,12 @@ ever paired, so a pass is linear in the reviews, however long a history is.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rankshelf.functions.expressions import millionths, named
 from rankshelf.operators.joins import skew_join
-from rankshelf.operators.ranking import first_per_key, top_k
-from rankshelf.sources.scratch import Saved, Workspace, save
+from rankshelf.operators.layout import Layout, layout_of
+from rankshelf.sources.scratch import Workspace
 
 # The fit is the share of a review's companions that are of its taste, beyond chance. Passes end when it gains less.
 SETTLED_GAIN = 0.01
@@ -22,38 +23,48 @@ def learn_tastes(history: DataFrame, work: Workspace) -> DataFrame:
     A product that no customer reviewed together with another gets no row.
     """
     hashed = history.selectExpr("xxhash64(customer_id) AS customer", "xxhash64(asin) AS product", "list_length")
-    saved = work.save(hashed.where("list_length > 1"), "taste-reviews", n="greatest(count(*), 1)")
-    reviews, n_reviews = saved.rows, saved.totals["n"]
-    alone = reviews.groupBy("product").agg(*named(n_customers="count(*)")).selectExpr("*", "product AS taste")
-    labelled, affinity = _assess(reviews, alone, n_reviews, work)
-    while True:
-        tastes, fit = work.materialize(_vote(labelled, affinity.rows), "tastes"), affinity.totals["fit"]
-        affinity.release()
-        labelled, affinity = _assess(reviews, tastes, n_reviews, work)
-        if affinity.totals["fit"] - fit < SETTLED_GAIN * n_reviews * 1e6:
-            affinity.release()
-            return tastes.select("product", "taste")
-
-
-def _assess(reviews: DataFrame, tastes: DataFrame, n_reviews: int, work: Workspace) -> tuple[DataFrame, Saved]:
-    """The reviews with their taste and its ``share`` of all reviews; and how many each customer has of each taste."""
-    shares = tastes.groupBy("taste").agg(*named(share=f"sum(n_customers) / {n_reviews}"))
-    labelled = skew_join(reviews, work.materialize(skew_join(tastes, shares, "taste"), "tastes"), "product")
-    affinity = labelled.groupBy("customer", "list_length", "taste", "share").agg(*named(n="count(*)"))
-    beyond_chance = millionths("n * ((n - 1) / (list_length - 1) - share)")
-    return labelled, save(affinity, "affinity", fit=f"coalesce(sum({beyond_chance}), 0)")
-
-
-def _vote(labelled: DataFrame, affinity: DataFrame) -> DataFrame:
-    """Without its own product, a review's customer leans to their first taste or else to their second."""
-    excess = affinity.selectExpr("*", "n - list_length * share AS excess")
-    places = {"first": 1, "second": 2}
-    fields = ("taste", "share", "n", "excess")
-    both = {f"{place}_{x}": f"max(IF(rank = {rank}, {x}, NULL))" for place, rank in places.items() for x in fields}
-    leanings = top_k(excess, ["customer"], ["excess DESC", "taste"], 2).groupBy("customer").agg(*named(**both))
-    turns = "taste = first_taste AND (first_n = 1 OR first_excess - 1 < second_excess)"
-    votes = skew_join(labelled, leanings, "customer").selectExpr(
-        "product", "n_customers", *(f"IF({turns}, second_{x}, first_{x}) AS {x}" for x in ("taste", "share"))
+    reviews = hashed.where("list_length > 1").drop("list_length")
+    with Workspace() as passes:
+        layout = layout_of(reviews, "product", passes)
+        reviews = layout.pin(reviews, "customer", passes)
+        alone = reviews.groupBy("product").agg(*named(n_customers="count(*)")).selectExpr("*", "product AS taste")
+        tastes = passes.save(alone, "tastes", n="coalesce(sum(n_customers), 1)")
+        n_reviews, fit = tastes.totals["n"], None
+        while True:
+            sizes = tastes.rows.groupBy("taste").agg(*named(size="sum(n_customers)"))
+            labelled = layout.join(reviews, skew_join(tastes.rows.select("product", "taste"), sizes, "taste"))
+            votes = _votes(labelled.repartition(layout.width, "customer"), n_reviews)
+            voted = passes.save(_elect(votes, tastes.rows, layout, n_reviews), "tastes", fit="coalesce(sum(fit), 0)")
+            if fit is not None and voted.totals["fit"] - fit < SETTLED_GAIN * n_reviews * 1e6:
+                return work.materialize(tastes.rows.select("product", "taste"), "tastes")
+            tastes, fit = voted, voted.totals["fit"]
+
+
+def _votes(labelled: DataFrame, n_reviews: int) -> DataFrame:
+    """Each review's vote, from reviews with their ``taste`` and its ``size``. ``fit`` adds up to that of these tastes.
+
+    Without its own product, a review's customer leans to their first taste or else to their second.
+    """
+    share = f"(size / {n_reviews})"
+    affinity = labelled.groupBy("customer", "taste", "size").agg(*named(n="count(*)", products="collect_list(product)"))
+    counted = affinity.selectExpr("*", "sum(n) OVER (PARTITION BY customer) AS list_length")
+    excess = counted.selectExpr("*", f"n - list_length * {share} AS excess")
+    in_order = "PARTITION BY customer ORDER BY excess DESC, taste"
+    leanings = excess.withColumn("own", F.struct("taste", "size", "n", "excess")).selectExpr(
+        "*", f"first(own) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS best", f"lead(own) OVER ({in_order}) AS next"
     )
-    counted = votes.groupBy(*votes.columns).agg(*named(n="count(*)"))
-    return first_per_key(counted, ["product"], ["n - n_customers * share DESC", "taste"]).drop("n", "share")
+    turns = "taste = best.taste AND (n = 1 OR excess - 1 < next.excess)"
+    votes = leanings.selectExpr(
+        *(f"IF({turns}, next.{field}, best.{field}) AS {field}" for field in ("taste", "size")),
+        millionths(f"n * ((n - 1) / (list_length - 1) - {share})") + " AS fit",
+        "posexplode(products) AS (nth, product)",
+    )
+    return votes.selectExpr("product", "taste", "size", "IF(nth = 0, fit, 0) AS fit")
+
+
+def _elect(votes: DataFrame, tastes: DataFrame, layout: Layout, n_reviews: int) -> DataFrame:
+    """Each product's new ``taste`` and its ``n_customers``, with the ``fit`` that its votes carry."""
+    ballots = layout.deal(votes, "taste").groupBy("product", "part", "taste", "size")
+    counted = layout.join(ballots.agg(*named(n="count(*)", fit="sum(fit)")), tastes.select("product", "n_customers"))
+    winner = f"min_by(taste, struct(n_customers * (size / {n_reviews}) - n, taste))"
+    return counted.groupBy("product", "n_customers").agg(*named(taste=winner, fit="sum(fit)"))
