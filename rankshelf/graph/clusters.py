@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankshelf.functions.expressions import millionths, named
 from rankshelf.graph.links import neighbour_pairs
 from rankshelf.operators.joins import skew_join
-from rankshelf.operators.ranking import first_per_key
+from rankshelf.operators.layout import Layout, layout_of
 from rankshelf.sources.scratch import Workspace, materialize, save
 
 COMPONENT_STEPS = 6
@@ -80,45 +80,81 @@ def community_labels(arcs: DataFrame) -> DataFrame:
         graph = work.save(arcs.selectExpr("*", "1L AS weight"), "arcs", total="greatest(count(*), 1)")
         weighted, total, found, reached = graph.rows, graph.totals["total"], [], -1.0
         while True:
-            labels, modularity = _propagate(weighted, total, work)
-            if modularity > reached:
-                found.append(labels)
-            if modularity < reached + SETTLED_GAIN:
-                return materialize(_final_labels(found), "communities")
-            merged = _between_labels(weighted, labels).groupBy("node", "other").agg(*named(weight="sum(weight)"))
-            weighted, reached = work.materialize(merged, "arcs"), modularity
-
-
-def _votes(arcs: DataFrame, total_weight: int) -> DataFrame:
-    """Arcs weighted by how far they exceed chance. A node votes for itself at least as much as its best neighbour."""
-    degrees = arcs.groupBy("node").agg(*named(degree="double(sum(weight))"))
-    both = skew_join(skew_join(arcs, degrees, "node"), degrees.toDF("other", "other_degree"), "other")
-    gain = f"weight - degree * other_degree / {total_weight}"
-    gains = both.selectExpr("node", "other", f"{millionths(gain)} AS vote")
-    own = gains.groupBy("node").agg(*named(vote=f"greatest(max(IF(node = other, floor(vote * {INERTIA}D), vote)), 1)"))
-    return gains.where("node <> other AND vote > 0").unionByName(own.withColumn("other", F.col("node")))
-
-
-def _propagate(arcs: DataFrame, total_weight: int, work: Workspace) -> tuple[DataFrame, float]:
-    """The settled labels of one level, and their modularity."""
-    votes = work.materialize(_votes(arcs, total_weight), "votes")
-    heard, best, reached = votes.withColumnRenamed("other", "label"), None, -1.0
+            with Workspace() as level:
+                by_other = layout_of(weighted, "other", level)
+                votes = by_other.pin(_votes(weighted, by_other, total, level), "node", level)
+                labels, modularity = _propagate(votes, by_other, total, work)
+                if modularity > reached:
+                    found.append(labels)
+                if modularity < reached + SETTLED_GAIN:
+                    return materialize(_final_labels(found), "communities")
+                weighted, reached = work.materialize(_merge(votes, by_other, labels), "arcs"), modularity
+
+
+def _votes(arcs: DataFrame, by_other: Layout, total_weight: int, work: Workspace) -> DataFrame:
+    """``arcs`` and a loop at every node, each with a ``vote``: how far it exceeds chance, or null if it does not.
+
+    A node votes for itself at least as much as its best neighbour.
+    """
+    pinned = by_other.pin(arcs, "node", work)
+    degrees = work.materialize(pinned.groupBy("other").agg(*named(degree="sum(weight)")), "degrees")
+    halves = by_other.join(pinned, degrees).selectExpr("other AS node", "node AS other", "weight", "degree")
+    both = by_other.join(by_other.deal(halves, "node"), degrees.toDF("other", "other_degree"))
+    gain = f"weight - double(degree) * other_degree / {total_weight}"
+    gains = work.cache(both.selectExpr("node", "other", "weight", f"{millionths(gain)} AS vote"))
+    own = gains.groupBy("other").agg(
+        *named(
+            weight="sum(IF(node = other, weight, 0))",
+            vote=f"greatest(max(IF(node = other, floor(vote * {INERTIA}D), vote)), 1)",
+        )
+    )
+    between = gains.where("node <> other").withColumn("vote", F.expr("IF(vote > 0, vote, NULL)"))
+    return between.unionByName(own.withColumn("node", F.col("other")))
+
+
+def _propagate(votes: DataFrame, by_other: Layout, total_weight: int, work: Workspace) -> tuple[DataFrame, float]:
+    """The settled labels of one level, and their modularity.
+
+    What a node hears gives both its next label and its share in the modularity of the present ones.
+    """
+    strongest = "min_by(label, struct(-vote, xxhash64(label), label)) FILTER (WHERE vote IS NOT NULL)"
+    first = votes.selectExpr("other AS node", "node AS label", "vote").groupBy("node").agg(*named(label=strongest))
+    labels, best, reached = work.materialize(first, "labels"), None, -1.0
+    step = named(
+        label=strongest,
+        present="max(label) FILTER (WHERE is_own)",
+        inside="sum(weight) FILTER (WHERE is_own)",
+        ends="sum(weight)",
+    )
     while True:
-        strongest = first_per_key(heard, ["node"], ["vote DESC", "xxhash64(label)", "label"])
-        labels = work.materialize(strongest.select("node", "label"), "labels")
-        gain = _modularity(arcs, labels, total_weight) - reached
+        heard = _hear(votes, by_other, labels).withColumnRenamed("other", "node")
+        nodes = work.materialize(heard.groupBy("node").agg(*step), "labels")
+        gain = _modularity(nodes, total_weight) - reached
         if gain > 0:
             best, reached = labels, reached + gain
         if gain < SETTLED_GAIN:
             return best, reached
-        offers = skew_join(votes, labels.selectExpr("node AS other", "label"), "other")
-        heard = offers.groupBy("node", "label").agg(*named(vote="sum(vote)"))
+        labels = nodes.select("node", "label")
+
+
+def _hear(votes: DataFrame, by_other: Layout, labels: DataFrame) -> DataFrame:
+    """The arcs from each ``label`` to each node ``other``, summed up in one shuffle. ``is_own`` marks its own label."""
+    labelled = by_other.join(votes, labels.toDF("other", "label"))
+    offers = labelled.selectExpr("node AS other", "label", "weight", "vote", "node = other AS is_own")
+    sums = named(weight="sum(weight)", vote="sum(vote)", is_own="bool_or(is_own)")
+    return by_other.deal(offers, "label").groupBy("other", "part", "label").agg(*sums)
+
+
+def _merge(votes: DataFrame, by_other: Layout, labels: DataFrame) -> DataFrame:
+    """The weighted arcs between labels."""
+    heard = _hear(votes.where("weight > 0"), by_other, labels).withColumnRenamed("label", "node")
+    arcs = by_other.join(heard, labels.toDF("other", "label")).selectExpr("node", "label AS other", "weight")
+    return arcs.groupBy("node", "other").agg(*named(weight="sum(weight)"))
 
 
-def _modularity(arcs: DataFrame, labels: DataFrame, total_weight: int) -> float:
+def _modularity(nodes: DataFrame, total_weight: int) -> float:
     """From exact sums, so that reruns stop at the same step."""
-    sums = named(inside="sum(IF(node = other, weight, 0))", ends="CAST(sum(weight) AS decimal(18))")
-    communities = _between_labels(arcs, labels).groupBy("node").agg(*sums)
+    communities = nodes.groupBy("present").agg(*named(inside="sum(inside)", ends="CAST(sum(ends) AS decimal(18))"))
     inside, squares = communities.selectExpr("sum(inside)", "sum(ends * ends)").first()
     return (inside or 0) / total_weight - int(squares or 0) / total_weight**2
 

@@ -57,3 +57,7 @@ def test_equally_popular_products_get_places_of_their_own(spark):
     popular = frame(spark, "asin string, taste bigint, taste_size bigint, popularity double", rows)
     charts = recommendations._charts(popular)
     assert rows_of(charts.where("taste = 7"), "place", "asin") == [(0, "c"), (1, "a"), (2, "b")]
+
+
+def test_one_pass_over_cached_arcs_gives_both_labels_and_modularity(spark, awkward, monkeypatch):
+    assert _all_read_a_cache(_plans_with_hot_keys(spark, awkward, monkeypatch, "similar_communities"), "inside")
