@@ -4,13 +4,15 @@ The model is ``rating = mean + product effect + customer effect``, fitted by rid
 follow directly from the product effects, so they are eliminated, and conjugate gradients solve for the product effects.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import HAS_VALID_RATING, IS_PERSON
-from rankshelf.operators.joins import skew_join
-from rankshelf.sources.scratch import save
+from rankshelf.operators.layout import layout_of
+from rankshelf.sources.scratch import Workspace, materialize, save
 
 # A relative error means little for a rating closer to zero than this.
 NEAR_ZERO = 0.001
@@ -22,28 +24,57 @@ def debiased_product_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance
         raise ValueError("penalty and tolerance must be positive")
     ridge = f"{float(penalty)}D"
     ratings = reviews.where(f"{HAS_VALID_RATING} AND {IS_PERSON}").select("asin", "customer_id", "rating")
-    customers = ratings.groupBy("customer_id").agg(*named(own_sum="sum(rating)", own_weight=f"count(*) + {ridge}"))
-    pairs = ratings.groupBy("asin", "customer_id").agg(*named(n="count(*)", total="sum(rating)"))
-    shares = skew_join(pairs, customers, "customer_id").selectExpr("*", "n / own_weight AS share").drop("own_weight")
-    cells = save(shares, "rating-cells", mean="coalesce(sum(total) / sum(n), 0)")
-    mean = f"{cells.totals['mean']!r}D"
-    equations = cells.rows.groupBy("asin").agg(
-        *named(
-            n_ratings="sum(n)",
-            mean_rating="sum(total) / sum(n)",
-            adjusted_rating=mean,
-            weight=f"sum(n) + {ridge}",
-            diagonal=f"sum(n * (1 - share)) + {ridge}",
-            row_sum=f"(1 + sum(share)) * {ridge}",
-            residual=f"sum(total - share * (own_sum + {ridge} * {mean}))",
+    with Workspace() as work:
+        products, cells, mean = _number_cells(ratings, work)
+        by_customer, by_product = (layout_of(cells, key, work) for key in ("customer", "product"))
+        histories = by_customer.pin(cells, "product", work)
+        audiences = by_product.pin(cells.drop("total"), "customer", work)
+        habits = named(own_sum="sum(total)", own_weight=f"sum(n) + {ridge}")
+        customers = work.materialize(histories.groupBy("customer").agg(*habits), "customers")
+        shares = by_customer.join(histories, customers).selectExpr("*", "n / own_weight AS share")
+        equations = shares.groupBy("product").agg(
+            *named(
+                adjusted_rating=f"{mean!r}D",
+                weight=f"sum(n) + {ridge}",
+                diagonal=f"sum(n * (1 - share)) + {ridge}",
+                row_sum=f"(1 + sum(share)) * {ridge}",
+                residual=f"sum(total - share * (own_sum + {ridge} * {mean!r}D))",
+            )
         )
-    )
-    solved = _solve(equations, cells.rows, tolerance)
-    cells.release()
-    return solved.select("asin", "n_ratings", "mean_rating", "adjusted_rating")
+
+        def apply_matrix(state: DataFrame) -> DataFrame:
+            """Add ``image``, the matrix times ``direction``: out to the customers and back to the products."""
+            outward = by_product.join(audiences, state.select("product", "direction"))
+            pulls = outward.groupBy("customer").agg(*named(pull=f"sum(n * direction) / (sum(n) + {ridge})"))
+            echo = by_customer.join(histories, pulls).groupBy("product").agg(*named(echo="sum(n * pull)"))
+            return state.join(echo, "product").withColumn("image", F.expr("weight * direction - echo")).drop("echo")
+
+        solved = products.join(_solve(equations, apply_matrix, tolerance, work), "product")
+        return materialize(solved.select("asin", "n_ratings", "mean_rating", "adjusted_rating"), "adjusted-ratings")
 
 
-def _solve(equations: DataFrame, cells: DataFrame, tolerance: float) -> DataFrame:
+def _number_cells(ratings: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame, float]:
+    """The numbered products, the cells ``(product, customer, n, total)`` between numbers, and the mean rating.
+
+    Every step sends a key along each cell, and a number is much shorter than the text that it stands for.
+    """
+    number = F.monotonically_increasing_id()
+    with Workspace() as texts:
+        by_asin, by_id = (layout_of(ratings, key, texts) for key in ("asin", "customer_id"))
+        rated = by_asin.pin(ratings, "customer_id", texts)
+        sums = rated.groupBy("asin").agg(*named(n_ratings="count(*)", total="sum(rating)"))
+        products = work.save(sums.withColumn("product", number), "products", mean="sum(total) / sum(n_ratings)")
+        numbered = by_asin.join(rated, products.rows.select("asin", "product")).drop("asin")
+        signed = by_id.pin(numbered, "product", texts)
+        customers = texts.materialize(signed.select("customer_id").distinct().withColumn("customer", number), "numbers")
+        pairs = signed.groupBy("customer_id", "part", "product").agg(*named(n="count(*)", total="sum(rating)"))
+        cells = work.materialize(by_id.join(pairs, customers).drop("customer_id"), "rating-cells")
+    return products.rows.withColumn("mean_rating", F.expr("total / n_ratings")), cells, products.totals["mean"] or 0.0
+
+
+def _solve(
+    equations: DataFrame, apply_matrix: Callable[[DataFrame], DataFrame], tolerance: float, work: Workspace
+) -> DataFrame:
     """Add each product's effect to its ``adjusted_rating``, by conjugate gradients with the diagonal as preconditioner.
 
     The matrix has positive row sums and no positive entry off its diagonal, so no effect is further from the solution
@@ -57,7 +88,7 @@ def _solve(equations: DataFrame, cells: DataFrame, tolerance: float) -> DataFram
     saved = save(equations.selectExpr("*", "residual / diagonal AS direction"), "effects", **measures)
     state, progress = saved.rows, saved.totals
     while progress["error"] > tolerance * (progress["smallest"] - progress["error"]):
-        previous, saved = saved, save(_apply_matrix(state, cells), "effects", curvature="sum(direction * image)")
+        previous, saved = saved, save(apply_matrix(state), "effects", curvature="sum(direction * image)")
         previous.release()
         step = f"{progress['norm'] / saved.totals['curvature']!r}D"
         moved = saved.rows.withColumns(
@@ -69,12 +100,5 @@ def _solve(equations: DataFrame, cells: DataFrame, tolerance: float) -> DataFram
         old_norm, progress = progress["norm"], moved.agg(*named(**measures)).first()
         direction = F.expr(f"residual / diagonal + {progress['norm'] / old_norm!r}D * direction")
         state = moved.withColumn("direction", direction).drop("image")
+    work.hold(saved)
     return state
-
-
-def _apply_matrix(state: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``image``, the matrix times ``direction``: out to the customers and back to the products."""
-    outward = skew_join(cells, state.select("asin", "direction"), "asin")
-    per_customer = outward.groupBy("customer_id").agg(*named(pull="sum(n * direction)"))
-    echo = skew_join(cells, per_customer, "customer_id", "left").groupBy("asin").agg(*named(echo="sum(share * pull)"))
-    return state.join(echo, "asin").withColumn("image", F.expr("weight * direction - echo")).drop("echo")

@@ -61,3 +61,9 @@ def test_equally_popular_products_get_places_of_their_own(spark):
 
 def test_one_pass_over_cached_arcs_gives_both_labels_and_modularity(spark, awkward, monkeypatch):
     assert _all_read_a_cache(_plans_with_hot_keys(spark, awkward, monkeypatch, "similar_communities"), "inside")
+
+
+def test_solver_steps_send_only_numbers_along_cached_ratings(spark, awkward, monkeypatch):
+    plans = _plans_with_hot_keys(spark, awkward, monkeypatch, "debiased_product_ratings")
+    assert _all_read_a_cache(plans, "image")
+    assert not [plan for columns, plan in plans if "image" in columns and "customer_id" in plan]
