@@ -4,8 +4,10 @@ from collections import Counter
 
 import pytest
 
+from rankshelf import Catalog
 from rankshelf.models import recommendations
 from rankshelf.operators import layout
+from rankshelf.plans import questions
 from rankshelf.queries import all_queries
 from rankshelf.sources.scratch import Workspace
 from tests.support import assert_same, assert_same_tables, frame, plan_of, rows_of, written_plans
@@ -67,3 +69,7 @@ def test_solver_steps_send_only_numbers_along_cached_ratings(spark, awkward, mon
     plans = _plans_with_hot_keys(spark, awkward, monkeypatch, "debiased_product_ratings")
     assert _all_read_a_cache(plans, "image")
     assert not [plan for columns, plan in plans if "image" in columns and "customer_id" in plan]
+
+
+def test_answers_for_all_products_do_not_look_up_their_rows_twice(spark, awkward):
+    assert "LeftSemi" not in plan_of(questions.answer_questions(Catalog(spark, awkward)))
