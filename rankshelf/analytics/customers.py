@@ -1,4 +1,4 @@
-"""Reports on the customers who write reviews. A very active account is summed up map-side, step by step."""
+"""Reports on the customers who write reviews. A very active account is summed up in parts, step by step."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import HAS_VALID_RATING, HAS_VALID_VOTES, IS_PERSON
 from rankshelf.operators.joins import skew_join
+from rankshelf.operators.layout import even_join, layout_of
 from rankshelf.operators.ranking import top_k
 
 SKETCH_SHARDS = 64
@@ -30,8 +31,9 @@ def reviewer_profiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """One row per account: activity, mean rating, the share of votes that found it helpful, and its favourite group."""
     judged = f"FILTER (WHERE votes > 0 AND {HAS_VALID_VOTES})"
     signed = reviews.where("customer_id IS NOT NULL")
-    grouped = skew_join(signed, products.select("asin", "product_group"), "asin", "left")
-    per_group = grouped.groupBy("customer_id", "product_group").agg(
+    grouped = even_join(signed, products.select("asin", "product_group"), "asin", "customer_id", "left")
+    by_customer = layout_of(signed, "customer_id")
+    per_part = by_customer.deal(grouped, "asin").groupBy("customer_id", "part", "product_group").agg(
         *named(
             n="count(*)",
             n_products="count(DISTINCT asin)",
@@ -43,7 +45,10 @@ def reviewer_profiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
             votes=f"sum(votes) {judged}",
         )
     )
-    return per_group.groupBy("customer_id").agg(
+    # A product lies in only one of a customer's parts, so the distinct counts add up.
+    gathered = per_part.repartition(by_customer.width, "customer_id")
+    place = "struct(-sum(n) OVER (PARTITION BY customer_id, product_group), product_group) AS place"
+    return gathered.selectExpr("*", place).groupBy("customer_id").agg(
         *named(
             n_reviews="sum(n)",
             n_products="sum(n_products)",
@@ -51,7 +56,7 @@ def reviewer_profiles(reviews: DataFrame, products: DataFrame) -> DataFrame:
             last_review_date="max(last_date)",
             mean_rating="try_divide(sum(rating_sum), sum(n_ratings))",
             helpful_share="sum(helpful) / sum(votes)",
-            favourite_group="min_by(product_group, struct(-n, product_group)) FILTER (WHERE product_group IS NOT NULL)",
+            favourite_group="min_by(product_group, place) FILTER (WHERE product_group IS NOT NULL)",
         )
     )
 

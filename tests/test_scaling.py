@@ -1,5 +1,6 @@
 """What keeps shuffles and tasks small on large tables, and that none of it changes a result."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -17,6 +18,7 @@ QUERIES = all_queries()
 
 def _shrink_parts(monkeypatch):
     monkeypatch.setattr(layout, "ROWS_PER_PART", 4)
+    monkeypatch.setattr(layout, "FEW_ROWS", 0)
 
 
 def _plans_with_hot_keys(spark, folder, monkeypatch, name):
@@ -73,3 +75,11 @@ def test_solver_steps_send_only_numbers_along_cached_ratings(spark, awkward, mon
 
 def test_answers_for_all_products_do_not_look_up_their_rows_twice(spark, awkward):
     assert "LeftSemi" not in plan_of(questions.answer_questions(Catalog(spark, awkward)))
+
+
+def _joins_in_parts(plans, key="asin"):
+    return any(re.search(rf"SortMergeJoin \[{key}#\d+, part#", plan) for _, plan in plans)
+
+
+def test_profiles_take_hot_products_and_customers_in_parts(spark, awkward, monkeypatch):
+    assert _joins_in_parts(_plans_with_hot_keys(spark, awkward, monkeypatch, "reviewer_profiles"))
