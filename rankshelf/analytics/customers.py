@@ -18,10 +18,13 @@ SUSPICION_WEIGHTS = {"burst_share": 0.35, "repeat_share": 0.3, "disagreement": 0
 def top_reviewers_by_group(products: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
     """The customers who wrote most reviews in each product group."""
     groups = products.where("product_group IS NOT NULL").select("asin", "product_group")
-    activity = (
-        skew_join(reviews.where(IS_PERSON), groups, "asin")
-        .groupBy("product_group", "customer_id")
-        .agg(*named(n_reviews="count(*)", n_products="count(DISTINCT asin)", helpful_sum="coalesce(sum(helpful), 0)"))
+    own = reviews.where(IS_PERSON)
+    grouped, by_customer = even_join(own, groups, "asin", "customer_id"), layout_of(own, "customer_id")
+    per_part = by_customer.deal(grouped, "asin").groupBy("product_group", "customer_id", "part").agg(
+        *named(n="count(*)", n_products="count(DISTINCT asin)", helpful="sum(helpful)")
+    )
+    activity = per_part.repartition(by_customer.width, "customer_id").groupBy("product_group", "customer_id").agg(
+        *named(n_reviews="sum(n)", n_products="sum(n_products)", helpful_sum="coalesce(sum(helpful), 0)")
     )
     ranked = top_k(activity, ["product_group"], ["n_reviews DESC", "customer_id"], k)
     return ranked.select("product_group", "rank", "customer_id", "n_reviews", "n_products", "helpful_sum")

@@ -83,3 +83,7 @@ def _joins_in_parts(plans, key="asin"):
 
 def test_profiles_take_hot_products_and_customers_in_parts(spark, awkward, monkeypatch):
     assert _joins_in_parts(_plans_with_hot_keys(spark, awkward, monkeypatch, "reviewer_profiles"))
+
+
+def test_top_reviewers_take_hot_products_and_customers_in_parts(spark, awkward, monkeypatch):
+    assert _joins_in_parts(_plans_with_hot_keys(spark, awkward, monkeypatch, "top_reviewers_by_group"))
