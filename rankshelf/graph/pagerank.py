@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from rankshelf.functions.expressions import named
 from rankshelf.graph.links import catalog_links
 from rankshelf.operators.joins import skew_join
-from rankshelf.sources.scratch import save
+from rankshelf.operators.layout import Layout, layout_of
+from rankshelf.sources.scratch import Workspace, materialize
 
 STEPS_PER_PASS = 10
 
@@ -25,25 +26,34 @@ def similar_pagerank(
     """``(asin, score)``. The scores sum to 1, and each is within the share ``tolerance`` of its exact value."""
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1), and tolerance must be positive")
-    links = catalog_links(edges, products)
-    shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    # A loop that carries nothing keeps each product in every step, and brings its own columns along.
-    loops = products.selectExpr("asin", "asin AS target", "0D AS share")
-    flows = save(loops.union(skew_join(links, shares, "source")), "flows")
-
-    progress = {"total": "sum(score)", "growth": "coalesce(max((score - previous) / yardstick), 0)"}
-    first = _run_pass(products.selectExpr("asin", "1D AS score", "1D AS yardstick"), flows.rows)
-    state = save(first.withColumn("yardstick", F.expr(f"score / {STEPS_PER_PASS + 1}")), "scores", **progress)
-    while state.totals["growth"] > tolerance / (1 + tolerance):
-        earlier, state = state, save(_run_pass(state.rows, flows.rows), "scores", **progress)
-        earlier.release()
-    flows.release()
-    return state.rows.select("asin", (F.col("score") / state.totals["total"]).alias("score"))
-
-
-def _run_pass(scores: DataFrame, flows: DataFrame) -> DataFrame:
-    own = "FILTER (WHERE asin = target)"
-    step = named(score="1 + sum(score * share)", previous=f"max(score) {own}", yardstick=f"max(yardstick) {own}")
-    for _ in range(STEPS_PER_PASS):
-        scores = skew_join(flows, scores, "asin").groupBy("target").agg(*step).withColumnRenamed("target", "asin")
+    with Workspace() as work:
+        # Every step sends a key along each link, and a number is much shorter than an asin.
+        nodes = work.materialize(products.select("asin", F.monotonically_increasing_id().alias("node")), "nodes")
+        links = catalog_links(edges, products)
+        for end in ("source", "target"):
+            links = skew_join(links, nodes.toDF(end, "node"), end).drop(end).withColumnRenamed("node", end)
+        links = work.materialize(links.withColumnRenamed("source", "node"), "links")
+        layout = layout_of(links, "node", work)
+        shares = links.groupBy("node").agg((damping / F.count("*")).alias("share"))
+        # A loop that carries nothing keeps each product in the last step of a pass, and brings its own score along.
+        loops = nodes.selectExpr("node", "node AS target", "0D AS share")
+        flows = layout.pin(work.materialize(loops.union(skew_join(links, shares, "node")), "flows"), "target", work)
+
+        progress = {"total": "sum(score)", "growth": "coalesce(max((score - previous) / yardstick), 0)"}
+        first = _run_pass(nodes.selectExpr("node", "1D AS score"), flows, layout)
+        state = work.save(first.withColumn("yardstick", F.expr(f"score / {STEPS_PER_PASS + 1}")), "scores", **progress)
+        yardsticks = state.rows.select("node", "yardstick")
+        while state.totals["growth"] > tolerance / (1 + tolerance):
+            scores = _run_pass(state.rows.select("node", "score"), flows, layout)
+            state = work.save(scores.join(yardsticks, "node"), "scores", **progress)
+        scaled = (F.col("score") / state.totals["total"]).alias("score")
+        return materialize(nodes.join(state.rows, "node").select("asin", scaled), "pagerank")
+
+
+def _run_pass(scores: DataFrame, flows: DataFrame, layout: Layout) -> DataFrame:
+    """Each ``score`` after a pass, and the ``previous`` one. In between, products without links in need no row."""
+    own = "coalesce(score, 1)"
+    step = named(score=f"1 + sum({own} * share)", previous=f"max({own}) FILTER (WHERE node = target)")
+    for arcs in [flows.where("node <> target")] * (STEPS_PER_PASS - 1) + [flows]:
+        scores = layout.join(arcs, scores, "left").groupBy("target").agg(*step).withColumnRenamed("target", "node")
     return scores
