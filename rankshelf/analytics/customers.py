@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import HAS_VALID_RATING, HAS_VALID_VOTES, IS_PERSON
-from rankshelf.operators.joins import skew_join
 from rankshelf.operators.layout import even_join, layout_of
 from rankshelf.operators.ranking import top_k
 
@@ -96,14 +95,16 @@ def suspicious_reviewers(reviews: DataFrame, burst_reviews: int = 3, prior_revie
     """
     valid = reviews.where(HAS_VALID_RATING)
     own = valid.where(IS_PERSON)
-    opinions = own.groupBy("customer_id", "asin").agg(
+    by_asin, by_customer = (layout_of(own, key) for key in ("asin", "customer_id"))
+    opinions = by_asin.deal(own, "customer_id").groupBy("asin", "part", "customer_id").agg(
         *named(n="count(*)", total="sum(rating)", n_extreme="count_if(rating IN (1, 5))")
     )
     consensus = valid.groupBy("asin").agg(*named(all_n="count(*)", all_total="sum(rating)"))
-    compared = skew_join(opinions, consensus, "asin").withColumn(
+    compared = by_asin.join(opinions, consensus).withColumn(
         "distance", F.expr("abs(total / n - try_divide(all_total - total, all_n - n)) / 4")
     )
-    habits = compared.groupBy("customer_id").agg(
+    # A customer has at most one opinion per product, and these are summed up as they stream by.
+    habits = compared.repartition(by_customer.width, "customer_id").groupBy("customer_id").agg(
         *named(
             n_reviews="sum(n)",
             repeat_share="1 - count(*) / sum(n)",
@@ -111,7 +112,8 @@ def suspicious_reviewers(reviews: DataFrame, burst_reviews: int = 3, prior_revie
             extreme_share="sum(n_extreme) / sum(n)",
         )
     )
-    days = own.where("review_date IS NOT NULL").groupBy("customer_id", "review_date").agg(*named(n="count(*)"))
+    dated = by_customer.deal(own.where("review_date IS NOT NULL"), "review_date")
+    days = dated.groupBy("customer_id", "part", "review_date").agg(*named(n="count(*)"))
     bursts = days.where(f"n >= {int(burst_reviews)}").groupBy("customer_id").agg(*named(n_burst="sum(n)"))
     burst_share = "coalesce(n_burst, 0) / n_reviews AS burst_share"
     signals = habits.join(bursts, "customer_id", "left").selectExpr("*", burst_share)

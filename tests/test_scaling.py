@@ -93,3 +93,7 @@ def test_pagerank_steps_send_only_numbers_along_cached_links(spark, awkward, mon
     plans = _plans_with_hot_keys(spark, awkward, monkeypatch, "similar_pagerank")
     assert _all_read_a_cache(plans, "previous")
     assert not [columns for columns, _ in plans if "previous" in columns and "asin" in columns]
+
+
+def test_suspicion_takes_hot_products_and_customers_in_parts(spark, awkward, monkeypatch):
+    assert _joins_in_parts(_plans_with_hot_keys(spark, awkward, monkeypatch, "suspicious_reviewers"))
