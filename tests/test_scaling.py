@@ -7,7 +7,7 @@ import pytest
 
 from rankshelf import Catalog
 from rankshelf.models import recommendations
-from rankshelf.operators import layout
+from rankshelf.operators import layout, sets
 from rankshelf.plans import questions
 from rankshelf.queries import all_queries
 from rankshelf.sources.scratch import Workspace
@@ -97,3 +97,19 @@ def test_pagerank_steps_send_only_numbers_along_cached_links(spark, awkward, mon
 
 def test_suspicion_takes_hot_products_and_customers_in_parts(spark, awkward, monkeypatch):
     assert _joins_in_parts(_plans_with_hot_keys(spark, awkward, monkeypatch, "suspicious_reviewers"))
+
+
+def test_pairs_that_cannot_share_enough_are_not_stored(spark, monkeypatch):
+    stored, materialize = {}, sets.materialize
+    monkeypatch.setattr(sets, "COMMON_LIMITS", (4,))
+
+    def recording(df, label):
+        stored[label] = materialize(df, label)
+        return stored[label]
+
+    monkeypatch.setattr(sets, "materialize", recording)
+    owners_of = {0: [0, 1, 2, 3, 4], 1: [0, 1, 5, 6], 2: [5, 6, 7]}
+    rows = [(owner, member) for member, owners in owners_of.items() for owner in owners]
+    found = sets.top_overlaps(frame(spark, "owner bigint, member bigint", rows), 5, 2)
+    assert rows_of(found) == [(0, 1, 1, 2), (1, 1, 0, 2), (5, 1, 6, 2), (6, 1, 5, 2)]
+    assert rows_of(stored["rare-pairs"], "owner", "other") == [(0, 1), (5, 6)]
