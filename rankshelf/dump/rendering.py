@@ -1,15 +1,18 @@
 """From the four catalog tables back to dump text files, for tools that read only the record format."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankshelf.dump.records import EVERY_BLOCK, split_records
+from rankshelf.dump.records import DUMP_ORDER, EVERY_BLOCK, split_records
 from rankshelf.functions import text
 from rankshelf.functions.expressions import named
 from rankshelf.functions.record_format import CUSTOMER_TAG
 from rankshelf.operators.joins import skew_join
 from rankshelf.sources.dump_files import scan_lines
 from rankshelf.sources.published_files import publish_files
+from rankshelf.sources.scratch import as_lookup, save
 
 # The sections of a record, in order.
 HEAD, PATHS, REVIEW_HEADER, REVIEWS, SEPARATOR = range(5)
@@ -70,7 +73,11 @@ def record_lines(products: DataFrame, reviews: DataFrame, edges: DataFrame, cate
         '  rating: ', {_field("rating")}, '  votes: ', {_field("votes")}, '  helpful: ', {_field("helpful")})"""
     lists = paths.selectExpr("asin", f"{PATHS} AS section", "path_pos AS place", "concat('   ', path) AS line_text")
     lists = lists.union(reviews.selectExpr("asin", f"{REVIEWS}", "review_seq", review))
-    detailed = skew_join(lists, products.where("has_details").select("asin"), "asin", "left_semi")
+    # The products to leave out are usually few, and then no line is shuffled to drop theirs.
+    owners = categories.select("asin").union(reviews.select("asin")).distinct()
+    strays = owners.join(products.where("has_details"), "asin", "left_anti")
+    left_out = as_lookup(save(strays, "left-out", n_rows="count(*)"))
+    detailed = skew_join(lists.where("asin IS NOT NULL"), left_out, "asin", "left_anti")
     lines = framing.where("line_text IS NOT NULL").unionByName(detailed)
     return lines.withColumn("line_text", F.expr(r"replace(line_text, '\n', ' ')"))
 
@@ -95,10 +102,13 @@ def exported_lines(products: DataFrame, folder: str) -> DataFrame:
         "file_id", "line_no - 1 AS first_line_no", f"substr(line_text, {len(ASIN_TAG) + 1}) AS spelling"
     )
     spellings = products.selectExpr("asin", rf"replace({_field('asin')}, '\n', ' ') AS spelling")
-    keys = written.join(spellings.where("asin <> spelling"), "spelling", "left")
-    placed = split_records(lines, [EVERY_BLOCK]).with_headers(lines.where("line_text <> ''"), ["first_line_no"])
-    return skew_join(placed, keys, ["file_id", "first_line_no"]).select(
-        F.expr("coalesce(asin, spelling) AS asin"),
+    keys = written.join(spellings.where("asin <> spelling"), "spelling", "left").selectExpr(
+        *DUMP_ORDER, "coalesce(asin, spelling) AS asin"
+    )
+    records = split_records(lines, [EVERY_BLOCK])
+    keyed = replace(records, pieces=skew_join(records.pieces.drop("asin"), keys, DUMP_ORDER))
+    return keyed.with_headers(lines.where("line_text <> ''"), ["asin", "first_line_no"]).select(
+        "asin",
         F.expr("line_no - first_line_no + 1 AS line_pos"),
         F.array_join(text.tokens("line_text"), " ").alias("line_text"),
     )

@@ -6,12 +6,14 @@ from collections import Counter
 import pytest
 
 from rankshelf import Catalog
+from rankshelf.dump import rendering
 from rankshelf.models import recommendations
 from rankshelf.operators import layout, sets
 from rankshelf.plans import questions
 from rankshelf.queries import all_queries
+from rankshelf.schemas import CATALOG_KEYS
 from rankshelf.sources.scratch import Workspace
-from tests.support import assert_same, assert_same_tables, frame, plan_of, rows_of, written_plans
+from tests.support import assert_same, assert_same_tables, frame, plan_of, rows_of, settings, written_plans
 
 QUERIES = all_queries()
 
@@ -113,3 +115,11 @@ def test_pairs_that_cannot_share_enough_are_not_stored(spark, monkeypatch):
     found = sets.top_overlaps(frame(spark, "owner bigint, member bigint", rows), 5, 2)
     assert rows_of(found) == [(0, 1, 1, 2), (1, 1, 0, 2), (5, 1, 6, 2), (6, 1, 5, 2)]
     assert rows_of(stored["rare-pairs"], "owner", "other") == [(0, 1), (5, 6)]
+
+
+def test_exported_lines_are_not_shuffled_for_a_join(spark, awkward):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        written = plan_of(rendering.record_lines(*Catalog(spark, awkward).tables(*CATALOG_KEYS)))
+        read_back = plan_of(QUERIES["export_dump"](spark, awkward))
+    assert not re.search("SortMergeJoin .*Left(Semi|Anti)", written)
+    assert read_back.index("Window") < read_back.index("Exchange") < read_back.index("Join")
