@@ -7,7 +7,7 @@ import pytest
 
 from rankshelf import Catalog
 from rankshelf.dump import rendering
-from rankshelf.models import recommendations
+from rankshelf.models import recommendations, review_outcomes
 from rankshelf.operators import layout, sets
 from rankshelf.plans import questions
 from rankshelf.queries import all_queries
@@ -123,3 +123,10 @@ def test_exported_lines_are_not_shuffled_for_a_join(spark, awkward):
         read_back = plan_of(QUERIES["export_dump"](spark, awkward))
     assert not re.search("SortMergeJoin .*Left(Semi|Anti)", written)
     assert read_back.index("Window") < read_back.index("Exchange") < read_back.index("Join")
+
+
+def test_rating_predictions_take_hot_products_in_parts(spark, awkward, monkeypatch):
+    broadcast = QUERIES["predict_ratings"](spark, awkward)
+    monkeypatch.setattr(review_outcomes, "FEW_VALUES", 0)
+    assert _joins_in_parts(_plans_with_hot_keys(spark, awkward, monkeypatch, "predict_ratings"))
+    assert_same(QUERIES["predict_ratings"](spark, awkward), broadcast)
