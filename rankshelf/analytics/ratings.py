@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rankshelf.functions.expressions import named
 from rankshelf.functions.rules import IS_DATED_RATING, IS_PERSON
 from rankshelf.operators.filters import Asins, filter_products
-from rankshelf.operators.joins import skew_join, spread
+from rankshelf.operators.joins import spread
+from rankshelf.operators.layout import layout_of
 
 _TO_DATE = "OVER (PARTITION BY asin ORDER BY review_date ROWS UNBOUNDED PRECEDING)"
 _CELL = ("product_group", "review_year")
@@ -159,10 +160,13 @@ def group_year_rating_rollup(products: DataFrame, reviews: DataFrame) -> DataFra
     groups = products.where("product_group IS NOT NULL").select("asin", "product_group")
     dated = dated_ratings(reviews)
     volume = named(n="count(*)", total="sum(rating)", fives="count_if(rating = 5)")
-    by_product = dated.groupBy("asin", "review_year").agg(*volume).join(groups, "asin")
-    by_customer = skew_join(dated.where("customer_id IS NOT NULL"), groups, "asin").select(*_CELL, "customer_id")
+    layout = layout_of(dated, "asin")
+    years = dated.groupBy("asin", "review_year").agg(*volume)
+    by_product = years.repartition(layout.width, "asin").join(groups, "asin")
+    signed = layout.join(layout.deal(dated.where("customer_id IS NOT NULL"), "customer_id"), groups)
+    by_customer = signed.select(*_CELL, "customer_id").distinct().repartition(layout.width, "customer_id")
     cells = _count_cells(by_product, "asin", "n", "total", "fives").unionByName(
-        _count_cells(by_customer.distinct(), "customer_id"), allowMissingColumns=True
+        _count_cells(by_customer, "customer_id"), allowMissingColumns=True
     )
     levels = cells.selectExpr(
         """stack(4, 'group_year', product_group, review_year, asin.in_cell, customer_id.in_cell,

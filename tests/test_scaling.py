@@ -130,3 +130,7 @@ def test_rating_predictions_take_hot_products_in_parts(spark, awkward, monkeypat
     monkeypatch.setattr(review_outcomes, "FEW_VALUES", 0)
     assert _joins_in_parts(_plans_with_hot_keys(spark, awkward, monkeypatch, "predict_ratings"))
     assert_same(QUERIES["predict_ratings"](spark, awkward), broadcast)
+
+
+def test_the_rollup_takes_hot_products_in_parts(spark, awkward, monkeypatch):
+    assert _joins_in_parts(_plans_with_hot_keys(spark, awkward, monkeypatch, "group_year_rating_rollup"))
