@@ -134,3 +134,17 @@ def test_rating_predictions_take_hot_products_in_parts(spark, awkward, monkeypat
 
 def test_the_rollup_takes_hot_products_in_parts(spark, awkward, monkeypatch):
     assert _joins_in_parts(_plans_with_hot_keys(spark, awkward, monkeypatch, "group_year_rating_rollup"))
+
+
+def test_only_the_members_of_candidates_are_compared(spark, monkeypatch):
+    compared, count_shared = set(), sets.count_shared
+
+    def recording(pairs, members):
+        compared.update(owner for (owner,) in rows_of(members, "owner"))
+        return count_shared(pairs, members)
+
+    monkeypatch.setattr(sets, "count_shared", recording)
+    members_of = {0: [1, 2, 3], 1: [1, 2, 3, 4], 2: [5, 6, 7]}
+    rows = [(owner, member) for owner, members in members_of.items() for member in members]
+    assert rows_of(sets.similar_sets(frame(spark, "owner bigint, member bigint", rows), 0.5)) == [(0, 1, 0.75)]
+    assert compared == {0, 1}
