@@ -148,3 +148,7 @@ def test_only_the_members_of_candidates_are_compared(spark, monkeypatch):
     rows = [(owner, member) for owner, members in members_of.items() for member in members]
     assert rows_of(sets.similar_sets(frame(spark, "owner bigint, member bigint", rows), 0.5)) == [(0, 1, 0.75)]
     assert compared == {0, 1}
+
+
+def test_links_are_joined_with_their_set_sizes_only_once(spark, awkward):
+    assert plan_of(QUERIES["similar_link_evidence"](spark, awkward)).count("LeftOuter") == 2
