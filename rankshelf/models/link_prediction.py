@@ -9,6 +9,7 @@ from rankshelf.functions.rules import IS_PERSON
 from rankshelf.graph.links import catalog_links
 from rankshelf.models.holdout import IS_HELD_OUT
 from rankshelf.operators.joins import skew_join
+from rankshelf.operators.layout import Layout, layout_of
 from rankshelf.operators.ranking import top_k
 from rankshelf.sources.scratch import Workspace, materialize
 
@@ -37,17 +38,21 @@ def predict_similar_links(
         figures = named(listings="coalesce(n_listings, 0) + 1", wants="has_details AND has_list IS NOT TRUE")
         standing = catalog.join(degrees, "asin", "left").select("asin", "held_out", *figures)
         circles = _circles(products, links, reviews, categories)
-        members = work.materialize(skew_join(circles, standing, "asin"), "circles")
-        by_circle = skew_join(members.where("wants"), _favourites(members, k), ["weight", "circle"])
+        by_asin = layout_of(circles, "asin", work)
+        members = work.materialize(by_asin.join(by_asin.deal(circles, "circle").distinct(), standing), "circles")
+        layout = layout_of(members, "circle", work)
+        askers = layout.deal(members.where("wants").select("circle", "asin", "held_out"), "asin")
+        by_circle = layout.join(askers, _favourites(members, layout, k))
         listed_by = links.selectExpr("target AS asin", "source AS other", "1D AS score")
         reasons = by_circle.unionByName(skew_join(listed_by, standing.where("wants"), "asin"), allowMissingColumns=True)
-        scored = reasons.where("asin <> other").groupBy("asin", "held_out", "other").agg(*named(score="max(score)"))
+        offers = by_asin.deal(reasons.where("asin <> other"), "other")
+        scored = offers.groupBy("asin", "part", "held_out", "other").agg(*named(score="max(score)"))
         ranked = top_k(scored, ["asin"], ["score DESC", "other"], k)
         return materialize(ranked.selectExpr("asin", "rank", "held_out", "other AS similar_asin"), "proposals")
 
 
 def _circles(products: DataFrame, links: DataFrame, reviews: DataFrame, categories: DataFrame) -> DataFrame:
-    """Distinct ``(weight, circle, asin)``."""
+    """``(weight, circle, asin)``, with repeats."""
     kinds = {
         "list": links.selectExpr("source AS name", "target AS asin"),
         "category": categories.where("category_id IS NOT NULL").selectExpr("category_id AS name", "asin"),
@@ -58,11 +63,14 @@ def _circles(products: DataFrame, links: DataFrame, reviews: DataFrame, categori
         rows.selectExpr(f"{CIRCLE_WEIGHTS[kind]}D AS weight", f"xxhash64('{kind}', name) AS circle", "asin")
         for kind, rows in kinds.items()
     )
-    return reduce(DataFrame.unionByName, circles).distinct()
+    return reduce(DataFrame.unionByName, circles)
 
 
-def _favourites(members: DataFrame, k: int) -> DataFrame:
-    circle = ["weight", "circle"]
-    totals = members.groupBy(*circle).agg(*named(total="sum(listings)"))
-    firsts = top_k(members, circle, ["listings DESC", "asin"], k + 1).join(totals, circle)
-    return firsts.selectExpr(*circle, "asin AS other", f"weight * listings / (total + {PRIOR_LISTINGS}) AS score")
+def _favourites(members: DataFrame, layout: Layout, k: int) -> DataFrame:
+    """Each circle's first ``k`` + 1 members, chosen from the first of each of its parts."""
+    order, dealt = ["listings DESC", "asin"], layout.deal(members, "asin")
+    summed = dealt.selectExpr("*", "sum(listings) OVER (PARTITION BY circle, part) AS subtotal")
+    heads = top_k(summed, ["circle", "part"], order, k + 1).repartition(layout.width, "circle")
+    totalled = heads.selectExpr("* EXCEPT (rank)", "sum(IF(rank = 1, subtotal, 0)) OVER (PARTITION BY circle) AS total")
+    firsts = top_k(totalled, ["circle"], order, k + 1)
+    return firsts.selectExpr("circle", "asin AS other", f"weight * listings / (total + {PRIOR_LISTINGS}) AS score")

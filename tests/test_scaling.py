@@ -80,7 +80,7 @@ def test_answers_for_all_products_do_not_look_up_their_rows_twice(spark, awkward
 
 
 def _joins_in_parts(plans, key="asin"):
-    return any(re.search(rf"SortMergeJoin \[{key}#\d+, part#", plan) for _, plan in plans)
+    return any(re.search(rf"SortMergeJoin \[{key}#\d+L?, part#", plan) for _, plan in plans)
 
 
 def test_profiles_take_hot_products_and_customers_in_parts(spark, awkward, monkeypatch):
@@ -152,3 +152,8 @@ def test_only_the_members_of_candidates_are_compared(spark, monkeypatch):
 
 def test_links_are_joined_with_their_set_sizes_only_once(spark, awkward):
     assert plan_of(QUERIES["similar_link_evidence"](spark, awkward)).count("LeftOuter") == 2
+
+
+def test_link_proposals_take_hot_products_and_circles_in_parts(spark, awkward, monkeypatch):
+    plans = _plans_with_hot_keys(spark, awkward, monkeypatch, "predict_similar_links")
+    assert _joins_in_parts(plans) and _joins_in_parts(plans, "circle")
