@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankshelf.operators.filters import Asins, filter_products, filter_rating_below, filter_rating_equals
-from rankshelf.operators.joins import skew_join
+from rankshelf.operators.layout import even_join
 from rankshelf.operators.ranking import top_k
 
 _LISTED = ("rank", "review_seq", "review_date", "customer_id", "rating", "helpful")
@@ -73,7 +73,7 @@ def review_extremes(reviews: DataFrame, asins: Asins = None, k: int = 5) -> Data
 def join_product_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each review within its product's declared total, with the product's group and sales rank."""
     fields = products.select("asin", "product_group", "salesrank", "reviews_total")
-    declared = skew_join(reviews, fields, "asin").where("review_seq <= reviews_total")
+    declared = even_join(reviews, fields, "asin", "review_seq").where("review_seq <= reviews_total")
     return declared.select(
         "asin", "review_seq", "product_group", "salesrank", "review_date", "customer_id", "rating", "votes", "helpful"
     )

@@ -157,3 +157,7 @@ def test_links_are_joined_with_their_set_sizes_only_once(spark, awkward):
 def test_link_proposals_take_hot_products_and_circles_in_parts(spark, awkward, monkeypatch):
     plans = _plans_with_hot_keys(spark, awkward, monkeypatch, "predict_similar_links")
     assert _joins_in_parts(plans) and _joins_in_parts(plans, "circle")
+
+
+def test_the_reviews_of_a_hot_product_are_joined_in_parts(spark, awkward, monkeypatch):
+    assert _joins_in_parts(_plans_with_hot_keys(spark, awkward, monkeypatch, "join_product_reviews"))
